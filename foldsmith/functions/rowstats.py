@@ -1,0 +1,71 @@
+"""Statistics across the columns of one row, skipping missing values."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from foldsmith.functions.sqltext import double_array, quoted
+
+_SUM = "aggregate(v, 0D, (total, x) -> total + x)"
+
+
+def _over_values(columns: Sequence[str], formula: str, at_least: int = 1) -> Column:
+    """A formula in `v`, the array of a row's values, and `n`, their number; null for too few values."""
+    bound = f"v -> aggregate(v, 0D, (n, x) -> n + 1, n -> if(n < {at_least}, NULL, {formula}))"
+    return F.expr(f"transform(array(array_compact({double_array(columns)})), {bound})[0]")
+
+
+def _deviations(power: int) -> str:
+    """The sum of absolute deviations from the mean, each raised to `power`."""
+    spread = f"aggregate(v, 0D, (so_far, y) -> so_far + pow(abs(y - total / n), {power}))"
+    return f"aggregate(v, 0D, (total, x) -> total + x, total -> {spread})"
+
+
+def row_null_count(columns: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns))
+
+
+def row_sum(columns: Sequence[str]) -> Column:
+    """The sum of the values; 0 without any."""
+    return _over_values(columns, _SUM, at_least=0)
+
+
+def row_mean(columns: Sequence[str]) -> Column:
+    return _over_values(columns, f"{_SUM} / n")
+
+
+def row_min(columns: Sequence[str]) -> Column:
+    return F.expr(f"array_min({double_array(columns)})")
+
+
+def row_max(columns: Sequence[str]) -> Column:
+    return F.expr(f"array_max({double_array(columns)})")
+
+
+def row_product(columns: Sequence[str]) -> Column:
+    return _over_values(columns, "aggregate(v, 1D, (product, x) -> product * x)")
+
+
+def row_median(columns: Sequence[str]) -> Column:
+    """The middle value, or the mean of the two middle values."""
+    return _over_values(columns, "(sort_array(v)[int((n - 1) / 2)] + sort_array(v)[int(n / 2)]) / 2")
+
+
+def row_mad(columns: Sequence[str]) -> Column:
+    """The mean absolute deviation from the mean."""
+    return _over_values(columns, f"{_deviations(1)} / n")
+
+
+def row_std(columns: Sequence[str]) -> Column:
+    """The sample standard deviation; null below two values."""
+    return _over_values(columns, f"sqrt({_deviations(2)} / (n - 1))", at_least=2)
+
+
+def row_kurtosis(columns: Sequence[str]) -> Column:
+    """Bias-corrected excess kurtosis; null below four values, 0 if all are equal."""
+    peak = f"try_divide({_deviations(4)}, pow({_deviations(2)}, 2))"
+    excess = f"(n - 1) * (n * (n + 1) * {peak} - 3 * (n - 1)) / ((n - 2) * (n - 3))"
+    return _over_values(columns, f"if(array_min(v) = array_max(v), 0D, {excess})", at_least=4)
