@@ -138,7 +138,8 @@ def nearest_neighbours(queries: DataFrame, labelled: DataFrame, key: str, label:
     sites = labelled.select("point", F.col(key).cast("long").alias("id"), F.col(label).cast("int").alias("label"))
     copy = F.row_number().over(Window.partitionBy("point").orderBy("id"))
     sites = store(sites.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy"))
-    probes = queries.select("point").distinct()
+    # The alias keeps the two sides apart when both come from one table.
+    probes = queries.select(F.col("point").alias("point")).distinct()
 
     if cells := _cut_space(sites, cell_size):
         placed, routed = _to_cells(sites.rows, cells, None), materialize(_to_cells(probes, cells, k))
