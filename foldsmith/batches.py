@@ -63,7 +63,7 @@ def on_matrix(function: Callable[[np.ndarray], np.ndarray], arrays: ColumnOrName
 def sum_over_partitions(
     rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 ) -> np.ndarray:
-    """Add up one flat array of a fixed size per partition.
+    """Add up one flat array of a fixed size per partition of cached or materialized rows.
 
     The arrays are added in a tree of tasks, so nobody receives more than `FAN_IN` of them, and in
     partition order, so the sum is repeatable.
@@ -86,7 +86,8 @@ def sum_over_partitions(
     while n_totals > FAN_IN:
         totals = totals.groupBy(F.expr(f"place div {FAN_IN}")).applyInArrow(branch, schema)
         n_totals = math.ceil(n_totals / FAN_IN)
-    return added(pa.Table.from_pylist([row.asDict() for row in totals.collect()]))
+    parts = [row.asDict() for row in totals.collect()]
+    return added(pa.Table.from_pylist(parts)) if parts else summarise(iter(()))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foldsmith.functions.sqltext import quoted
+
 ColumnOrName = Column | str
 
 
@@ -23,8 +25,8 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName, offset: float = 0)
 
 
 def differences(pairs: Mapping[str, tuple[str, str]]) -> dict[str, Column]:
-    """Named differences of column pairs, ready for `withColumns`."""
-    return {name: F.col(left) - F.col(right) for name, (left, right) in pairs.items()}
+    """Named differences of column pairs as doubles, ready for `withColumns`."""
+    return {name: F.expr(f"double({quoted(left)}) - {quoted(right)}") for name, (left, right) in pairs.items()}
 
 
 def weighted_sum(weights: Mapping[str, float]) -> Column:

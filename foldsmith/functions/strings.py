@@ -21,7 +21,11 @@ def split_token(text: ColumnOrName, steps: Sequence[tuple[str, int]]) -> Column:
     """Split at each literal separator in turn and keep the piece at its index; null if absent."""
     piece = as_column(text)
     for separator, index in steps:
-        piece = F.get(F.split(piece, literal_pattern(separator), index + 2), index)
+        ending_there = F.substring_index(piece, separator, index + 1)
+        if index:
+            is_present = F.substring_index(piece, separator, index) != piece
+            ending_there = F.when(is_present, F.substring_index(ending_there, separator, -1))
+        piece = ending_there
     return piece
 
 

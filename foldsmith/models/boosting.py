@@ -1,7 +1,7 @@
 """Gradient-boosted trees that stop early and end at their best round.
 
 MLlib can only stop at the first round that fails to lower its own loss. To wait `patience` rounds,
-and to judge by AUC, the trees are grown in stages of rising length until the stopping point lies
+and to go by AUC, the trees are grown in stages of rising length until the stopping point lies
 within a stage. Growth is seeded, so each stage repeats the one before it and then goes further.
 """
 
@@ -24,8 +24,8 @@ from foldsmith.functions.randomness import DEFAULT_SEED
 from foldsmith.models.examples import LABEL, SCORE, WEIGHT, weighted
 from foldsmith.operators.metrics import auc_per_candidate
 
-FIRST_STAGE = 32
-STAGE_GROWTH = 4
+FIRST_STAGE = 10
+STAGE_GROWTH = 3
 
 Trees = GBTClassificationModel | GBTRegressionModel
 
@@ -76,12 +76,16 @@ class BoostedModel:
 
 @dataclass(frozen=True)
 class _Booster:
-    """`max_leaves` is kept by giving every leaf at least that fraction of the rows."""
+    """Without `patience` all rounds are kept.
+
+    MLlib has no limit on leaves, so `max_leaves` is kept by giving every leaf at least that
+    fraction of the rows.
+    """
 
     rounds: int
     rate: float
     max_depth: int
-    patience: int = 10
+    patience: int | None = None
     row_share: float = 1.0
     column_share: float = 1.0
     max_leaves: int | None = None
@@ -112,7 +116,7 @@ class _Booster:
         ).fit(weighted(train, (1.0, self.positive_weight)))
 
     def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> BoostedModel:
-        if held_out is None:
+        if held_out is None or self.patience is None:
             trees = self._grow(train, self.rounds)
             return BoostedModel(trees, trees)
         stage = max(FIRST_STAGE, 2 * self.patience)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,9 +57,12 @@ def cached_for_training(stored: Stored, n_values: int, key: str, fits: int = 1)
 
 def with_vectors(table: FeatureTable, missing: float = 0.0) -> DataFrame:
     """A table's rows with `features` as an MLlib vector, and `missing` for values that aren't finite."""
-    vector = array_to_vector(fill_non_finite(FEATURES, missing))
-    sized = vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(table.names)}})
-    return table.rows.select(*table.rows.drop(FEATURES).columns, sized)
+    sized = {"ml_attr": {"num_attrs": len(table.names)}}
+    dense = array_to_vector(fill_non_finite(FEATURES, missing)).alias("_dense", metadata=sized)
+    # The assembler stores a mostly zero vector as a sparse one, which MLlib checks much faster.
+    assembler = VectorAssembler(inputCols=["_dense"], outputCol=FEATURES)
+    assembled = assembler.transform(table.rows.select("*", dense).drop(FEATURES))
+    return assembled.drop("_dense").withMetadata(FEATURES, sized)
 
 
 def as_examples(table: FeatureTable, key: str, label: str, missing: float = 0.0) -> DataFrame:

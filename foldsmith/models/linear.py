@@ -1,5 +1,8 @@
-"""Linear classifiers for a 0/1 label. Each minimises `cost` times its summed loss plus half the
-squared weights, on unscaled features and with a free intercept."""
+"""Linear classifiers for a 0/1 label.
+
+Each minimises `cost` times its summed loss plus half the squared weights, on unscaled features and
+with a free intercept.
+"""
 
 from __future__ import annotations
 
@@ -15,16 +18,16 @@ from pyspark.sql import functions as F
 from foldsmith.batches import on_matrix
 from foldsmith.functions.randomness import DEFAULT_SEED
 from foldsmith.functions.scalar import sigmoid
-from foldsmith.models.examples import SCORE, WEIGHT, n_features, weighted
+from foldsmith.models.examples import LABEL, SCORE, WEIGHT, n_features, weighted
 from foldsmith.operators.features import FEATURES
 
 
-def _penalty(train: DataFrame, cost: float) -> float:
-    """MLlib's `regParam`, which weighs the penalty against the mean loss rather than the sum."""
-    total = train.agg(F.sum(WEIGHT)).first()[0]
+def _size_and_rate(train: DataFrame) -> tuple[float, float]:
+    """The total weight, by which MLlib divides the loss but not the penalty, and the share of label 1."""
+    total, positive = train.agg(F.sum(WEIGHT), F.sum(F.col(WEIGHT) * F.col(LABEL))).first()
     if not total:
         raise ValueError("There are no labelled rows to learn from")
-    return 1 / (cost * total)
+    return total, positive / total
 
 
 @dataclass(frozen=True)
@@ -48,12 +51,9 @@ class Logistic:
 
     def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> LogisticModel:
         train = weighted(train)
+        size, _ = _size_and_rate(train)
         fitted = LogisticRegression(
-            regParam=_penalty(train, self.cost),
-            standardization=False,
-            tol=self.tolerance,
-            maxIter=500,
-            weightCol=WEIGHT,
+            regParam=1 / (self.cost * size), standardization=False, tol=self.tolerance, maxIter=500, weightCol=WEIGHT
         ).fit(train)
         return LogisticModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
@@ -102,7 +102,10 @@ class KernelSvm:
         frequencies = np.random.default_rng(self.seed).normal(0, spread, (width, self.n_frequencies))
         waves = on_matrix(lambda values: _waves(values, frequencies), vector_to_array(F.col(FEATURES)))
         train = weighted(train)
+        size, rate = _size_and_rate(train)
+        if rate in (0, 1):
+            return KernelModel(frequencies, np.zeros(2 * self.n_frequencies), 2 * rate - 1)
         fitted = LinearSVC(
-            regParam=_penalty(train, self.cost), standardization=False, maxIter=self.iterations, weightCol=WEIGHT
+            regParam=1 / (self.cost * size), standardization=False, maxIter=self.iterations, weightCol=WEIGHT
         ).fit(train.withColumn(FEATURES, array_to_vector(waves)))
         return KernelModel(frequencies, fitted.coefficients.toArray(), fitted.intercept)

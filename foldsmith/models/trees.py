@@ -17,14 +17,16 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.randomness import DEFAULT_SEED
 from foldsmith.models.examples import SCORE, WEIGHT, weighted
+from foldsmith.workspace import fresh_folder
 
 # The deepest tree that MLlib grows.
 UNPRUNED = 30
+DEEP = 12
 # A smaller drop in impurity is rounding error.
 MIN_GAIN = 1e-14
 
@@ -82,7 +84,41 @@ class Forest:
             minInstancesPerNode=math.ceil(self.min_split / 2),
             minInfoGain=MIN_GAIN,
             bootstrap=self.resample,
+            # Otherwise every level sends the whole forest so far to every task.
+            cacheNodeIds=self.max_depth > DEEP,
             weightCol=WEIGHT,
             seed=self.seed,
         )
         return TreeModel(forest.fit(weighted(train, self.class_weights)))
+
+
+@dataclass(frozen=True)
+class TreeShape:
+    """A grown tree's nodes in depth-first order: their parent, training rows and prediction."""
+
+    parents: np.ndarray
+    n_rows: np.ndarray
+    predictions: np.ndarray
+
+    def leaf_values(self, max_depth: int, min_split: int) -> np.ndarray:
+        """What each leaf's rows would be predicted as, had growth stopped at these limits."""
+        depths, deciding = np.zeros(len(self.parents), int), np.arange(len(self.parents))
+        for node, parent in enumerate(self.parents[1:], start=1):
+            depths[node] = depths[parent] + 1
+            if depths[node] > max_depth or self.n_rows[parent] < min_split:
+                deciding[node] = deciding[parent]
+        return self.predictions[np.delete(deciding, self.parents[1:])]
+
+
+def tree_shapes(spark: SparkSession, forest: RandomForestRegressionModel) -> list[TreeShape]:
+    """The trees of a forest. MLlib shows their nodes only in the table that it saves."""
+    folder = fresh_folder(spark, "forest")
+    forest.save(folder)
+    columns = ["id", "leftChild", "rightChild", "rawCount", "prediction"]
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", *(f"nodeData.{name}" for name in columns))
+    shapes = []
+    for _, tree in nodes.toArrow().to_pandas().sort_values("id").groupby("treeID"):
+        parents, inner = np.zeros(len(tree), int), tree[tree.leftChild >= 0]
+        parents[inner.leftChild], parents[inner.rightChild] = inner.id, inner.id
+        shapes.append(TreeShape(parents, tree.rawCount.to_numpy(), tree.prediction.to_numpy()))
+    return shapes

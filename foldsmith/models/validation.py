@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from foldsmith.functions.randomness import DEFAULT_SEED, labelled_fold
 from foldsmith.functions.scalar import flag
 from foldsmith.models.examples import ID, LABEL, SCORE, Learner, Model, labelled
+from foldsmith.operators.joins import Lookup, enrich
 from foldsmith.operators.metrics import POOLED, accuracy, percent, roc_auc, with_pooled
 from foldsmith.operators.reshaping import union_all
-from foldsmith.operators.splits import is_held_out
+from foldsmith.operators.splits import deal_folds, is_held_out
 from foldsmith.session import map_concurrently
 from foldsmith.workspace import materialize
 
@@ -59,10 +60,18 @@ class CrossValidation:
         return {"pooled" if row.fold == POOLED else f"fold {row.fold}": row.auc for row in sorted(aucs)}
 
 
-def cross_validate(examples: DataFrame, learner: Learner, folds: int, seed: int = DEFAULT_SEED) -> CrossValidation:
-    """Fit one model without each fold. Folds are hashed from `id` unless `examples` bring their own."""
-    if FOLD not in examples.columns:
-        examples = examples.withColumn(FOLD, labelled_fold(ID, LABEL, folds, seed))
+def _with_folds(examples: DataFrame, folds: int, stratified: bool, seed: int) -> DataFrame:
+    if not stratified:
+        return examples.withColumn(FOLD, labelled_fold(ID, LABEL, folds, seed))
+    dealt = deal_folds(labelled(examples).select(ID, LABEL), ID, folds, FOLD, seed, strata=[LABEL])
+    return enrich(examples, Lookup.of(dealt.drop(LABEL), [ID]))
+
+
+def cross_validate(
+    examples: DataFrame, learner: Learner, folds: int, stratified: bool = False, seed: int = DEFAULT_SEED
+) -> CrossValidation:
+    """Fit one model without each fold. `stratified` folds keep the class balance, at the cost of a join."""
+    examples = _with_folds(examples, folds, stratified, seed)
 
     def fit(fold: int) -> tuple[Model, DataFrame]:
         model = learner.fit(examples.where(f"{FOLD} != {fold}"), examples.where(f"{FOLD} = {fold}"))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.batches import small_table
-from foldsmith.functions.rowstats import row_mean
 from foldsmith.functions.scalar import ratio, weighted_sum
 from foldsmith.functions.sqltext import literal, quoted
 from foldsmith.operators.joins import enrich
@@ -95,7 +94,7 @@ def blend_ranks(rows: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     ranks = map_concurrently(rows.sparkSession, lambda column: rank_min(scored, column, names[column]), names)
     ranked = store(enrich(scored, *ranks))
     blend = ratio(weighted_sum({names[column]: weights[column] for column in weights}), F.lit(ranked.n_rows))
-    blended = ranked.rows.withColumns({"score": blend, "scaled_rank": row_mean(list(names.values()))})
+    blended = ranked.rows.withColumns({"score": blend, "scaled_rank": weighted_sum(dict.fromkeys(names.values(), 1))})
     return min_max_scale(blended, "scaled_rank")
 
 

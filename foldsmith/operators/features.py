@@ -64,6 +64,10 @@ class FeatureTable:
     def feature(self, name: str) -> Column:
         return F.col(FEATURES)[self.positions[name]].cast(self.types[name])
 
+    def with_columns_of(self, names: Sequence[str]) -> FeatureTable:
+        """Also give some features a column of their own."""
+        return self.with_rows(self.rows.withColumns({name: self.feature(name) for name in names}))
+
     def overwrite(self, values: Mapping[str, Column]) -> FeatureTable:
         """Give some features new values."""
         parts, done = [], 0

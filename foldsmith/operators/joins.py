@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -10,7 +10,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.scalar import flag
 from foldsmith.functions.sqltext import quoted
 from foldsmith.settings import BROADCAST_BYTES
 from foldsmith.workspace import shuffle_partitions, store
@@ -68,8 +67,7 @@ def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column) -> DataFrame:
     return salted.join(copies.hint("merge"), [*lookup.keys, LANE], "left").drop(LANE)
 
 
-def flag_group_membership(rows: DataFrame, key: str, conditions: dict[str, Column]) -> DataFrame:
-    """Add a 0/1 column per condition: does any row with this row's key meet it?"""
-    witnesses = rows.where(reduce(or_, conditions.values()))
-    found = witnesses.groupBy(key).agg(*(F.max(flag(test)).alias(name) for name, test in conditions.items()))
-    return enrich(rows, Lookup.of(found, [key])).fillna(0, list(conditions))
+def groups_with_member(rows: DataFrame, key: str, conditions: Mapping[str, Column]) -> Lookup:
+    """A semi-join as a lookup: per condition, whether any row of a key meets it. Other keys are absent."""
+    members = rows.where(reduce(or_, conditions.values())).groupBy(key)
+    return Lookup.of(members.agg(*(F.bool_or(test).alias(name) for name, test in conditions.items())), [key])

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from foldsmith.batches import on_batches, to_matrix, to_ragged
 from foldsmith.functions.scalar import ColumnOrName, as_column
-from foldsmith.functions.sqltext import quoted
 from foldsmith.operators.ordering import SAMPLES_PER_RANGE, running_totals
 from foldsmith.settings import ROWS_PER_RANGE
 from foldsmith.workspace import shuffle_partitions, spread, store
@@ -23,6 +22,7 @@ PROBABILITY_FLOOR = 1e-7
 # One distinct score of a batch, with the number of its rows of each label.
 TALLY = np.dtype([("score", "f8"), ("positives", "i4"), ("negatives", "i4")])
 MAX_CUT_POINTS = 1 << 21
+SCORES_PER_TASK = 250_000
 
 
 def with_pooled(rows: DataFrame, group: str) -> DataFrame:
@@ -94,9 +94,11 @@ def auc_per_candidate(
             ]
             yield from pa.concat_tables(slices).combine_chunks().to_batches()
 
-    slices = spread(stored.rows).mapInArrow(tally_batches, "candidate long, range long, tallies binary")
-    partitions = shuffle_partitions(rows.sparkSession)
-    ranges = slices.repartition(partitions, "candidate", "range").groupBy("candidate", "range").applyInArrow(
+    # The work lies in the scores, which Spark doesn't see, so the tasks are sized here.
+    tasks = min(stored.n_rows * n_candidates // SCORES_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
+    batched = spread(stored.rows) if tasks > 1 else stored.rows.coalesce(1)
+    slices = batched.mapInArrow(tally_batches, "candidate long, range long, tallies binary")
+    ranges = slices.repartition(tasks, "candidate", "range").groupBy("candidate", "range").applyInArrow(
         _count_wins, "candidate long, range long, positives double, negatives double, wins double"
     )
     below = F.sum("negatives").over(Window.partitionBy("candidate").orderBy("range")) - F.col("negatives")
@@ -135,33 +137,37 @@ def _count_wins(slices: pa.Table) -> pa.Table:
     return pa.table(place | {name: [float(count)] for name, count in counts.items()})
 
 
-def class_score_losses(rows: DataFrame, label: str, scores: str, smoothing: float = 0.1) -> DataFrame:
-    """Per row: the `rank` from 0 of the true class, and three losses of the softmax of its scores.
+def class_score_losses(label: ColumnOrName, scores: ColumnOrName, smoothing: float = 0.1) -> Column:
+    """A struct of the true class's `rank` from 0, and three losses of the softmax of a row's scores.
 
-    The losses are `cross_entropy`, label-smoothed `smoothed_entropy` and `hinge`. A row is skipped
-    if its label is no index of its scores, or if any score is missing or infinite.
+    The losses are `cross_entropy`, label-smoothed `smoothed_entropy` and `hinge`. The struct is null
+    if the label is no index of the scores, or if any score is missing or infinite.
     """
-    usable = rows.selectExpr(f"{quoted(label)} AS label", f"cast({quoted(scores)} AS array<double>) AS scores")
-    usable = usable.where(
-        "label >= 0 AND label < array_size(scores) AND forall(scores, s -> abs(s) < double('inf'))"
-    )
-    # Scores are taken relative to their maximum, so that no exponential overflows.
-    anchored = usable.selectExpr("*", "array_max(scores) AS top", "get(scores, label) AS own", "size(scores) n")
-    summed = anchored.selectExpr(
-        "label",
-        "n",
-        "top - own AS own_gap",
-        "aggregate(scores, 0D, (total, s) -> total + (top - s)) / n AS mean_gap",
-        "ln(aggregate(scores, 0D, (total, s) -> total + exp(s - top))) AS log_total",
-        "size(filter(scores, (s, i) -> s > own OR (s = own AND i < label))) AS rank",
-    )
-    return summed.selectExpr(
-        f"label AS {quoted(label)}",
-        "rank",
-        "log_total + own_gap AS cross_entropy",
-        f"log_total + {1 - smoothing}D * own_gap + {smoothing}D * mean_gap AS smoothed_entropy",
-        "(n + 1 - 2 * exp(-(log_total + own_gap))) / n AS hinge",
-    )
+
+    def losses(labels: pa.Array, arrays: pa.Array) -> pa.Array:
+        classes, sizes = (column.fill_null(-1).to_numpy() for column in (labels, arrays.value_lengths()))
+        figures = np.full((4, len(classes)), np.nan)
+        for size in np.unique(sizes[sizes > 0]):
+            rows = np.flatnonzero((sizes == size) & (classes >= 0) & (classes < size))
+            matrix = to_matrix(arrays.take(rows)).astype(np.float64).reshape(len(rows), size)
+            finite = np.isfinite(matrix).all(axis=1)
+            rows, matrix = rows[finite], matrix[finite]
+            own = np.take_along_axis(matrix, classes[rows, None], axis=1)
+            ahead = np.where(np.arange(size) < classes[rows, None], matrix >= own, matrix > own)
+            surprises = -log_softmax(matrix)
+            loss = surprises[np.arange(len(rows)), classes[rows]]
+            smoothed = (1 - smoothing) * loss + smoothing * surprises.mean(axis=1)
+            figures[:, rows] = ahead.sum(axis=1), loss, smoothed, (size + 1 - 2 * np.exp(-loss)) / size
+        return pa.StructArray.from_arrays(list(figures), names, mask=pa.array(np.isnan(figures[0])))
+
+    names = ["rank", "cross_entropy", "smoothed_entropy", "hinge"]
+    return on_batches(losses, f"struct<{', '.join(f'{name}: double' for name in names)}>", label, scores)
+
+
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    """Log probabilities per row. Scores are taken relative to their maximum, so nothing overflows."""
+    shifted = scores - scores.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
 def reconstruction_errors(original: ColumnOrName, rebuilt: ColumnOrName, scale: float = 1.0) -> Column:

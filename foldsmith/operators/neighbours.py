@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from foldsmith.batches import from_ragged, to_matrix
 from foldsmith.operators.joins import Lookup, enrich
+from foldsmith.session import run_concurrently
 from foldsmith.settings import POINTS_PER_CELL
-from foldsmith.workspace import Stored, materialize, store
+from foldsmith.workspace import Stored, materialize, spread, store
 
 MAX_CELLS = 16_384
 SAMPLES_PER_CELL = 64
@@ -134,22 +135,28 @@ def nearest_neighbours(queries: DataFrame, labelled: DataFrame, key: str, label:
     """
     cell_size = POINTS_PER_CELL.get(queries.sparkSession)
     # Only the k lowest keys at a point can be anyone's neighbours. Spark applies the limit before
-    # the shuffle as well, so a crowded point doesn't gather in one task.
+    # the shuffle as well, so a crowded point doesn't gather in one task. The hash speeds up the sort.
     sites = labelled.select("point", F.col(key).cast("long").alias("id"), F.col(label).cast("int").alias("label"))
-    copy = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    sites = store(sites.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy"))
-    # The alias keeps the two sides apart when both come from one table.
-    probes = queries.select(F.col("point").alias("point")).distinct()
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("point"), "point").orderBy("id"))
+    sites, probes = run_concurrently(
+        queries.sparkSession,
+        lambda: store(sites.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy")),
+        # The alias keeps the two sides apart when both come from one table.
+        lambda: store(queries.select(F.col("point").alias("point")).distinct()),
+    )
 
     if cells := _cut_space(sites, cell_size):
-        placed, routed = _to_cells(sites.rows, cells, None), materialize(_to_cells(probes, cells, k))
+        placed, routed = _to_cells(sites.rows, cells, None), materialize(_to_cells(spread(probes.rows), cells, k))
+        crowded = dict(routed.groupBy("cell").count().where(F.col("count") > cell_size).collect())
     else:
-        placed, routed = (rows.withColumn("cell", F.lit(0).cast("long")) for rows in (sites.rows, probes))
+        placed, routed = (side.rows.withColumn("cell", F.lit(0)) for side in (sites, probes))
+        crowded = {0: probes.n_rows}
 
     # A cell that attracts many queries is copied, and its queries are dealt out among the copies.
-    lanes = F.broadcast(routed.groupBy("cell").agg(F.ceil(F.count("*") / cell_size).alias("lanes")))
-    routed = routed.join(lanes, "cell").selectExpr("cell", "pmod(xxhash64(point), lanes) AS lane", "point")
-    placed = placed.join(lanes, "cell").selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
+    copies = ", ".join(f"{cell}, {n_queries // cell_size + 1}" for cell, n_queries in crowded.items())
+    lanes = f"coalesce(map({copies})[int(cell)], 1)" if crowded else "1"
+    routed = routed.selectExpr("cell", f"pmod(xxhash64(point), {lanes}) AS lane", "point")
+    placed = placed.selectExpr("*", f"explode(sequence(0L, {lanes} - 1)) AS lane")
 
     def best_in_cell(cell_queries: pa.Table, cell_sites: pa.Table) -> pa.Table:
         return _best_in_cell(k, cell_queries, cell_sites)

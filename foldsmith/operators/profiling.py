@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 from foldsmith.functions.sqltext import literal, quoted
+from foldsmith.operators.features import FEATURES, FeatureTable
 from foldsmith.operators.joins import Lookup, enrich
 from foldsmith.operators.quantiles import HALF, cumulative_counts, quantile_of_counts
 from foldsmith.operators.reshaping import melt
@@ -127,23 +128,21 @@ def mean_with_interval(rows: DataFrame, column: str, by: Sequence[str]) -> DataF
     return groups.agg(n.alias("n"), mean.alias("mean"), (mean - reach).alias("low"), (mean + reach).alias("high"))
 
 
-def correlate_with(rows: DataFrame, targets: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Pearson's `correlation` of each `target` with each other column, over the `n_pairs` rows with both.
+def correlate_with(table: FeatureTable, targets: Sequence[str]) -> DataFrame:
+    """Pearson's `correlation` of each `target` column with each feature, over the `n_pairs` rows with both.
 
-    Pairs in which either side is constant have no correlation and get no row.
+    A pair in which either side is constant gets no row, and neither does a target with itself.
     """
     entries = []
     for target in targets:
-        x = quoted(target)
-        paired_x, paired_value = f"if(value IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, value)"
-        varies = f"min({paired_x}) < max({paired_x}) AND min({paired_value}) < max({paired_value})"
-        pearson = f"try_divide(covar_pop({x}, value), stddev_pop({paired_x}) * stddev_pop({paired_value}))"
+        x, y = quoted(target), f"if({quoted(target)} IS NULL, NULL, value)"
+        varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
+        pearson = f"try_divide(covar_pop({x}, value), stddev_pop({x}) * stddev_pop({y}))"
         entries.append(
-            f"struct({literal(target)} AS target, count({paired_x}) AS n_pairs, "
+            f"struct({literal(target)} AS target, count({x}) AS n_pairs, "
             f"if({varies}, {pearson}, NULL) AS correlation)"
         )
-    cells = melt(rows, columns, "double", keep=targets)
-    pairs = cells.groupBy("column_name").agg(F.expr(f"array({', '.join(entries)}) AS pairs"))
-    return pairs.selectExpr("column_name", "inline(pairs)").where(
-        "correlation IS NOT NULL AND column_name != target"
-    )
+    cells = table.rows.select(*targets, F.posexplode(FEATURES).alias("position", "value")).dropna(subset="value")
+    pairs = cells.groupBy("position").agg(F.expr(f"array({', '.join(entries)}) AS pairs"))
+    named = pairs.selectExpr(f"array({', '.join(map(literal, table.names))})[position] AS column_name", "inline(pairs)")
+    return named.where("correlation IS NOT NULL AND column_name != target")

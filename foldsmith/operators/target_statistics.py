@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.rowstats import row_mean
 from foldsmith.functions.sqltext import quoted
 from foldsmith.operators.joins import Lookup, enrich
+from foldsmith.operators.rowstats import with_row_statistics
 from foldsmith.settings import BROADCAST_BYTES
 from foldsmith.workspace import row_bytes, store
 
@@ -110,9 +110,10 @@ def cross_validated_group_mean(rows: DataFrame, keys: Sequence[str], value: str,
         f"_model_{fold}": F.coalesce(F.col("_outside")[fold]["mean"], F.lit(entry.mean))
         for fold, entry in enumerate(overall)
     }
-    prediction = F.when(F.col("fold").isNull(), row_mean(list(models))).otherwise(F.get(F.array(*models), "fold"))
-    predicted = _with_group_folds(rows, keys, value, folds).withColumns(models).withColumn(name, prediction)
-    return predicted.drop("_outside", *models)
+    predicted = _with_group_folds(rows, keys, value, folds).withColumns(models)
+    averaged = with_row_statistics(predicted, list(models), "_models", ["mean"])
+    prediction = F.when(F.col("fold").isNull(), F.col("_models_mean")).otherwise(F.get(F.array(*models), "fold"))
+    return averaged.select(*rows.columns, prediction.alias(name))
 
 
 def target_rate(rows: DataFrame, keys: Sequence[str], label: str, name: str) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldsmith.functions.rowstats import row_null_count
 from foldsmith.functions.scalar import differences, flag, positive_part, ratio
 from foldsmith.operators.cleaning import null_outliers, numeric_columns, sentinel_to_null
 from foldsmith.operators.rollups import Segment, gather, roll_up, rows_per_measure
+from foldsmith.operators.rowstats import row_null_count
 from foldsmith.plans.credit.applicants import KEY, NO_DATE
 from foldsmith.sources.outputs import JobOutput
 from foldsmith.sources.schemas import SCHEMAS, without
@@ -163,6 +163,5 @@ def card_balance_features(spark: SparkSession, data_dir: str, output_dir: str |
     balances = prepared_card_balances(load_table(spark, data_dir, "card_balances"))
     table = gather([roll_up(balances, KEY, CARD_SEGMENTS)], KEY).materialized()
     JobOutput(spark, "card_balance_features", output_dir).write_table("wide", table.wide())
-    counted = table.with_rows(table.rows.withColumn("cc_count", table.feature("cc_count")))
-    long = rows_per_measure(counted, CARD_SEGMENTS, ["max", "mean", "sum", "var"])
+    long = rows_per_measure(table.with_columns_of(["cc_count"]), CARD_SEGMENTS, ["max", "mean", "sum", "var"])
     return long.select(KEY, "measure", "stat_max", "stat_mean", "stat_sum", "stat_var", "cc_count")

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldsmith.functions import rowstats
 from foldsmith.functions.scalar import flag, ratio
 from foldsmith.operators import cleaning
 from foldsmith.operators.encoding import CategoryCodes, OneHot
 from foldsmith.operators.features import FEATURES, FeatureTable
-from foldsmith.operators.imputation import fill_value, regression_estimate
+from foldsmith.operators.imputation import fill_value, fill_with, regression_estimate
 from foldsmith.operators.joins import Lookup, enrich
 from foldsmith.operators.quantiles import approximate_quantiles, group_medians
 from foldsmith.operators.reshaping import origin_of
+from foldsmith.operators.rowstats import row_null_count, with_row_statistics
 from foldsmith.session import run_concurrently
 from foldsmith.sources.outputs import JobOutput
 from foldsmith.sources.tables import load_table
@@ -87,7 +87,7 @@ def load_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned(applicants: DataFrame) -> DataFrame:
     """Count the cells that the applicant left empty, then blank placeholders and outliers."""
     rows = cleaning.set_where(applicants, "own_car_age", F.col("flag_own_car") == "N", 0.0)
-    rows = rows.withColumn("num_missing", rowstats.row_null_count(rows.drop(LABEL).columns))
+    rows = rows.withColumn("num_missing", row_null_count(rows.drop(LABEL).columns))
     return cleaning.null_outliers(cleaning.sentinel_to_null(rows, ["days_employed"], NO_DATE), PLAUSIBLE)
 
 
@@ -99,25 +99,14 @@ def _ratios(involving: str | None = None) -> dict[str, Column]:
     return {name: ratio(*terms) for name, terms in RATIOS.items() if involving is None or involving in terms}
 
 
-def _row_statistics(applicants: DataFrame) -> dict[str, Column]:
-    """Statistics across flags and scores. Too few scores for a spread count as the usual spread."""
+def _with_row_statistics(applicants: DataFrame) -> DataFrame:
+    """Append statistics across flags and scores. Too few scores for a spread count as the usual spread."""
     documents = cleaning.numeric_columns(applicants, "flag_document_")
     contacts = cleaning.numeric_columns(applicants, "flag_", excluding=documents)
-    spread = rowstats.row_std(OUTSIDE_SCORES)
-    usual_spread = fill_value(applicants.select(spread.alias("spread")), "spread", "mean")
-    return {
-        "doc_mean": rowstats.row_mean(documents),
-        "doc_kurt": rowstats.row_kurtosis(documents),
-        "contact_sum": rowstats.row_sum(contacts),
-        "contact_kurt": rowstats.row_kurtosis(contacts),
-        "ext_mean": rowstats.row_mean(OUTSIDE_SCORES),
-        "ext_prod": rowstats.row_product(OUTSIDE_SCORES),
-        "ext_min": rowstats.row_min(OUTSIDE_SCORES),
-        "ext_max": rowstats.row_max(OUTSIDE_SCORES),
-        "ext_std": F.coalesce(spread, F.lit(usual_spread)),
-        "ext_median": rowstats.row_median(OUTSIDE_SCORES),
-        "ext_mad": rowstats.row_mad(OUTSIDE_SCORES),
-    }
+    rows = with_row_statistics(applicants, documents, "doc", ["mean", "kurt"])
+    rows = with_row_statistics(rows, contacts, "contact", ["sum", "kurt"])
+    rows = with_row_statistics(rows, OUTSIDE_SCORES, "ext", ["mean", "prod", "min", "max", "std", "median", "mad"])
+    return fill_with(rows, "ext_std", fill_value(rows, "ext_std", "mean"))
 
 
 def _two_valued_codes(applicants: DataFrame) -> CategoryCodes:
@@ -139,14 +128,14 @@ def _social_classes() -> dict[str, Column]:
 def applicant_block(applicants: DataFrame) -> FeatureTable:
     """The key, the label and every feature of the application itself."""
     clean = cleaned(applicants)
-    medians, statistics, codes, encoder = run_concurrently(
+    medians, summarised, codes, encoder = run_concurrently(
         applicants.sparkSession,
         lambda: _income_by_employer(clean),
-        lambda: _row_statistics(applicants),
+        lambda: _with_row_statistics(clean),
         lambda: _two_valued_codes(applicants),
         lambda: OneHot.fit(applicants, cleaning.string_columns(applicants, excluding=TWO_VALUED)),
     )
-    rows = clean.withColumns(_ratios() | statistics | _social_classes()).drop(*RARE_DOCUMENTS)
+    rows = summarised.withColumns(_ratios() | _social_classes()).drop(*RARE_DOCUMENTS)
     table = FeatureTable.pack(rows, cleaning.numeric_columns(rows, excluding=[KEY, LABEL]))
     table = table.with_rows(_with_codes(enrich(table.rows, medians), codes).drop(*TWO_VALUED))
     return encoder.append_to(table.absorb(["income_by_org", *TWO_VALUED.values()]))
@@ -190,8 +179,7 @@ def applicant_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicant_row_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each application across its document flags, contact flags and outside scores."""
     applicants = load_applicants(spark, data_dir)
-    statistics = _row_statistics(applicants)
-    return applicants.withColumns(statistics).select(KEY, *statistics)
+    return _with_row_statistics(applicants).drop(*applicants.drop(KEY).columns)
 
 
 def applicant_codes_and_classes(spark: SparkSession, data_dir: str) -> DataFrame:

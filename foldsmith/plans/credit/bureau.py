@@ -96,13 +96,17 @@ def prepared_loans(loans: DataFrame) -> DataFrame:
 
 def loan_histories(reports: DataFrame) -> DataFrame:
     """One row per reported loan: its span, latest status, closing month, arrears and status figures."""
+    # Picking a text value makes Spark sort, so the reports are first boiled down by a hash aggregate.
+    spells = reports.groupBy(LOAN_KEY, "status").agg(
+        F.count("*").alias("n"), F.min("months_balance").alias("oldest"), F.max("months_balance").alias("newest")
+    )
     aggregates = [
-        "min(months_balance) AS months_min",
-        "max(months_balance) AS months_max",
-        "count(1) AS months_size",
-        "min(if(status IS NULL, NULL, struct(-bigint(months_balance), status))).status AS latest_status",
-        "min(if(status = 'C', months_balance, NULL)) AS closed_month",
-        *(f"count_if(status = '{status}') AS {_status_column(status, 'count')}" for status in STATUSES),
+        "min(oldest) AS months_min",
+        "max(newest) AS months_max",
+        "sum(n) AS months_size",
+        "min(if(status IS NULL, NULL, struct(-bigint(newest), status))).status AS latest_status",
+        "min(if(status = 'C', oldest, NULL)) AS closed_month",
+        *(f"sum(if(status = '{status}', n, 0)) AS {_status_column(status, 'count')}" for status in STATUSES),
     ]
     in_arrears = " + ".join(_status_column(status, "count") for status in ARREARS)
     derived = {
@@ -113,7 +117,7 @@ def loan_histories(reports: DataFrame) -> DataFrame:
     for status in STATUSES:
         derived[_status_column(status, "share")] = f"{_status_column(status, 'count')} / months_size"
         derived[_status_column(status, "latest")] = f"int(latest_status <=> '{status}')"
-    return with_expressions(reports.groupBy(LOAN_KEY).agg(*map(F.expr, aggregates)), derived)
+    return with_expressions(spells.groupBy(LOAN_KEY).agg(*map(F.expr, aggregates)), derived)
 
 
 def loans_with_histories(loans: DataFrame, reports: DataFrame) -> DataFrame:

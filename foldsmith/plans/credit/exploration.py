@@ -1,4 +1,4 @@
-"""Looking at the application table before modelling it."""
+"""Looking at the applications and their features before modelling them."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldsmith.operators.cleaning import numeric_columns, sentinel_to_null
+from foldsmith.operators.features import FeatureTable
 from foldsmith.operators.profiling import column_centres, correlate_with
-from foldsmith.plans.credit.applicants import KEY, LABEL, NO_DATE
+from foldsmith.plans.credit.applicants import KEY, LABEL, NO_DATE, OUTSIDE_SCORES
+from foldsmith.plans.credit.matrix import load_feature_matrix
 from foldsmith.sources.tables import load_table
 
 # How many columns to list at each end, per outside score.
@@ -23,11 +25,18 @@ def numeric_column_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the application columns that correlate most (`top`) and least (`bottom`) with each score."""
     applications = sentinel_to_null(load_table(spark, data_dir, "applications"), ["days_employed"], NO_DATE)
-    candidates = numeric_columns(applications, excluding=[KEY, LABEL])
-    pairs = correlate_with(applications, list(CORRELATIONS_LISTED), candidates)
+    candidates = FeatureTable.pack(applications, numeric_columns(applications, excluding=[KEY, LABEL]))
+    pairs = correlate_with(candidates.with_columns_of(OUTSIDE_SCORES), OUTSIDE_SCORES)
     sides = pairs.selectExpr("*", "stack(2, 'top', -1, 'bottom', 1) AS (side, sign)")
     # Rounding lets correlations tie that differ only by the order in which they were summed.
     ranking = Window.partitionBy("target", "side").orderBy(F.expr("sign * round(correlation, 12)"), "column_name")
     listed = F.create_map(*(F.lit(part) for entry in CORRELATIONS_LISTED.items() for part in entry))
     ranked = sides.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= listed[F.col("target")])
     return ranked.selectExpr("target AS score_name", "side", "place", "column_name", "n_pairs", "correlation")
+
+
+def credit_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every feature of the credit matrix with default and with each outside score."""
+    matrix = load_feature_matrix(spark, data_dir).with_columns_of(OUTSIDE_SCORES)
+    pairs = correlate_with(matrix, [LABEL, *OUTSIDE_SCORES])
+    return pairs.selectExpr("target AS against", "column_name AS feature", "n_pairs", "correlation")

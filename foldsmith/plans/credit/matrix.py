@@ -15,6 +15,7 @@ from foldsmith.operators.rollups import Rollup, assemble_features, category_shar
 from foldsmith.plans.credit import accounts, bureau
 from foldsmith.plans.credit.applicants import KEY, LABEL, applicant_block, eligible
 from foldsmith.plans.credit.ingest import load_credit_tables
+from foldsmith.plans.credit.repeats import with_repeat_outcomes
 from foldsmith.session import map_concurrently, run_concurrently
 from foldsmith.sources.outputs import JobOutput
 from foldsmith.sources.tables import load_table
@@ -84,15 +85,27 @@ def build_feature_matrix(tables: Mapping[str, DataFrame]) -> tuple[FeatureTable,
     return assemble_features(own, [rollup for block in children.values() for rollup in block], KEY), widths
 
 
+def load_feature_matrix(spark: SparkSession, data_dir: str) -> FeatureTable:
+    return build_feature_matrix(load_credit_tables(spark, data_dir))[0]
+
+
 def credit_feature_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, row_limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    row_limit: int | None = None,
+    link_repeats: bool = False,
 ) -> DataFrame:
     """Build and write the wide table of credit features, and return an overview of it.
 
-    `row_limit` cuts every input table for a quick debug run.
+    `row_limit` cuts every input table for a quick debug run. `link_repeats` adds the outcomes of the
+    same person's earlier and later application; the latter can't be known when a loan is decided.
     """
     output = JobOutput(spark, "credit_feature_matrix", output_dir)
-    features, widths = build_feature_matrix(load_credit_tables(spark, data_dir, row_limit))
+    tables = load_credit_tables(spark, data_dir, row_limit)
+    features, widths = build_feature_matrix(tables)
+    if link_repeats:
+        features = with_repeat_outcomes(features, tables["applications"])
     matrix = output.write_table("matrix", features.wide())
     filled = matrix.agg(*(F.count(marker).alias(block) for block, marker in BLOCK_MARKERS.items())).first()
     output.report("blocks", {block: {"rows": filled[block], "columns": widths[block]} for block in widths})

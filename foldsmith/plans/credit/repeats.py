@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.functions.scalar import differences
-from foldsmith.operators.joins import enrich
+from foldsmith.operators.features import FeatureTable
+from foldsmith.operators.joins import Lookup, enrich
 from foldsmith.operators.linking import duplicate_clusters
 from foldsmith.operators.ordering import neighbour_values
 from foldsmith.operators.reshaping import stack_columns
@@ -40,6 +41,13 @@ def with_neighbour_targets(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_repeat_outcomes(table: FeatureTable, applications: DataFrame) -> FeatureTable:
+    """Add `prev_target` and `succ_target` to the features of each application."""
+    outcomes = ["prev_target", "succ_target"]
+    known = with_neighbour_targets(fingerprinted(applications)).dropna(how="all", subset=outcomes)
+    return table.with_rows(enrich(table.rows, Lookup.of(known.select(KEY, *outcomes), [KEY]))).absorb(outcomes)
+
+
 def repeat_applicant_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link one person's applications, and attach the outcomes of their earlier and later one."""
     rows = fingerprinted(load_table(spark, data_dir, "applications"))

@@ -97,7 +97,7 @@ def feature_selection_refit(
         "top_half": ranked[: len(ranked) // 2],
     }
 
-    def judge(selection: str) -> tuple:
+    def evaluate(selection: str) -> tuple:
         names, validation = selections[selection], full
         if selection != "all":
             # Without any useful feature the full models are constant already.
@@ -106,7 +106,7 @@ def feature_selection_refit(
             write_scores(output, f"{selection}_submission", unlabelled)
         return selection, len(names), names, validation.pooled_auc()
 
-    results = map_concurrently(spark, judge, selections)
+    results = map_concurrently(spark, evaluate, selections)
     return small_table(spark, results, "selection string, n_features int, features array<string>, auc double")
 
 

@@ -63,7 +63,8 @@ def image_class_folders(spark: SparkSession, data_dir: str, output_dir: str | No
     photos = load_table(spark, data_dir, "dish_images")
     classed = photos.withColumn("class_name", F.when(is_test, TEST_CLASS).otherwise(F.col(LABEL).cast("string")))
     placed = classed.drop(LABEL).dropna(subset=["pixels", "class_name"])
-    laid_out = JobOutput(spark, "image_class_folders", output_dir).write_table("photos", placed, ["split", "class_name"])
+    output = JobOutput(spark, "image_class_folders", output_dir)
+    laid_out = output.write_table("photos", placed, ["split", "class_name"])
 
     classes = CategoryCodes.by_sort_order(laid_out.where(IS_TRAIN), ["class_name"])
     return classes.transform(laid_out, {"class_name": "class_index"}).select(

@@ -1,4 +1,4 @@
-"""Judging what image models put out: class scores, compact codes and reconstructions."""
+"""Measuring what image models put out: class scores, compact codes and reconstructions."""
 
 from __future__ import annotations
 
@@ -27,8 +27,9 @@ def reconstruction_report(photos: DataFrame, rebuilt: str = "rebuilt") -> DataFr
 
 
 def class_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge per-class scores by accuracy, top-3 accuracy and three losses, per label and overall (-1)."""
-    losses = class_score_losses(load_table(spark, data_dir, "embeddings"), LABEL, "embedding")
+    """Rate per-class scores by accuracy, top-3 accuracy and three losses, per label and overall (-1)."""
+    rated = load_table(spark, data_dir, "embeddings").select(LABEL, class_score_losses(LABEL, "embedding").alias("of"))
+    losses = rated.select(LABEL, F.inline(F.array("of"))).dropna(subset="rank")
     return with_pooled(losses, LABEL).groupBy(LABEL).agg(
         F.count("*").alias("n_rows"),
         F.avg(flag(F.col("rank") < 1)).alias("accuracy"),
@@ -42,10 +43,10 @@ def image_compact_codes(
 ) -> DataFrame:
     """Learn a compact code for photos from the training split, save it, and measure what is lost."""
     output = JobOutput(spark, "image_compact_codes", output_dir)
-    squares = thumbnails(load_whole_photos(spark, data_dir))
+    squares = materialize(thumbnails(load_whole_photos(spark, data_dir)))
     coder = Autoencoder.fit(squares.where(IS_TRAIN), "pixels", SIDE * SIDE * CHANNELS, code_size, WHITE)
     storage.write_bytes(spark, output.path("autoencoder.npz"), coder.to_bytes())
-    coded = materialize(squares.select(KEY, "split", coder.round_trip("pixels").alias("trip")).select(KEY, "split", "trip.*"))
+    coded = materialize(squares.withColumn("coded", coder.round_trip("pixels")).select(KEY, "split", "coded.*"))
     loss = coded.where("split = 'val'").agg(*(F.avg(name).alias(name) for name in ("mse", "baseline_mse")))
     output.report("validation", loss.first().asDict())
     return coded

@@ -10,7 +10,7 @@ from foldsmith.functions.strings import extract_pattern, initial, split_token
 from foldsmith.operators.encoding import OneHot
 from foldsmith.operators.features import FeatureTable
 from foldsmith.operators.imputation import fill_by_group, fill_value, fill_with, median_fills
-from foldsmith.operators.joins import flag_group_membership
+from foldsmith.operators.joins import Lookup, enrich, groups_with_member
 from foldsmith.operators.quantiles import equal_width_edges, quantile_edges
 from foldsmith.operators.reshaping import origin_of, split_labelled
 from foldsmith.session import run_concurrently
@@ -92,35 +92,43 @@ def with_household(passengers: DataFrame) -> DataFrame:
     return fill_with(fill_by_group(titled, "age", ages), "fare", fare).withColumns(household_flags())
 
 
-def with_family_outcomes(passengers: DataFrame) -> DataFrame:
-    """Append `surname` and the `FAMILY_FLAGS`, which say that nobody of that name had an unusual fate.
+def _surnamed(passengers: DataFrame) -> DataFrame:
+    return passengers.withColumn("surname", split_token("name", [(",", 0)]))
 
-    They are made from labels, a passenger's own included, so they flatter any accuracy that is
-    measured on labelled rows.
+
+def unusual_fates(passengers: DataFrame) -> Lookup:
+    """The surnames of women who died and of men who survived, among grown passengers with family aboard.
+
+    This is made from labels, a passenger's own included, so it flatters any accuracy that is
+    measured on the same labelled rows.
     """
     is_witness = (F.col("age") >= CHILD_AGE) & ((F.col("sibsp") > 0) | (F.col("parch") > 0))
     fates = {
         "lost_woman": is_witness & (F.col("sex") == "female") & (F.col(LABEL) == 0),
         "saved_man": is_witness & (F.col("sex") == "male") & (F.col(LABEL) == 1),
     }
-    families = passengers.withColumn("surname", F.substring_index("name", ",", 1))
-    flagged = flag_group_membership(families, "surname", fates)
-    return flagged.withColumns({f"no_{fate}": 1 - F.col(fate) for fate in fates}).drop(*fates)
+    return groups_with_member(_surnamed(passengers), "surname", fates)
+
+
+def with_family_outcomes(passengers: DataFrame, fates: Lookup) -> DataFrame:
+    """Append `surname` and the `FAMILY_FLAGS`, which say that nobody of that name had an unusual fate."""
+    flags = {name: 1 - flag(F.col(name.removeprefix("no_"))) for name in FAMILY_FLAGS}
+    return enrich(_surnamed(passengers), fates).withColumns(flags)
 
 
 def household_table(passengers: DataFrame) -> FeatureTable:
     """All household features, encoded over labelled and unlabelled passengers together."""
     rows = passengers.withColumn("name_length", F.length("name"))
-    household, families, name_edges, encoder = run_concurrently(
+    household, fates, name_edges, encoder = run_concurrently(
         passengers.sparkSession,
         lambda: with_household(rows),
-        lambda: with_family_outcomes(rows).select(KEY, *FAMILY_FLAGS),
+        lambda: unusual_fates(rows),
         lambda: quantile_edges(rows, "name_length", N_BINS),
         lambda: OneHot.fit(_titled(rows), ["pclass", "sex", "title", "family_size"], limit=MAX_TITLES),
     )
-    name_bin = edges_below("name_length", name_edges).alias("name_bin")
-    joined = household.select(KEY, LABEL, *encoder.categories, *HOUSEHOLD_FLAGS, name_bin).join(families, KEY)
-    return encoder.append_to(FeatureTable.pack(joined, [*HOUSEHOLD_FLAGS, *FAMILY_FLAGS, "name_bin"]))
+    numbers = [*HOUSEHOLD_FLAGS, *FAMILY_FLAGS, "name_bin"]
+    flagged = with_family_outcomes(household, fates).withColumn("name_bin", edges_below("name_length", name_edges))
+    return encoder.append_to(FeatureTable.pack(flagged.select(KEY, LABEL, *encoder.categories, *numbers), numbers))
 
 
 def with_bands(passengers: DataFrame) -> DataFrame:
@@ -153,7 +161,8 @@ def household_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def family_outcome_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag passengers by whether anyone with their surname is a woman who died or a man who survived."""
-    return with_family_outcomes(load_table(spark, data_dir, "passengers")).select(KEY, "surname", *FAMILY_FLAGS)
+    passengers = load_table(spark, data_dir, "passengers")
+    return with_family_outcomes(passengers, unusual_fates(passengers)).select(KEY, "surname", *FAMILY_FLAGS)
 
 
 def banded_features(spark: SparkSession, data_dir: str) -> DataFrame:

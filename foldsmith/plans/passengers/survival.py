@@ -6,6 +6,7 @@ The presets are the full-size models; `None` for a job's `rounds`, `trees` or `r
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from statistics import fmean
 
@@ -36,6 +37,12 @@ FOREST_PARTS = 16
 HOUSEHOLD_BOOSTER = BoostedClassifier(rounds=300, rate=0.05, max_depth=3)
 HOUSEHOLD_FOREST = Forest(trees=300, min_split=8, class_weights=(0.745, 0.255))
 BANDED_FOREST = Forest(trees=100)
+PLAIN_LEARNERS = {
+    "logistic": OnMergedCopies(Logistic(tolerance=1e-6)),
+    "kernel_svm": OnMergedCopies(KernelSvm()),
+    "knn": NearestNeighbours(),
+    "tree": OnMergedCopies(DecisionTree()),
+}
 QUICK_ROUNDS = 20
 QUICK_TREES = 20
 
@@ -49,8 +56,8 @@ def _banded(spark: SparkSession, data_dir: str) -> FeatureTable:
     return FeatureTable.pack(banded.select(KEY, LABEL, *features.BANDS), features.BANDS)
 
 
-def _household_forest(trees: int | None) -> Learner:
-    return OnMergedCopies(replace(HOUSEHOLD_FOREST, trees=trees or HOUSEHOLD_FOREST.trees), FOREST_PARTS)
+def _forest(preset: Forest, trees: int | None = None) -> Learner:
+    return OnMergedCopies(replace(preset, trees=trees or preset.trees), FOREST_PARTS)
 
 
 def _household_booster(rounds: int | None) -> Learner:
@@ -71,6 +78,13 @@ def _submit(predictions: DataFrame, output: JobOutput) -> DataFrame:
     return predictions.select(KEY, LABEL, "predicted")
 
 
+def _compare(table: FeatureTable, learners: Mapping[str, tuple[Learner, int]]) -> DataFrame:
+    with training_examples(table, KEY, LABEL, NO_CODE, fits=len(learners)) as examples:
+        accuracies = repeated_holdout(examples, learners)
+    rows = [(name, len(found), fmean(found) if found else None) for name, found in accuracies.items()]
+    return small_table(table.rows.sparkSession, rows, "model string, repeats int, mean_accuracy double")
+
+
 def survival_household_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
 ) -> DataFrame:
@@ -82,20 +96,20 @@ def survival_household_prediction(
 def survival_banded_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict survival from the ordinal bands with a random forest, and write the submission."""
     output = JobOutput(spark, "survival_banded_prediction", output_dir)
-    return _submit(_predict(_banded(spark, data_dir), OnMergedCopies(BANDED_FOREST, FOREST_PARTS), output), output)
+    return _submit(_predict(_banded(spark, data_dir), _forest(BANDED_FOREST), output), output)
 
 
 def survival_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict survival from the ordinal bands with one unpruned decision tree."""
     output = JobOutput(spark, "survival_decision_tree", output_dir)
-    predictions = _predict(_banded(spark, data_dir), OnMergedCopies(DecisionTree()), output)
+    predictions = _predict(_banded(spark, data_dir), PLAIN_LEARNERS["tree"], output)
     return predictions.selectExpr(KEY, LABEL, "bigint(leaf) AS leaf", f"{SCORE} AS probability", "predicted")
 
 
 def survival_kernel_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict survival from the ordinal bands with a Gaussian-kernel margin classifier."""
     output = JobOutput(spark, "survival_kernel_classifier", output_dir)
-    predictions = _predict(_banded(spark, data_dir), OnMergedCopies(KernelSvm()), output)
+    predictions = _predict(_banded(spark, data_dir), PLAIN_LEARNERS["kernel_svm"], output)
     return predictions.select(KEY, LABEL, "margin", "predicted")
 
 
@@ -108,23 +122,25 @@ def survival_model_comparison(
 ) -> DataFrame:
     """Compare six kinds of classifier on the household features, by mean accuracy over random holdouts."""
     learners = {
-        "logistic": (OnMergedCopies(Logistic(tolerance=1e-6)), repeats or 10),
-        "kernel_svm": (OnMergedCopies(KernelSvm()), repeats or 10),
-        "knn": (NearestNeighbours(), repeats or 10),
-        "tree": (OnMergedCopies(DecisionTree()), repeats or 10),
-        "forest": (_household_forest(trees), repeats or 50),
+        **{name: (learner, repeats or 10) for name, learner in PLAIN_LEARNERS.items()},
+        "forest": (_forest(HOUSEHOLD_FOREST, trees), repeats or 50),
         "boosted": (_household_booster(rounds), repeats or 50),
     }
-    with training_examples(_household(spark, data_dir), KEY, LABEL, NO_CODE, fits=len(learners)) as examples:
-        accuracies = repeated_holdout(examples, learners)
-    rows = [(name, len(found), fmean(found) if found else None) for name, found in accuracies.items()]
-    return small_table(spark, rows, "model string, repeats int, mean_accuracy double")
+    return _compare(_household(spark, data_dir), learners)
+
+
+def survival_banded_comparison(
+    spark: SparkSession, data_dir: str, repeats: int = 2, trees: int | None = QUICK_TREES
+) -> DataFrame:
+    """Compare five kinds of classifier on the ordinal bands, by mean accuracy over random holdouts."""
+    learners = {**PLAIN_LEARNERS, "forest": _forest(BANDED_FOREST, trees)}
+    return _compare(_banded(spark, data_dir), {name: (learner, repeats) for name, learner in learners.items()})
 
 
 def survival_feature_importance(spark: SparkSession, data_dir: str, trees: int | None = QUICK_TREES) -> DataFrame:
     """Rank the household features by their importance in the class-weighted survival forest."""
     table = _household(spark, data_dir)
-    forest = _household_forest(trees).fit(labelled(as_examples(table, KEY, LABEL, NO_CODE)))
+    forest = _forest(HOUSEHOLD_FOREST, trees).fit(labelled(as_examples(table, KEY, LABEL, NO_CODE)))
     ranking = enumerate(ranked_importances([forest], table.names), start=1)
     rows = [(entry.feature, entry.importance, place) for place, entry in ranking]
     return small_table(spark, rows, "feature string, importance double, place int")

@@ -52,7 +52,9 @@ def _fit_and_valid(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return labelled(examples).where(~is_held_out(ID)), labelled(examples).where(is_held_out(ID))
 
 
-def _report(output: JobOutput, model: BoostedModel, table: FeatureTable) -> None:
+def _keep(output: JobOutput, model: BoostedModel, table: FeatureTable) -> None:
+    """Save the trees up to the best round, and report that round's error and feature importances."""
+    model.kept.write().overwrite().save(output.path("model"))
     output.report("best", {"round": model.best_round, "valid_rmse": model.errors[model.best_round - 1]})
     output.report("importance", dict(entry[:2] for entry in ranked_importances([model], table.names)))
 
@@ -82,7 +84,7 @@ def trip_duration_prediction(spark: SparkSession, data_dir: str, output_dir: str
     table = FeatureTable.pack(features, features.drop(KEY, DURATION, LABEL).columns).materialized()
     with training_examples(table, KEY, LABEL, MISSING_APART) as examples:
         model = DURATION_MODEL.fit(*_fit_and_valid(examples))
-    _report(output, model, table)
+    _keep(output, model, table)
 
     usage = F.when(F.col(LABEL).isNull(), "test").otherwise(_usage()).alias("usage")
     scored = model.transform(with_vectors(table, MISSING_APART))
@@ -98,7 +100,7 @@ def early_stopping_curve(spark: SparkSession, data_dir: str, output_dir: str | N
         fit, valid = _fit_and_valid(examples)
         model = DURATION_MODEL.fit(fit, valid)
         fit_errors = DURATION_MODEL.errors(model.grown, fit)
-    _report(JobOutput(spark, "early_stopping_curve", output_dir), model, table)
+    _keep(JobOutput(spark, "early_stopping_curve", output_dir), model, table)
     errors = enumerate(zip(fit_errors, model.errors), start=1)
     curve = [(number, *pair, number == model.best_round) for number, pair in errors]
     return small_table(spark, curve, "round_number int, fit_rmse double, valid_rmse double, is_best boolean")

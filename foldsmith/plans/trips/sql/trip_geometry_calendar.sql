@@ -3,13 +3,15 @@ WITH measured AS (
         radians(dropoff_longitude - pickup_longitude) AS turn, if(trip_duration > 0, trip_duration, NULL) AS seconds,
         2 * 6371 * asin(sqrt(least(1,
             sin(radians(dropoff_latitude - pickup_latitude) / 2) ** 2 + cos(radians(pickup_latitude))
-            * cos(radians(dropoff_latitude)) * sin(radians(dropoff_longitude - pickup_longitude) / 2) ** 2))) AS haversine_km,
+            * cos(radians(dropoff_latitude)) * sin(radians(dropoff_longitude - pickup_longitude) / 2) ** 2)))
+            AS haversine_km,
         2 * 6371 * asin(sqrt(least(1,
             sin(radians(pickup_latitude - pickup_latitude) / 2) ** 2 + cos(radians(pickup_latitude))
             * cos(radians(pickup_latitude)) * sin(radians(dropoff_longitude - pickup_longitude) / 2) ** 2)))
         + 2 * 6371 * asin(sqrt(least(1,
             sin(radians(dropoff_latitude - pickup_latitude) / 2) ** 2 + cos(radians(pickup_latitude))
-            * cos(radians(dropoff_latitude)) * sin(radians(pickup_longitude - pickup_longitude) / 2) ** 2))) AS manhattan_km
+            * cos(radians(dropoff_latitude)) * sin(radians(pickup_longitude - pickup_longitude) / 2) ** 2)))
+            AS manhattan_km
     FROM trips
 )
 SELECT id, haversine_km, manhattan_km,

@@ -2,7 +2,8 @@ WITH keyed AS (
     SELECT id, pickup_datetime::DATE AS day, hour(pickup_datetime) AS hour,
         if(trip_duration >= 0, 1, NULL) AS labelled,
         round_even(pickup_latitude * 1000, 0)::BIGINT || ',' || round_even(pickup_longitude * 1000, 0)::BIGINT AS start,
-        round_even(dropoff_latitude * 1000, 0)::BIGINT || ',' || round_even(dropoff_longitude * 1000, 0)::BIGINT AS finish,
+        round_even(dropoff_latitude * 1000, 0)::BIGINT || ',' || round_even(dropoff_longitude * 1000, 0)::BIGINT
+            AS finish,
         1000 * 2 * 6371 * asin(sqrt(least(1,
             sin(radians(dropoff_latitude - pickup_latitude) / 2) ** 2 + cos(radians(pickup_latitude))
             * cos(radians(dropoff_latitude)) * sin(radians(dropoff_longitude - pickup_longitude) / 2) ** 2)))

@@ -29,4 +29,4 @@ ROWS_PER_RANGE = Setting("spark.foldsmith.rowsPerRange", 100_000)
 POINTS_PER_CELL = Setting("spark.foldsmith.pointsPerCell", 20_000)
 
 # Training tables are laid out with about this many feature values in a partition.
-VALUES_PER_PARTITION = Setting("spark.foldsmith.valuesPerPartition", 8_000_000)
+VALUES_PER_PARTITION = Setting("spark.foldsmith.valuesPerPartition", 16_000_000)

@@ -43,9 +43,12 @@ class PaymentFeatures:
     """
 
     def __init__(self, output: JobOutput):
-        columns = "".join(f", {name} {sql_type}" for name, (sql_type, _, _) in PAYMENT_STATE.items())
-        self.state = UpsertTable(output.spark, output.path("applicants"), f"{KEY} long, n_versions long{columns}", [KEY])
-        self.versions = UpsertTable(output.spark, output.path("versions"), f"{KEY} long, {VERSION} double", [KEY, VERSION])
+        def table(name: str, keys: list[str], columns: list[str]) -> UpsertTable:
+            return UpsertTable(output.spark, output.path(name), ", ".join([f"{KEY} long", *columns]), keys)
+
+        figures = [f"{name} {sql_type}" for name, (sql_type, _, _) in PAYMENT_STATE.items()]
+        self.state = table("applicants", [KEY], ["n_versions long", *figures])
+        self.versions = table("versions", [KEY, VERSION], [f"{VERSION} double"])
 
     def merge(self, payments: DataFrame, batch: int) -> None:
         """Add one batch. It builds only on earlier batches, so replaying it changes nothing."""

@@ -37,22 +37,16 @@ class UpsertTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table after its last complete batch, or as it stood `before` a given one."""
-        names = storage.child_names(self.spark, self.folder)
-        batches = sorted((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), reverse=True)
-        paths = []
-        for batch in batches:
-            if (before is None or batch < before) and storage.exists(self.spark, self._marker(batch)):
-                paths.append(self._path(batch))
-                if batch % self.compact_every == 0:
-                    break
+        paths = self._live_paths(before)
         if not paths:
             return small_table(self.spark, [], self.schema)
-        versions = self.spark.read.schema(f"{self.schema}, batch long").option("basePath", self.folder).parquet(*paths)
-        if len(paths) == 1:
-            return versions.drop("batch")
-        values = versions.drop("batch", *self.keys).columns
-        newest = versions.groupBy(*self.keys).agg(F.max("batch"), *(F.max_by(name, "batch").alias(name) for name in values))
-        return newest.select(*versions.drop("batch").columns)
+        reader = self.spark.read.schema(f"{self.schema}, batch long").option("basePath", self.folder)
+        versions = reader.parquet(*paths)
+        columns = versions.drop("batch").columns
+        if len(paths) > 1:
+            newest = (F.max_by(name, "batch").alias(name) for name in versions.columns if name not in self.keys)
+            versions = versions.groupBy(*self.keys).agg(*newest)
+        return versions.select(*columns)
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Store a batch's new and changed rows. A batch that is already complete is left as it is."""
@@ -66,6 +60,18 @@ class UpsertTable:
         changed.write.mode("overwrite").parquet(self._path(batch))
         storage.write_bytes(self.spark, self._marker(batch), b"")
 
+    def _live_paths(self, before: int | None) -> list[str]:
+        """The folders of the complete batches, back to the last one that holds the whole table."""
+        names = storage.child_names(self.spark, self.folder)
+        batches = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        paths = []
+        for batch in sorted(batches, reverse=True):
+            if (before is None or batch < before) and storage.exists(self.spark, self._marker(batch)):
+                paths.append(self._path(batch))
+                if batch % self.compact_every == 0:
+                    break
+        return paths
+
     def _path(self, batch: int) -> str:
         return f"{self.folder}/batch={batch}"
 

@@ -6,6 +6,7 @@ import tempfile
 import threading
 import uuid
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="foldsmith-")
-        if context.getCheckpointDir() is None:
+        if in_use is None or urlparse(folder).path.rstrip("/") not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -83,7 +85,10 @@ def store(rows: DataFrame) -> Stored:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has few splits, ahead of heavy work on each row."""
+    """Give every core a share of a scan that has few splits, ahead of heavy work on each row.
+
+    A table with more splits than there are cores is left as it is.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
 

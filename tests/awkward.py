@@ -1,6 +1,7 @@
 """A copy of the tables with everything wrong that may be wrong: gaps, NaN, hot keys and hostile text."""
 
 import datetime
+import math
 import random
 from pathlib import Path
 
@@ -37,13 +38,21 @@ def write_awkward_tables(source: Path, target: Path) -> None:
             pq.write_table(pa.Table.from_pylist(rows[part::3], table.schema), file)
 
 
+def write_bare_tables(source: Path, target: Path, n_rows: int) -> None:
+    """The first rows of each table, with nothing in the columns that may be null."""
+    for name in SCHEMAS:
+        table = pq.read_table(source / f"{name}.parquet").slice(0, n_rows)
+        columns = [table[f.name] if f.name in ALWAYS_FILLED else pa.nulls(n_rows, f.type) for f in table.schema]
+        pq.write_table(pa.table(columns, names=table.column_names), target / f"{name}.parquet")
+
+
 def _spoil_cells(row, schema, dice):
     for field in schema:
         if field.name in ALWAYS_FILLED or dice.random() > 0.06:
             continue
         choices = [None]
         if pa.types.is_floating(field.type):
-            choices += [float("nan"), 0.0, -0.0]
+            choices += [math.nan, 0.0, -0.0]
         elif pa.types.is_string(field.type):
             choices.append(dice.choice(HOSTILE_TEXTS))
         row[field.name] = dice.choice(choices)
@@ -111,7 +120,7 @@ def _images(rows, dice):
 
 
 def _embeddings(rows, dice):
-    scores = [[1e30, -1e30, 0.0], [2.0, 2.0, 2.0, 2.0], [float("nan"), 1.0], [None, 1.0], [float("inf"), 1.0], [], [1.0]]
+    scores = [[1e30, -1e30, 0.0], [2.0, 2.0, 2.0, 2.0], [math.nan, 1.0], [None, 1.0], [math.inf, 1.0], [], [1.0]]
     for row, embedding in zip(rows, scores):
         row.update(embedding=embedding, label=1)
     rows[10]["label"] = -1

@@ -7,7 +7,7 @@ import pytest
 
 from foldsmith import settings
 from foldsmith.session import build_session
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_bare_tables
 
 # Limits so low that a few hundred rows take the paths that are meant for billions.
 CLUSTER_SIZED = {
@@ -53,6 +53,13 @@ def awkward(small, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session", params=[0, 5], ids=["empty", "all_null"])
+def bare(request, tiny, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("bare")
+    write_bare_tables(Path(tiny), folder, request.param)
+    return str(folder)
+
+
 @pytest.fixture
 def cluster_sized(spark):
     for setting, value in CLUSTER_SIZED.items():

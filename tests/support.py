@@ -51,7 +51,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table):
 
     assert kinds(actual) == kinds(expected)
     assert len(actual) == len(expected)
-    keys = [(field.name, "ascending") for field in actual.schema if field.type.num_fields == 0 and field.type != "double"]
+    exact = (field for field in actual.schema if field.type.num_fields == 0 and field.type != pa.float64())
+    keys = [(field.name, "ascending") for field in exact]
     for found, wanted in zip(actual.sort_by(keys).to_pylist(), expected.sort_by(keys).to_pylist()):
         if found != wanted:
             wrong = {name: (found[name], wanted[name]) for name in found if not is_close(found[name], wanted[name])}

@@ -4,9 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from foldsmith.operators.blending import ScoreMismatch
 from foldsmith.plans.credit import accounts, applicants, bureau, ensembles, ingest, matrix, scoring, validation
 from foldsmith.plans.credit.applicants import KEY, OUTSIDE_SCORES
-from foldsmith.operators.blending import ScoreMismatch
+from foldsmith.plans.credit.exploration import credit_feature_correlations
+from foldsmith.plans.credit.repeats import repeat_applicant_links
 from tests.support import frame, logistic_scores, pairwise_auc, written_csv, written_report
 
 USEFUL_AUC = 0.68
@@ -51,6 +53,19 @@ def test_the_matrix_holds_every_column_of_every_block(spark, awkward, tmp_path):
     assert report["cards"]["rows"] == full.cc_count.count()
 
 
+def test_the_matrix_can_link_repeats_and_its_correlations_match_pandas(spark, small, tmp_path):
+    matrix.credit_feature_matrix(spark, small, str(tmp_path), link_repeats=True)
+    full = by_key(pd.read_parquet(tmp_path / "credit_feature_matrix" / "matrix.parquet"))
+    links = by_key(repeat_applicant_links(spark, small)).reindex(full.index)
+    for outcome in ("prev_target", "succ_target"):
+        np.testing.assert_array_equal(full.pop(outcome), links[outcome])
+
+    found = credit_feature_correlations(spark, small).toPandas().set_index(["against", "feature"]).correlation
+    expected = full.corr().loc[["target", *OUTSIDE_SCORES]].drop(columns="target").stack()
+    expected = expected.drop([(score, score) for score in OUTSIDE_SCORES])
+    assert found.to_dict() == pytest.approx(expected.to_dict(), abs=1e-9)
+
+
 def test_a_row_limit_cuts_the_matrix(spark, tiny):
     first = frame(tiny, "applications")[KEY].nsmallest(30)
     found = by_key(matrix.credit_feature_matrix(spark, tiny, row_limit=30))
@@ -113,7 +128,8 @@ def test_scoring_ranks_defaults_and_writes_its_files(spark, large, tmp_path, job
 def test_tuning_stays_in_bounds_and_marks_the_best_trial(spark, small, tmp_path):
     trials = scoring.credit_forest_tuning(spark, small, str(tmp_path), tree_scale=0.01, initial=2, guided=2).toPandas()
     assert list(trials.phase) == ["initial", "initial", "guided", "guided"]
-    for name, (low, high) in (scoring.FOREST_BOUNDS | {"trees": (3, 10)}).items():
+    bounds = {"trees": (3, 10), "feature_share": (0.2, 0.4), "max_depth": (8, 16), "min_split": (10, 100)}
+    for name, (low, high) in bounds.items():
         assert trials[name].between(low, high).all()
     assert list(trials.trial[trials.is_best]) == [trials.auc.idxmax() + 1]
     assert written_report(tmp_path / "credit_forest_tuning" / "best.json")["score"] == trials.auc.max()

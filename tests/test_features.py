@@ -11,6 +11,7 @@ from foldsmith.operators import cleaning, imputation, profiling
 from foldsmith.operators.encoding import CategoryCodes, OneHot, class_labels
 from foldsmith.operators.features import FeatureTable
 from foldsmith.operators.rollups import Segment, assemble_features, gather, roll_up, roll_up_categories
+from foldsmith.operators.rowstats import row_null_count, with_row_statistics
 from tests.awkward import HOSTILE_TEXTS
 from tests.support import physical_plan
 
@@ -39,10 +40,26 @@ def test_nothing_but_finite_numbers_reaches_a_model(spark):
     assert values_of(rows, cleaning.fill_non_finite("x", -1)) == [[1.5, -1, -1, -1, -1]]
 
 
+def test_row_statistics_match_pandas(spark):
+    dice = np.random.default_rng(0)
+    drawn = np.where(dice.random((40, 5)) < 0.4, np.nan, dice.normal(size=(40, 5)))
+    cells = pd.DataFrame([*drawn, [np.nan] * 5, [0.1] * 5, [0, 0, 0, 1, 0]], columns=list("abcde"))
+    expected = {name: cells.agg(name, axis=1) for name in ("sum", "mean", "min", "max", "median", "std", "kurt")}
+    expected["prod"] = cells.prod(axis=1, min_count=1)
+    expected["mad"] = cells.sub(expected["mean"], axis=0).abs().mean(axis=1)
+
+    rows = cleaning.nan_to_null(spark.createDataFrame(cells)).withColumn("gaps", row_null_count(list(cells)))
+    found = with_row_statistics(rows, list(cells), "row", list(expected)).toPandas()
+    np.testing.assert_array_equal(found.gaps, cells.isna().sum(axis=1))
+    for name, values in expected.items():
+        np.testing.assert_allclose(found[f"row_{name}"], values, atol=1e-9, err_msg=name)
+
+
 def test_fill_values(spark):
     rows = column(spark, [4.0, 4.0, 1.0, 1.0, 2.0, 6.0, None])
-    assert [imputation.fill_value(rows, "x", strategy) for strategy in ("mean", "median", "mode")] == [3, 3, 1]
-    assert [imputation.fill_value(rows.limit(0), "x", strategy) for strategy in ("mean", "median", "mode")] == [None] * 3
+    for strategy, expected in {"mean": 3, "median": 3, "mode": 1}.items():
+        assert imputation.fill_value(rows, "x", strategy) == expected
+        assert imputation.fill_value(rows.limit(0), "x", strategy) is None
 
 
 def test_a_line_needs_two_distinct_predictors(spark):
@@ -79,7 +96,8 @@ def test_categories_beyond_the_limit_share_one_indicator(spark):
 
 
 def test_fitted_codes_encode_other_rows(spark, any_size):
-    codes = CategoryCodes.by_sort_order(spark.createDataFrame([("b", "q"), ("B", None)], "y string, x string"), ["y", "x"])
+    fitted_on = spark.createDataFrame([("b", "q"), ("B", None)], "y string, x string")
+    codes = CategoryCodes.by_sort_order(fitted_on, ["y", "x"])
     others = spark.createDataFrame([(1, "b", "q"), (2, "new", None)], "id int, y string, x string")
     found = codes.hot_positions(others).sort("id").select("hot_positions", "hot_names")
     assert found.collect() == [([1, 2], ["y_b", "x_q"]), ([], [])]

@@ -2,11 +2,10 @@ import datetime
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from foldsmith.functions import dates, geo, randomness, rowstats, scalar, scores, strings
+from foldsmith.functions import dates, geo, randomness, scalar, scores, strings
 from foldsmith.functions.sqltext import literal, quoted
 from tests.awkward import HOSTILE_TEXTS
 
@@ -56,30 +55,6 @@ def test_bins_include_their_upper_edge(evaluate):
     assert evaluate(scalar.edges_below("x", []), [1]) == [None]
 
 
-ROW_STATISTICS = {
-    rowstats.row_null_count: lambda rows: rows.isna().sum(axis=1),
-    rowstats.row_sum: lambda rows: rows.sum(axis=1),
-    rowstats.row_mean: lambda rows: rows.mean(axis=1),
-    rowstats.row_min: lambda rows: rows.min(axis=1),
-    rowstats.row_max: lambda rows: rows.max(axis=1),
-    rowstats.row_product: lambda rows: rows.prod(axis=1, min_count=1),
-    rowstats.row_median: lambda rows: rows.median(axis=1),
-    rowstats.row_mad: lambda rows: rows.sub(rows.mean(axis=1), axis=0).abs().mean(axis=1),
-    rowstats.row_std: lambda rows: rows.std(axis=1),
-    rowstats.row_kurtosis: lambda rows: rows.kurt(axis=1),
-}
-
-
-@pytest.mark.parametrize("statistic", ROW_STATISTICS)
-def test_row_statistics_match_pandas(spark, statistic):
-    names = ["n", "v", "x", "y", "total"]
-    dice = np.random.default_rng(0)
-    drawn = np.where(dice.random((40, 5)) < 0.4, np.nan, dice.normal(size=(40, 5)))
-    rows = pd.DataFrame([*drawn, [np.nan] * 5, [0.1] * 5, [0, 0, 0, 1, 0]], columns=names)
-    found = spark.createDataFrame(rows).replace(math.nan, None).select(statistic(names)).toPandas().iloc[:, 0]
-    np.testing.assert_allclose(found, ROW_STATISTICS[statistic](rows), atol=1e-9)
-
-
 def test_distances_on_the_globe(spark):
     origin, quarter = point(0, 0), math.pi / 2 * geo.EARTH_RADIUS_KM
     found = spark.range(1).select(

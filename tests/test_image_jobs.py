@@ -38,7 +38,8 @@ def test_augmented_pixels_follow_from_the_reported_draws(spark, awkward):
         image, expected = photos.image[copy.img_name], []
         for row, column in np.ndindex(copy.height, copy.width):
             x, y = column + 0.5 - copy.width / 2, row + 0.5 - copy.height / 2
-            at = complex((-x if copy.flip else x) + copy.shear * y, y) * cmath.rect(1 / copy.zoom, math.radians(copy.angle))
+            sheared = complex((-x if copy.flip else x) + copy.shear * y, y)
+            at = sheared * cmath.rect(1 / copy.zoom, math.radians(copy.angle))
             source_row = min(max(math.floor(at.imag + (copy.shift_y + 0.5) * copy.height), 0), copy.height - 1)
             source_column = min(max(math.floor(at.real + (copy.shift_x + 0.5) * copy.width), 0), copy.width - 1)
             expected += [min(round(int(value) * copy.light), 255) for value in image[source_row, source_column]]
@@ -83,7 +84,8 @@ def test_codes_alone_rebuild_most_of_a_photo(spark, large, tmp_path):
     values = np.stack(whole_photos(large).image[found.img_name].map(thumbnail)) / 255
     saved = Autoencoder.from_bytes((tmp_path / "image_compact_codes" / "autoencoder.npz").read_bytes())
     np.testing.assert_allclose(found.mse, ((saved.decode(np.stack(found.code)) - values) ** 2).mean(axis=1))
-    np.testing.assert_allclose(found.baseline_mse, ((values[found.split == "train"].mean(axis=0) - values) ** 2).mean(axis=1))
+    mean = values[found.split == "train"].mean(axis=0)
+    np.testing.assert_allclose(found.baseline_mse, ((mean - values) ** 2).mean(axis=1))
     val = found[found.split == "val"]
     assert val.mse.mean() < 0.4 * val.baseline_mse.mean()
 

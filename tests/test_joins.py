@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from foldsmith.operators.joins import Lookup, enrich, flag_group_membership
+from foldsmith.operators.joins import Lookup, enrich, groups_with_member
 from foldsmith.operators.target_statistics import KeySet, attach_group_statistics, out_of_fold_statistics
 from foldsmith.workspace import store
 from tests.support import physical_plan
@@ -44,8 +44,8 @@ def test_measured_sizes_include_texts_and_nested_values(spark):
 
 
 def test_membership_flags_never_repeat_a_row(rows, any_size):
-    flagged = flag_group_membership(rows, "key", {"early": F.col("id") < 7})
-    assert flagged.agg(F.count("*"), F.sum("early")).first() == (9000, 3000 + 2)
+    flagged = enrich(rows, groups_with_member(rows, "key", {"early": F.col("id") < 7}))
+    assert flagged.agg(F.count("*"), F.count_if("early")).first() == (9000, 3000 + 2)
 
 
 def test_group_statistics_come_from_labelled_rows_and_large_enough_groups(spark, any_size):
@@ -60,7 +60,8 @@ def test_group_statistics_come_from_labelled_rows_and_large_enough_groups(spark,
 
 def test_no_label_reaches_its_own_fold_not_even_by_rounding(spark):
     def peers_of_fold_zero(value):
-        rows = spark.range(60).selectExpr("id", "id % 2 AS key", "int(id % 3) AS fold", f"if(id = 0, {value}, id / 7) AS y")
+        columns = "id", "id % 2 AS key", "int(id % 3) AS fold", f"if(id = 0, {value}, id / 7) AS y"
+        rows = spark.range(60).selectExpr(*columns)
         return out_of_fold_statistics(rows, ["key"], "y", 3).where("fold = 0").sort("id").drop("y").collect()
 
     assert peers_of_fold_zero("0.1D") == peers_of_fold_zero("1e30")

@@ -16,7 +16,8 @@ def scored():
     dice = np.random.default_rng(2)
     label = (dice.random(900) < 0.3).astype(int)
     noisy = (label + dice.normal(size=(2, 900))).round(1)
-    return pd.DataFrame({"id": range(900), "label": label, "a": np.where(np.arange(900) % 3, noisy[0], 0.5), "b": noisy[1]})
+    noisy[0, ::3] = 0.5
+    return pd.DataFrame({"id": range(900), "label": label, "a": noisy[0], "b": noisy[1]})
 
 
 def test_auc_counts_ties_half_and_ignores_the_scale(spark, scored, any_size):
@@ -46,7 +47,9 @@ def test_blends_can_be_kept_non_negative(spark, scored):
     ]
 
 
-@pytest.mark.parametrize("ids, complaint", [([0, 1, 1], "repeats id 1"), ([0], "incomplete"), ([0, 1, 2], "unexpected")])
+@pytest.mark.parametrize(
+    "ids, complaint", [([0, 1, 1], "repeats id 1"), ([0], "incomplete"), ([0, 1, 2], "unexpected")]
+)
 def test_scores_must_match_the_expected_rows(spark, ids, complaint):
     expected = spark.range(2).withColumn("label", F.lit(None).cast("int"))
     models = {"good": spark.range(2).withColumn("score", F.lit(0.5))}
@@ -75,14 +78,16 @@ POINT_CLOUDS = {
 @pytest.mark.parametrize("cloud", POINT_CLOUDS)
 def test_neighbours_are_exact(spark, cloud, any_size):
     points = POINT_CLOUDS[cloud](np.random.default_rng(3))
-    rows = spark.createDataFrame([(n, n % 2, p) for n, p in enumerate(points.tolist())], "n long, y int, point array<double>")
-    found = nearest_neighbours(rows.where("n >= 1200"), rows.where("n < 1200"), "n", "y").sort("n").select("neighbours.id")
+    rows = spark.createDataFrame(enumerate(points.tolist()), "n long, point array<double>").withColumn("y", F.lit(1))
+    nearest = nearest_neighbours(rows.where("n >= 1200"), rows.where("n < 1200"), "n", "y")
+    found = nearest.sort("n").select("neighbours.id")
     distances = ((points[1200:, None] - points[:1200]) ** 2).sum(axis=2)
     assert [row.id for row in found.collect()] == np.argsort(distances, axis=1, kind="stable")[:, :3].tolist()
 
 
 def test_fewer_labelled_rows_give_fewer_neighbours(spark):
     rows = spark.range(4).selectExpr("id", "1 AS y", "array(double(id)) AS point")
-    assert nearest_neighbours(rows.where("id = 3"), rows.where("id < 2"), "id", "y").first().neighbours == [(4, 1, 1), (9, 0, 1)]
+    found = nearest_neighbours(rows.where("id = 3"), rows.where("id < 2"), "id", "y")
+    assert found.first().neighbours == [(4, 1, 1), (9, 0, 1)]
     assert nearest_neighbours(rows, rows.limit(0), "id", "y").isEmpty()
     assert nearest_neighbours(rows.limit(0), rows, "id", "y").isEmpty()

@@ -8,11 +8,11 @@ from foldsmith.batches import small_table
 from foldsmith.functions.geo import Point
 from foldsmith.models import boosting, layers, text
 from foldsmith.models.compression import Autoencoder
-from foldsmith.models.examples import OnMergedCopies, as_examples, labelled, training_examples
+from foldsmith.models.examples import OnMergedCopies, labelled, training_examples
 from foldsmith.models.linear import KernelSvm, Logistic
-from foldsmith.models.trees import DecisionTree, Forest
-from foldsmith.models.tuning import search_settings
-from foldsmith.models.validation import cross_validate, ranked_importances, repeated_holdout
+from foldsmith.models.trees import DecisionTree, Forest, TreeShape, tree_shapes
+from foldsmith.models.tuning import ForestTrials, search_settings
+from foldsmith.models.validation import cross_validate, predicted_label, ranked_importances, repeated_holdout
 from foldsmith.models.voting import NearestNeighbours
 from foldsmith.models.zones import Zones, fit_zones
 from foldsmith.operators.features import FeatureTable
@@ -22,7 +22,8 @@ from tests.support import newton_logistic, pairwise_auc
 @pytest.fixture(scope="module")
 def planted(spark):
     """The label says whether `a` lies in the middle, wrongly for a tenth. A fifth of the rows have none."""
-    rows = spark.range(1500).selectExpr("id", "pmod(hash(id), 8) / 2 AS a", "pmod(hash(-id), 4) AS noise", "1 AS constant")
+    columns = "id", "pmod(hash(id), 8) / 2 AS a", "pmod(hash(-id), 4) AS noise", "1 AS constant"
+    rows = spark.range(1500).selectExpr(*columns)
     return rows.withColumn("y", F.expr("if(id % 5 = 0, NULL, int((a BETWEEN 1 AND 2) != (id % 11 = 0)))"))
 
 
@@ -52,6 +53,13 @@ def test_logistic_regression_reaches_the_penalised_optimum(planted, examples, le
     assert [*model.weights, model.intercept] == pytest.approx([*weights, intercept], abs=1e-6)
 
 
+@pytest.mark.parametrize("learner", [Logistic(), KernelSvm(), DecisionTree()])
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_single_label_gives_a_constant_prediction(examples, learner, label):
+    scored = learner.fit(examples.where(f"label = {label}")).transform(examples)
+    assert scored.select(predicted_label()).distinct().collect() == [(label,)]
+
+
 def test_no_label_affects_the_scores_of_its_own_fold(examples):
     before = cross_validate(examples, Logistic(), 3).scores.toPandas().set_index("id").sort_index()
     own = F.col("id").isin(before.index[before.fold == 0].tolist())
@@ -60,6 +68,12 @@ def test_no_label_affects_the_scores_of_its_own_fold(examples):
     np.testing.assert_array_equal(np.isclose(before.score, after.score, rtol=1e-9), before.fold == 0)
 
 
+def test_stratified_folds_share_out_each_label_evenly(examples):
+    scores = cross_validate(examples, Logistic(), 3, stratified=True).scores.toPandas()
+    assert scores.fold.isna().equals(scores.label.isna())
+    assert all(np.ptp(folds.value_counts()) <= 1 for _, folds in scores.groupby("label").fold)
+
+
 def test_unlabelled_rows_get_the_mean_of_the_fold_models(examples):
     validation = cross_validate(examples, Forest(5, max_depth=3, feature_share=0.7), 3)
     unlabelled = examples.where("label IS NULL")
@@ -84,7 +98,8 @@ def test_early_stopping_waits_for_its_patience(errors, expected):
 
 def test_a_boosted_classifier_ends_at_its_best_auc_and_keeps_its_leaf_limit(examples):
     train, held_out = labelled(examples).where("id % 2 = 0"), labelled(examples).where("id % 2 = 1")
-    model = boosting.BoostedClassifier(rounds=6, rate=0.9, max_depth=8, max_leaves=8, row_share=0.5).fit(train, held_out)
+    learner = boosting.BoostedClassifier(rounds=6, rate=0.9, max_depth=8, patience=9, max_leaves=8, row_share=0.5)
+    model = learner.fit(train, held_out)
     scored = model.transform(held_out).select("label", "score").toPandas()
     assert model.best_round == 1 + np.argmin(model.errors)
     assert 1 - min(model.errors) == pytest.approx(pairwise_auc(scored.label, scored.score))
@@ -107,12 +122,31 @@ def test_guided_trials_close_in_on_the_peak(spark):
     def objective(settings):
         return -((settings["x"] - 0.7) ** 2) - (settings["n"] - 12) ** 2 / 100
 
-    trials = search_settings(spark, objective, {"x": (0.0, 1.0), "n": (10, 20)}, initial=5, guided=18)
+    trials = search_settings(spark, objective, {"x": np.linspace(0, 1, 101), "n": range(10, 21)}, initial=5, guided=18)
     assert [trial.phase for trial in trials] == ["initial"] * 5 + ["guided"] * 18
     assert all(0 <= trial.settings["x"] <= 1 and trial.settings["n"] in range(10, 21) for trial in trials)
     assert np.mean([trial.score for trial in trials[-10:]]) > np.mean([trial.score for trial in trials[:5]]) / 2
 
 
+def test_a_forest_that_is_cut_back_equals_one_that_was_grown_shallow(spark, examples):
+    deep, shallow = (Forest(2, depth, 1.0, resample=False).fit(labelled(examples)).fitted for depth in (9, 2))
+    values = tree_shapes(spark, deep)[1].leaf_values(max_depth=2, min_split=2)
+    rows = shallow.transform(deep.transform(examples, {deep.leafCol: "leaves"}).drop("prediction")).collect()
+    assert [values[int(row.leaves[1])] for row in rows] == pytest.approx([row.prediction for row in rows])
+
+
+def test_a_node_with_too_few_rows_is_not_split():
+    tree = TreeShape(np.array([0, 0, 1, 1, 0]), np.array([20, 9, 4, 5, 11]), np.array([0.0, 0.1, 0.2, 0.3, 0.4]))
+    assert [tree.leaf_values(9, rows).tolist() for rows in (9, 10, 21)] == [[0.2, 0.3, 0.4], [0.1, 0.1, 0.4], [0, 0, 0]]
+
+
+def test_a_trial_of_the_largest_forest_equals_its_cross_validation(examples):
+    largest = {"trees": 3, "feature_share": 0.5, "max_depth": 4, "min_split": 10}
+    trials = ForestTrials(examples, {name: [value] for name, value in largest.items()}, folds=2)
+    assert trials(largest) == pytest.approx(cross_validate(examples, Forest(**largest), 2).pooled_auc())
+    assert trials(largest | {"min_split": 10_000}) == pytest.approx(0.5, abs=0.05)
+
+
 @pytest.mark.parametrize("loss", [layers.cross_entropy, layers.hinge])
 def test_loss_gradients_match_finite_differences(loss):
     dice = np.random.default_rng(4)
@@ -140,7 +174,8 @@ def test_a_layer_learns_across_partitions_and_only_from_training_rows(spark):
 @pytest.mark.parametrize("slots", [text.MAX_SLOTS, 64])
 def test_texts_are_classified_even_when_terms_must_share_weights(spark, monkeypatch, slots):
     monkeypatch.setattr(text, "MAX_SLOTS", slots)
-    documents = spark.range(200).selectExpr("id", "int(id % 3 * 5) AS y", "concat('The Topic', id % 3, ' own', id) AS text")
+    columns = "id", "int(id % 3 * 5) AS y", "concat('The Topic', id % 3, ' own', id) AS text"
+    documents = spark.range(200).selectExpr(*columns)
     model = text.TextClassifier.fit(documents.where("id < 150"), ["id"], "y")
     unseen = documents.where("id >= 150").union(spark.sql("VALUES (-1, NULL, NULL), (-2, NULL, 'of the')"))
     found = model.predict(unseen, ["id"], "guess").toPandas()

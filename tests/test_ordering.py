@@ -89,7 +89,8 @@ def test_the_earliest_best_value_wins():
 def test_exact_quantiles_match_numpy(spark, cluster_sized, values):
     shares = {f"q{tenth}": Fraction(tenth, 10) for tenth in (0, 2, 5, 6, 10)}
     table = small_table(spark, [(value,) for value in [*values, None]], "x double")
-    assert exact_quantiles(table, "x", shares).first() == pytest.approx(tuple(np.quantile(values, [0, 0.2, 0.5, 0.6, 1])))
+    expected = tuple(np.quantile(values, [0, 0.2, 0.5, 0.6, 1]))
+    assert exact_quantiles(table, "x", shares).first() == pytest.approx(expected)
 
 
 def test_a_quantile_on_a_value_equals_it_exactly(spark):

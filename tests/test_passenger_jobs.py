@@ -59,6 +59,14 @@ def test_all_six_models_are_compared(spark, large):
     assert found.mean_accuracy.between(68, 100).all()
 
 
+def test_five_models_are_compared_on_the_bands(spark, small):
+    found = survival.survival_banded_comparison(spark, small, repeats=3).toPandas().set_index("model")
+    assert list(found.index) == ["logistic", "kernel_svm", "knn", "tree", "forest"]
+    assert (found.repeats == 3).all()
+    rate = 100 * frame(small, "passengers").survived.mean()
+    assert (found.mean_accuracy > max(rate, 100 - rate)).all()
+
+
 def test_household_features_are_ranked_by_importance(spark, awkward):
     found = survival.survival_feature_importance(spark, awkward).toPandas()
     assert found.importance.is_monotonic_decreasing

@@ -14,7 +14,8 @@ from tests.support import assert_same_table
 @pytest.mark.parametrize("table", ["trips", "installment_payments", "applications"])
 def test_stops_and_replays_give_the_table_of_a_single_batch(spark, awkward, tmp_path, table):
     def run(folder, name):
-        stream, output = stream_table(spark, str(folder), table, files_per_batch=3), JobOutput(spark, name, str(tmp_path))
+        stream = stream_table(spark, str(folder), table, files_per_batch=3)
+        output = JobOutput(spark, name, str(tmp_path))
         if table == "applications":
             return score_arriving_applications(stream, load_table(spark, awkward, "installment_payments"), output)
         return (track_hourly_traffic if table == "trips" else track_payment_features)(stream, output)

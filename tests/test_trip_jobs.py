@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 
 from foldsmith.plans.trips import duration, geometry
 from foldsmith.plans.trips.traffic import KEY_SETS
@@ -28,9 +29,10 @@ def test_zones_are_settled_and_account_for_every_point(spark, awkward):
     assert ((points - means) ** 2).sum() >= 0.98 * zones.squared_error.sum()
 
 
-def test_the_feature_table_holds_all_statistics_and_nothing_that_gives_the_label_away(spark, awkward, tmp_path, any_size):
-    found = duration.trip_feature_table(spark, awkward, str(tmp_path)).toPandas().merge(frame(awkward, "trips"), on="id")
-    assert len(found) == len(frame(awkward, "trips"))
+def test_the_feature_table_holds_all_statistics_and_no_giveaways(spark, awkward, tmp_path, any_size):
+    trips = frame(awkward, "trips")
+    found = duration.trip_feature_table(spark, awkward, str(tmp_path)).toPandas().merge(trips, on="id")
+    assert len(found) == len(trips)
     speed = 1000 * found.haversine_km / found.trip_duration.where(found.trip_duration > 0)
     pair = [found.pickup_zone, found.dropoff_zone]
     n_trips = found.log_duration.groupby(pair).transform("count").where(lambda n: n >= 100)
@@ -65,7 +67,7 @@ def test_the_curve_ends_two_rounds_after_its_lowest_point(spark, large, tmp_path
     best = curve.valid_rmse.idxmin() + 1
     assert list(curve.round_number) == list(range(1, min(best + 2, 30) + 1))
     assert list(curve.round_number[curve.is_best]) == [best]
-    assert written_report(tmp_path / "early_stopping_curve" / "best.json")["round"] == best
+    assert GBTRegressionModel.load(str(tmp_path / "early_stopping_curve" / "model")).getNumTrees == best
     assert curve.fit_rmse.is_monotonic_decreasing
     assert curve.valid_rmse.min() < USEFUL_ERROR * np.log1p(frame(large, "trips").trip_duration).std()
 
