@@ -142,7 +142,9 @@ def correlate_with(table: FeatureTable, targets: Sequence[str]) -> DataFrame:
             f"struct({literal(target)} AS target, count({x}) AS n_pairs, "
             f"if({varies}, {pearson}, NULL) AS correlation)"
         )
-    cells = table.rows.select(*targets, F.posexplode(FEATURES).alias("position", "value")).dropna(subset="value")
-    pairs = cells.groupBy("position").agg(F.expr(f"array({', '.join(entries)}) AS pairs"))
+    # For a plain explode Spark infers a filter on the whole array expression, and then derives one
+    # variant of it for every subset of the packed columns until it runs out of memory.
+    cells = table.rows.select(*targets, F.posexplode_outer(FEATURES).alias("position", "value"))
+    pairs = cells.dropna(subset="value").groupBy("position").agg(F.expr(f"array({', '.join(entries)}) AS pairs"))
     named = pairs.selectExpr(f"array({', '.join(map(literal, table.names))})[position] AS column_name", "inline(pairs)")
     return named.where("correlation IS NOT NULL AND column_name != target")

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from foldsmith.functions.sqltext import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OBSERVATION_WAIT_SECONDS = 5
 
 _folder_lock = threading.Lock()
 
@@ -79,9 +80,15 @@ def row_bytes(rows: DataFrame) -> Column:
 
 def store(rows: DataFrame) -> Stored:
     """Materialize `rows` and measure them in the same pass."""
-    size = Observation()
+    observation, size = Observation(), {}
     measures = F.count("*").alias("n_rows"), F.zeroifnull(F.sum(row_bytes(rows))).alias("n_bytes")
-    return Stored(materialize(rows.observe(size, *measures)), **size.get)
+    stored = materialize(rows.observe(observation, *measures))
+    # Observations arrive over Spark's event bus, which drops events under load. Waiting for a dropped
+    # one would never end, so after a while the stored rows are measured again instead.
+    waiter = threading.Thread(target=lambda: size.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_WAIT_SECONDS)
+    return Stored(stored, **(size or stored.agg(*measures).first().asDict()))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -89,7 +89,7 @@ def written_report(path):
     return json.loads(Path(path).read_text())
 
 
-def physical_plan(rows) -> str:
+def physical_plan(rows, mode="simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        rows.explain(mode)
     return text.getvalue()

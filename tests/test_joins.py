@@ -1,4 +1,7 @@
+import time
+
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from foldsmith.operators.joins import Lookup, enrich, groups_with_member
@@ -43,6 +46,12 @@ def test_measured_sizes_include_texts_and_nested_values(spark):
     assert 10_000 < stored.n_bytes < 12_000
 
 
+def test_a_lost_observation_is_made_up_for(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(60) or {}))
+    monkeypatch.setattr("foldsmith.workspace.OBSERVATION_WAIT_SECONDS", 0.1)
+    assert store(spark.range(7)).n_rows == 7
+
+
 def test_membership_flags_never_repeat_a_row(rows, any_size):
     flagged = enrich(rows, groups_with_member(rows, "key", {"early": F.col("id") < 7}))
     assert flagged.agg(F.count("*"), F.count_if("early")).first() == (9000, 3000 + 2)
