@@ -40,8 +40,8 @@ class Learner(Protocol):
 def cached_for_training(stored: Stored, n_values: int, key: str, fits: int = 1) -> Iterator[DataFrame]:
     """Cache stored rows for many passes, in partitions sized for `fits` learners running at once.
 
-    The layout depends on the keys alone, so a learner's row sampling is repeatable. A lost executor
-    only costs a reread of the checkpoint.
+    The layout doesn't depend on the order of the input, so a learner's row sampling is repeatable.
+    A lost executor only costs a reread of the checkpoint.
     """
     spark = stored.rows.sparkSession
     cores = math.ceil(spark.sparkContext.defaultParallelism / fits)

@@ -64,8 +64,9 @@ class DecisionTree:
 class Forest:
     """Averaged trees that each consider a random `feature_share` of the features at every split.
 
-    With `resample` every tree sees a bootstrap sample, otherwise all rows. A node needs `min_split`
-    rows to be split, which MLlib expresses as half that many on each side.
+    By default that is the square root of their number. With `resample` every tree sees a bootstrap
+    sample, otherwise all rows. A node needs `min_split` rows to be split, which MLlib expresses as
+    half that many on each side.
     """
 
     trees: int
@@ -80,7 +81,7 @@ class Forest:
         forest = RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            featureSubsetStrategy=str(self.feature_share or "sqrt"),
+            featureSubsetStrategy=str(float(self.feature_share)) if self.feature_share else "sqrt",
             minInstancesPerNode=math.ceil(self.min_split / 2),
             minInfoGain=MIN_GAIN,
             bootstrap=self.resample,

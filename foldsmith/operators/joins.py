@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.sqltext import quoted
-from foldsmith.settings import BROADCAST_BYTES
+from foldsmith.settings import BROADCAST_BYTES, PIECES_PER_PARTITION, ROWS_PER_RANGE
 from foldsmith.workspace import shuffle_partitions, store
 
-# With this many of the commonest keys salted, no other key holds even 1/HOT_KEYS of the rows.
-HOT_KEYS = 1024
+# With this many of the commonest keys salted, no other key holds even 1/MAX_HOT_KEYS of the rows.
+MAX_HOT_KEYS = 1024
 LANE = "_lane"
 
 
@@ -32,6 +32,10 @@ class Lookup:
         stored = store(rows)
         return cls(stored.rows, keys, stored.n_bytes)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= BROADCAST_BYTES.get(self.rows.sparkSession)
+
 
 def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join each lookup on its keys. Rows without a match, or with a null key, get nulls.
@@ -39,34 +43,41 @@ def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     A lookup within the broadcast limit is broadcast, and `rows` don't move. A larger one is joined
     by a shuffle in which the rows of the commonest keys are spread over all tasks.
     """
-    limit = BROADCAST_BYTES.get(rows.sparkSession)
     enriched = rows
     for lookup in lookups:
-        if lookup.n_bytes <= limit:
+        if lookup.fits_broadcast:
             enriched = enriched.join(F.broadcast(lookup.rows), list(lookup.keys), "left")
         else:
-            enriched = _salted_join(enriched, lookup, _is_hot_key(rows, lookup.keys))
+            enriched = _salted_join(enriched, lookup, _lanes(rows, lookup.keys))
     added = [name for lookup in lookups for name in lookup.rows.columns if name not in lookup.keys]
     return enriched.selectExpr(*map(quoted, [*rows.columns, *added]))
 
 
-def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the commonest keys of `rows`, null included, that either side of a join can apply."""
-    types = dict(rows.dtypes)
+def _lanes(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks to spread a key of `rows`, null included, as either side of a join can tell."""
+    spark, types = rows.sparkSession, dict(rows.dtypes)
     digest = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
-    commonest = rows.groupBy(F.expr(digest).alias("digest")).count().orderBy(F.desc("count")).take(HOT_KEYS)
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in commonest) or 'NULL'})")
+    counts = rows.groupBy(F.expr(digest).alias("digest")).agg(F.count("*").alias("n"))
+    hot = counts.where(F.col("n") > ROWS_PER_RANGE.get(spark)).orderBy(F.desc("n")).take(MAX_HOT_KEYS)
+    if not hot:
+        return F.lit(1).cast("long")
+    listed = ", ".join(f"{key.digest}L" for key in hot)
+    return F.expr(f"if({digest} IN ({listed}), {PIECES_PER_PARTITION * shuffle_partitions(spark)}L, 1L)")
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, is_hot: Column) -> DataFrame:
-    partitions = shuffle_partitions(rows.sparkSession)
-    lanes = F.when(is_hot, 4 * partitions).otherwise(1).cast("long")
+def _salted_join(rows: DataFrame, lookup: Lookup, lanes: Column) -> DataFrame:
     # The lane depends on a row's content only, so a retried task sends the row to the same place.
     salted = rows.withColumn(LANE, F.pmod(F.expr("xxhash64(*)"), lanes))
     copies = lookup.rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(copies.hint("merge"), [*lookup.keys, LANE], "left").drop(LANE)
 
 
+def keep_matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """The rows whose key the lookup holds."""
+    marked = replace(lookup, rows=lookup.rows.select(*lookup.keys, F.lit(True).alias("_matched")))
+    return enrich(rows, marked).where("_matched").drop("_matched")
+
+
 def groups_with_member(rows: DataFrame, key: str, conditions: Mapping[str, Column]) -> Lookup:
     """A semi-join as a lookup: per condition, whether any row of a key meets it. Other keys are absent."""
     members = rows.where(reduce(or_, conditions.values())).groupBy(key)

@@ -21,6 +21,8 @@ PROBABILITY_FLOOR = 1e-7
 
 # One distinct score of a batch, with the number of its rows of each label.
 TALLY = np.dtype([("score", "f8"), ("positives", "i4"), ("negatives", "i4")])
+# A range can hold this many packed tallies for the memory and time of one ordinary row.
+TALLIES_PER_ROW = 10
 MAX_CUT_POINTS = 1 << 21
 SCORES_PER_TASK = 250_000
 
@@ -75,14 +77,12 @@ def auc_per_candidate(
     packed slices, one per candidate and score range. A task then merges the slices of one range.
     """
     stored = store(rows.dropna(subset=label).select(F.col(label).alias("label"), inputs.alias("inputs")))
-    n_ranges = math.ceil(stored.n_rows / (10 * ROWS_PER_RANGE.get(rows.sparkSession)))
+    n_ranges = math.ceil(stored.n_rows / (TALLIES_PER_ROW * ROWS_PER_RANGE.get(rows.sparkSession)))
     n_ranges = min(n_ranges, MAX_CUT_POINTS // n_candidates)
     cuts = np.empty((0, n_candidates))
     if n_ranges > 1:
-        wanted = n_ranges * SAMPLES_PER_RANGE
-        sample = stored.rows.sample(min(1.0, wanted / stored.n_rows), seed=0).limit(2 * wanted).toArrow()
-        if len(sample):
-            cuts = np.sort(scorer(to_matrix(sample["inputs"])), axis=0)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+        sample = stored.sample(n_ranges * SAMPLES_PER_RANGE).toArrow()
+        cuts = np.sort(scorer(to_matrix(sample["inputs"])), axis=0)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
 
     def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -122,8 +122,7 @@ def _cut_space(sites: Stored, cell_size: int) -> Boxes | None:
     wanted = min(math.ceil(sites.n_rows / cell_size), MAX_CELLS) * SAMPLES_PER_CELL
     if wanted <= SAMPLES_PER_CELL:
         return None
-    share = min(1.0, wanted / sites.n_rows)
-    sample = sites.rows.sample(share, seed=0).select("point").limit(2 * wanted).toArrow()
+    sample = sites.sample(wanted).select("point").toArrow()
     return Boxes(to_matrix(sample["point"]), min(SAMPLES_PER_CELL, cell_size))
 
 

@@ -2,8 +2,7 @@
 
 A window puts each group into one task, and a table without groups into a single task. Here the
 rows are instead cut into ranges of their sort key, so a large group spans many ranges. Windows run
-inside each range, and the few groups that cross a cut are stitched together afterwards. A cut
-falls inside at most one group, so the stitching table has at most two rows per range.
+inside each range, and the few groups that cross a cut are stitched together afterwards.
 
 All orders are ascending with nulls first, and `order_by` must be unique within a group.
 """
@@ -12,14 +11,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from foldsmith.operators.joins import Lookup
-from foldsmith.settings import ROWS_PER_RANGE
-from foldsmith.workspace import store
+from foldsmith.settings import PIECES_PER_PARTITION, ROWS_PER_RANGE
+from foldsmith.workspace import Stored, shuffle_partitions, store
 
 RANGE = "_range"
 MAX_RANGES = 32_768
@@ -27,49 +29,60 @@ SAMPLES_PER_RANGE = 16
 QUANTILE_ACCURACY = 10_000
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Materialize `rows` and number their key ranges. Also tell whether there is more than one."""
-    stored = store(rows)
-    key = F.struct(*keys)
-    n_ranges = min(math.ceil(stored.n_rows / ROWS_PER_RANGE.get(rows.sparkSession)), MAX_RANGES)
-    cuts = []
-    if n_ranges > 1:
-        share = min(1.0, n_ranges * SAMPLES_PER_RANGE / stored.n_rows)
-        sample = stored.rows.sample(share, seed=0).orderBy(*keys).limit(2 * n_ranges * SAMPLES_PER_RANGE)
-        points = [row[0] for row in sample.select(F.to_json(key)).collect()]
-        cuts = [points[len(points) * cut // n_ranges] for cut in range(1, n_ranges) if points]
-    key_type = rows.select(key).schema[0].dataType
-    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type))
-    # A binary search for the number of cuts at or below the key.
-    strides = F.array(*(F.lit(1 << power) for power in range(len(cuts).bit_length(), -1, -1)))
-    position = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda low, stride: F.when(F.get(bounds, low + stride - 1) <= key, low + stride).otherwise(low),
-    )
-    return stored.rows.withColumn(RANGE, position), bool(cuts)
-
-
-def _stitch(
-    rows: DataFrame, ranged: DataFrame, by: Sequence[str], summaries: list[Column], links: dict[str, Column]
-) -> DataFrame:
-    """Give the rows of groups that cross a cut what they need to know about their other ranges.
+@dataclass(frozen=True)
+class _Ranges:
+    """Materialized rows with their `RANGE`, and a test for the groups that a cut falls in, if there are cuts."""
+
+    rows: DataFrame
+    by: Sequence[str]
+    is_on_cut: Column | None
+
+    @classmethod
+    def cut(cls, rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> _Ranges:
+        stored, key = store(rows), F.struct(*by, *order_by)
+        points = _cut_points(stored, key)
+        cuts = F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(rows.select(key).schema[0].dataType))
+        # A binary search for the number of cuts at or below the key.
+        position = F.aggregate(
+            F.lit([1 << power for power in range(len(points).bit_length(), -1, -1)]),
+            F.lit(0),
+            lambda low, stride: F.when(F.get(cuts, low + stride - 1) <= key, low + stride).otherwise(low),
+        )
+        ranged = stored.rows.withColumn(RANGE, position)
+        if not points:
+            return cls(ranged, by, None)
 
-    `summaries` aggregate a group's rows in one range. `links` are windows over those summaries, of
-    which a group has at most `MAX_RANGES`.
-    """
-    pieces = ranged.groupBy(RANGE, *by).agg(*summaries)
-    piece = F.struct(RANGE, *by)
-    crossing = pieces.withColumns({**links, "_pieces": F.count("*").over(Window.partitionBy(*by))})
-    seams = crossing.where("_pieces > 1").select(piece.alias("_piece"), *links)
-    return rows.join(F.broadcast(seams), piece == F.col("_piece"), "left").drop("_piece")
+        def shares_group(cut: Column) -> Column:
+            return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in by), F.lit(True))
 
+        return cls(ranged, by, shares_group(F.get(cuts, F.col(RANGE) - 1)) | shares_group(F.get(cuts, RANGE)))
 
-def running_totals(
-    rows: DataFrame, order_by: Sequence[str], count: str, by: Sequence[str] = ()
-) -> DataFrame:
+    def stitch(self, rows: DataFrame, summaries: list[Column], links: dict[str, Column]) -> DataFrame:
+        """Give the rows of groups on a cut what they need to know about their other ranges.
+
+        `summaries` aggregate a group's rows in one range, and `links` are windows over those. There
+        are at most two summaries per range, which bounds both the windows and the broadcast.
+        """
+        piece = F.struct(RANGE, *self.by)
+        pieces = self.rows.where(self.is_on_cut).groupBy(RANGE, *self.by).agg(*summaries)
+        seams = pieces.withColumns(links).select(piece.alias("_piece"), *links)
+        return rows.join(F.broadcast(seams), piece == F.col("_piece"), "left").drop("_piece")
+
+
+def _cut_points(stored: Stored, key: Column) -> list[str]:
+    """Ascending keys, as JSON, that cut the rows into about equal ranges. They only affect the balance."""
+    spark = stored.rows.sparkSession
+    needed = math.ceil(stored.n_rows / ROWS_PER_RANGE.get(spark))
+    if needed <= 1:
+        return []
+    wanted = SAMPLES_PER_RANGE * min(max(needed, PIECES_PER_PARTITION * shuffle_partitions(spark)), MAX_RANGES)
+    sample = stored.sample(wanted).orderBy(key).select(F.to_json(key)).collect()
+    return [row[0] for row in sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]]
+
+
+def running_totals(rows: DataFrame, order_by: Sequence[str], count: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `<count>_before`, the sum of a count over the group's earlier rows, and `<count>_total`."""
-    ranged, is_cut = _in_ranges(rows, [*by, *order_by])
+    ranges = _Ranges.cut(rows, by, order_by)
     before, total = f"{count}_before", f"{count}_total"
 
     def totals(group: Sequence[str], order: Sequence[str]) -> tuple[Column, Column]:
@@ -78,10 +91,10 @@ def running_totals(
         overall = F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         return so_far - F.col(count), overall
 
-    result = ranged.withColumns(dict(zip((before, total), totals([RANGE, *by], order_by))))
-    if is_cut:
+    result = ranges.rows.withColumns(dict(zip((before, total), totals([RANGE, *by], order_by))))
+    if ranges.is_on_cut is not None:
         links = dict(zip(("_carried", "_overall"), totals(by, [RANGE])))
-        result = _stitch(result, ranged, by, [F.sum(count).alias(count)], links).withColumns(
+        result = ranges.stitch(result, [F.sum(count).alias(count)], links).withColumns(
             {before: F.col(before) + F.zeroifnull("_carried"), total: F.coalesce("_overall", total)}
         )
     return result.drop(RANGE, "_carried", "_overall")
@@ -104,17 +117,17 @@ def neighbour_values(
     rows: DataFrame, order_by: Sequence[str], column: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add `<column>_before` and `<column>_after`, its values in the adjacent rows of the group."""
-    ranged, is_cut = _in_ranges(rows, [*by, *order_by])
+    ranges = _Ranges.cut(rows, by, order_by)
     before, after = f"{column}_before", f"{column}_after"
     # Boxing tells a neighbour whose value is null from no neighbour at all.
     boxed, position = F.struct(column), F.struct(*order_by)
     inside = Window.partitionBy(RANGE, *by).orderBy(*order_by)
-    result = ranged.withColumns({before: F.lag(boxed).over(inside), after: F.lead(boxed).over(inside)})
-    if is_cut:
+    result = ranges.rows.withColumns({before: F.lag(boxed).over(inside), after: F.lead(boxed).over(inside)})
+    if ranges.is_on_cut is not None:
         across = Window.partitionBy(*by).orderBy(RANGE)
         ends = [F.min_by(boxed, position).alias("_first"), F.max_by(boxed, position).alias("_last")]
         links = {"_entering": F.lag("_last").over(across), "_leaving": F.lead("_first").over(across)}
-        result = _stitch(result, ranged, by, ends, links).withColumns(
+        result = ranges.stitch(result, ends, links).withColumns(
             {before: F.coalesce(before, "_entering"), after: F.coalesce(after, "_leaving")}
         )
     unboxed = {name: F.col(name).getField(column) for name in (before, after)}

@@ -1,6 +1,6 @@
 """Size limits that decide how operators lay out their work, read from the Spark session.
 
-None of them changes a result; they only move work between one task, a broadcast and a shuffle.
+None of them changes an exact result; they move work between one task, a broadcast and a shuffle.
 """
 
 from __future__ import annotations
@@ -22,11 +22,15 @@ class Setting:
 # A lookup table is broadcast up to this measured size, and shuffled with salting beyond it.
 BROADCAST_BYTES = Setting("spark.foldsmith.broadcastBytes", 32 << 20)
 
-# Ordered work (ranks, running totals, medians) is cut into key ranges of about this many rows.
-ROWS_PER_RANGE = Setting("spark.foldsmith.rowsPerRange", 100_000)
+# The most rows that must meet in one place. Ordered work (ranks, running totals, medians) on more
+# is cut into key ranges, and a join key with more is salted.
+ROWS_PER_RANGE = Setting("spark.foldsmith.rowsPerRange", 50_000)
 
 # Nearest-neighbour search cuts space into cells of about this many distinct points.
 POINTS_PER_CELL = Setting("spark.foldsmith.pointsPerCell", 20_000)
 
 # Training tables are laid out with about this many feature values in a partition.
 VALUES_PER_PARTITION = Setting("spark.foldsmith.valuesPerPartition", 16_000_000)
+
+# Key ranges and salted keys are hashed to partitions, so several for each even out the collisions.
+PIECES_PER_PARTITION = 4

@@ -96,6 +96,12 @@ def attach_files(rows: DataFrame, root: str, path: str = "file_path") -> DataFra
     return dealt.mapInArrow(load, f"{rows.schema.toDDL()}, content binary")
 
 
+def read_labelled_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every file's `file_path` and `content`, with the folder it lies in as `label`; null at the root."""
+    label = F.try_element_at(F.split("file_path", "/"), F.lit(-2))
+    return attach_files(list_files(spark, root).select("file_path", label.alias("label")), root)
+
+
 def byte_sum(content: ColumnOrName) -> Column:
     """The sum of a file's bytes, a checksum that can be compared with its decoded values."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldsmith.operators.joins import Lookup
 from foldsmith.plans.credit.accounts import prepared_payments
 from foldsmith.plans.credit.applicants import KEY, OUTSIDE_SCORES, eligible
 from foldsmith.plans.credit.ensembles import blend
@@ -53,10 +54,11 @@ class PaymentFeatures:
     def merge(self, payments: DataFrame, batch: int) -> None:
         """Add one batch. It builds only on earlier batches, so replaying it changes nothing."""
         rows = prepared_payments(payments)
+        figures = (F.expr(f"{sql} AS {name}") for name, (_, sql, _) in PAYMENT_STATE.items())
+        arrived = Lookup.of(rows.groupBy(KEY).agg(*figures), [KEY])
         used = rows.select(KEY, VERSION).dropna().distinct()
-        unseen = materialize(used.join(self.versions.read(batch), [KEY, VERSION], "left_anti"))
-        arrived = rows.groupBy(KEY).agg(*(F.expr(f"{sql} AS {name}") for name, (_, sql, _) in PAYMENT_STATE.items()))
-        both = arrived.alias("new").join(self.state.read(batch).alias("old"), KEY, "left")
+        unseen = materialize(used.join(self.versions.read(batch, arrived), [KEY, VERSION], "left_anti"))
+        both = arrived.rows.alias("new").join(self.state.read(batch, arrived).alias("old"), KEY, "left")
         merged = both.join(unseen.groupBy(KEY).agg(F.count("*").alias("n_unseen")), KEY, "left").selectExpr(
             KEY,
             "zeroifnull(old.n_versions) + zeroifnull(n_unseen) AS n_versions",

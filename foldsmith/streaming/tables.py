@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldsmith.batches import small_table
+from foldsmith.operators.joins import Lookup, keep_matching
 from foldsmith.sources import storage
 from foldsmith.sources.outputs import JobOutput
 from foldsmith.workspace import materialize
@@ -35,13 +36,16 @@ class UpsertTable:
     keys: Sequence[str]
     compact_every: int = 16
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table after its last complete batch, or as it stood `before` a given one."""
+    def read(self, before: int | None = None, among: Lookup | None = None) -> DataFrame:
+        """The table after its last complete batch, or as it stood `before` a given one.
+
+        With `among`, only the rows that match it are read, and the others are never shuffled.
+        """
         paths = self._live_paths(before)
         if not paths:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(f"{self.schema}, batch long").option("basePath", self.folder)
-        versions = reader.parquet(*paths)
+        versions = keep_matching(reader.parquet(*paths), among) if among else reader.parquet(*paths)
         columns = versions.drop("batch").columns
         if len(paths) > 1:
             newest = (F.max_by(name, "batch").alias(name) for name in versions.columns if name not in self.keys)

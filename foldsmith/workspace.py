@@ -57,25 +57,32 @@ class Stored:
     n_rows: int
     n_bytes: int
 
+    def sample(self, wanted: int) -> DataFrame:
+        """About `wanted` random rows and never more than twice that, for deciding how to divide work."""
+        return self.rows.sample(min(1.0, wanted / max(self.n_rows, 1)), seed=0).limit(2 * wanted)
+
+
+def _content_bytes(value: str, data_type: DataType) -> str | None:
+    """SQL for the memory that a value takes beyond its own word; `None` for fixed-size types."""
+    if isinstance(data_type, StringType | BinaryType):
+        return f"(8L + coalesce(octet_length({value}), 0))"
+    if isinstance(data_type, StructType):
+        return _struct_bytes(f"{value}.", data_type)
+    if isinstance(data_type, ArrayType):
+        content = _content_bytes("element", data_type.elementType)
+        contents = f"aggregate({value}, 0L, (total, element) -> total + {content})" if content else "0"
+        return f"coalesce(16 + 8L * array_size({value}) + {contents}, 0)"
+    return None
+
+
+def _struct_bytes(prefix: str, schema: StructType) -> str:
+    contents = (_content_bytes(prefix + quoted(field.name), field.dataType) for field in schema)
+    return f"({' + '.join([f'{8 * (len(schema) + 1)}L', *filter(None, contents)])})"
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """The memory that a row takes: a word per value, plus the content of texts and arrays."""
-
-    def size(value: str, data_type: DataType) -> str:
-        if isinstance(data_type, StringType | BinaryType):
-            return f"16L + coalesce(octet_length({value}), 0)"
-        if isinstance(data_type, ArrayType):
-            element = size("element", data_type.elementType)
-            return f"24L + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
-        if isinstance(data_type, StructType):
-            return fields(f"{value}.", data_type)
-        return "8L"
-
-    def fields(prefix: str, schema: StructType) -> str:
-        sizes = (size(prefix + quoted(field.name), field.dataType) for field in schema)
-        return " + ".join([f"{8 * (len(schema) + 1)}L", *(f"({term})" for term in sizes if term != "8L")])
-
-    return F.expr(fields("", rows.schema))
+    return F.expr(_struct_bytes("", rows.schema))
 
 
 def store(rows: DataFrame) -> Stored:

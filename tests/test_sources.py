@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from foldsmith import workspace
 from foldsmith.sources import delimited
 from foldsmith.sources.archives import extract_archives
-from foldsmith.sources.files import attach_files, list_files
+from foldsmith.sources.files import attach_files, list_files, read_labelled_folder
 from foldsmith.sources.outputs import JobOutput
 from tests.awkward import HOSTILE_FILE_NAMES, HOSTILE_TEXTS
 from tests.support import written_csv
@@ -88,6 +88,14 @@ def test_an_archive_cannot_write_outside_its_target(spark, tmp_path):
     assert not (tmp_path / "escaped").exists()
 
 
+def test_files_are_labelled_by_their_folder(spark, tmp_path):
+    (tmp_path / "train" / "10").mkdir(parents=True)
+    (tmp_path / "train" / "10" / "a").write_bytes(b"x")
+    (tmp_path / "loose").write_bytes(b"y")
+    found = read_labelled_folder(spark, str(tmp_path)).sort("file_path").collect()
+    assert found == [("loose", None, b"y"), ("train/10/a", "10", b"x")]
+
+
 def test_missing_files_and_folders_give_nulls_and_no_rows(spark, tmp_path):
     rows = spark.createDataFrame([("gone",), (None,)], "file_path string")
     assert [row.content for row in attach_files(rows, str(tmp_path)).collect()] == [None, None]

@@ -12,7 +12,7 @@ from tests.support import assert_same_table
 
 
 @pytest.mark.parametrize("table", ["trips", "installment_payments", "applications"])
-def test_stops_and_replays_give_the_table_of_a_single_batch(spark, awkward, tmp_path, table):
+def test_stops_and_replays_give_the_table_of_a_single_batch(spark, awkward, tmp_path, table, any_size):
     def run(folder, name):
         stream = stream_table(spark, str(folder), table, files_per_batch=3)
         output = JobOutput(spark, name, str(tmp_path))
