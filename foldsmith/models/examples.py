@@ -24,6 +24,8 @@ ID, LABEL, WEIGHT, SCORE = "id", "label", "weight", "score"
 MISSING_APART = -1e30
 # Below this many feature values, another task costs more to start than it saves.
 MIN_VALUES_PER_PARTITION = 200_000
+# Handling a row costs about as much as this many of its values.
+ROW_OVERHEAD = 64
 
 
 class Model(Protocol):
@@ -45,9 +47,8 @@ def cached_for_training(stored: Stored, n_values: int, key: str, fits: int = 1)
     """
     spark = stored.rows.sparkSession
     cores = math.ceil(spark.sparkContext.defaultParallelism / fits)
-    partitions = max(
-        math.ceil(n_values / VALUES_PER_PARTITION.get(spark)), min(cores, n_values // MIN_VALUES_PER_PARTITION), 1
-    )
+    needed = math.ceil((n_values + ROW_OVERHEAD * stored.n_rows) / VALUES_PER_PARTITION.get(spark))
+    partitions = max(needed, min(cores, n_values // MIN_VALUES_PER_PARTITION), 1)
     rows = stored.rows.repartition(partitions, key).sortWithinPartitions(F.xxhash64(key), key).persist()
     try:
         yield rows

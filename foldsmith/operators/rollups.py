@@ -1,15 +1,16 @@
 """Rolling child tables up to one row of features per entity.
 
 An entity's rows are combined before the shuffle, however many they are. A single aggregate with
-hundreds of results would be too wide for Spark to compile well, and ten times slower. So each row
-is fanned out into a few narrow pieces that all run through the same small aggregate, and
-`gather` joins an entity's pieces end to end.
+hundreds of results would be too wide for Spark to compile well. So each row is fanned out into a
+few narrow pieces that all run through the same small aggregate, and `gather` joins an entity's
+pieces end to end.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -90,15 +91,29 @@ def _result_type(statistic: str, column_type: str) -> str:
     return "bigint" if is_whole else "double"
 
 
-def roll_up(rows: DataFrame, key: str, segments: Sequence[Segment]) -> Rollup:
-    """The statistics of all segments, from one scan. A segment without rows is null throughout."""
-    measures = {measure: statistics for segment in segments for measure, statistics in segment.measures.items()}
+def _chunks(measures: Measures) -> list[tuple[str, ...]]:
+    """The measures in equally long runs, each narrow enough for one aggregate."""
     running = sum(STATISTICS[statistic][1] for statistics in measures.values() for statistic in statistics)
-    width = math.ceil(len(measures) / math.ceil(running / RUNNING_NUMBERS_PER_PIECE))
-    chunks = list(itertools.batched(measures, width))
+    n_chunks = math.ceil(running / RUNNING_NUMBERS_PER_PIECE)
+    return list(itertools.batched(measures, math.ceil(len(measures) / n_chunks)))
+
+
+def _fan_out(rows: DataFrame, key: str, segments: Sequence[Segment], chunks: Sequence[Sequence[str]]) -> DataFrame:
+    """A row's `piece` for each of its segments and each chunk, with the chunk's values in `slot_<n>`."""
+    firsts = (f"if({segment.where}, {index * len(chunks)}, NULL)" for index, segment in enumerate(segments))
+    values = (f"double({quoted(measure)}) AS {quoted(measure)}" for chunk in chunks for measure in chunk)
+    in_segments = rows.selectExpr(quoted(key), *values, f"explode(array({', '.join(firsts)})) AS first_piece")
+    lines = (", ".join([f"first_piece + {index}", *map(quoted, chunk)]) for index, chunk in enumerate(chunks))
+    slots = ", ".join(f"slot_{slot}" for slot in range(len(chunks[0])))
+    stacked = f"stack({len(chunks)}, {', '.join(lines)}) AS (piece, {slots})"
+    return in_segments.where("first_piece IS NOT NULL").selectExpr(quoted(key), stacked)
 
+
+def roll_up(rows: DataFrame, key: str, segments: Sequence[Segment]) -> Rollup:
+    """The statistics of all segments, from one scan. A segment without rows is null throughout."""
+    chunks = _chunks({measure: taken for segment in segments for measure, taken in segment.measures.items()})
     column_types = dict(rows.dtypes)
-    pieces, layouts = [], {}
+    pieces, numbers_by_sql = [], defaultdict(list)
     for segment, chunk in itertools.product(segments, chunks):
         types, results = {}, []
         for slot, measure in enumerate(chunk):
@@ -108,20 +123,12 @@ def roll_up(rows: DataFrame, key: str, segments: Sequence[Segment]) -> Rollup:
         if segment.counted and chunk is chunks[-1]:
             types[segment.marker] = "bigint"
             results.append("count(1)")
-        layouts.setdefault(", ".join(results), []).append(str(len(pieces)))
+        numbers_by_sql[", ".join(results)].append(str(len(pieces)))
         pieces.append(types)
 
-    firsts = (f"if({segment.where}, {index * len(chunks)}, NULL)" for index, segment in enumerate(segments))
-    values = (f"double({quoted(measure)}) AS {quoted(measure)}" for measure in measures)
-    in_segments = rows.selectExpr(quoted(key), *values, f"explode(array({', '.join(firsts)})) AS first_piece")
-    lines = (", ".join([f"first_piece + {index}", *map(quoted, chunk)]) for index, chunk in enumerate(chunks))
-    slots = ", ".join(f"slot_{slot}" for slot in range(width))
-    in_pieces = in_segments.where("first_piece IS NOT NULL").selectExpr(
-        quoted(key), f"stack({len(chunks)}, {', '.join(lines)}) AS (piece, {slots})"
-    )
-    cases = " ".join(f"WHEN piece IN ({', '.join(used)}) THEN array({sql})" for sql, used in layouts.items())
-    features = F.expr(f"cast(CASE {cases} END AS array<double>) AS {FEATURES}")
-    return Rollup(in_pieces.groupBy(key, "piece").agg(features), pieces)
+    cases = (f"WHEN piece IN ({', '.join(numbers)}) THEN array({sql})" for sql, numbers in numbers_by_sql.items())
+    features = F.expr(f"cast(CASE {' '.join(cases)} END AS array<double>) AS {FEATURES}")
+    return Rollup(_fan_out(rows, key, segments, chunks).groupBy(key, "piece").agg(features), pieces)
 
 
 def roll_up_categories(
