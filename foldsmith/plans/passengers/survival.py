@@ -66,7 +66,7 @@ def _household_booster(rounds: int | None) -> Learner:
 
 def _predict(table: FeatureTable, learner: Learner, output: JobOutput) -> DataFrame:
     """Fit on the labelled passengers, report the accuracy on them, and score and predict everyone."""
-    examples = as_examples(table.materialized(), KEY, LABEL, NO_CODE)
+    examples = materialize(as_examples(table, KEY, LABEL, NO_CODE))
     scored = materialize(learner.fit(labelled(examples)).transform(examples).drop(FEATURES))
     output.report("accuracy", {"percent_correct": percent_correct(scored)})
     return scored.withColumn("predicted", predicted_label()).withColumnsRenamed({"id": KEY, "label": LABEL})

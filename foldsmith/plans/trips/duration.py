@@ -88,7 +88,7 @@ def trip_duration_prediction(spark: SparkSession, data_dir: str, output_dir: str
 
     usage = F.when(F.col(LABEL).isNull(), "test").otherwise(_usage()).alias("usage")
     scored = model.transform(with_vectors(table, MISSING_APART))
-    predictions = scored.select(KEY, DURATION, usage, log_target(SCORE, inverse=True).alias("predicted"))
+    predictions = materialize(scored.select(KEY, DURATION, usage, log_target(SCORE, inverse=True).alias("predicted")))
     output.write_csv("submission", predictions.where("usage = 'test'"), {KEY: KEY, "predicted": DURATION})
     return predictions
 
