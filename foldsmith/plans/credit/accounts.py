@@ -133,7 +133,7 @@ def prepared_card_balances(balances: DataFrame) -> DataFrame:
 def previous_application_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Summarise each applicant's earlier applications: overall, approved and refused.
+    """What each applicant asked this lender for before: over all requests, approved ones and refused ones.
 
     Writes one wide row per applicant for models, and returns a row per segment and measure.
     """
@@ -144,19 +144,26 @@ def previous_application_features(
 
 
 def pos_balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each applicant's monthly shop and cash loan states: recency, arrears and progress."""
+    """Per applicant, how recent their shop and cash loans are, how overdue, and whether they shrink.
+
+    Trouble with an earlier loan from this lender is a warning about a new one.
+    """
     balances = prepared_pos_balances(load_table(spark, data_dir, "pos_balances"))
     return gather([roll_up(balances, KEY, POS_SEGMENTS)], KEY).wide()
 
 
 def installment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each applicant's late, early and short payments."""
+    """Per applicant, how punctually and how fully they have paid their instalments.
+
+    Every payment row counts on its own, so an instalment that was paid in parts shows up as short
+    payments.
+    """
     payments = prepared_payments(load_table(spark, data_dir, "installment_payments"))
     return gather([roll_up(payments, KEY, PAYMENT_SEGMENTS)], KEY).wide()
 
 
 def card_balance_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take four statistics of every numeric credit card column, per applicant.
+    """The peak, level, total and swing of every credit card figure of each applicant.
 
     Writes one wide row per applicant for models, and returns a row per measure.
     """

@@ -161,7 +161,11 @@ def with_estimated_employment(table: FeatureTable, applicants: DataFrame) -> Fea
 
 
 def applicant_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop odd categories, count missing cells, and blank placeholders and outliers."""
+    """Each eligible application with its entry errors blanked and its empty cells counted.
+
+    A placeholder or typo would otherwise dominate every ratio and mean, while the number of cells that
+    an applicant left empty says something about risk.
+    """
     return cleaned(load_applicants(spark, data_dir)).select(
         KEY, LABEL, origin_of(LABEL).alias("origin"), "num_missing", "own_car_age", "days_employed",
         "region_rating_client_w_city", "amt_income_total", "amt_req_credit_bureau_qrt",
@@ -170,27 +174,42 @@ def applicant_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def applicant_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive income, credit, job, car and phone ratios, and the employer group's median income."""
+    """Each eligible application's amounts and durations relative to one another.
+
+    A credit only means something next to the income that must carry it, and trees can't divide on their
+    own. `income_by_org` adds what others with the same kind of employer earn.
+    """
     clean = cleaned(load_applicants(spark, data_dir))
     ratios = clean.withColumns(_ratios()).select(KEY, "organization_type", *RATIOS)
     return enrich(ratios, _income_by_employer(clean)).select(KEY, "income_by_org", *RATIOS)
 
 
 def applicant_row_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each application across its document flags, contact flags and outside scores."""
+    """Each eligible application's document flags, contact flags and outside scores, boiled down.
+
+    Most single flags are too rare to learn from, and any one score may be missing; their summaries are
+    neither.
+    """
     applicants = load_applicants(spark, data_dir)
     return _with_row_statistics(applicants).drop(*applicants.drop(KEY).columns)
 
 
 def applicant_codes_and_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Code two-valued columns by first appearance (null is -1), and flag high and low social class."""
+    """Integer codes for gender, car and home ownership, and two flags for social class.
+
+    Values are numbered as they first appear, labelled rows first, so that new unlabelled rows never
+    change a code. Null is -1.
+    """
     applicants = load_applicants(spark, data_dir)
     coded = _with_codes(applicants, _two_valued_codes(applicants)).withColumns(_social_classes())
     return coded.select(KEY, *TWO_VALUED.values(), *SOCIAL_CLASSES)
 
 
 def applicant_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Encode the many-valued text columns as sparse indicators, and write the list of all indicators."""
+    """The indicators that each eligible application sets in its many-valued text columns.
+
+    The sparse form has room for any number of categories. The table `indicators` names every position.
+    """
     applicants = load_applicants(spark, data_dir)
     columns = cleaning.string_columns(applicants, excluding=TWO_VALUED)
     codes = CategoryCodes.by_sort_order(applicants, columns)
@@ -201,12 +220,19 @@ def applicant_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def employment_regression_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace invalid employment lengths with a least-squares estimate from age."""
+    """Each eligible application's `days_employed`, estimated from age where it isn't in the past.
+
+    Learners that need a number in every cell would otherwise read the placeholder as a thousand years
+    of work.
+    """
     return estimated_employment(load_applicants(spark, data_dir))
 
 
 def applicant_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pack the useful numeric columns of every application as a vector of finite numbers."""
+    """Every application's numeric columns as one array, for learners outside this library.
+
+    Gaps become 0, and `positions.json` names each position.
+    """
     applications = load_table(spark, data_dir, "applications")
     columns = cleaning.numeric_columns(applications, excluding=[KEY, LABEL, *RARE_DOCUMENTS])
     JobOutput(spark, "applicant_feature_vectors", output_dir).report("positions", dict(enumerate(columns)))
@@ -215,7 +241,10 @@ def applicant_feature_vectors(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def approximate_income_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every application a one-pass estimate of its employer group's median income."""
+    """Every application with a sketched median income of its kind of employer.
+
+    It takes one pass and no sort, for when the exact figure of `applicant_ratio_features` isn't needed.
+    """
     applications = cleaning.null_outliers(load_table(spark, data_dir, "applications"), PLAUSIBLE)
     medians = applications.dropna(subset="organization_type").groupBy("organization_type").agg(
         F.count("amt_income_total").alias("n_incomes"),

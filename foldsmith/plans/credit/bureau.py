@@ -126,7 +126,11 @@ def loans_with_histories(loans: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def bureau_loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll monthly bureau reports up to the loan: span, latest status, closing month and arrears."""
+    """One row per reported loan: how long it ran, where it stands, and how often it was in arrears.
+
+    This is the middle level between monthly reports and applicants, and the one to inspect when a
+    bureau feature looks wrong.
+    """
     per_status = (
         f"{_status_column(status, figure)} AS {_status_column(status, name)}"
         for status in STATUSES
@@ -139,7 +143,7 @@ def bureau_loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bureau_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Summarise each applicant's outside loans: overall, active and closed.
+    """What each applicant owes other lenders, and since when: over all loans, active ones and closed ones.
 
     Writes one wide row per applicant for models, and returns a row per segment and measure.
     """
@@ -150,7 +154,7 @@ def bureau_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def bureau_history_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Roll monthly reports up to the loan and on to the applicant: overall, active and closed.
+    """How each applicant has kept up with other lenders month by month, with every loan weighing the same.
 
     Writes one wide row per applicant for models, and returns a row per segment.
     """

@@ -17,13 +17,16 @@ CORRELATIONS_LISTED = {"ext_source_1": 20, "ext_source_2": 15, "ext_source_3": 1
 
 
 def numeric_column_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the mean, exact median and mode of every numeric application column."""
+    """The mean, median and mode of each numeric application column: the candidates for filling its gaps."""
     applications = load_table(spark, data_dir, "applications")
     return column_centres(applications, numeric_columns(applications, excluding=[KEY]))
 
 
 def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the application columns that correlate most (`top`) and least (`bottom`) with each score."""
+    """The application columns that move most with (`top`) and against (`bottom`) each outside score.
+
+    They hint at what the agencies base their scores on, and at what could stand in for a missing score.
+    """
     applications = sentinel_to_null(load_table(spark, data_dir, "applications"), ["days_employed"], NO_DATE)
     candidates = FeatureTable.pack(applications, numeric_columns(applications, excluding=[KEY, LABEL]))
     pairs = correlate_with(candidates.with_columns_of(OUTSIDE_SCORES), OUTSIDE_SCORES)
@@ -36,7 +39,10 @@ def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every feature of the credit matrix with default and with each outside score."""
+    """How every feature of the credit matrix correlates with default and with each outside score.
+
+    A quick screen for features that are promising, redundant, or suspiciously good.
+    """
     matrix = load_feature_matrix(spark, data_dir).with_columns_of(OUTSIDE_SCORES)
     pairs = correlate_with(matrix, [LABEL, *OUTSIDE_SCORES])
     return pairs.selectExpr("target AS against", "column_name AS feature", "n_pairs", "correlation")

@@ -64,7 +64,10 @@ def ingest_credit_files(
 def credit_debug_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, row_limit: int = 10_000
 ) -> DataFrame:
-    """Write the first rows of each credit table, and count those that lose their parent by the cut."""
+    """Write a small, repeatable cut of the seven credit tables to develop against.
+
+    Each table is cut on its own, so some rows lose their parent. Returns how many, per table.
+    """
     output = JobOutput(spark, "credit_debug_extract", output_dir)
 
     def cut(name: str) -> tuple[int, DataFrame]:

@@ -96,10 +96,11 @@ def credit_feature_matrix(
     row_limit: int | None = None,
     link_repeats: bool = False,
 ) -> DataFrame:
-    """Build and write the wide table of credit features, and return an overview of it.
+    """Write the table that all credit models learn from, one row per eligible application.
 
-    `row_limit` cuts every input table for a quick debug run. `link_repeats` adds the outcomes of the
-    same person's earlier and later application; the latter can't be known when a loan is decided.
+    Returns only a few columns of each block, read back from that table. `row_limit` cuts every input
+    table for a quick debug run. `link_repeats` adds the outcomes of the same person's earlier and later
+    application; the latter can't be known when a loan is decided.
     """
     output = JobOutput(spark, "credit_feature_matrix", output_dir)
     tables = load_credit_tables(spark, data_dir, row_limit)
@@ -113,9 +114,10 @@ def credit_feature_matrix(
 
 
 def credit_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each applicant's mix of categories in four child tables, however many categories there are.
+    """How each applicant's loans, requests and balances divide among their categories.
 
-    Null is a category of its own, except in the bureau's data, where it only counts in the divisor.
+    This is the long form of the matrix's share columns, and has room for any number of categories. Null
+    is a category of its own, except in the bureau's data, where it only counts in the divisor.
     """
     loans = bureau.prepared_loans(load_table(spark, data_dir, "bureau_loans"))
     blocks = {

@@ -49,7 +49,11 @@ def with_repeat_outcomes(table: FeatureTable, applications: DataFrame) -> Featur
 
 
 def repeat_applicant_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link one person's applications, and attach the outcomes of their earlier and later one."""
+    """Group the applications of one person, and give each the outcomes of the ones next to it in time.
+
+    Ids are issued per application, so people are recognised by a fingerprint that doesn't change with
+    time.
+    """
     rows = fingerprinted(load_table(spark, data_dir, "applications"))
     linked, clusters = run_concurrently(
         spark, lambda: with_neighbour_targets(rows), lambda: duplicate_clusters(rows, FINGERPRINT)
@@ -58,7 +62,10 @@ def repeat_applicant_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_applicant_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how the outcome of a person's earlier or later application relates to default."""
+    """Default rates by the outcome of the same person's earlier (`prev`) or later (`succ`) application.
+
+    The gap between the rates shows what linking applications is worth.
+    """
     linked = with_neighbour_targets(fingerprinted(load_table(spark, data_dir, "applications")))
     directions = {"prev": ["prev_target"], "succ": ["succ_target"]}
     neighbours = stack_columns(linked, directions, "direction", ["neighbour_target"], keep=[LABEL])

@@ -44,13 +44,19 @@ def _numeric_features(applications: DataFrame) -> FeatureTable:
 
 
 def fold_assignment(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Deal the labelled applications into equally large shuffled folds, plain and stratified."""
+    """Two fold numbers per labelled application, so that separate models can share their folds.
+
+    Fold sizes differ by at most one; in `stratified_fold` also within each outcome.
+    """
     rows = deal_folds(_labelled_applications(spark, data_dir).select(KEY, LABEL), KEY, folds, FOLD, seed)
     return deal_folds(rows, KEY, folds, "stratified_fold", seed, strata=[LABEL])
 
 
 def out_of_fold_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate the simplest model worth beating: the default rate of the applicant's employer type."""
+    """Scores of the simplest model worth beating: the default rate of the applicant's kind of employer.
+
+    It is cross-validated on the same folds as the other five-fold models, so their AUCs compare.
+    """
     rows = load_table(spark, data_dir, "applications").select(
         KEY, LABEL, "organization_type", labelled_fold(KEY, LABEL, FOLDS).alias(FOLD)
     )
@@ -58,7 +64,10 @@ def out_of_fold_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the exact ROC AUC of the three outside scores, per fold and pooled (fold -1)."""
+    """How well each outside score ranks defaults, per fold and over all folds (fold -1).
+
+    The spread between the folds shows how much of a difference in AUC is noise.
+    """
     rows = _labelled_applications(spark, data_dir).withColumn(FOLD, labelled_fold(KEY, LABEL, FOLDS))
     scores = melt(rows, OUTSIDE_SCORES, "double", keep=[LABEL, FOLD]).withColumnRenamed("column_name", "model")
     return roc_auc(with_pooled(scores, FOLD), LABEL, "value", ["model", FOLD])
@@ -67,7 +76,10 @@ def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = 40
 ) -> DataFrame:
-    """Rank the numeric application columns by their mean importance over five forests."""
+    """The numeric application columns in order of how much five fold forests rely on them.
+
+    `n_folds_used` tells a steadily useful feature from one that a single forest picked by chance.
+    """
     table = _numeric_features(_labelled_applications(spark, data_dir))
     with training_examples(table, KEY, LABEL, fits=FOLDS) as examples:
         forests = cross_validate(examples, scoring.FOREST.limited(trees).learner, FOLDS).models
@@ -80,7 +92,10 @@ def feature_importance_report(
 def feature_selection_refit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = SELECTION_MODEL.rounds
 ) -> DataFrame:
-    """Refit on only the useful features, and on the better half, and compare cross-validated AUC."""
+    """What cross-validated AUC is left with only the used features, and with only the better half.
+
+    Each smaller selection also writes its own submission.
+    """
     output = JobOutput(spark, "feature_selection_refit", output_dir)
     table = _numeric_features(load_table(spark, data_dir, "applications"))
 
@@ -147,7 +162,10 @@ class Scorecard:
 
 
 def saved_model_rescoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save a scorecard, load it again, and score every application with both copies."""
+    """Every application's score from a freshly fitted scorecard and from its saved copy.
+
+    Equal scores prove that the file holds all that is needed to score elsewhere.
+    """
     applications = load_table(spark, data_dir, "applications")
     path = JobOutput(spark, "saved_model_rescoring", output_dir).path("scorecard.json")
     scorecard = Scorecard.fit(split_labelled(applications, LABEL)[0], OUTSIDE_SCORES, ["name_education_type"])
@@ -157,7 +175,7 @@ def saved_model_rescoring(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def approximate_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify unlabelled applications by the three labelled ones with the closest outside scores.
+    """For each unlabelled application, the vote of the three labelled ones with the closest outside scores.
 
     Close neighbours would do for this purpose, but in three dimensions the exact ones cost no more.
     """

@@ -58,7 +58,10 @@ def check_photo_manifests(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def image_class_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay photos out as one folder per split and class, then read them back labelled by their folder."""
+    """Write the photos into a folder per split and class, the layout that image trainers read.
+
+    Returns what is read back from the folders, with the index that such a trainer gives each class.
+    """
     is_test = F.col("split") == "test"
     photos = load_table(spark, data_dir, "dish_images")
     classed = photos.withColumn("class_name", F.when(is_test, TEST_CLASS).otherwise(F.col(LABEL).cast("string")))

@@ -33,12 +33,12 @@ def thumbnails(photos: DataFrame, side: int = SIDE) -> DataFrame:
 
 
 def image_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale pixel values to 0..1 and standardise each colour channel."""
+    """Each whole photo's pixels on the per-channel scale that pretrained image models expect."""
     return load_whole_photos(spark, data_dir).select(KEY, "height", "width", images.normalized().alias("normalized"))
 
 
 def image_resize(spark: SparkSession, data_dir: str, side: int = SIDE, crop_side: int = CROP_SIDE) -> DataFrame:
-    """Bring photos of any shape to one size, both by squeezing and by scaling with a centre crop."""
+    """Each whole photo as a square in two ways: `squish` keeps all of it, `crop` keeps its proportions."""
     methods = {"squish": (side, images.squished(side)), "crop": (crop_side, images.centre_cropped(side, crop_side))}
     versions = (
         F.struct(F.lit(method).alias("method"), F.lit(size).alias("side"), pixels.alias("pixels"))
@@ -48,7 +48,10 @@ def image_resize(spark: SparkSession, data_dir: str, side: int = SIDE, crop_side
 
 
 def image_augmentation(spark: SparkSession, data_dir: str, copies: int = 2) -> DataFrame:
-    """Grow the training set with randomly flipped, sheared, rotated, zoomed, shifted and relit copies."""
+    """Randomly warped and relit copies of each whole training photo, with the draws that made them.
+
+    A dish is the same dish from any angle, and the copies teach a model that.
+    """
     return images.augment(load_whole_photos(spark, data_dir).where(IS_TRAIN), KEY, copies).select(
         KEY, "copy_number", LABEL, "height", "width",
         "flip", "shear", "angle", "zoom", "shift_x", "shift_y", "light", "pixels",
@@ -56,7 +59,10 @@ def image_augmentation(spark: SparkSession, data_dir: str, copies: int = 2) -> D
 
 
 def image_mixup(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Mix each labelled training photo, and its label, with a random partner."""
+    """Each labelled training thumbnail faded into a random other one, with both labels and their shares.
+
+    Training on such mixes keeps a model from growing too sure of noisy labels.
+    """
     train = load_whole_photos(spark, data_dir).where(IS_TRAIN).dropna(subset=LABEL)
     return images.mix_up(thumbnails(train), KEY, LABEL, seed)
 
@@ -64,6 +70,10 @@ def image_mixup(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
 def image_shuffled_batches(
     spark: SparkSession, data_dir: str, batch_size: int = 64, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Number photos into batches: shuffled for training, in name order for validation and test."""
+    """The place and batch of every whole photo, for feeding a trainer outside Spark.
+
+    Training photos are shuffled by the seed. The others stay in name order, so that predictions line
+    up.
+    """
     names = load_table(spark, data_dir, "dish_images").where(images.is_whole()).select(KEY, "split")
     return number_batches(names, KEY, batch_size, shuffled=F.expr(IS_TRAIN), by=["split"], seed=seed)

@@ -27,7 +27,11 @@ def reconstruction_report(photos: DataFrame, rebuilt: str = "rebuilt") -> DataFr
 
 
 def class_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate per-class scores by accuracy, top-3 accuracy and three losses, per label and overall (-1)."""
+    """Accuracies and losses of a classifier's raw scores, per true class and overall (-1).
+
+    The `embeddings` table supplies the scores. The rows per class show which classes the model
+    neglects.
+    """
     rated = load_table(spark, data_dir, "embeddings").select(LABEL, class_score_losses(LABEL, "embedding").alias("of"))
     losses = rated.select(LABEL, F.inline(F.array("of"))).dropna(subset="rank")
     return with_pooled(losses, LABEL).groupBy(LABEL).agg(
@@ -41,7 +45,11 @@ def class_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_compact_codes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, code_size: int = 32
 ) -> DataFrame:
-    """Learn a compact code for photos from the training split, save it, and measure what is lost."""
+    """Each whole photo as a short vector, with the error of rebuilding it from that alone.
+
+    The codes serve as cheap features. `baseline_mse` is the error of guessing the mean training photo
+    instead.
+    """
     output = JobOutput(spark, "image_compact_codes", output_dir)
     squares = materialize(thumbnails(load_whole_photos(spark, data_dir)))
     coder = Autoencoder.fit(squares.where(IS_TRAIN), "pixels", SIDE * SIDE * CHANNELS, code_size, WHITE)

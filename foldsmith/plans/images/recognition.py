@@ -23,7 +23,7 @@ from foldsmith.plans.images.preparation import IS_TRAIN, KEY, LABEL, SIDE, load_
 from foldsmith.session import run_concurrently
 from foldsmith.sources import storage
 from foldsmith.sources.outputs import JobOutput
-from foldsmith.sources.tables import load_table
+from foldsmith.sources.tables import load_table, table_versions
 from foldsmith.workspace import materialize, store
 
 # From a matrix with the pixel values of one thumbnail per row, to one with a score per class.
@@ -86,7 +86,10 @@ def _predict_unseen(
 def image_hinge_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 8
 ) -> DataFrame:
-    """Train a linear hinge-loss baseline on flattened pixels, and write each photo's three best dishes."""
+    """The three likeliest dishes of each unseen photo, by a hinge-loss layer on its raw pixels.
+
+    It is the baseline that any deeper model has to beat.
+    """
     output = JobOutput(spark, "image_hinge_classifier", output_dir)
     photos = load_whole_photos(spark, data_dir)
     train = photos.where(IS_TRAIN).dropna(subset=LABEL)
@@ -98,10 +101,10 @@ def image_hinge_classifier(
 def image_top_three_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 6, copies: int = 1
 ) -> DataFrame:
-    """Run the whole photo workflow: prepare, train a softmax layer, and write the three best dishes.
+    """From the photo table to a submission of three dishes per photo, by way of a softmax layer.
 
-    Each training photo is joined by `copies` augmented ones. A run into the same `output_dir` goes
-    on from the saved model, if that was trained on the same input folder with the same settings.
+    Each training photo is joined by `copies` augmented ones. A run into the same `output_dir` goes on
+    from the saved model, if that was trained on the same input with the same settings.
     """
     output = JobOutput(spark, "image_top_three_prediction", output_dir)
     table = load_table(spark, data_dir, "dish_images")
@@ -114,7 +117,8 @@ def image_top_three_prediction(
     )
     output.report("set_aside", {"not_whole": n_set_aside})
 
-    settings, model_path = (data_dir, labels, epochs, copies), output.path("model.npy")
+    settings = table_versions(spark, data_dir, "dish_images"), labels, epochs, copies
+    model_path = output.path("model.npy")
     if not output.is_finished("model", settings):
         with output.step("model", settings):
             grown = union_all([train, images.augment(train, KEY, copies, MILD_AUGMENTATION)])
@@ -127,15 +131,16 @@ def image_top_three_prediction(
 def image_training_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 20
 ) -> DataFrame:
-    """Train a softmax layer, record loss and accuracy per epoch, and keep the best epoch's model.
+    """Loss and accuracy on training and validation photos after each epoch of a softmax layer.
 
-    Every epoch is saved, and a run into the same `output_dir` goes on from the last saved one.
+    The model of the epoch with the best validation accuracy is kept as `model.npy`. Every epoch is
+    saved, and a run into the same `output_dir` goes on from the last saved one.
     """
     output = JobOutput(spark, "image_training_history", output_dir)
     saved = output.part("epochs")
     photos = load_whole_photos(spark, data_dir).where("split IN ('train', 'val')").dropna(subset=LABEL)
     labels = class_labels(photos, LABEL)
-    settings = data_dir, labels
+    settings = table_versions(spark, data_dir, "dish_images"), labels
 
     history, layer = [], Layer.untrained(N_VALUES, len(labels))
     while len(history) < epochs and saved.is_finished(str(len(history) + 1), settings):

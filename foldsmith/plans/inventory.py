@@ -14,6 +14,9 @@ ENTITY_TABLES = ("applications", "trips", "passengers", "gene_variants")
 
 
 def column_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = ENTITY_TABLES) -> DataFrame:
-    """Profile the main input tables: the type, rows and filled values of every column."""
+    """One row per column of the main input tables, with its type and how much of it is filled.
+
+    It is the first thing to look at after a new delivery.
+    """
     profiles = {name: profile_columns(load_table(spark, data_dir, name)) for name in tables}
     return union_tagged(profiles, "table_name").select("table_name", "column_name", "kind", "n_rows", "n_filled")

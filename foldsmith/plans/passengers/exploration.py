@@ -20,32 +20,41 @@ def _labelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categorical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the labelled passengers' text columns: values, distinct values, and the commonest one."""
+    """How filled and how varied each text column of the labelled passengers is, and its commonest value.
+
+    It shows which columns can be encoded as they are, and which need to be taken apart first.
+    """
     passengers = _labelled_passengers(spark, data_dir)
     return profiling.describe_categorical(passengers, string_columns(passengers))
 
 
 def title_sex_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate the titles in passenger names against sex, with each title's survival rate."""
+    """How many women and men bear each title, and how many of them survived.
+
+    It is the basis for deciding which rare titles to merge.
+    """
     titled = _labelled_passengers(spark, data_dir).withColumn("title", dotted_title())
     return profiling.crosstab(titled, "title", "sex", ["female", "male"], F.avg(LABEL).alias("survival_rate"))
 
 
 def age_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
-    """Give the table behind an age histogram for each survival outcome."""
+    """The age distribution of those who survived and of those who didn't, as equally wide bins."""
     counts = profiling.histogram(_labelled_passengers(spark, data_dir), "age", bins, by=[LABEL])
     return counts.withColumnRenamed("n", "n_passengers")
 
 
 def survival_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give survival rates with 95% intervals by port, class and sex."""
+    """The survival rate of each port, class and sex, with a 95% interval that shows how sure it is."""
     groups = ["embarked", "pclass", "sex"]
     rates = profiling.mean_with_interval(_labelled_passengers(spark, data_dir), LABEL, groups)
     return rates.toDF(*groups, "n_passengers", "survival_rate", "rate_low", "rate_high")
 
 
 def approximate_fare_quantiles(spark: SparkSession, data_dir: str, bands: int = N_BINS) -> DataFrame:
-    """Find equal-frequency fare band edges with a sketch, and count each band's passengers exactly."""
+    """Fare edges that split the labelled passengers into nearly equal bands, found without a sort.
+
+    The edges come from a sketch, and the counts between them are exact.
+    """
     fares = _labelled_passengers(spark, data_dir).dropna(subset="fare")
     shares = [band / bands for band in range(1, bands)]
     inner, highest = fares.agg(approximate_quantiles("fare", shares), F.max("fare")).first()

@@ -154,24 +154,34 @@ def with_bands(passengers: DataFrame) -> DataFrame:
 
 
 def household_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive title, filled age and fare, family size, and ticket, cabin and fare flags."""
+    """What a passenger's name, ticket, cabin, fare and company say about their standing.
+
+    A missing age is the median of passengers with the same title and class, since a title implies an
+    age.
+    """
     household = with_household(load_table(spark, data_dir, "passengers"))
     return household.select(KEY, "title", "age", "fare", "family_size", *HOUSEHOLD_FLAGS)
 
 
 def family_outcome_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag passengers by whether anyone with their surname is a woman who died or a man who survived."""
+    """Per passenger, whether their surname is free of women who died and of men who survived.
+
+    Families tended to share a fate, so an exception to the usual pattern marks the whole family.
+    """
     passengers = load_table(spark, data_dir, "passengers")
     return with_family_outcomes(passengers, unusual_fates(passengers)).select(KEY, "surname", *FAMILY_FLAGS)
 
 
 def banded_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn passengers into ordinal codes: title, sex, age band, fare band, port and travelling alone."""
+    """Each passenger as seven small ordinal codes, coarse enough for any simple classifier."""
     return with_bands(load_table(spark, data_dir, "passengers")).select(KEY, *BANDS)
 
 
 def passenger_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut name length and fare into equal-frequency bins, and age into equal-width bins."""
+    """Each passenger's name length, fare and age as one of five bins, with edges learned from the data.
+
+    Skewed values get bins of equal frequency, and age gets bins of equal width.
+    """
     rows = load_table(spark, data_dir, "passengers").withColumn("name_length", F.length("name"))
     name_edges, fare_edges, age_edges = run_concurrently(
         spark,

@@ -88,26 +88,32 @@ def _compare(table: FeatureTable, learners: Mapping[str, tuple[Learner, int]]) -
 def survival_household_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
 ) -> DataFrame:
-    """Predict survival from the household features with boosted trees, and write the submission."""
+    """From the passenger table to a submission, with boosted trees on the household features."""
     output = JobOutput(spark, "survival_household_prediction", output_dir)
     return _submit(_predict(_household(spark, data_dir), _household_booster(rounds), output), output)
 
 
 def survival_banded_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict survival from the ordinal bands with a random forest, and write the submission."""
+    """From the passenger table to a submission, with a random forest on the ordinal bands."""
     output = JobOutput(spark, "survival_banded_prediction", output_dir)
     return _submit(_predict(_banded(spark, data_dir), _forest(BANDED_FOREST), output), output)
 
 
 def survival_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict survival from the ordinal bands with one unpruned decision tree."""
+    """Each passenger's leaf and survival rate in a fully grown tree on the ordinal bands.
+
+    Its accuracy on the labelled rows is about the most that these features allow.
+    """
     output = JobOutput(spark, "survival_decision_tree", output_dir)
     predictions = _predict(_banded(spark, data_dir), PLAIN_LEARNERS["tree"], output)
     return predictions.selectExpr(KEY, LABEL, "bigint(leaf) AS leaf", f"{SCORE} AS probability", "predicted")
 
 
 def survival_kernel_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict survival from the ordinal bands with a Gaussian-kernel margin classifier."""
+    """Each passenger's margin and prediction from a Gaussian-kernel machine on the ordinal bands.
+
+    It is the smooth alternative to trees, in which neighbouring bands get similar margins.
+    """
     output = JobOutput(spark, "survival_kernel_classifier", output_dir)
     predictions = _predict(_banded(spark, data_dir), PLAIN_LEARNERS["kernel_svm"], output)
     return predictions.select(KEY, LABEL, "margin", "predicted")
@@ -120,7 +126,10 @@ def survival_model_comparison(
     rounds: int | None = QUICK_ROUNDS,
     trees: int | None = QUICK_TREES,
 ) -> DataFrame:
-    """Compare six kinds of classifier on the household features, by mean accuracy over random holdouts."""
+    """The held-out accuracy of six learners on the household features, to choose one by.
+
+    Accuracies are averaged over repeated random holdouts, since a single one is noisy.
+    """
     learners = {
         **{name: (learner, repeats or 10) for name, learner in PLAIN_LEARNERS.items()},
         "forest": (_forest(HOUSEHOLD_FOREST, trees), repeats or 50),
@@ -132,13 +141,13 @@ def survival_model_comparison(
 def survival_banded_comparison(
     spark: SparkSession, data_dir: str, repeats: int = 2, trees: int | None = QUICK_TREES
 ) -> DataFrame:
-    """Compare five kinds of classifier on the ordinal bands, by mean accuracy over random holdouts."""
+    """The held-out accuracy of five learners on the ordinal bands, to choose one by."""
     learners = {**PLAIN_LEARNERS, "forest": _forest(BANDED_FOREST, trees)}
     return _compare(_banded(spark, data_dir), {name: (learner, repeats) for name, learner in learners.items()})
 
 
 def survival_feature_importance(spark: SparkSession, data_dir: str, trees: int | None = QUICK_TREES) -> DataFrame:
-    """Rank the household features by their importance in the class-weighted survival forest."""
+    """The household features in order of how much the class-weighted forest relies on them."""
     table = _household(spark, data_dir)
     forest = _forest(HOUSEHOLD_FOREST, trees).fit(labelled(as_examples(table, KEY, LABEL, NO_CODE)))
     ranking = enumerate(ranked_importances([forest], table.names), start=1)
@@ -147,7 +156,7 @@ def survival_feature_importance(spark: SparkSession, data_dir: str, trees: int |
 
 
 def survival_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a penalised logistic model of survival on nine flags, and list its coefficients, largest first."""
+    """How much each of nine plain traits moves the log odds of survival, from most helpful to least."""
     shared = features.household_flags()
     flags = {
         "female": flag(F.col("sex") == "female"),
@@ -166,7 +175,10 @@ def survival_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def survival_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each unlabelled passenger's survival by the vote of the three most similar labelled ones."""
+    """For each unlabelled passenger, the three most alike labelled ones and their vote.
+
+    The neighbours' ids make each prediction easy to explain.
+    """
     decades = (F.floor(F.zeroifnull(name) / 10) for name in ("age", "fare"))
     point = F.array("pclass", flag(F.col("sex") == "female"), "sibsp", "parch", *decades).cast("array<double>")
     passengers = load_table(spark, data_dir, "passengers").select(KEY, LABEL, point.alias("point"))

@@ -62,13 +62,19 @@ def _keep(output: JobOutput, model: BoostedModel, table: FeatureTable) -> None:
 def holdout_split(
     spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split the trips with a duration at random, and repeatably, into `fit` and `valid`."""
+    """Mark each trip that has a duration as `fit` or `valid`, by a seeded hash of its id.
+
+    With the defaults this is the split that the duration models use.
+    """
     known, _ = split_labelled(load_table(spark, data_dir, "trips"), DURATION)
     return known.select(KEY, _usage(share, seed).alias("usage"))
 
 
 def trip_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and write the model-ready trip table, and return an overview of it."""
+    """Write everything that is known about each trip before it starts, labelled or not.
+
+    Returns only a few of its columns, read back from that table.
+    """
     features = trip_features(load_trips(spark, data_dir), load_table(spark, data_dir, "trip_routes"))
     written = JobOutput(spark, "trip_feature_table", output_dir).write_table("features", features.drop(DURATION))
     return written.selectExpr(
@@ -78,7 +84,11 @@ def trip_feature_table(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def trip_duration_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict every ride's duration from raw trips and routes, and write the submission."""
+    """From raw trips and routes to a predicted duration in seconds for every ride.
+
+    Boosted trees learn the log duration, so that errors count in proportion. The job writes the model,
+    its validation error and importances, and the submission.
+    """
     output = JobOutput(spark, "trip_duration_prediction", output_dir)
     features = trip_features(load_trips(spark, data_dir), load_table(spark, data_dir, "trip_routes"))
     table = FeatureTable.pack(features, features.drop(KEY, DURATION, LABEL).columns).materialized()
@@ -94,7 +104,11 @@ def trip_duration_prediction(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Trace the training and validation error of boosted ride durations, and keep the best round."""
+    """The error on fitted and on held-out trips after each boosting round of a small duration model.
+
+    It shows where overfitting sets in. The saved model ends at the round with the lowest held-out
+    error.
+    """
     table = FeatureTable.pack(labelled_trips(load_trips(spark, data_dir)), CURVE_FEATURES)
     with training_examples(table, KEY, LABEL) as examples:
         fit, valid = _fit_and_valid(examples)

@@ -74,7 +74,10 @@ def with_zones(trips: DataFrame, zones: Zones) -> DataFrame:
 
 
 def trip_geometry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive distances, bearing, midpoint, speeds and calendar parts for every trip."""
+    """Each trip's length, direction, midpoint, speed and place in the calendar.
+
+    All later trip features start from these.
+    """
     return load_trips(spark, data_dir).select(
         KEY, "haversine_km", "manhattan_km", "bearing", "center_latitude", "center_longitude",
         "speed_h", "speed_m", *CALENDAR_COLUMNS,
@@ -82,7 +85,7 @@ def trip_geometry_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_point_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the pickups and drop-offs in each grid cell of the city map."""
+    """How many rides start and end in each cell of about 100 metres, for drawing the city's map."""
     on_map = F.col("latitude").between(*CITY_LATITUDES) & F.col("longitude").between(*CITY_LONGITUDES)
     points = end_points(load_table(spark, data_dir, "trips")).where(on_map)
     cells = points.groupBy(geo.grid_bin("latitude").alias("lat_cell"), geo.grid_bin("longitude").alias("lng_cell"))
@@ -94,7 +97,10 @@ def trip_point_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_zones(spark: SparkSession, data_dir: str, n_zones: int = N_ZONES) -> DataFrame:
-    """Find zones by k-means over all pickup and drop-off points of the trips with a duration."""
+    """Divide the city into zones by where rides start and end, with each zone's centre and fit.
+
+    Unlike a grid, k-means zones are small where traffic is dense, so each has enough trips for a mean.
+    """
     known, _ = split_labelled(load_table(spark, data_dir, "trips"), DURATION)
     zones, fits = fit_zones(end_points(known), n_zones)
     rows = [(zone, *zones.centres[zone], fit.n_points, fit.squared_error) for zone, fit in enumerate(fits)]

@@ -28,7 +28,10 @@ def attach_route_files(trips: DataFrame, paths: Sequence[str], multiline: bool =
 
 
 def route_time_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the RMSLE of the router's travel time as a prediction, per hour and overall (hour -1)."""
+    """How far the router's travel time is from the real duration (RMSLE), per hour and overall (-1).
+
+    It is the baseline that a duration model has to beat.
+    """
     routed = with_routes(labelled_trips(load_trips(spark, data_dir)), load_table(spark, data_dir, "trip_routes"))
     hours = with_pooled(routed.where("total_travel_time >= 0"), "pickup_hour").groupBy("pickup_hour")
     return hours.agg(F.count("*").alias("n_trips"), rmsle(DURATION, "total_travel_time").alias("rmsle"))

@@ -51,7 +51,10 @@ def traffic_statistics(zoned: DataFrame) -> DataFrame:
 
 
 def trip_traffic_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach speeds and counts learned from the labelled trips to every trip, by time and grid cell."""
+    """Each trip with the mean speed of the labelled trips that share its time, or its start or end cell.
+
+    This is how a model learns of congestion before a ride has begun.
+    """
     trips = load_trips(spark, data_dir).withColumnRenamed("speed_h", "speed")
     key_sets = [replace(key_set, means=["speed"]) for key_set in TIME_AND_CELL_SETS]
     keys = [*SLOT, "pickup_cell", "dropoff_cell"]
@@ -60,7 +63,10 @@ def trip_traffic_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_out_of_fold_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode pickup cells by mean log duration, without letting a trip see its own fold's labels."""
+    """Each trip with the mean log duration of rides from its pickup cell, taken from other folds only.
+
+    A mean that included the trip's own label would look better in validation than it is.
+    """
     fold = labelled_fold(KEY, LABEL, FOLDS).alias("fold")
     trips = load_trips(spark, data_dir).select(KEY, "pickup_cell", LABEL, fold)
     peers = out_of_fold_statistics(trips, ["pickup_cell"], LABEL, FOLDS)

@@ -40,10 +40,11 @@ def extract_archives(
                 extracted = _extract_members(archive, mine, files)
             yield pa.record_batch({"extracted": [extracted], "skipped": [len(mine) - extracted]})
 
+    tasks = shuffle_partitions(spark)
     archives = list_files(spark, archive_root).where(F.col("file_path").endswith(".zip"))
-    shares = archives.selectExpr("file_path", f"n_bytes div {bytes_per_task} + 1 AS n_parts")
+    shares = archives.selectExpr("file_path", f"least(n_bytes div {bytes_per_task} + 1, {tasks}) AS n_parts")
     shares = shares.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
-    counts = shares.repartition(shuffle_partitions(spark)).mapInArrow(extract, "extracted long, skipped long")
+    counts = shares.repartition(tasks).mapInArrow(extract, "extracted long, skipped long")
     return counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns)).first().asDict()
 
 

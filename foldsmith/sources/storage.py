@@ -24,6 +24,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Figures that change when a file or a folder of files is replaced, found without reading it."""
+    system, location = _locate(spark, path)
+    status, summary = system.getFileStatus(location), system.getContentSummary(location)
+    # Object stores make up a folder's time, so only a file's is used.
+    return path, summary.getFileCount(), summary.getLength(), status.isFile() and status.getModificationTime()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a small folder; none if it doesn't exist."""
     system, location = _locate(spark, folder)

@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.operators.cleaning import nan_to_null
+from foldsmith.sources import storage
 from foldsmith.sources.schemas import SCHEMAS
 
 
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def table_versions(spark: SparkSession, data_dir: str, *names: str) -> list[tuple]:
+    """What a resumed job compares to tell whether its input is still the same."""
+    return [storage.fingerprint(spark, _table_path(data_dir, name)) for name in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table exactly as it is stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,6 +9,11 @@ from foldsmith import settings
 from foldsmith.session import build_session
 from tests.awkward import write_awkward_tables, write_bare_tables
 
+LOCAL_SESSION = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+}
 # Limits so low that a few hundred rows take the paths that are meant for billions.
 CLUSTER_SIZED = {
     settings.BROADCAST_BYTES: 0,
@@ -20,7 +25,7 @@ CLUSTER_SIZED = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", LOCAL_SESSION)
     session.sparkContext.setLogLevel("OFF")
     return session
 

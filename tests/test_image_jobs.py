@@ -5,6 +5,9 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from foldsmith.models.compression import Autoencoder
@@ -114,6 +117,15 @@ def test_a_second_prediction_run_scores_with_the_saved_model(spark, awkward, tmp
     assert written_report(folder / "set_aside.json") == {"not_whole": n_broken}
 
 
+def test_a_saved_model_is_not_reused_for_changed_input(spark, tiny, tmp_path):
+    photos, models = pq.read_table(f"{tiny}/dish_images.parquet"), []
+    for rows in (photos, pa.concat_tables([photos, photos.set_column(0, "img_name", pc.utf8_upper(photos[0]))])):
+        pq.write_table(rows, tmp_path / "dish_images.parquet")
+        recognition.image_top_three_prediction(spark, str(tmp_path), str(tmp_path), epochs=1)
+        models.append((tmp_path / "image_top_three_prediction" / "model.npy").read_bytes())
+    assert models[0] != models[1]
+
+
 def test_training_resumes_where_it_stopped_and_keeps_the_best_epoch(spark, large, tmp_path):
     straight = recognition.image_training_history(spark, large).toPandas()
     recognition.image_training_history(spark, large, str(tmp_path), epochs=17)
