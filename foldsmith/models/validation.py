@@ -82,9 +82,9 @@ def cross_validate(
     return CrossValidation(models, union_all(parts).groupBy(ID, LABEL, FOLD).agg(F.avg(SCORE).alias(SCORE)))
 
 
-def percent_correct(scored: DataFrame) -> float | None:
+def percent_correct(scored: DataFrame, label: str = LABEL) -> float | None:
     """The accuracy on the labelled examples, in percent to two places."""
-    return scored.agg(percent(accuracy(LABEL, predicted_label()))).first()[0]
+    return scored.agg(percent(accuracy(label, predicted_label()))).first()[0]
 
 
 def repeated_holdout(

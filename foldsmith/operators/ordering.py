@@ -12,10 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -39,23 +37,18 @@ class _Ranges:
 
     @classmethod
     def cut(cls, rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> _Ranges:
-        stored, key = store(rows), F.struct(*by, *order_by)
-        points = _cut_points(stored, key)
-        cuts = F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(rows.select(key).schema[0].dataType))
+        stored, key, group = store(rows), F.struct(*by, *order_by), F.xxhash64(F.lit(0), *by)
+        points = _cut_points(stored, key, F.to_json(key).alias("key"), group.alias("group"))
+        listed = F.lit(f"[{','.join(point.key for point in points)}]")
+        cuts = F.from_json(listed, ArrayType(rows.select(key).schema[0].dataType))
         # A binary search for the number of cuts at or below the key.
         position = F.aggregate(
             F.lit([1 << power for power in range(len(points).bit_length(), -1, -1)]),
             F.lit(0),
             lambda low, stride: F.when(F.get(cuts, low + stride - 1) <= key, low + stride).otherwise(low),
         )
-        ranged = stored.rows.withColumn(RANGE, position)
-        if not points:
-            return cls(ranged, by, None)
-
-        def shares_group(cut: Column) -> Column:
-            return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in by), F.lit(True))
-
-        return cls(ranged, by, shares_group(F.get(cuts, F.col(RANGE) - 1)) | shares_group(F.get(cuts, RANGE)))
+        is_on_cut = group.isin({point.group for point in points}) if points else None
+        return cls(stored.rows.withColumn(RANGE, position), by, is_on_cut)
 
     def stitch(self, rows: DataFrame, summaries: list[Column], links: dict[str, Column]) -> DataFrame:
         """Give the rows of groups on a cut what they need to know about their other ranges.
@@ -69,15 +62,15 @@ class _Ranges:
         return rows.join(F.broadcast(seams), piece == F.col("_piece"), "left").drop("_piece")
 
 
-def _cut_points(stored: Stored, key: Column) -> list[str]:
-    """Ascending keys, as JSON, that cut the rows into about equal ranges. They only affect the balance."""
+def _cut_points(stored: Stored, key: Column, *columns: Column) -> list[Row]:
+    """`columns` of the rows that cut `key` into about equal ranges, in order. They only affect the balance."""
     spark = stored.rows.sparkSession
     needed = math.ceil(stored.n_rows / ROWS_PER_RANGE.get(spark))
     if needed <= 1:
         return []
     wanted = SAMPLES_PER_RANGE * min(max(needed, PIECES_PER_PARTITION * shuffle_partitions(spark)), MAX_RANGES)
-    sample = stored.sample(wanted).orderBy(key).select(F.to_json(key)).collect()
-    return [row[0] for row in sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]]
+    sample = stored.sample(wanted).orderBy(key).select(*columns).collect()
+    return sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
 
 
 def running_totals(rows: DataFrame, order_by: Sequence[str], count: str, by: Sequence[str] = ()) -> DataFrame:

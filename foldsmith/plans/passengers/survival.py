@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 from foldsmith.batches import small_table
 from foldsmith.functions.scalar import flag
 from foldsmith.models.boosting import BoostedClassifier
-from foldsmith.models.examples import SCORE, Learner, OnMergedCopies, as_examples, labelled, training_examples
+from foldsmith.models.examples import SCORE, Learner, OnMergedCopies, as_examples, training_examples, with_vectors
 from foldsmith.models.linear import KernelSvm, Logistic
 from foldsmith.models.trees import DecisionTree, Forest
 from foldsmith.models.validation import percent_correct, predicted_label, ranked_importances, repeated_holdout
 from foldsmith.models.voting import NearestNeighbours
 from foldsmith.operators.features import FEATURES, FeatureTable
+from foldsmith.operators.joins import Lookup, enrich
 from foldsmith.operators.neighbours import majority_vote, nearest_neighbours
 from foldsmith.operators.reshaping import split_labelled
 from foldsmith.plans.passengers import features
 from foldsmith.plans.passengers.features import KEY, LABEL
 from foldsmith.sources.outputs import JobOutput
 from foldsmith.sources.tables import load_table
-from foldsmith.workspace import materialize
 
 NO_CODE = -1.0
 # Enough parts per feature combination for a forest's resampling to behave as it does on single rows.
@@ -64,12 +64,21 @@ def _household_booster(rounds: int | None) -> Learner:
     return OnMergedCopies(replace(HOUSEHOLD_BOOSTER, rounds=rounds or HOUSEHOLD_BOOSTER.rounds))
 
 
+def _labelled_examples(table: FeatureTable) -> DataFrame:
+    known, _ = split_labelled(table.rows, LABEL)
+    return as_examples(table.with_rows(known), KEY, LABEL, NO_CODE)
+
+
 def _predict(table: FeatureTable, learner: Learner, output: JobOutput) -> DataFrame:
     """Fit on the labelled passengers, report the accuracy on them, and score and predict everyone."""
-    examples = materialize(as_examples(table, KEY, LABEL, NO_CODE))
-    scored = materialize(learner.fit(labelled(examples)).transform(examples).drop(FEATURES))
-    output.report("accuracy", {"percent_correct": percent_correct(scored)})
-    return scored.withColumn("predicted", predicted_label()).withColumnsRenamed({"id": KEY, "label": LABEL})
+    table = table.materialized()
+    model = learner.fit(_labelled_examples(table))
+    # Each combination of features is scored once, however many passengers share it.
+    combinations = table.rows.select(FEATURES).distinct().withColumn("combination", F.col(FEATURES))
+    scores = model.transform(with_vectors(table.with_rows(combinations), NO_CODE)).drop(FEATURES)
+    scored = enrich(table.rows.withColumnRenamed(FEATURES, "combination"), Lookup.of(scores, ["combination"]))
+    output.report("accuracy", {"percent_correct": percent_correct(scored, LABEL)})
+    return scored.withColumn("predicted", predicted_label())
 
 
 def _submit(predictions: DataFrame, output: JobOutput) -> DataFrame:
@@ -149,7 +158,7 @@ def survival_banded_comparison(
 def survival_feature_importance(spark: SparkSession, data_dir: str, trees: int | None = QUICK_TREES) -> DataFrame:
     """The household features in order of how much the class-weighted forest relies on them."""
     table = _household(spark, data_dir)
-    forest = _forest(HOUSEHOLD_FOREST, trees).fit(labelled(as_examples(table, KEY, LABEL, NO_CODE)))
+    forest = _forest(HOUSEHOLD_FOREST, trees).fit(_labelled_examples(table))
     ranking = enumerate(ranked_importances([forest], table.names), start=1)
     rows = [(entry.feature, entry.importance, place) for place, entry in ranking]
     return small_table(spark, rows, "feature string, importance double, place int")
@@ -167,7 +176,7 @@ def survival_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFr
         **{name: shared[name] for name in ("is_child", "has_cabin", "low_fare", "high_fare")},
     }
     table = FeatureTable.pack(load_table(spark, data_dir, "passengers").withColumns(flags), list(flags))
-    model = OnMergedCopies(Logistic()).fit(labelled(as_examples(table, KEY, LABEL)))
+    model = OnMergedCopies(Logistic()).fit(_labelled_examples(table))
     coefficients = {**dict(zip(flags, model.weights)), "intercept": model.intercept}
     ranked = sorted(coefficients, key=lambda name: (-coefficients[name], name))
     rows = [(name, coefficients[name], place) for place, name in enumerate(ranked, start=1)]

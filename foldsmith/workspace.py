@@ -10,12 +10,14 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, UserDefinedType
 
 from foldsmith.functions.sqltext import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OBSERVATION_WAIT_SECONDS = 5
+# What a map or an MLlib vector is taken to weigh, so that tables of them aren't mistaken for small.
+UNMEASURED_BYTES = 1 << 16
 
 _folder_lock = threading.Lock()
 
@@ -72,7 +74,7 @@ def _content_bytes(value: str, data_type: DataType) -> str | None:
         content = _content_bytes("element", data_type.elementType)
         contents = f"aggregate({value}, 0L, (total, element) -> total + {content})" if content else "0"
         return f"coalesce(16 + 8L * array_size({value}) + {contents}, 0)"
-    return None
+    return f"{UNMEASURED_BYTES}L" if isinstance(data_type, MapType | UserDefinedType) else None
 
 
 def _struct_bytes(prefix: str, schema: StructType) -> str:
