@@ -6,7 +6,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path behind a location, with the session's credentials."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -14,19 +14,19 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def qualified(spark: SparkSession, path: str) -> tuple[str, str, str]:
     """The scheme, authority and absolute path that Spark resolves a location to."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     uri = system.makeQualified(location).toUri()
     return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def fingerprint(spark: SparkSession, path: str) -> tuple:
     """Figures that change when a file or a folder of files is replaced, found without reading it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     status, summary = system.getFileStatus(location), system.getContentSummary(location)
     # Object stores make up a folder's time, so only a file's is used.
     return path, summary.getFileCount(), summary.getLength(), status.isFile() and status.getModificationTime()
@@ -34,14 +34,14 @@ def fingerprint(spark: SparkSession, path: str) -> tuple:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a small folder; none if it doesn't exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -51,7 +51,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or rewrite a file. Write a marker afterwards where a reader must know it is complete."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(content)

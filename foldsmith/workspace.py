@@ -5,7 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,8 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, UserDefinedType
 
 from foldsmith.functions.sqltext import quoted
+from foldsmith.settings import BROADCAST_BYTES
+from foldsmith.sources.storage import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 OBSERVATION_WAIT_SECONDS = 5
 # What a map or an MLlib vector is taken to weigh, so that tables of them aren't mistaken for small.
 UNMEASURED_BYTES = 1 << 16
@@ -100,6 +107,56 @@ def store(rows: DataFrame) -> Stored:
     return Stored(stored, **(size or stored.agg(*measures).first().asDict()))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize one side of a join, and mark it for broadcast if its measured size allows that."""
+    stored = store(rows)
+    return F.broadcast(stored.rows) if stored.n_bytes <= BROADCAST_BYTES.get(rows.sparkSession) else stored.rows
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as it ends, and not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def write_once(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a large table to a new folder, free the shuffles behind it, and return the written rows."""
+    spark = rows.sparkSession
+    with _releasing_shuffles(spark):
+        rows.write.options(**COMPACT_PARQUET).partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """A new folder under the shared one for the length of a `with` block, and removed after it.
+
+    Materialize whatever must outlive the block.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = fresh_folder(spark, purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        system, location = locate(self._spark, self._folder)
+        system.delete(location, True)
+
+    def path(self, name: str) -> str:
+        return f"{self._folder}/{name}"
+
+    def table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but compressed, and later reads touch only the columns they need."""
+        return write_once(rows, self.path(name))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of heavy work on each row.
 
