@@ -57,3 +57,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def write_atomically(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that no reader ever sees half written."""
+    draft = f"{path}.draft"
+    write_bytes(spark, draft, content)
+    system, location = locate(spark, path)
+    if not system.rename(locate(spark, draft)[1], location):
+        raise OSError(f"Could not create {path}")

@@ -12,7 +12,7 @@ from foldsmith.plans.credit.ensembles import blend
 from foldsmith.session import run_concurrently
 from foldsmith.sources.outputs import JobOutput
 from foldsmith.streaming.tables import UpsertTable, catch_up
-from foldsmith.workspace import materialize
+from foldsmith.workspace import Scratch, materialize
 
 VERSION = "num_instalment_version"
 
@@ -43,9 +43,9 @@ class PaymentFeatures:
     their count is exact without any applicant's state growing.
     """
 
-    def __init__(self, output: JobOutput):
+    def __init__(self, output: JobOutput, n_buckets: int):
         def table(name: str, keys: list[str], columns: list[str]) -> UpsertTable:
-            return UpsertTable(output.spark, output.path(name), ", ".join([f"{KEY} long", *columns]), keys)
+            return UpsertTable(output.spark, output.path(name), ", ".join([f"{KEY} long", *columns]), keys, n_buckets)
 
         figures = [f"{name} {sql_type}" for name, (sql_type, _, _) in PAYMENT_STATE.items()]
         self.state = table("applicants", [KEY], ["n_versions long", *figures])
@@ -75,21 +75,30 @@ class PaymentFeatures:
         )
 
 
-def track_payment_features(payments: DataFrame, output: JobOutput) -> DataFrame:
-    """Merge arriving payments into a stored table of per-applicant features."""
-    features = PaymentFeatures(output)
+def track_payment_features(payments: DataFrame, output: JobOutput, n_buckets: int = UpsertTable.n_buckets) -> DataFrame:
+    """Merge arriving payments into a stored table of per-applicant features. Its buckets are fixed at the first run."""
+    features = PaymentFeatures(output, n_buckets)
     catch_up(payments.writeStream.foreachBatch(features.merge), output)
     return features.read()
 
 
-def score_arriving_applications(applications: DataFrame, payments: DataFrame, output: JobOutput) -> DataFrame:
-    """Clean arriving applications, add their stored payment record, score them, and append each once."""
-    records = payments.groupBy(KEY).agg(
-        F.count("*").alias("instal_count"), F.avg("amt_payment").alias("instal_amt_payment_mean")
-    )
-    # Written once per run, so that no batch has to go through the payments again.
-    records = output.write_table("payment_records", records)
-    scored = eligible(applications).select(KEY, blend(OUTSIDE_SCORES).alias("blend")).join(records, KEY, "left")
-    # The file sink logs which batch wrote which files, so a replayed batch is not appended again.
-    catch_up(scored.writeStream.format("parquet").option("path", output.path("scores")), output)
-    return output.spark.read.schema(scored.schema).parquet(output.path("scores"))
+def score_arriving_applications(
+    applications: DataFrame, payments: DataFrame, output: JobOutput, n_buckets: int = UpsertTable.n_buckets
+) -> DataFrame:
+    """Clean arriving applications, add their stored payment record, score them, and append each once.
+
+    The records are summed up once per run. A batch reads only those of its own applicants.
+    """
+    spark, record = output.spark, "instal_count long, instal_amt_payment_mean double"
+    scores = UpsertTable(spark, output.path("scores"), f"{KEY} long, blend double, {record}", [KEY], n_buckets)
+    with Scratch(spark, "payment-records") as scratch:
+        records = UpsertTable(spark, scratch.path("table"), f"{KEY} long, {record}", [KEY], n_buckets)
+        figures = F.count("*").alias("instal_count"), F.avg("amt_payment").alias("instal_amt_payment_mean")
+        records.upsert(payments.groupBy(KEY).agg(*figures), 0)
+
+        def score(rows: DataFrame, batch: int) -> None:
+            arrived = Lookup.of(eligible(rows).select(KEY, blend(OUTSIDE_SCORES).alias("blend")), [KEY])
+            scores.upsert(arrived.rows.join(records.read(among=arrived), KEY, "left"), batch)
+
+        catch_up(applications.writeStream.foreachBatch(score), output)
+    return scores.read()

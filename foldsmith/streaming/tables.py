@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -23,17 +25,19 @@ def catch_up(writer: DataStreamWriter, output: JobOutput) -> None:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Rows by key, stored as one folder of changed rows per batch; a key's newest row counts.
+    """Rows by key, stored as one folder of changed rows per batch and bucket; a key's newest row counts.
 
-    A batch therefore writes only what it changes. Every `compact_every`-th batch writes the whole
-    table, so a reader never opens more than that many folders. Older ones are then no longer read,
-    and can be left to the storage's retention rules.
+    A row's bucket is a hash of its first key. A batch writes only what it changes and reads only the
+    buckets of its own keys. A bucket whose rows would be spread over more than `compact_every` folders is
+    written anew, but only a few buckets per batch, so no batch rewrites the whole table. Older folders are
+    then no longer read, and can be left to the storage's retention rules.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
+    n_buckets: int = 16
     compact_every: int = 16
 
     def read(self, before: int | None = None, among: Lookup | None = None) -> DataFrame:
@@ -41,16 +45,10 @@ class UpsertTable:
 
         With `among`, only the rows that match it are read, and the others are never shuffled.
         """
-        paths = self._live_paths(before)
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, batch long").option("basePath", self.folder)
-        versions = keep_matching(reader.parquet(*paths), among) if among else reader.parquet(*paths)
-        columns = versions.drop("batch").columns
-        if len(paths) > 1:
-            newest = (F.max_by(name, "batch").alias(name) for name in versions.columns if name not in self.keys)
-            versions = versions.groupBy(*self.keys).agg(*newest)
-        return versions.select(*columns)
+        logs = self._logs(before)
+        if among and any(logs):
+            return self._newest(logs, (row[0] for row in among.rows.select(self._bucket()).distinct().collect()), among)
+        return self._newest(logs, range(self.n_buckets))
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Store a batch's new and changed rows. A batch that is already complete is left as it is."""
@@ -58,23 +56,47 @@ class UpsertTable:
             # A stateful stream commits its state only when the batch has been computed in full.
             changed.write.format("noop").mode("append").save()
             return
-        if batch and batch % self.compact_every == 0:
+        logs = self._logs(batch)
+        longest = sorted(range(self.n_buckets), key=lambda bucket: -len(logs[bucket]))
+        quota = math.ceil(self.n_buckets / self.compact_every)
+        if compacted := [bucket for bucket in longest[:quota] if len(logs[bucket]) >= self.compact_every]:
             changed = materialize(changed)
-            changed = changed.unionByName(self.read(batch).join(changed, list(self.keys), "left_anti"))
-        changed.write.mode("overwrite").parquet(self._path(batch))
-        storage.write_bytes(self.spark, self._marker(batch), b"")
-
-    def _live_paths(self, before: int | None) -> list[str]:
-        """The folders of the complete batches, back to the last one that holds the whole table."""
-        names = storage.child_names(self.spark, self.folder)
-        batches = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
-        paths = []
-        for batch in sorted(batches, reverse=True):
+            changed = changed.unionByName(self._newest(logs, compacted).join(changed, list(self.keys), "left_anti"))
+        bucketed = changed.withColumn("bucket", self._bucket())
+        dealt = bucketed.hint("rebalance", "bucket") if self.n_buckets > 1 else bucketed
+        dealt.write.mode("overwrite").partitionBy("bucket").parquet(self._path(batch))
+        for bucket in self._numbers(self._path(batch), "bucket="):
+            logs[bucket] = [batch] if bucket in compacted else [*logs[bucket], batch]
+        storage.write_atomically(self.spark, self._marker(batch), json.dumps(logs).encode())
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.n_buckets))
+
+    def _logs(self, before: int | None) -> list[list[int]]:
+        """For each bucket the batches that hold its rows, as the last complete batch noted them."""
+        for batch in sorted(self._numbers(self.folder, "batch="), reverse=True):
             if (before is None or batch < before) and storage.exists(self.spark, self._marker(batch)):
-                paths.append(self._path(batch))
-                if batch % self.compact_every == 0:
-                    break
-        return paths
+                logs = json.loads(storage.read_bytes(self.spark, self._marker(batch)))
+                if len(logs) != self.n_buckets:
+                    raise ValueError(f"{self.folder} was written with {len(logs)} buckets")
+                return logs
+        return [[] for _ in range(self.n_buckets)]
+
+    def _newest(self, logs: list[list[int]], buckets: Iterable[int], among: Lookup | None = None) -> DataFrame:
+        paths = [f"{self._path(batch)}/bucket={bucket}" for bucket in buckets for batch in logs[bucket]]
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, batch long, bucket long").option("basePath", self.folder)
+        versions = reader.parquet(*paths).drop("bucket")
+        versions, columns = keep_matching(versions, among) if among else versions, versions.drop("batch").columns
+        if max(map(len, logs)) > 1:
+            newest = (F.max_by(name, "batch").alias(name) for name in versions.columns if name not in self.keys)
+            versions = versions.groupBy(*self.keys).agg(*newest)
+        return versions.select(*columns)
+
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        names = storage.child_names(self.spark, folder)
+        return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
     def _path(self, batch: int) -> str:
         return f"{self.folder}/batch={batch}"

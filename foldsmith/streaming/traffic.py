@@ -22,6 +22,6 @@ def track_hourly_traffic(trips: DataFrame, output: JobOutput) -> DataFrame:
         F.avg(LABEL).alias("mean_log_duration"),
         (F.count("*") >= MIN_TRIPS).alias("reliable"),
     )
-    table = UpsertTable(output.spark, output.path("hours"), hours.schema.toDDL(), SLOT)
+    table = UpsertTable(output.spark, output.path("hours"), hours.schema.toDDL(), SLOT, n_buckets=1)
     catch_up(hours.writeStream.outputMode("update").foreachBatch(table.upsert), output)
     return table.read()

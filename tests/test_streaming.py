@@ -1,8 +1,11 @@
 """Neither batch borders, restarts nor replayed batches may change a streaming job's table."""
 
+import math
+
 import pyarrow.parquet as pq
 import pytest
 
+from foldsmith.operators.joins import Lookup
 from foldsmith.sources.outputs import JobOutput
 from foldsmith.sources.tables import load_table, stream_table
 from foldsmith.streaming.credit import score_arriving_applications, track_payment_features
@@ -36,13 +39,13 @@ def test_stops_and_replays_give_the_table_of_a_single_batch(spark, awkward, tmp_
 
 
 def test_the_newest_row_of_a_key_counts_across_compactions(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path / "table"), "key long, value long", ["key"], compact_every=3)
+    table = UpsertTable(spark, str(tmp_path / "table"), "key long, value long", ["key"], 1, compact_every=3)
     assert table.read().isEmpty()
-    for batch, changed in enumerate([[(1, 1), (2, 2)], [(1, 10)], [], [(3, 3)], [(2, None)]]):
+    for batch, changed in enumerate([[(1, 1), (2, 2)], [(1, 10)], [], [(3, 3)], [(4, 4)], [(2, None)]]):
         table.upsert(spark.createDataFrame(changed, table.schema), batch)
-    assert sorted(table.read().collect()) == [(1, 10), (2, None), (3, 3)]
+    assert sorted(table.read().collect()) == [(1, 10), (2, None), (3, 3), (4, 4)]
     assert sorted(table.read(before=2).collect()) == [(1, 10), (2, 2)]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"batch=4", "batch=5"}
 
 
 def test_a_half_written_batch_is_invisible_and_is_written_again(spark, tmp_path):
@@ -51,3 +54,48 @@ def test_a_half_written_batch_is_invisible_and_is_written_again(spark, tmp_path)
     assert table.read().isEmpty()
     table.upsert(spark.range(1).toDF("key"), 0)
     assert table.read().collect() == [(0,)]
+
+
+def test_a_batch_reads_only_its_own_buckets_and_rewrites_only_a_few(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path / "table"), "key long, value long", ["key"], n_buckets=4, compact_every=2)
+    for batch, n_keys in enumerate([100, 100, 1]):
+        table.upsert(spark.range(n_keys).selectExpr("id AS key", f"{batch}L AS value"), batch)
+    assert 1 < spark.read.parquet(f"{table.folder}/batch=2").count() < 75
+    assert sorted(table.read().collect()) == [(0, 2), *((key, 1) for key in range(1, 100))]
+    some = table.read(among=Lookup.of(spark.sql("SELECT 7L AS key"), ["key"]))
+    assert some.collect() == [(7, 1)]
+    assert len({path.split("/")[-2] for path in some.inputFiles()}) == 1
+
+
+def arriving(spark, folder, table, *batches):
+    """A stream of made-up rows, which are given as SQL and have only the columns that matter."""
+    for sql in batches:
+        spark.sql(sql).coalesce(1).write.mode("append").parquet(f"{folder}/{table}")
+    return stream_table(spark, f"{folder}/{table}", table, files_per_batch=1)
+
+
+def test_payment_features_over_two_batches_by_hand(spark, tmp_path):
+    names = "t(sk_id_curr, num_instalment_version, days_instalment, days_entry_payment, amt_instalment, amt_payment)"
+    first, second = "(1L, 1D, -9D, -3D, 10D, 9D), (2L, 99D, -5D, NULL, 4D, NULL)", "(1L, 2D, -2D, -4D, 10D, 5D)"
+    payments = arriving(spark, tmp_path, "installment_payments", f"VALUES {first} {names}", f"VALUES {second} {names}")
+    found = track_payment_features(payments, JobOutput(spark, "payments"))
+    assert sorted(found.collect()) == [(1, 2, 2, 6, 3, 14, 8), (2, 1, 0, 0, 0, 0, None)]
+
+
+def test_application_scores_by_hand(spark, tmp_path):
+    names = "t(sk_id_curr, code_gender, ext_source_1, ext_source_2, ext_source_3)"
+    batches = "(1L, 'F', 1D, 0.5D, 0D), (2L, 'XNA', 1D, 1D, 1D)", "(3L, 'M', double('NaN'), 1D, 1D)"
+    applications = arriving(spark, tmp_path, "applications", *(f"VALUES {rows} {names}" for rows in batches))
+    payments = spark.sql("VALUES (1L, 2D), (1L, 6D), (1L, NULL), (9L, 1D) t(sk_id_curr, amt_payment)")
+    found = score_arriving_applications(applications, payments, JobOutput(spark, "scores"))
+    assert sorted(found.collect()) == [(1, 0.75, 3, 4), (3, None, None, None)]
+
+
+def test_hourly_traffic_counts_a_late_trip_by_hand(spark, tmp_path):
+    names = "t(pickup_datetime, trip_duration, pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude)"
+    rides = ("01 07:10", 100), ("09 07:00", 50), ("01 07:50", 400)
+    batches = (f"VALUES (timestamp_ntz'2016-01-{time}', {seconds}L, 0D, 0D, 1D, 0D) {names}" for time, seconds in rides)
+    trips = arriving(spark, tmp_path, "trips", *batches)
+    hour, _ = sorted(track_hourly_traffic(trips, JobOutput(spark, "traffic")).collect())
+    metres = 6_371_000 * math.pi / 180
+    assert hour[-4:] == pytest.approx((2, metres * (1 / 100 + 1 / 400) / 2, math.log(101 * 401) / 2, False))
