@@ -39,13 +39,13 @@ def load_credit_tables(spark: SparkSession, data_dir: str, row_limit: int | None
 
 
 def ingest_credit_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Load a CSV delivery into the seven typed tables, and return control totals of every column.
 
     The delivery holds `<table>.csv` for each child table, and the applications as
-    `applications_train.csv` and, without the label, `applications_test.csv`. Turn `multiline` off
-    if no field holds a line break, so that large files can be split.
+    `applications_train.csv` and, without the label, `applications_test.csv`. Setting `multiline`
+    spares the pass that looks for line breaks inside fields.
     """
     output = JobOutput(spark, "ingest_credit_files", output_dir)
 

@@ -12,7 +12,7 @@ from foldsmith.operators.reshaping import union_tagged
 from foldsmith.plans.images.preparation import IS_TRAIN, KEY, LABEL
 from foldsmith.sources.archives import extract_archives
 from foldsmith.sources.delimited import read_csv
-from foldsmith.sources.files import attach_files, byte_sum, list_files
+from foldsmith.sources.files import attach_files, byte_sum
 from foldsmith.sources.outputs import JobOutput
 from foldsmith.sources.schemas import SCHEMAS, without
 from foldsmith.sources.tables import load_table
@@ -28,6 +28,11 @@ def photo_path() -> Column:
     return file_path(F.concat("split", F.lit("_set")), KEY)
 
 
+def class_folder() -> Column:
+    """The name of a photo's class folder; null for a photo that should have a label and has none."""
+    return F.when(F.col("split") == "test", TEST_CLASS).otherwise(F.col(LABEL).cast("string"))
+
+
 def _checksums() -> tuple[Column, Column]:
     return F.octet_length("content").cast("long").alias("n_bytes"), byte_sum("content").alias("byte_sum")
 
@@ -39,8 +44,10 @@ def extract_photo_archives(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output = JobOutput(spark, "extract_photo_archives", output_dir)
     folder = output.path("photos")
-    output.report("files", extract_archives(spark, data_dir, folder))
-    files = attach_files(list_files(spark, folder).select("file_path"), folder)
+    members = extract_archives(spark, data_dir, folder)
+    counts = members.selectExpr("count_if(extracted) AS extracted", "count_if(NOT extracted) AS skipped")
+    output.report("files", counts.first().asDict())
+    files = attach_files(members.select("file_path").distinct(), folder)
     return files.select("file_path", base_name("file_path").alias(KEY), *_checksums())
 
 
@@ -62,9 +69,8 @@ def image_class_folders(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Returns what is read back from the folders, with the index that such a trainer gives each class.
     """
-    is_test = F.col("split") == "test"
     photos = load_table(spark, data_dir, "dish_images")
-    classed = photos.withColumn("class_name", F.when(is_test, TEST_CLASS).otherwise(F.col(LABEL).cast("string")))
+    classed = photos.withColumn("class_name", class_folder())
     placed = classed.drop(LABEL).dropna(subset=["pixels", "class_name"])
     output = JobOutput(spark, "image_class_folders", output_dir)
     laid_out = output.write_table("photos", placed, ["split", "class_name"])
@@ -74,6 +80,6 @@ def image_class_folders(spark: SparkSession, data_dir: str, output_dir: str | No
         KEY,
         "split",
         "class_name",
-        F.when(~is_test, F.col("class_index")).alias("class_index"),
+        F.when(F.col("split") != "test", F.col("class_index")).alias("class_index"),
         F.array_size("pixels").cast("long").alias("n_values"),
     )

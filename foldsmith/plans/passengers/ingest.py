@@ -17,7 +17,7 @@ ORIGINS = ("train", "test")
 
 
 def ingest_passenger_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Unite `passengers_train.csv` and `passengers_test.csv`, and report the column types found.
 

@@ -14,7 +14,7 @@ FILE_SCHEMAS = {"train": SCHEMAS["trips"], "test": without(SCHEMAS["trips"], "dr
 
 
 def ingest_trip_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Load `trips_train.csv` and `trips_test.csv` into one typed table, parsing times and flags."""
     parts = {

@@ -22,7 +22,7 @@ def with_routes(trips: DataFrame, routes: DataFrame) -> DataFrame:
     return trips.join(once, KEY, "left").fillna(False, ["has_route"])
 
 
-def attach_route_files(trips: DataFrame, paths: Sequence[str], multiline: bool = False) -> DataFrame:
+def attach_route_files(trips: DataFrame, paths: Sequence[str], multiline: bool | None = None) -> DataFrame:
     """`with_routes` for the router's CSV deliveries, which hold many more columns than are needed."""
     return with_routes(trips, read_csv_columns(trips.sparkSession, paths, SCHEMAS["trip_routes"], multiline))
 
@@ -32,6 +32,7 @@ def route_time_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is the baseline that a duration model has to beat.
     """
-    routed = with_routes(labelled_trips(load_trips(spark, data_dir)), load_table(spark, data_dir, "trip_routes"))
-    hours = with_pooled(routed.where("total_travel_time >= 0"), "pickup_hour").groupBy("pickup_hour")
+    routes = load_table(spark, data_dir, "trip_routes", where="total_travel_time >= 0")
+    routed = with_routes(labelled_trips(load_trips(spark, data_dir)), routes).where("has_route")
+    hours = with_pooled(routed, "pickup_hour").groupBy("pickup_hour")
     return hours.agg(F.count("*").alias("n_trips"), rmsle(DURATION, "total_travel_time").alias("rmsle"))

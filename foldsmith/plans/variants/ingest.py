@@ -22,7 +22,7 @@ LIST_SCHEMAS = {
 
 
 def ingest_variant_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Match `<split>_variants.csv` with `<split>_text.txt` by id, and write both splits as one table."""
     parts = {}

@@ -2,59 +2,76 @@
 
 from __future__ import annotations
 
-import math
 import posixpath
 import shutil
+import struct
 import zipfile
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from foldsmith.sources.files import Folder, inside_folder, list_files
-from foldsmith.workspace import shuffle_partitions
+from foldsmith.sources.files import NAMES_PER_BATCH, Folder, inside_folder, list_files
+from foldsmith.workspace import materialize, shuffle_partitions
 
-ARCHIVE_BYTES_PER_TASK = 64 << 20
+# What an archive's directory says about a member, under the names that `zipfile` uses.
+MEMBER_FIELDS = ("header_offset", "compress_type", "compress_size", "file_size", "CRC")
+# A member's own header, which ends with the lengths of the name and the extra field that follow it.
+LOCAL_HEADER = "<26xHH"
+BYTES_PER_RUN = 16 << 20
+MEMBERS_PER_RUN = 256
 
 
-def extract_archives(
-    spark: SparkSession, archive_root: str, target_root: str, bytes_per_task: int = ARCHIVE_BYTES_PER_TASK
-) -> dict[str, int]:
-    """Extract every `.zip` under one folder into another; count the files `extracted` and `skipped`.
+def extract_archives(spark: SparkSession, archive_root: str, target_root: str) -> DataFrame:
+    """Extract every `.zip` under one folder into another; each `file_path`, and whether it was `extracted` now.
 
-    A zip can be read at any member, so a large archive is shared among several tasks. A member
+    An archive's directory is read once, and its members are dealt to the tasks in short runs. A member
     whose file already has its full length is skipped. A file that a stopped run left short is
     written again, so a restart or a retried task ends with the same files.
     """
     source, target = Folder(spark, archive_root), Folder(spark, target_root)
 
+    def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archives = source.connect()
+        for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+            with archives.open_input_file(name) as file, zipfile.ZipFile(file) as archive:
+                members = (_describe(name, *entry) for entry in enumerate(archive.infolist()) if not entry[1].is_dir())
+                yield from (pa.RecordBatch.from_pylist(list(some)) for some in batched(members, NAMES_PER_BATCH))
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archives, files = source.connect(), target.connect()
-        for share in (row for batch in batches for row in batch.to_pylist()):
-            with archives.open_input_file(share["file_path"]) as file, zipfile.ZipFile(file) as archive:
-                members = [member for member in archive.infolist() if not member.is_dir()]
-                step = math.ceil(len(members) / share["n_parts"])
-                mine = members[share["part"] * step : (share["part"] + 1) * step]
-                extracted = _extract_members(archive, mine, files)
-            yield pa.record_batch({"extracted": [extracted], "skipped": [len(mine) - extracted]})
+        for batch in batches:
+            paths, sizes = batch["file_path"].to_pylist(), batch["file_size"].to_pylist()
+            for parent in {posixpath.dirname(path) for path in paths}:
+                files.create_dir(parent or ".")
+            due = [found.size != size for found, size in zip(files.get_file_info(paths), sizes)]
+            for name, members in groupby(batch.filter(due).to_pylist(), itemgetter("archive")):
+                with archives.open_input_file(name) as archive:
+                    for member in members:
+                        with files.open_output_stream(member["file_path"], compression=None) as file:
+                            shutil.copyfileobj(_open_member(archive, member), file)
+            yield pa.record_batch({"file_path": paths, "extracted": due})
 
     tasks = shuffle_partitions(spark)
-    archives = list_files(spark, archive_root).where(F.col("file_path").endswith(".zip"))
-    shares = archives.selectExpr("file_path", f"least(n_bytes div {bytes_per_task} + 1, {tasks}) AS n_parts")
-    shares = shares.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
-    counts = shares.repartition(tasks).mapInArrow(extract, "extracted long, skipped long")
-    return counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns)).first().asDict()
-
-
-def _extract_members(archive: zipfile.ZipFile, members: list[zipfile.ZipInfo], files: fs.FileSystem) -> int:
-    paths = [inside_folder(member.filename) for member in members]
-    for parent in {posixpath.dirname(path) for path in paths}:
-        files.create_dir(parent or ".")
-    present = files.get_file_info(paths)
-    due = [(member, path) for member, path, found in zip(members, paths, present) if found.size != member.file_size]
-    for member, path in due:
-        with archive.open(member) as packed, files.open_output_stream(path, compression=None) as file:
-            shutil.copyfileobj(packed, file)
-    return len(due)
+    archives = list_files(spark, archive_root).where("endswith(file_path, '.zip')").repartition(tasks, "file_path")
+    schema = ", ".join(["archive string", "file_path string", "run long", *(f"{name} long" for name in MEMBER_FIELDS)])
+    dealt = archives.mapInArrow(list_members, schema).repartition(tasks, "archive", "run")
+    ordered = dealt.sortWithinPartitions("archive", "header_offset")
+    return materialize(ordered.mapInArrow(extract, "file_path string, extracted boolean"))
+
+
+def _describe(archive: str, number: int, member: zipfile.ZipInfo) -> dict:
+    run = number // MEMBERS_PER_RUN + member.header_offset // BYTES_PER_RUN
+    place = {"archive": archive, "file_path": inside_folder(member.filename), "run": run}
+    return place | {name: getattr(member, name) for name in MEMBER_FIELDS}
+
+
+def _open_member(archive: pa.NativeFile, described: dict) -> zipfile.ZipExtFile:
+    member = zipfile.ZipInfo(described["file_path"])
+    for name in MEMBER_FIELDS:
+        setattr(member, name, described[name])
+    header = archive.read_at(struct.calcsize(LOCAL_HEADER), member.header_offset)
+    archive.seek(member.header_offset + len(header) + sum(struct.unpack(LOCAL_HEADER, header)))
+    return zipfile.ZipExtFile(archive, "r", member)

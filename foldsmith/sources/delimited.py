@@ -33,20 +33,28 @@ def _csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field holds a line break. Its first line then has an odd number of quotes."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(n_quotes % 2 == 1).count() > 0
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool | None = None) -> DataFrame:
     """Typed rows, with null for empty fields and NaN. A wrong header or a malformed row fails the job.
 
-    `multiline` allows line breaks inside quoted fields. Spark can't split such files, so a large
-    input must then come as many files. Tables without text columns are always split.
+    Files are split over many tasks unless they are `multiline`: have line breaks inside quoted fields.
+    If the caller doesn't say, a quick parallel pass over the lines finds out.
     """
-    multiline = multiline and any(isinstance(field.dataType, StringType) for field in schema)
+    if multiline is None:
+        multiline = any(isinstance(field.dataType, StringType) for field in schema) and has_broken_lines(spark, path)
     return nan_to_null(_csv_reader(spark, multiline).schema(schema).csv(path))
 
 
 def infer_csv_schema(
-    spark: SparkSession, path: str, text_columns: Collection[str] = (), multiline: bool = False
+    spark: SparkSession, path: str, text_columns: Collection[str] = (), multiline: bool | None = None
 ) -> StructType:
     """The column types that the data suggests. `text_columns` stay text even if they are all digits."""
+    multiline = has_broken_lines(spark, path) if multiline is None else multiline
     found = _csv_reader(spark, multiline).option("inferSchema", True).csv(path).schema
     return StructType(
         [StructField(field.name, StringType()) if field.name in text_columns else field for field in found]
@@ -54,12 +62,12 @@ def infer_csv_schema(
 
 
 def read_csv_columns(
-    spark: SparkSession, paths: Sequence[str], wanted: StructType, multiline: bool = False
+    spark: SparkSession, paths: Sequence[str], wanted: StructType, multiline: bool | None = None
 ) -> DataFrame:
     """The `wanted` columns of several inputs as one table, whatever else they hold, in any order."""
 
     def read(path: str) -> DataFrame:
-        header = _csv_reader(spark, multiline).csv(path).schema
+        header = _csv_reader(spark, bool(multiline)).csv(path).schema
         if missing := [name for name in wanted.names if name not in header.names]:
             raise ValueError(f"{path} lacks the columns {missing}")
         schema = StructType([wanted[field.name] if field.name in wanted.names else field for field in header])

@@ -7,7 +7,9 @@ that start with `_` or `.`. These readers do neither.
 from __future__ import annotations
 
 import posixpath
+import shutil
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from foldsmith.sources.storage import qualified
 from foldsmith.workspace import materialize, shuffle_partitions
 
 CONTENT_BYTES_PER_BATCH = 32 << 20
+NAMES_PER_BATCH = 10_000
 
 
 class Folder:
@@ -46,14 +49,19 @@ def inside_folder(path: str) -> str:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The relative `file_path` and `n_bytes` of every file under a folder, one Spark job per level."""
+    """The relative `file_path` and `n_bytes` of every file under a folder, one Spark job per level.
+
+    Storage lists a folder in sequence, so each is one task. Where a manifest or an archive names the files
+    of a huge flat folder, use those names instead.
+    """
     folder = Folder(spark, root)
 
     def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system = folder.connect()
         for batch in batches:
             for parent in batch["file_path"].to_pylist():
-                if entries := system.get_file_info(fs.FileSelector(parent, allow_not_found=True)):
+                listing = system.get_file_info(fs.FileSelector(parent, allow_not_found=True))
+                for entries in batched(listing, NAMES_PER_BATCH):
                     sizes = pa.array([entry.size for entry in entries], pa.int64())
                     yield pa.record_batch({"file_path": [entry.path for entry in entries], "n_bytes": sizes})
 
@@ -96,6 +104,35 @@ def attach_files(rows: DataFrame, root: str, path: str = "file_path") -> DataFra
     return dealt.mapInArrow(load, f"{rows.schema.toDDL()}, content binary")
 
 
+def copy_files(rows: DataFrame, source_root: str, target_root: str) -> dict[str, int]:
+    """Copy each row's relative `source` path to its `target`; count the files `copied`, `present` and `missing`.
+
+    A target that already has its source's length is left alone, so a second run or a retried task only
+    completes the work.
+    """
+    sources, targets = Folder(rows.sparkSession, source_root), Folder(rows.sparkSession, target_root)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, writer = sources.connect(), targets.connect()
+
+        def deliver(source: str, target: str) -> str:
+            if (size := reader.get_file_info(source).size) is None:
+                return "missing"
+            if writer.get_file_info(target).size == size:
+                return "present"
+            writer.create_dir(posixpath.dirname(target) or ".")
+            with reader.open_input_file(source) as original, writer.open_output_stream(target, None) as file:
+                shutil.copyfileobj(original, file)
+            return "copied"
+
+        for batch in batches:
+            paths = (map(inside_folder, batch[name].to_pylist()) for name in ("source", "target"))
+            yield pa.record_batch({"outcome": list(map(deliver, *paths))})
+
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "target")
+    return dict(dealt.mapInArrow(copy, "outcome string").groupBy("outcome").count().collect())
+
+
 def read_labelled_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every file's `file_path` and `content`, with the folder it lies in as `label`; null at the root."""
     label = F.try_element_at(F.split("file_path", "/"), F.lit(-2))

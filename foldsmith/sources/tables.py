@@ -23,9 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as the operators expect it, with null in place of NaN."""
-    return nan_to_null(read_table(spark, data_dir, name))
+def load_table(spark: SparkSession, data_dir: str, name: str, where: str = "true") -> DataFrame:
+    """A table as the operators expect it, with null in place of NaN.
+
+    `where` is a condition that no null meets. It is also applied to the stored values, since only a
+    filter on those reaches the Parquet scan.
+    """
+    return nan_to_null(read_table(spark, data_dir, name).where(where)).where(where)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:

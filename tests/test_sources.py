@@ -1,13 +1,17 @@
+import struct
 import zipfile
+import zlib
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldsmith import workspace
-from foldsmith.sources import delimited
+from foldsmith.sources import delimited, png, storage
 from foldsmith.sources.archives import extract_archives
-from foldsmith.sources.files import attach_files, list_files, read_labelled_folder
+from foldsmith.sources.files import attach_files, copy_files, list_files, read_labelled_folder
 from foldsmith.sources.outputs import JobOutput
 from tests.awkward import HOSTILE_FILE_NAMES, HOSTILE_TEXTS
 from tests.support import written_csv
@@ -16,7 +20,7 @@ PAIR = "id long, text string"
 MEMBERS = {
     "empty": b"",
     **{f"a/b c/{name}": name.encode() for name in HOSTILE_FILE_NAMES},
-    **{f"many/{number}": bytes([number]) * 50 for number in range(20)},
+    **{f"many/{number}": bytes([number % 256]) * 50 for number in range(1000)},
 }
 
 
@@ -31,7 +35,7 @@ def write_zip(path, members):
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     rows = spark.createDataFrame(list(enumerate([*HOSTILE_TEXTS, None])), PAIR)
     delimited.csv_writer(rows).save(str(tmp_path / "rows"))
-    found = delimited.read_csv(spark, str(tmp_path / "rows"), rows.schema, multiline=True).sort("id")
+    found = delimited.read_csv(spark, str(tmp_path / "rows"), rows.schema).sort("id")
     assert [row.text for row in found.collect()] == [text or None for text in [*HOSTILE_TEXTS, None]]
 
 
@@ -42,6 +46,14 @@ def test_a_file_that_breaks_its_schema_fails_the_job(spark, tmp_path, content):
         delimited.read_csv(spark, str(tmp_path / "rows.csv"), StructType.fromDDL(PAIR)).collect()
 
 
+def test_a_large_file_with_quoted_text_is_split_over_tasks(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("id,text\n" + f'1,"a, ""b"" {"c" * 1000}"\n' * 10_000)
+    rows = delimited.read_csv(spark, str(tmp_path / "rows.csv"), StructType.fromDDL(PAIR))
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1
+    assert sum(sizes) == 10_000
+
+
 def test_inferred_types_spare_the_text_columns(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("id,fare,ticket\n1,2.5,007\n")
     schema = delimited.infer_csv_schema(spark, str(tmp_path / "rows.csv"), text_columns=["ticket"])
@@ -71,11 +83,13 @@ def test_extraction_shares_an_archive_among_tasks_and_resumes(spark, tmp_path):
     (source / "notes.txt").write_text("not an archive")
 
     def extract():
-        return extract_archives(spark, str(source), str(target), bytes_per_task=500)
+        members = extract_archives(spark, str(source), str(target))
+        assert members.select(F.spark_partition_id()).distinct().count() > 1
+        return dict(members.collect())
 
-    assert extract() == {"extracted": len(MEMBERS), "skipped": 0}
+    assert extract() == dict.fromkeys(MEMBERS, True)
     (target / "many" / "3").write_bytes(b"cut short")
-    assert extract() == {"extracted": 1, "skipped": len(MEMBERS) - 1}
+    assert extract() == {name: name == "many/3" for name in MEMBERS}
     files = attach_files(list_files(spark, str(target)), str(target)).collect()
     assert sorted(files) == sorted((name, len(content), content) for name, content in MEMBERS.items())
 
@@ -127,3 +141,42 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_a_scratch_folder_is_gone_after_its_block(spark):
+    with workspace.Scratch(spark, "test") as scratch:
+        kept = workspace.materialize(scratch.table("numbers", spark.range(3)))
+    assert not storage.exists(spark, scratch.path("numbers"))
+    assert kept.count() == 3
+
+
+def test_copying_completes_what_an_earlier_run_left_undone(spark, tmp_path):
+    (tmp_path / "a").write_bytes(b"abc")
+    rows = spark.createDataFrame([("a", "x/a"), ("gone", "x/b")], "source string, target string")
+    assert copy_files(rows, str(tmp_path), f"{tmp_path}/out") == {"copied": 1, "missing": 1}
+    assert copy_files(rows, str(tmp_path), f"{tmp_path}/out") == {"present": 1, "missing": 1}
+    assert (tmp_path / "out" / "x" / "a").read_bytes() == b"abc"
+
+
+def png_file(samples, colour, method, *further_chunks):
+    padded = np.pad(samples, [(1, 0), (1, 0), (0, 0)])
+    left, up, corner = neighbours = np.stack([padded[1:, :-1], padded[:-1, 1:], padded[:-1, :-1]])
+    nearest = np.choose(np.abs(left + up - corner - neighbours).argmin(axis=0), neighbours)
+    residuals = (samples - [0, left, up, (left + up) // 2, nearest][method]).reshape(len(samples), -1)
+    packed = zlib.compress(np.insert(residuals, 0, method, axis=1).astype(np.uint8))
+    header = struct.pack(">II5B", samples.shape[1], len(samples), 8, colour, 0, 0, 0)
+    chunks = [b"IHDR" + header, *further_chunks, b"IDAT" + packed[:9], b"IDAT" + packed[9:], b"IEND"]
+    return png.SIGNATURE + b"".join((len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks)
+
+
+@pytest.mark.parametrize("method", range(5))
+def test_png_files_are_decoded_with_every_line_filter(method):
+    dice = np.random.default_rng(method)
+    samples, palette = dice.integers(0, 256, (5, 7, 4)), dice.integers(0, 256, (256, 3), np.uint8)
+    rgb, grey = samples[..., :3], samples[..., :1]
+    np.testing.assert_array_equal(png.decode_png(png_file(rgb, 2, method)), rgb)
+    np.testing.assert_array_equal(png.decode_png(png_file(samples, 6, method)), rgb)
+    np.testing.assert_array_equal(png.decode_png(png_file(grey, 0, method)), grey.repeat(3, axis=2))
+    indexed = png_file(grey, 3, method, b"PLTE" + palette.tobytes())
+    np.testing.assert_array_equal(png.decode_png(indexed), palette[grey[..., 0]])
+    assert all(png.decode_png(broken) is None for broken in (None, b"", png.SIGNATURE, indexed[:-30], b"text" * 9))
