@@ -1,33 +1,40 @@
-"""Gradient-boosted trees that stop early and end at their best round.
+"""Gradient-boosted trees that start from the best constant, stop early, and end at their best round.
 
-MLlib can only stop at the first round that fails to lower its own loss. To wait `patience` rounds,
-and to go by AUC, the trees are grown in stages of rising length until the stopping point lies
-within a stage. Growth is seeded, so each stage repeats the one before it and then goes further.
+MLlib's own boosting starts from an unshrunken tree, has no limit on leaves, and can't be continued.
+Here the examples carry their margin as a column. Each round fits one MLlib regression tree to the Newton
+step of the loss at that margin, keeps its most useful splits, and adds it to the margin once.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
-import re
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from py4j.java_gateway import JavaObject
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldsmith.functions.randomness import DEFAULT_SEED
-from foldsmith.models.examples import LABEL, SCORE, WEIGHT, weighted
-from foldsmith.operators.metrics import auc_per_candidate
+from foldsmith.batches import on_matrix, small_table
+from foldsmith.functions.randomness import DEFAULT_SEED, uniform
+from foldsmith.functions.scalar import sigmoid
+from foldsmith.models.examples import ID, LABEL, SCORE, WEIGHT, n_features, weighted
+from foldsmith.models.trees import MIN_GAIN
+from foldsmith.operators.features import FEATURES
+from foldsmith.operators.metrics import roc_auc
+from foldsmith.workspace import materialize
 
-FIRST_STAGE = 10
-STAGE_GROWTH = 3
-
-Trees = GBTClassificationModel | GBTRegressionModel
+MARGIN = "margin"
+# The margins are written to a checkpoint this often, so no round applies more than so many trees.
+ROUNDS_PER_CHECKPOINT = 32
+# Keeps the Newton step finite for a row that is confidently wrong, and the log odds of a single label too.
+MIN_CURVATURE = 1e-4
+RULES = "tree int, node int, feature string, threshold double, value double, base double"
 
 
 def early_stop(errors: Sequence[float | None], patience: int) -> tuple[int, int]:
@@ -44,42 +51,119 @@ def early_stop(errors: Sequence[float | None], patience: int) -> tuple[int, int]
     return best or len(errors), len(errors)
 
 
-def _first_rounds(spark: SparkSession, trees: Trees, rounds: int) -> Trees:
-    """A model of only the first trees. PySpark doesn't expose the constructor, so it is called directly."""
-    java = trees._java_obj
-    build = getattr(spark._jvm, java.getClass().getName())
-    return type(trees)(build(java.uid(), java.trees()[:rounds], java.treeWeights()[:rounds], java.numFeatures()))
+@dataclass(frozen=True)
+class Tree:
+    """The root is node 1. Node k sends values up to its threshold to node 2k, and the others to 2k + 1.
+
+    `splits` holds the feature, threshold and gain of each inner node, parents first.
+    """
+
+    splits: dict[int, tuple[int, float, float]]
+    leaves: dict[int, float]
+
+    @classmethod
+    def best_part(cls, root: JavaObject, max_leaves: float, rate: float) -> Tree:
+        """Follow an MLlib tree from its root, always along the split that removes the most error."""
+        splits, leaves, frontier = {}, {}, []
+
+        def reach(number: int, node: JavaObject, mean: float, weight: float) -> None:
+            leaves[number] = mean
+            if node.subtreeDepth():
+                heapq.heappush(frontier, (-weight * node.gain(), number, node, weight))
+
+        reach(1, root, root.prediction(), 1.0)
+        while frontier and len(leaves) < max_leaves:
+            loss, number, node, weight = heapq.heappop(frontier)
+            split, left, right = node.split(), node.leftChild(), node.rightChild()
+            splits[number] = split.featureIndex(), split.threshold(), -loss
+            left_mean, right_mean = left.prediction(), right.prediction()
+            # A node's mean is the weighted mean of its children's, which tells how its weight divides.
+            left_share = min(max((leaves.pop(number) - right_mean) / (left_mean - right_mean or 1), 0), 1)
+            reach(2 * number, left, left_mean, weight * left_share)
+            reach(2 * number + 1, right, right_mean, weight * (1 - left_share))
+        return cls(splits, {number: rate * mean for number, mean in leaves.items()})
+
+    def rows_by_leaf(self, values: np.ndarray) -> dict[int, np.ndarray]:
+        reached = {1: np.arange(len(values))}
+        for number, (feature, threshold, _) in self.splits.items():
+            rows = reached.pop(number)
+            goes_left = values[rows, feature] <= threshold
+            reached[2 * number], reached[2 * number + 1] = rows[goes_left], rows[~goes_left]
+        return reached
+
+
+def _summed_leaves(trees: Sequence[Tree]) -> Column:
+    def add_up(values: np.ndarray) -> np.ndarray:
+        totals = np.zeros((len(values), 1))
+        for tree in trees:
+            for leaf, rows in tree.rows_by_leaf(values).items():
+                totals[rows] += tree.leaves[leaf]
+        return totals
+
+    return on_matrix(add_up, vector_to_array(F.col(FEATURES)))[0] if trees else F.lit(0.0)
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The trees up to the best round, all that were `grown`, and the held-out error of each round run."""
+    """The starting margin, all trees that were `grown`, and the held-out error after each of them."""
 
-    kept: Trees
-    grown: Trees
-    errors: Sequence[float | None] = ()
+    learner: Booster
+    base: float
+    grown: Sequence[Tree]
+    errors: Sequence[float | None]
+    best_round: int
+    n_features: int
 
     @property
-    def best_round(self) -> int:
-        return self.kept.getNumTrees
+    def kept(self) -> Sequence[Tree]:
+        return self.grown[: self.best_round]
 
     @property
     def importances(self) -> np.ndarray:
         """Each feature's share of the loss that the kept splits remove."""
-        return self.kept.featureImportances.toArray()
+        gains = np.zeros(self.n_features)
+        for feature, _, gain in (split for tree in self.kept for split in tree.splits.values()):
+            gains[feature] += gain
+        return gains / (gains.sum() or 1)
 
     def transform(self, examples: DataFrame) -> DataFrame:
-        is_classifier = isinstance(self.kept, GBTClassificationModel)
-        score = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-        return self.kept.transform(examples).select(*examples.columns, score.alias(SCORE))
+        return examples.withColumn(SCORE, self.learner.score(self.base + _summed_leaves(self.kept)))
+
+    def leaves(self) -> Column:
+        """An example's leaf in each grown tree, as an array of node numbers."""
+        return _per_tree(self.grown, [dict(zip(tree.leaves, tree.leaves)) for tree in self.grown]).cast("array<int>")
+
+    def steps(self) -> Column:
+        """What each grown tree adds to an example's margin, as an array."""
+        return _per_tree(self.grown, [tree.leaves for tree in self.grown])
+
+    def rules(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """The kept trees as a table of `RULES`. An example's margin is `base` plus the values of its leaves."""
+
+        def nodes(tree: Tree) -> Iterator[tuple]:
+            yield from ((node, names[feature], at, None) for node, (feature, at, _) in tree.splits.items())
+            yield from ((node, None, None, value) for node, value in tree.leaves.items())
+
+        rows = [(number, *node, self.base) for number, tree in enumerate(self.kept, start=1) for node in nodes(tree)]
+        return small_table(spark, rows, RULES)
+
+
+def _per_tree(trees: Sequence[Tree], outcomes: Sequence[dict[int, float]]) -> Column:
+    def look_up(values: np.ndarray) -> np.ndarray:
+        found = np.empty((len(values), len(trees)))
+        for position, tree in enumerate(trees):
+            for leaf, rows in tree.rows_by_leaf(values).items():
+                found[rows, position] = outcomes[position][leaf]
+        return found
+
+    return on_matrix(look_up, vector_to_array(F.col(FEATURES)))
 
 
 @dataclass(frozen=True)
-class _Booster:
-    """Without `patience` all rounds are kept.
+class Booster(ABC):
+    """A tree has at most `max_leaves` leaves, each with at least `min_leaf_rows` of the rows drawn for it.
 
-    MLlib has no limit on leaves, so `max_leaves` is kept by giving every leaf at least that
-    fraction of the rows.
+    `column_share` applies to every split. Without `patience` all rounds are kept.
     """
 
     rounds: int
@@ -94,72 +178,110 @@ class _Booster:
     max_bins: int = 32
     seed: int = DEFAULT_SEED
 
-    estimator: ClassVar[type[GBTClassifier | GBTRegressor]]
-    # What MLlib's step size must be multiplied by to give the usual meaning of a learning rate.
-    step_per_rate: ClassVar[float] = 1.0
+    @abstractmethod
+    def margin_of(self, mean_label: float) -> float:
+        """The margin whose score is the given one."""
+
+    @abstractmethod
+    def score(self, margin: Column) -> Column:
+        """What a margin predicts the label to be."""
 
-    def errors(self, trees: Trees, examples: DataFrame) -> list[float | None]:
-        raise NotImplementedError
+    @abstractmethod
+    def curvature(self, score: Column) -> Column:
+        """The second derivative of the loss."""
 
-    def _grow(self, train: DataFrame, rounds: int) -> Trees:
-        return self.estimator(
-            maxIter=rounds,
-            stepSize=self.rate * self.step_per_rate,
+    @abstractmethod
+    def error(self, examples: DataFrame) -> float | None:
+        """How bad the examples' margins are, for choosing the best round."""
+
+    def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> BoostedModel:
+        rows = weighted(train, (1.0, self.positive_weight)).withColumn("is_train", F.lit(True))
+        mean_label = rows.agg(F.expr(f"sum({WEIGHT} * {LABEL}) / sum({WEIGHT})")).first()[0]
+        if mean_label is None:
+            raise ValueError("There are no labelled rows to learn from")
+        if stops_early := held_out is not None and self.patience is not None:
+            rows = rows.unionByName(weighted(held_out).withColumn("is_train", F.lit(False)))
+        base, grown, errors, best = self.margin_of(mean_label), [], [], self.rounds
+        current = saved = rows.select(ID, LABEL, WEIGHT, FEATURES, "is_train", F.lit(base).alias(MARGIN))
+        n_saved = 0
+        try:
+            for number in range(1, self.rounds + 1):
+                grown.append(self._grow(current.where("is_train"), number))
+                current.unpersist()
+                current = saved.withColumn(MARGIN, F.col(MARGIN) + _summed_leaves(grown[n_saved:]))
+                if number % ROUNDS_PER_CHECKPOINT == 0:
+                    current = saved = materialize(current)
+                    n_saved = number
+                current.persist()
+                if stops_early:
+                    errors.append(self.error(current.where("NOT is_train")))
+                    best, _ = early_stop(errors, self.patience)
+                    if number - best >= self.patience:
+                        break
+        finally:
+            current.unpersist()
+        return BoostedModel(self, base, grown, errors, best, n_features(train))
+
+    def _grow(self, train: DataFrame, number: int) -> Tree:
+        score = self.score(F.col(MARGIN))
+        curvature = self.curvature(score)
+        step, weight = (F.col(LABEL) - score) / curvature, F.col(WEIGHT) * curvature
+        if self.row_share < 1:
+            train = train.where(uniform(self.seed, ID, F.lit(f"round {number}")) < self.row_share)
+            if train.isEmpty():
+                return Tree({}, {1: 0.0})
+        # A forest of one tree, because only forests can consider a share of the features.
+        forest = RandomForestRegressor(
+            numTrees=1,
+            bootstrap=False,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
-            subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.column_share)),
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=1 / self.max_leaves if self.max_leaves else 0.0,
+            minInfoGain=MIN_GAIN,
             weightCol=WEIGHT,
-            seed=self.seed,
-        ).fit(weighted(train, (1.0, self.positive_weight)))
+            seed=self.seed + number,
+        ).fit(train.select(FEATURES, step.alias(LABEL), weight.alias(WEIGHT)))
+        # PySpark has no classes for a tree's nodes, so those of the Scala API are read.
+        return Tree.best_part(forest._java_obj.trees()[0].rootNode(), self.max_leaves or math.inf, self.rate)
 
-    def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> BoostedModel:
-        if held_out is None or self.patience is None:
-            trees = self._grow(train, self.rounds)
-            return BoostedModel(trees, trees)
-        stage = max(FIRST_STAGE, 2 * self.patience)
-        while True:
-            trees = self._grow(train, min(stage, self.rounds))
-            errors = self.errors(trees, held_out)
-            best, last = early_stop(errors, self.patience)
-            if last - best >= self.patience or stage >= self.rounds:
-                return BoostedModel(_first_rounds(train.sparkSession, trees, best), trees, errors[:last])
-            stage *= STAGE_GROWTH
-
-
-class BoostedClassifier(_Booster):
-    """Boosted trees for a 0/1 label, stopped by held-out AUC."""
-
-    estimator = GBTClassifier
-
-    def errors(self, trees: Trees, examples: DataFrame) -> list[float | None]:
-        """One minus the exact AUC after each round, from a single pass over the examples."""
-        # MLlib numbers a tree's leaves in the order in which its description lists them.
-        described = re.split(r"\n\s*Tree \d+ ", trees.toDebugString)[1:]
-        steps = [
-            weight * np.array(re.findall(r"Predict: (\S+)", tree), dtype=np.float64)
-            for tree, weight in zip(described, trees.treeWeights, strict=True)
-        ]
-
-        def margins(leaves: np.ndarray) -> np.ndarray:
-            return np.cumsum([step[leaf] for step, leaf in zip(steps, leaves.T.astype(np.intp))], axis=0).T
-
-        located = trees.transform(examples, {trees.leafCol: "leaves"})
-        aucs = auc_per_candidate(located, LABEL, vector_to_array(F.col("leaves")), margins, len(steps))
-        return [None if auc is None else 1 - auc for auc in aucs]
-
-
-class BoostedRegressor(_Booster):
+
+class BoostedClassifier(Booster):
+    """Boosted trees for the log loss of a 0/1 label, stopped by held-out AUC. Scores are probabilities."""
+
+    def margin_of(self, mean_label: float) -> float:
+        return math.log(max(mean_label, MIN_CURVATURE**2) / max(1 - mean_label, MIN_CURVATURE**2))
+
+    def score(self, margin: Column) -> Column:
+        return sigmoid(margin)
+
+    def curvature(self, score: Column) -> Column:
+        return F.greatest(score * (1 - score), F.lit(MIN_CURVATURE))
+
+    def error(self, examples: DataFrame) -> float | None:
+        auc = roc_auc(examples, LABEL, MARGIN).first().auc
+        return None if auc is None else 1 - auc
+
+
+class BoostedRegressor(Booster):
     """Boosted trees for squared error, stopped by held-out RMSE."""
 
-    estimator = GBTRegressor
-    # MLlib fits each tree to twice the residual.
-    step_per_rate = 0.5
+    def margin_of(self, mean_label: float) -> float:
+        return mean_label
+
+    def score(self, margin: Column) -> Column:
+        return margin
+
+    def curvature(self, score: Column) -> Column:
+        return F.lit(1.0)
+
+    def error(self, examples: DataFrame) -> float | None:
+        return examples.agg(F.expr(f"sqrt(avg(pow({MARGIN} - {LABEL}, 2)))")).first()[0]
+
 
-    def errors(self, trees: Trees, examples: DataFrame) -> list[float | None]:
-        """The root mean squared error after each round, from a single pass over the examples."""
-        if examples.isEmpty():
-            return [None] * trees.getNumTrees
-        return [math.sqrt(error) for error in trees.evaluateEachIteration(weighted(examples), "squared")]
+def rmse_by_round(model: BoostedModel, examples: DataFrame) -> list[float]:
+    """A regressor's error on some examples after each grown tree, from a single pass."""
+    base = model.base
+    margins = F.posexplode(on_matrix(lambda steps: base + steps.cumsum(axis=1), model.steps()))
+    rounds = examples.select(LABEL, margins.alias("round", MARGIN)).groupBy("round")
+    return [error for _, error in sorted(rounds.agg(F.expr(f"sqrt(avg(pow({MARGIN} - {LABEL}, 2)))")).collect())]

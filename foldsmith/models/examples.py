@@ -58,12 +58,16 @@ def cached_for_training(stored: Stored, n_values: int, key: str, fits: int = 1)
 
 def with_vectors(table: FeatureTable, missing: float = 0.0) -> DataFrame:
     """A table's rows with `features` as an MLlib vector, and `missing` for values that aren't finite."""
-    sized = {"ml_attr": {"num_attrs": len(table.names)}}
-    dense = array_to_vector(fill_non_finite(FEATURES, missing)).alias("_dense", metadata=sized)
+    rows, sparse = table.sparse_parts()
+    dense = array_to_vector(fill_non_finite(FEATURES, missing)).alias("_dense", metadata=_sized(len(table.types)))
     # The assembler stores a mostly zero vector as a sparse one, which MLlib checks much faster.
-    assembler = VectorAssembler(inputCols=["_dense"], outputCol=FEATURES)
-    assembled = assembler.transform(table.rows.select("*", dense).drop(FEATURES))
-    return assembled.drop("_dense").withMetadata(FEATURES, sized)
+    assembler = VectorAssembler(inputCols=["_dense", *sparse], outputCol=FEATURES)
+    assembled = assembler.transform(rows.select("*", dense).drop(FEATURES))
+    return assembled.drop("_dense", *sparse).withMetadata(FEATURES, _sized(len(table.names)))
+
+
+def _sized(width: int) -> dict:
+    return {"ml_attr": {"num_attrs": width}}
 
 
 def as_examples(table: FeatureTable, key: str, label: str, missing: float = 0.0) -> DataFrame:
@@ -83,19 +87,17 @@ def training_examples(
 
 @dataclass(frozen=True)
 class OnMergedCopies:
-    """A learner that gets equal examples as at most `parts` rows, whose weights add up to their number.
+    """A learner that gets equal examples as one row, weighted by their number.
 
-    Features with few combinations then train at a cost that no longer grows with the table. A
-    learner that resamples rows needs several parts, so that it doesn't lose a combination whole.
+    Features with few combinations then train at a cost that no longer grows with the table. It is only
+    for learners that neither draw nor count rows.
     """
 
     learner: Learner
-    parts: int = 1
 
     def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> Model:
-        part = F.pmod(F.xxhash64(ID), F.lit(self.parts)).alias("part")
-        counts = train.groupBy(FEATURES, LABEL, part).agg(F.count("*").cast("double").alias(WEIGHT))
-        stored = store(counts.withColumn(ID, F.xxhash64(FEATURES, LABEL, "part")).drop("part"))
+        counts = train.groupBy(FEATURES, LABEL).agg(F.count("*").cast("double").alias(WEIGHT))
+        stored = store(counts.withColumn(ID, F.xxhash64(FEATURES, LABEL)))
         with cached_for_training(stored, stored.n_rows * n_features(train), ID) as merged:
             return self.learner.fit(merged, held_out)
 
@@ -113,3 +115,9 @@ def weighted(examples: DataFrame, class_weights: tuple[float, float] = (1.0, 1.0
 
 def labelled(examples: DataFrame) -> DataFrame:
     return examples.where(F.col(LABEL).isNotNull())
+
+
+def require_convergence(iterations: int, max_iterations: int) -> None:
+    """Refuse a fit that was ended by its limit of iterations and not by its tolerance."""
+    if iterations >= max_iterations:
+        raise RuntimeError(f"The fit has not converged after {max_iterations} iterations")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from foldsmith.batches import on_matrix
 from foldsmith.functions.randomness import DEFAULT_SEED
 from foldsmith.functions.scalar import sigmoid
-from foldsmith.models.examples import LABEL, SCORE, WEIGHT, n_features, weighted
+from foldsmith.models.examples import LABEL, SCORE, WEIGHT, n_features, require_convergence, weighted
 from foldsmith.operators.features import FEATURES
 
 
@@ -48,13 +48,19 @@ class LogisticModel:
 class Logistic:
     cost: float = 1.0
     tolerance: float = 1e-12
+    max_iterations: int = 5_000
 
     def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> LogisticModel:
         train = weighted(train)
         size, _ = _size_and_rate(train)
         fitted = LogisticRegression(
-            regParam=1 / (self.cost * size), standardization=False, tol=self.tolerance, maxIter=500, weightCol=WEIGHT
+            regParam=1 / (self.cost * size),
+            standardization=False,
+            tol=self.tolerance,
+            maxIter=self.max_iterations,
+            weightCol=WEIGHT,
         ).fit(train)
+        require_convergence(fitted.summary.totalIterations, self.max_iterations)
         return LogisticModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
@@ -93,7 +99,8 @@ class KernelSvm:
     cost: float = 1.0
     gamma: float | None = None
     n_frequencies: int = 128
-    iterations: int = 40
+    tolerance: float = 1e-4
+    max_iterations: int = 2_000
     seed: int = DEFAULT_SEED
 
     def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> KernelModel:
@@ -106,6 +113,11 @@ class KernelSvm:
         if rate in (0, 1):
             return KernelModel(frequencies, np.zeros(2 * self.n_frequencies), 2 * rate - 1)
         fitted = LinearSVC(
-            regParam=1 / (self.cost * size), standardization=False, maxIter=self.iterations, weightCol=WEIGHT
+            regParam=1 / (self.cost * size),
+            standardization=False,
+            tol=self.tolerance,
+            maxIter=self.max_iterations,
+            weightCol=WEIGHT,
         ).fit(train.withColumn(FEATURES, array_to_vector(waves)))
+        require_convergence(fitted.summary().totalIterations, self.max_iterations)
         return KernelModel(frequencies, fitted.coefficients.toArray(), fitted.intercept)

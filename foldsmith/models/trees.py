@@ -7,10 +7,11 @@ merge neighbouring leaves that vote alike, which erases the ranking when one lab
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -20,15 +21,19 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.batches import on_matrix, to_matrix, to_ragged
 from foldsmith.functions.randomness import DEFAULT_SEED
 from foldsmith.models.examples import SCORE, WEIGHT, weighted
-from foldsmith.workspace import fresh_folder
+from foldsmith.workspace import Scratch
 
 # The deepest tree that MLlib grows.
 UNPRUNED = 30
 DEEP = 12
 # A smaller drop in impurity is rounding error.
 MIN_GAIN = 1e-14
+SAVED_NODES = """treeID int, nodeData struct<
+    id: int, prediction: double, rawCount: bigint, gain: double, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int>>"""
 
 
 @dataclass(frozen=True)
@@ -65,61 +70,85 @@ class Forest:
     """Averaged trees that each consider a random `feature_share` of the features at every split.
 
     By default that is the square root of their number. With `resample` every tree sees a bootstrap
-    sample, otherwise all rows. A node needs `min_split` rows to be split, which MLlib expresses as
-    half that many on each side.
+    sample, otherwise all rows. A node needs `min_split` rows to be split, and `min_leaf_rows` on each side.
     """
 
     trees: int
     max_depth: int = UNPRUNED
     feature_share: float | None = None
     min_split: int = 2
+    min_leaf_rows: int = 1
     resample: bool = True
     class_weights: tuple[float, float] = (1.0, 1.0)
     seed: int = DEFAULT_SEED
 
-    def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> TreeModel:
+    def fit(self, train: DataFrame, held_out: DataFrame | None = None) -> TreeModel | CutBackForest:
         forest = RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             featureSubsetStrategy=str(float(self.feature_share)) if self.feature_share else "sqrt",
-            minInstancesPerNode=math.ceil(self.min_split / 2),
+            minInstancesPerNode=self.min_leaf_rows,
             minInfoGain=MIN_GAIN,
             bootstrap=self.resample,
             # Otherwise every level sends the whole forest so far to every task.
             cacheNodeIds=self.max_depth > DEEP,
             weightCol=WEIGHT,
             seed=self.seed,
-        )
-        return TreeModel(forest.fit(weighted(train, self.class_weights)))
+        ).fit(weighted(train, self.class_weights))
+        if self.min_split <= 2 * self.min_leaf_rows:
+            return TreeModel(forest)
+        return CutBackForest.of(train.sparkSession, forest, self.min_split)
 
 
 @dataclass(frozen=True)
-class TreeShape:
-    """A grown tree's nodes in depth-first order: their parent, training rows and prediction."""
-
-    parents: np.ndarray
-    n_rows: np.ndarray
-    predictions: np.ndarray
-
-    def leaf_values(self, max_depth: int, min_split: int) -> np.ndarray:
-        """What each leaf's rows would be predicted as, had growth stopped at these limits."""
-        depths, deciding = np.zeros(len(self.parents), int), np.arange(len(self.parents))
-        for node, parent in enumerate(self.parents[1:], start=1):
-            depths[node] = depths[parent] + 1
-            if depths[node] > max_depth or self.n_rows[parent] < min_split:
-                deciding[node] = deciding[parent]
-        return self.predictions[np.delete(deciding, self.parents[1:])]
-
-
-def tree_shapes(spark: SparkSession, forest: RandomForestRegressionModel) -> list[TreeShape]:
-    """The trees of a forest. MLlib shows their nodes only in the table that it saves."""
-    folder = fresh_folder(spark, "forest")
-    forest.save(folder)
-    columns = ["id", "leftChild", "rightChild", "rawCount", "prediction"]
-    nodes = spark.read.parquet(f"{folder}/data").select("treeID", *(f"nodeData.{name}" for name in columns))
-    shapes = []
-    for _, tree in nodes.toArrow().to_pandas().sort_values("id").groupby("treeID"):
-        parents, inner = np.zeros(len(tree), int), tree[tree.leftChild >= 0]
-        parents[inner.leftChild], parents[inner.rightChild] = inner.id, inner.id
-        shapes.append(TreeShape(parents, tree.rawCount.to_numpy(), tree.prediction.to_numpy()))
-    return shapes
+class CutBackForest:
+    """A forest without its splits of too few rows, which MLlib has no setting against.
+
+    A row still finds its leaf in each fully grown tree, but gets the value of the node at which growth
+    should have stopped.
+    """
+
+    fitted: RandomForestRegressionModel
+    leaf_values: np.ndarray
+    first_leaves: np.ndarray
+    importances: np.ndarray
+
+    @classmethod
+    def of(cls, spark: SparkSession, forest: RandomForestRegressionModel, min_split: int) -> CutBackForest:
+        """Cut the trees back on the executors. MLlib shows the nodes' row counts only in the table that it saves."""
+        n_features = forest.numFeatures
+
+        def cut(nodes: pa.Table) -> pa.Table:
+            values, gains = cut_back(nodes.sort_by("id"), min_split, n_features)
+            return pa.table({"treeID": nodes["treeID"][:1], "leaves": [values], "gains": [gains]})
+
+        with Scratch(spark, "forest") as scratch:
+            forest.save(scratch.path("model"))
+            nodes = spark.read.schema(SAVED_NODES).parquet(scratch.path("model/data"))
+            trees = nodes.select("treeID", "nodeData.*", "nodeData.split.featureIndex").drop("split").groupBy("treeID")
+            found = trees.applyInArrow(cut, "treeID int, leaves array<double>, gains array<double>").toArrow()
+        values, offsets = to_ragged(found.sort_by("treeID")["leaves"].combine_chunks())
+        gains = to_matrix(found["gains"]).sum(axis=0)
+        return cls(forest, values, offsets[:-1], gains / (gains.sum() or 1))
+
+    def transform(self, examples: DataFrame) -> DataFrame:
+        values, firsts = self.leaf_values, self.first_leaves
+
+        def mean_value(leaves: np.ndarray) -> np.ndarray:
+            return values[firsts + leaves.astype(np.intp)].mean(axis=1, keepdims=True).clip(0, 1)
+
+        located = self.fitted.transform(examples, {self.fitted.leafCol: "leaves"})
+        return located.select(*examples.columns, on_matrix(mean_value, vector_to_array(located.leaves))[0].alias(SCORE))
+
+
+def cut_back(nodes: pa.Table, min_split: int, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each leaf of a tree in depth-first order, and each feature's share of its remaining gain."""
+    node = {name: nodes[name].to_numpy() for name in nodes.column_names}
+    is_leaf, is_small = node["leftChild"] < 0, node["rawCount"] < min_split
+    deciding, undone = np.arange(len(nodes)), np.flatnonzero(~is_leaf & is_small)
+    deciding[node["leftChild"][undone]] = deciding[node["rightChild"][undone]] = undone
+    for _ in range(UNPRUNED.bit_length()):
+        deciding = deciding[deciding]
+    stays = ~is_leaf & ~is_small
+    gains = np.bincount(node["featureIndex"][stays], (node["gain"] * node["rawCount"])[stays], n_features)
+    return node["prediction"][deciding[is_leaf]], gains / (gains.sum() or 1)

@@ -67,6 +67,16 @@ def _with_folds(examples: DataFrame, folds: int, stratified: bool, seed: int) ->
     return enrich(examples, Lookup.of(dealt.drop(LABEL), [ID]))
 
 
+def _fit_without(folded: DataFrame, learner: Learner, fold: int) -> Model:
+    return learner.fit(folded.where(f"{FOLD} != {fold}"), folded.where(f"{FOLD} = {fold}"))
+
+
+def fold_models(examples: DataFrame, learner: Learner, folds: int, seed: int = DEFAULT_SEED) -> list[Model]:
+    """The models of `cross_validate`, for when their scores aren't needed."""
+    folded = _with_folds(examples, folds, stratified=False, seed=seed)
+    return map_concurrently(examples.sparkSession, lambda fold: _fit_without(folded, learner, fold), range(folds))
+
+
 def cross_validate(
     examples: DataFrame, learner: Learner, folds: int, stratified: bool = False, seed: int = DEFAULT_SEED
 ) -> CrossValidation:
@@ -74,7 +84,7 @@ def cross_validate(
     examples = _with_folds(examples, folds, stratified, seed)
 
     def fit(fold: int) -> tuple[Model, DataFrame]:
-        model = learner.fit(examples.where(f"{FOLD} != {fold}"), examples.where(f"{FOLD} = {fold}"))
+        model = _fit_without(examples, learner, fold)
         unseen = examples.where(f"coalesce({FOLD}, {fold}) = {fold}")
         return model, materialize(model.transform(unseen).select(ID, LABEL, FOLD, SCORE))
 

@@ -22,7 +22,7 @@ from foldsmith.workspace import store
 TIE = 1e-12
 # A fit has settled once moving every centre to its points' mean would gain less than this share.
 SETTLED = 0.01
-MAX_REFINEMENTS = 100
+MAX_REFINEMENTS = 1_000
 POINTS_PER_BLOCK = 512
 
 POINT = "latitude", "longitude"
@@ -97,9 +97,9 @@ def fit_zones(points: DataFrame, n_zones: int, seed: int = DEFAULT_SEED) -> tupl
         centres = means[[fit.n_points > 0 for fit in fits]]
         spare = _outlying_points(points, zones, n_zones - len(centres)) if len(centres) < n_zones else []
         if not spare and len(centres) == len(fits) and gain <= SETTLED * error + TIE**2:
-            break
+            return zones, fits
         centres = np.vstack([centres, *spare])
-    return zones, fits
+    raise RuntimeError(f"The zones have not settled after {MAX_REFINEMENTS} refinements")
 
 
 def _outlying_points(points: DataFrame, zones: Zones, wanted: int) -> list[tuple[float, float]]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -69,14 +70,13 @@ def search_blend(
     """
     free = itertools.product(range(0, 101, step), repeat=len(scores) - 1)
     grid = [(*given, 100 - sum(given)) for given in free if sum(given) <= 100 or not non_negative]
-    percents = np.array(grid, dtype=np.float64)
 
-    def blends(values: np.ndarray) -> np.ndarray:
+    def blend(percents: Sequence[int], values: np.ndarray) -> np.ndarray:
         # Term by term: a matrix product may round a row differently from one batch to the next.
-        total = sum(np.outer(percents[:, index], values[:, index]) for index in range(len(scores)))
-        return np.round(total / 100, BLEND_DECIMALS).T
+        return np.round(sum(percent * column for percent, column in zip(percents, values.T)) / 100, BLEND_DECIMALS)
 
-    aucs = auc_per_candidate(rows.dropna(subset=list(scores)), label, F.array(*scores), blends, len(grid))
+    blends = [partial(blend, percents) for percents in grid]
+    aucs = auc_per_candidate(rows.dropna(subset=list(scores)), label, F.array(*scores), blends)
     best = best_position(aucs)
     table = [(*grid[index], auc, index == best and auc is not None) for index, auc in enumerate(aucs)]
     weights = "".join(f"percent_{number + 1} int, " for number in range(len(scores)))

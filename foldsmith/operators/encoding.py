@@ -7,11 +7,12 @@ exactly, and a category that the fit didn't see sets no indicator.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.sqltext import literal, quoted
@@ -22,90 +23,99 @@ from foldsmith.operators.ordering import sequential_ids
 from foldsmith.operators.reshaping import melt
 from foldsmith.workspace import Stored, store
 
-MAX_INDICATORS_PER_COLUMN = 256
+# A model keeps a weight and a name for each indicator. More are refused, never merged.
+MAX_INDICATORS = 2_000_000
 MAX_CLASSES = 10_000
 
 
 @dataclass(frozen=True)
 class OneHot:
-    """One 0/1 indicator per category, named `<column>_<category>` in lower snake case.
-
-    A table can't have unboundedly many columns. Where a column has more categories than the fit
-    allows, it is listed in `pooled` and its rarer ones share the indicator `<column>_other`.
-    `CategoryCodes.hot_positions` has no such limit.
-    """
+    """One 0/1 indicator per category, named `<column>_<category>` in lower snake case."""
 
     categories: Mapping[str, Sequence[str]]
-    pooled: Sequence[str] = ()
     null_category: bool = False
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        columns: Sequence[str],
-        null_category: bool = False,
-        limit: int = MAX_INDICATORS_PER_COLUMN,
-    ) -> OneHot:
+    def fit(cls, rows: DataFrame, columns: Sequence[str], null_category: bool = False) -> OneHot:
         """Find the categories of all `columns` in one pass. `null_category` adds `<column>_nan`."""
-        counts = melt(rows, columns, "string").dropna().groupBy("column_name", "value").count()
-        place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("count"), "value"))
-        found = counts.withColumn("place", place).where(F.col("place") <= limit + 1).collect()
-        categories = {
-            name: sorted(row.value for row in found if row.column_name == name and row.place <= limit)
-            for name in columns
-        }
-        return cls(categories, sorted(row.column_name for row in found if row.place > limit), null_category)
+        found = melt(rows, columns, "string").dropna().distinct().take(MAX_INDICATORS + 1)
+        if len(found) > MAX_INDICATORS:
+            raise ValueError(f"{list(columns)} have more than {MAX_INDICATORS} categories; use CategoryCodes")
+        categories = {name: sorted(row.value for row in found if row.column_name == name) for name in columns}
+        return cls(categories, null_category)
 
-    def _labels(self, column: str) -> list[str]:
-        extras = ["other"] * (column in self.pooled) + ["nan"] * self.null_category
-        return [*self.categories[column], *extras]
+    def _cells(self) -> list[tuple[str, str | None]]:
+        """The column and the value behind each indicator."""
+        nulls = [None] * self.null_category
+        return [(column, value) for column, values in self.categories.items() for value in [*values, *nulls]]
 
     @property
     def names(self) -> list[str]:
         """The indicators in order. Categories that tidy to the same name are told apart by a number."""
         names, uses = [], Counter()
-        for column in self.categories:
-            for label in self._labels(column):
-                stem = f"{column}_{re.sub('[^a-z0-9]+', '_', label.lower()).strip('_')}"
-                uses[stem] += 1
-                names.append(stem if uses[stem] == 1 else f"{stem}__{uses[stem]}")
+        for column, value in self._cells():
+            label = "nan" if value is None else re.sub("[^a-z0-9]+", "_", value.lower()).strip("_")
+            uses[stem := f"{column}_{label}"] += 1
+            names.append(stem if uses[stem] == 1 else f"{stem}__{uses[stem]}")
         return names
 
-    def _pick(self, column: str, outcomes: Sequence[int], default: int) -> str:
-        """SQL for the outcome that belongs to the indicator which a row sets in this column."""
-        values, cell = self.categories[column], f"string({quoted(column)})"
-        pairs = ", ".join(f"{literal(value)}, {outcome}L" for value, outcome in zip(values, outcomes))
-        found = f"map({pairs})[{cell}]" if values else "NULL"
-        unlisted = outcomes[len(values)] if column in self.pooled else default
-        missing = outcomes[-1] if self.null_category else default
-        return f"if({cell} IS NULL, {missing}L, coalesce({found}, {unlisted}L))"
+    def with_indicator_columns(self, rows: DataFrame) -> DataFrame:
+        """Append an int column for each indicator."""
+        tests = (f"int(string({quoted(column)}) <=> {literal(value)})" for column, value in self._cells())
+        return with_expressions(rows, dict(zip(self.names, tests)))
 
     def indicators(self) -> Column:
         """A row's indicators as an array of doubles."""
         parts = ["cast(array() AS array<double>)"]
-        for column in self.categories:
-            if n := len(self._labels(column)):
+        for column, values in self.categories.items():
+            if n := len(values) + self.null_category:
+                listed = f"cast(array({', '.join(map(literal, values))}) AS array<string>)"
+                position = f"coalesce(array_position({listed}, string({quoted(column)})), {n * self.null_category})"
                 # Where the slice starts decides where in it the single 1 lies, if anywhere.
-                strip = f"concat(array_repeat(0D, {n}), array(1D), array_repeat(0D, {n}))"
-                parts.append(f"slice({strip}, int({self._pick(column, range(n + 1, 1, -1), 1)}), {n})")
+                strip = f"concat(array_repeat(0D, {n - 1}), array(1D), array_repeat(0D, {n}))"
+                parts.append(f"slice({strip}, int({n + 1} - {position}), {n})")
         return F.expr(f"concat({', '.join(parts)})")
 
-    def bit_masks(self, width: int) -> Column:
-        """A row's indicators as an array of bigints, `width` to each, from the lowest bit up."""
-        terms, first = defaultdict(list), 0
-        for column in self.categories:
-            places = [divmod(first + index, width) for index in range(len(self._labels(column)))]
-            first += len(places)
-            for word in sorted({word for word, _ in places}):
-                terms[word].append(self._pick(column, [(at == word) << bit for at, bit in places], 0))
-        return F.expr(f"array({', '.join(' | '.join(word) for word in terms.values()) or '0L'})")
-
     def append_to(self, table: FeatureTable) -> FeatureTable:
         """Replace the encoded columns of a table by indicator features."""
         encoded = table.append(self.indicators(), dict.fromkeys(self.names, "int"))
         return encoded.with_rows(encoded.rows.drop(*self.categories))
 
+    def append_sparsely_to(self, table: FeatureTable) -> FeatureTable:
+        """Like `append_to`, for a table that only models read. A row stays small however many categories there are."""
+        if self.null_category:
+            raise ValueError("Sparse indicators have no category for null")
+        return _WithSparseIndicators(table.rows, table.types, self)
+
+
+@dataclass(frozen=True)
+class _WithSparseIndicators(FeatureTable):
+    """The encoded columns stay as they are, and become the last features when the table is turned into vectors."""
+
+    encoder: OneHot
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.types, *self.encoder.names]
+
+    @property
+    def feature_columns(self) -> list[str]:
+        return [*super().feature_columns, *self.encoder.categories]
+
+    def sparse_parts(self) -> tuple[DataFrame, list[str]]:
+        rows, vectors = self.rows, []
+        for column, values in self.encoder.categories.items():
+            if values:
+                vectors.append(f"_indicators_{len(vectors)}")
+                # The prefix is there because MLlib refuses an empty label.
+                labelled = rows.withColumn("_label", F.expr(f"concat('=', string({quoted(column)}))"))
+                # Null and unseen values get a last code, which is the one that the encoder drops.
+                indexer = StringIndexerModel.from_labels([f"={value}" for value in values], "_label", "_code", "keep")
+                coded = indexer.transform(labelled)
+                encoder = OneHotEncoder(inputCol="_code", outputCol=vectors[-1], dropLast=True).fit(coded)
+                rows = encoder.transform(coded).drop("_label", "_code")
+        return rows, vectors
+
 
 @dataclass(frozen=True)
 class CategoryCodes:

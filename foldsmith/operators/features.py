@@ -39,6 +39,15 @@ class FeatureTable:
     def names(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def feature_columns(self) -> list[str]:
+        """The columns that decide a row's features."""
+        return [FEATURES]
+
+    def sparse_parts(self) -> tuple[DataFrame, list[str]]:
+        """The rows with any features that aren't in the array as MLlib vectors, and the columns of those."""
+        return self.rows, []
+
     @cached_property
     def positions(self) -> dict[str, int]:
         return {name: position for position, name in enumerate(self.types)}
@@ -68,15 +77,6 @@ class FeatureTable:
         """Also give some features a column of their own."""
         return self.with_rows(self.rows.withColumns({name: self.feature(name) for name in names}))
 
-    def overwrite(self, values: Mapping[str, Column]) -> FeatureTable:
-        """Give some features new values."""
-        parts, done = [], 0
-        for position, name in sorted((self.positions[name], name) for name in values):
-            parts += [F.slice(FEATURES, done + 1, position - done), F.array(values[name].cast("double"))]
-            done = position + 1
-        rest = F.slice(FEATURES, done + 1, len(self.types) - done)
-        return self.with_rows(self.rows.withColumn(FEATURES, F.concat(*parts, rest)))
-
     def only(self, names: Sequence[str]) -> FeatureTable:
         """Keep the named features, in that order."""
         kept = ", ".join(str(self.positions[name]) for name in names)

@@ -8,8 +8,9 @@ functions over arrays one element at a time.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ WHITE = 255
 CHANNEL_MEANS = (0.485, 0.456, 0.406)
 CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
 MIXUP_POOL_SIZE = 128
+CROP_DRAWS = ("crop_top", "crop_left", "crop_height", "crop_width", "flip_x", "flip_y", "angle")
 
 ARRAY_TYPES = {np.int16: "array<smallint>", np.float64: "array<double>"}
 
@@ -59,26 +61,37 @@ def _sampled(length: int, scaled: int, kept: int) -> np.ndarray:
     return np.arange(2 * first + 1, 2 * (first + kept), 2) * length // (2 * scaled)
 
 
-def squished(side: int) -> Column:
-    """The pixels scaled to a square, whatever the aspect ratio, by copying the nearest pixel."""
+def _resampled(side: int, lines: Callable[[int, int], Iterable[np.ndarray]]) -> Column:
+    """Squares of the rows and columns that `lines` picks for a height and width; null for null pixels.
+
+    All images of one shape in a batch are gathered at once.
+    """
+
+    def apply(pixels: pa.Array, heights: pa.Array, widths: pa.Array) -> pa.Array:
+        values, offsets = to_ragged(pixels)
+        sizes = np.column_stack([size.fill_null(0).to_numpy() for size in (heights, widths)])
+        shapes, shape_of = np.unique(sizes * (np.diff(offsets) > 0)[:, None], axis=0, return_inverse=True)
+        squares = np.zeros((len(pixels), side * side, CHANNELS), np.int16)
+        for shape in np.flatnonzero(shapes.all(axis=1)):
+            (rows, columns), alike = lines(*shapes[shape].tolist()), np.flatnonzero(shape_of == shape)
+            places = offsets[alike, None] // CHANNELS + (rows[:, None] * shapes[shape, 1] + columns).ravel()
+            squares[alike] = values.reshape(-1, CHANNELS).take(places, axis=0)
+        bounds = np.arange(len(pixels) + 1, dtype=np.int32) * (side * side * CHANNELS)
+        return pa.ListArray.from_arrays(bounds, squares.ravel(), mask=pixels.is_null())
 
-    def squish(image: np.ndarray) -> np.ndarray:
-        return image.take(_sampled(image.shape[0], side, side), 0).take(_sampled(image.shape[1], side, side), 1)
+    return on_batches(apply, ARRAY_TYPES[np.int16], "pixels", "height", "width")
 
-    return per_image(squish)
+
+def squished(side: int) -> Column:
+    """The pixels scaled to a square, whatever the aspect ratio, by copying the nearest pixel."""
+    return _resampled(side, lambda *shape: (_sampled(length, side, side) for length in shape))
 
 
 def centre_cropped(short_side: int, side: int) -> Column:
     """The middle square of the pixels, after scaling the shorter side to `short_side`."""
     if not 0 < side <= short_side:
         raise ValueError(f"A crop of {side} doesn't fit into a side of {short_side}")
-
-    def crop(image: np.ndarray) -> np.ndarray:
-        shorter = min(image.shape[:2])
-        rows, columns = (_sampled(length, short_side * length // shorter, side) for length in image.shape[:2])
-        return image.take(rows, 0).take(columns, 1)
-
-    return per_image(crop)
+    return _resampled(side, lambda *shape: (_sampled(n, short_side * n // min(shape), side) for n in shape))
 
 
 def standardise(values: np.ndarray) -> np.ndarray:
@@ -129,16 +142,24 @@ class Augmentation:
         return draws
 
 
+def _trace(
+    height: int, width: int, angle: float, flip: bool = False, shear: float = 0.0, zoom: float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far below and to the right of the centre each output pixel has its source."""
+    y = (np.arange(height) + (1 - height) / 2)[:, None]
+    x = (np.arange(width) + (1 - width) / 2) * (-1 if flip else 1) + shear * y
+    cos, sin = math.cos(math.radians(angle)) / zoom, math.sin(math.radians(angle)) / zoom
+    return x * sin + y * cos, x * cos - y * sin
+
+
 def _warp(
     image: np.ndarray, flip: bool, shear: float, angle: float, zoom: float, right: float, down: float, light: float
 ) -> np.ndarray:
     """Trace every output pixel back to its source, clamping at the borders, and relight it."""
     height, width = image.shape[:2]
-    y = (np.arange(height) + (1 - height) / 2)[:, None]
-    x = (np.arange(width) + (1 - width) / 2) * (-1 if flip else 1) + shear * y
-    cos, sin = math.cos(math.radians(angle)) / zoom, math.sin(math.radians(angle)) / zoom
-    columns = (x * cos + ((right + 0.5) * width - y * sin)).clip(0, width - 1).astype(np.intp)
-    rows = (x * sin + ((down + 0.5) * height + y * cos)).clip(0, height - 1).astype(np.intp)
+    y, x = _trace(height, width, angle, flip, shear, zoom)
+    columns = (x + (right + 0.5) * width).clip(0, width - 1).astype(np.intp)
+    rows = (y + (down + 0.5) * height).clip(0, height - 1).astype(np.intp)
     return np.minimum(np.rint(image.reshape(-1, CHANNELS).take(rows * width + columns, 0) * light), WHITE)
 
 
@@ -149,6 +170,59 @@ def augment(images: DataFrame, key: str, copies: int, policy: Augmentation = Aug
     return copied.withColumns(draws).withColumn("pixels", per_image(_warp, *draws))
 
 
+@dataclass(frozen=True)
+class RandomCrop:
+    """A box of random area and proportions, scaled to a square, mirrored at random, and turned on black."""
+
+    side: int
+    flip_vertically: bool = True
+    rotate: bool = True
+    min_area: float = 0.08
+    max_ratio: float = 4 / 3
+    attempts: int = 10
+    seed: int = DEFAULT_SEED
+
+    def apply(self, images: DataFrame, key: str) -> DataFrame:
+        """Whole images with their view as `pixels`, and the draws `CROP_DRAWS` that made it."""
+
+        def draw(name: str, *further: Column, low: float = 0.0, high: float = 1.0) -> Column:
+            return uniform(self.seed, key, F.lit(name), *further, low=low, high=high)
+
+        def attempt(number: Column) -> Column:
+            area = draw("area", number, low=self.min_area) * F.col("height") * F.col("width")
+            ratio = F.pow(self.max_ratio, draw("ratio", number, low=-1.0))
+            return F.struct(F.rint(F.sqrt(area / ratio)).alias("height"), F.rint(F.sqrt(area * ratio)).alias("width"))
+
+        def fits(box: Column) -> Column:
+            return box["height"].between(1, F.col("height")) & box["width"].between(1, F.col("width"))
+
+        boxes = F.filter(F.transform(F.sequence(F.lit(1), F.lit(self.attempts)), attempt), fits)
+        draws = {
+            "flip_x": draw("flip_x") < 0.5,
+            "flip_y": draw("flip_y") < 0.5 * self.flip_vertically,
+            "angle": draw("angle", low=-180.0, high=180.0) if self.rotate else F.lit(0.0),
+        }
+        for edge, length, other in ("top", "height", "width"), ("left", "width", "height"):
+            # If no attempt fits, the box is the largest centred one of allowed proportions.
+            size = F.coalesce(f"_box.{length}", F.least(length, F.rint(F.col(other) * self.max_ratio)))
+            slack = F.col(length) - size
+            offset = F.when(F.isnull("_box"), slack / 2).otherwise(draw(edge) * (slack + 1))
+            draws |= {f"crop_{edge}": F.floor(offset).cast("int"), f"crop_{length}": size.cast("int")}
+        drawn = images.withColumn("_box", F.get(boxes, 0)).withColumns(draws).drop("_box")
+        pixels = per_image(partial(_crop_view, self.side), *CROP_DRAWS)
+        return drawn.withColumns({"pixels": pixels, "height": F.lit(self.side), "width": F.lit(self.side)})
+
+
+def _crop_view(
+    side: int, image: np.ndarray, top: int, left: int, height: int, width: int, flip_x: bool, flip_y: bool, angle: float
+) -> np.ndarray:
+    rows = top + _sampled(height, side, side)[:: -1 if flip_y else 1]
+    columns = left + _sampled(width, side, side)[:: -1 if flip_x else 1]
+    sources = np.floor(np.add(_trace(side, side, angle), side / 2)).astype(np.intp)
+    is_inside = ((sources >= 0) & (sources < side)).all(axis=0)
+    return image[rows.take(sources[0], mode="clip"), columns.take(sources[1], mode="clip")] * is_inside[..., None]
+
+
 def mix_up(images: DataFrame, key: str, label: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Mix each of some equally large images with a random partner; each is a partner exactly once.
 

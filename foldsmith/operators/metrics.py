@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from foldsmith.batches import on_batches, to_matrix, to_ragged
 from foldsmith.functions.scalar import ColumnOrName, as_column
 from foldsmith.operators.ordering import SAMPLES_PER_RANGE, running_totals
 from foldsmith.settings import ROWS_PER_RANGE
-from foldsmith.workspace import shuffle_partitions, spread, store
+from foldsmith.workspace import Stored, shuffle_partitions, spread, store
 
 POOLED = -1
 PROBABILITY_FLOOR = 1e-7
@@ -23,9 +24,13 @@ PROBABILITY_FLOOR = 1e-7
 TALLY = np.dtype([("score", "f8"), ("positives", "i4"), ("negatives", "i4")])
 # A range can hold this many packed tallies for the memory and time of one ordinary row.
 TALLIES_PER_ROW = 10
-MAX_CUT_POINTS = 1 << 21
+RANGES_AT_ONCE = 1 << 16
+BATCHES_PER_TALLY = 200
 SCORES_PER_TASK = 250_000
 
+# From a matrix with the inputs of some rows to one score for each row.
+Scorer = Callable[[np.ndarray], np.ndarray]
+
 
 def with_pooled(rows: DataFrame, group: str) -> DataFrame:
     """Count every row twice: in its own numbered group, and in the group `POOLED`."""
@@ -67,44 +72,42 @@ def roc_auc(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
     )
 
 
-def auc_per_candidate(
-    rows: DataFrame, label: str, inputs: Column, scorer: Callable[[np.ndarray], np.ndarray], n_candidates: int
-) -> list[float | None]:
-    """The exact AUC of each of many scorings of the same rows, such as blends or boosting rounds.
+def auc_per_candidate(rows: DataFrame, label: str, inputs: Column, scorers: Sequence[Scorer]) -> list[float | None]:
+    """The exact AUC of each of many scorings of the same rows, such as blends.
 
-    `scorer` turns a matrix of `inputs` into one column of scores per candidate. Rather than shuffle
-    a row per row and candidate, every batch sorts and tallies its scores and sends them on as
-    packed slices, one per candidate and score range. A task then merges the slices of one range.
+    Rather than shuffle a row per row and candidate, every task sorts and tallies its scores and sends
+    them on as packed slices, one per candidate and score range. A task then merges the slices of one
+    range. The ranges have a bounded size, and a large table's candidates take turns, a few at a time.
     """
     stored = store(rows.dropna(subset=label).select(F.col(label).alias("label"), inputs.alias("inputs")))
     n_ranges = math.ceil(stored.n_rows / (TALLIES_PER_ROW * ROWS_PER_RANGE.get(rows.sparkSession)))
-    n_ranges = min(n_ranges, MAX_CUT_POINTS // n_candidates)
-    cuts = np.empty((0, n_candidates))
-    if n_ranges > 1:
-        sample = stored.sample(n_ranges * SAMPLES_PER_RANGE).toArrow()
-        cuts = np.sort(scorer(to_matrix(sample["inputs"])), axis=0)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+    sample = to_matrix(stored.sample(n_ranges * SAMPLES_PER_RANGE).toArrow()["inputs"]) if n_ranges > 1 else None
+    turns = batched(scorers, math.ceil(RANGES_AT_ONCE / max(n_ranges, 1)))
+    return [auc for some in turns for auc in _aucs(stored, some, sample)]
+
+
+def _aucs(stored: Stored, scorers: Sequence[Scorer], sample: np.ndarray | None) -> list[float | None]:
+    cuts = [[] if sample is None else np.sort(score(sample))[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE] for score in scorers]
 
     def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels = batch["label"].to_numpy()
-            scores = np.asfortranarray(scorer(to_matrix(batch["inputs"])))
-            slices = [
-                _slices(index, _tally(scores[:, index], labels == 1, labels == 0), cuts[:, index])
-                for index in range(n_candidates)
-            ]
-            yield from pa.concat_tables(slices).combine_chunks().to_batches()
+        for part in map(pa.Table.from_batches, batched(batches, BATCHES_PER_TALLY)):
+            labels, values = part["label"].to_numpy(), np.asfortranarray(to_matrix(part["inputs"]))
+            tallies = (_tally(score(values), labels == 1, labels == 0) for score in scorers)
+            slices = (_slices(index, tally, cuts[index]) for index, tally in enumerate(tallies))
+            for some in batched(slices, math.ceil(SCORES_PER_TASK / len(part))):
+                yield from pa.concat_tables(some).combine_chunks().to_batches()
 
     # The work lies in the scores, which Spark doesn't see, so the tasks are sized here.
-    tasks = min(stored.n_rows * n_candidates // SCORES_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
-    batched = spread(stored.rows) if tasks > 1 else stored.rows.coalesce(1)
-    slices = batched.mapInArrow(tally_batches, "candidate long, range long, tallies binary")
+    tasks = min(stored.n_rows * len(scorers) // SCORES_PER_TASK + 1, shuffle_partitions(stored.rows.sparkSession))
+    dealt = spread(stored.rows) if tasks > 1 else stored.rows.coalesce(1)
+    slices = dealt.mapInArrow(tally_batches, "candidate long, range long, tallies binary")
     ranges = slices.repartition(tasks, "candidate", "range").groupBy("candidate", "range").applyInArrow(
         _count_wins, "candidate long, range long, positives double, negatives double, wins double"
     )
     below = F.sum("negatives").over(Window.partitionBy("candidate").orderBy("range")) - F.col("negatives")
     auc = F.expr("try_divide(sum(wins + positives * below), sum(positives) * sum(negatives))")
     found = dict(ranges.withColumn("below", below).groupBy("candidate").agg(auc).collect())
-    return [found.get(index) for index in range(n_candidates)]
+    return [found.get(index) for index in range(len(scorers))]
 
 
 def _tally(scores: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> list[np.ndarray]:

@@ -12,12 +12,12 @@ import itertools
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.sqltext import literal, quoted
+from foldsmith.functions.sqltext import double_array, literal, quoted
 from foldsmith.operators.encoding import OneHot
 from foldsmith.operators.features import FEATURES, FeatureTable
 from foldsmith.operators.joins import Lookup, enrich
@@ -36,15 +36,7 @@ STATISTICS = {
     "count": ("count({})", 1),
     "distinct": ("count(DISTINCT {})", 1),
 }
-# The same statistics of a 0/1 indicator, from its number of `ones` among `n` rows.
-INDICATOR_STATISTICS = {
-    "max": "sign(ones)",
-    "mean": "ones / n",
-    "sum": "ones",
-    "var": "try_divide(ones / n * (n - ones), n - 1)",
-}
 RUNNING_NUMBERS_PER_PIECE = 64
-INDICATORS_PER_PIECE = 48
 
 
 @dataclass(frozen=True)
@@ -98,57 +90,52 @@ def _chunks(measures: Measures) -> list[tuple[str, ...]]:
     return list(itertools.batched(measures, math.ceil(len(measures) / n_chunks)))
 
 
-def _fan_out(rows: DataFrame, key: str, segments: Sequence[Segment], chunks: Sequence[Sequence[str]]) -> DataFrame:
-    """A row's `piece` for each of its segments and each chunk, with the chunk's values in `slot_<n>`."""
-    firsts = (f"if({segment.where}, {index * len(chunks)}, NULL)" for index, segment in enumerate(segments))
-    values = (f"double({quoted(measure)}) AS {quoted(measure)}" for chunk in chunks for measure in chunk)
-    in_segments = rows.selectExpr(quoted(key), *values, f"explode(array({', '.join(firsts)})) AS first_piece")
-    lines = (", ".join([f"first_piece + {index}", *map(quoted, chunk)]) for index, chunk in enumerate(chunks))
-    slots = ", ".join(f"slot_{slot}" for slot in range(len(chunks[0])))
-    stacked = f"stack({len(chunks)}, {', '.join(lines)}) AS (piece, {slots})"
-    return in_segments.where("first_piece IS NOT NULL").selectExpr(quoted(key), stacked)
+def _fan_out(rows: DataFrame, key: str, conditions: Sequence[str], chunks: Sequence[Sequence[str]]) -> DataFrame:
+    """A row's `piece` for each condition that it meets, with the values of that piece's chunk in `slot_<n>`."""
+    measures = dict.fromkeys(measure for chunk in chunks for measure in chunk)
+    numbers = ", ".join(f"if({condition}, {piece}, NULL)" for piece, condition in enumerate(conditions))
+    starts = ", ".join(str(list(measures).index(chunk[0])) for chunk in chunks)
+    packed = rows.selectExpr(quoted(key), f"{double_array(measures)} AS measures", f"array({numbers}) AS pieces")
+    fanned = packed.selectExpr("*", "explode(pieces) AS piece").where("piece IS NOT NULL")
+    slots = (f"get(measures, start + {slot}) AS slot_{slot}" for slot in range(max(map(len, chunks))))
+    return fanned.selectExpr("*", f"get(array({starts}), piece) AS start").selectExpr(quoted(key), "piece", *slots)
 
 
 def roll_up(rows: DataFrame, key: str, segments: Sequence[Segment]) -> Rollup:
     """The statistics of all segments, from one scan. A segment without rows is null throughout."""
     chunks = _chunks({measure: taken for segment in segments for measure, taken in segment.measures.items()})
     column_types = dict(rows.dtypes)
-    pieces, numbers_by_sql = [], defaultdict(list)
-    for segment, chunk in itertools.product(segments, chunks):
-        types, results = {}, []
-        for slot, measure in enumerate(chunk):
-            for statistic in segment.measures.get(measure, ()):
-                types[segment.column(measure, statistic)] = _result_type(statistic, column_types[measure])
-                results.append(STATISTICS[statistic][0].format(f"slot_{slot}"))
-        if segment.counted and chunk is chunks[-1]:
-            types[segment.marker] = "bigint"
-            results.append("count(1)")
-        numbers_by_sql[", ".join(results)].append(str(len(pieces)))
-        pieces.append(types)
+    pieces, sources, numbers_by_sql = [], [], defaultdict(list)
+    for segment in segments:
+        own = [chunk for chunk in chunks if not segment.measures.keys().isdisjoint(chunk)] or chunks[:1]
+        for chunk in own:
+            types, results = {}, []
+            for slot, measure in enumerate(chunk):
+                for statistic in segment.measures.get(measure, ()):
+                    types[segment.column(measure, statistic)] = _result_type(statistic, column_types[measure])
+                    results.append(STATISTICS[statistic][0].format(f"slot_{slot}"))
+            if segment.counted and chunk is own[-1]:
+                types[segment.marker] = "bigint"
+                results.append("count(1)")
+            numbers_by_sql[", ".join(results)].append(str(len(pieces)))
+            pieces.append(types)
+            sources.append((segment.where, chunk))
 
     cases = (f"WHEN piece IN ({', '.join(numbers)}) THEN array({sql})" for sql, numbers in numbers_by_sql.items())
     features = F.expr(f"cast(CASE {' '.join(cases)} END AS array<double>) AS {FEATURES}")
-    return Rollup(_fan_out(rows, key, segments, chunks).groupBy(key, "piece").agg(features), pieces)
+    return Rollup(_fan_out(rows, key, *zip(*sources)).groupBy(key, "piece").agg(features), pieces)
 
 
-def roll_up_categories(
-    rows: DataFrame, key: str, encoder: OneHot, prefix: str, statistics: Sequence[str] = ("mean",)
+def roll_up_with_categories(
+    rows: DataFrame, key: str, segments: Sequence[Segment], encoder: OneHot, statistics: Sequence[str] = ("mean",)
 ) -> Rollup:
-    """Statistics of every category indicator, named `<prefix>_<indicator>_<statistic>`.
+    """`roll_up` in which the first segment also takes `statistics` of every category indicator.
 
     The mean of an indicator is the category's share of the entity's rows.
     """
-    chunks = list(itertools.batched(encoder.names, INDICATORS_PER_PIECE)) or [()]
-    masks = rows.select(key, F.posexplode(encoder.bit_masks(INDICATORS_PER_PIECE)).alias("piece", "mask"))
-    counts = ", ".join(f"count_if(mask & {1 << bit}L != 0)" for bit in range(max(len(chunks[0]), 1)))
-    counted = masks.groupBy(key, "piece").agg(F.expr(f"array({counts}) AS counts"), F.expr("count(1) AS n"))
-    used = f"slice(counts, 1, array({', '.join(str(len(chunk)) for chunk in chunks)})[piece])"
-    results = (f"transform({used}, ones -> double({INDICATOR_STATISTICS[name]}))" for name in statistics)
-    pieces = [
-        {f"{prefix}_{indicator}_{name}": _result_type(name, "int") for name in statistics for indicator in chunk}
-        for chunk in chunks
-    ]
-    return Rollup(counted.selectExpr(quoted(key), "piece", f"concat({', '.join(results)}) AS {FEATURES}"), pieces)
+    first, *others = segments
+    widened = replace(first, measures={**first.measures, **dict.fromkeys(encoder.names, statistics)})
+    return roll_up(encoder.with_indicator_columns(rows), key, [widened, *others])
 
 
 def gather(rollups: Sequence[Rollup], key: str) -> FeatureTable:
@@ -173,9 +160,8 @@ def _blanks(types: Mapping[str, str]) -> str:
     return f"array_repeat(double(NULL), {len(types)})"
 
 
-def assemble_features(entities: FeatureTable, rollups: Sequence[Rollup], key: str) -> FeatureTable:
-    """Append the rollups to each entity's own features. One without rows gets nulls, even for counts."""
-    children = gather(rollups, key)
+def assemble_features(entities: FeatureTable, children: FeatureTable, key: str) -> FeatureTable:
+    """Append gathered rollups to each entity's own features. One without rows gets nulls, even for counts."""
     # The key is unique on both sides, so the join is balanced, and it reuses the shuffle of `gather`.
     joined = entities.rows.join(children.rows.withColumnRenamed(FEATURES, "_rolled").hint("merge"), key, "left")
     table = entities.with_rows(joined).append(F.expr(f"coalesce(_rolled, {_blanks(children.types)})"), children.types)

@@ -84,10 +84,12 @@ def load_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return eligible(load_table(spark, data_dir, "applications"))
 
 
-def cleaned(applicants: DataFrame) -> DataFrame:
-    """Count the cells that the applicant left empty, then blank placeholders and outliers."""
+def cleaned(applicants: DataFrame, employment: Column | None = None) -> DataFrame:
+    """Count the cells that the applicant left empty, put in any better `employment`, and blank what is invalid."""
     rows = cleaning.set_where(applicants, "own_car_age", F.col("flag_own_car") == "N", 0.0)
     rows = rows.withColumn("num_missing", row_null_count(rows.drop(LABEL).columns))
+    if employment is not None:
+        rows = rows.withColumn("days_employed", employment)
     return cleaning.null_outliers(cleaning.sentinel_to_null(rows, ["days_employed"], NO_DATE), PLAUSIBLE)
 
 
@@ -95,8 +97,8 @@ def _income_by_employer(clean: DataFrame) -> Lookup:
     return group_medians(clean, "amt_income_total", ["organization_type"], "income_by_org")
 
 
-def _ratios(involving: str | None = None) -> dict[str, Column]:
-    return {name: ratio(*terms) for name, terms in RATIOS.items() if involving is None or involving in terms}
+def _ratios() -> dict[str, Column]:
+    return {name: ratio(*terms) for name, terms in RATIOS.items()}
 
 
 def _with_row_statistics(applicants: DataFrame) -> DataFrame:
@@ -125,9 +127,22 @@ def _social_classes() -> dict[str, Column]:
     }
 
 
-def applicant_block(applicants: DataFrame) -> FeatureTable:
-    """The key, the label and every feature of the application itself."""
-    clean = cleaned(applicants)
+def _lacks_past_employment() -> Column:
+    return (F.col("days_employed") >= 0).eqNullSafe(True)
+
+
+def _estimated_employment(applicants: DataFrame) -> Column:
+    """`days_employed`, with an estimate from age where it isn't in the past."""
+    estimate = regression_estimate(applicants.where("days_employed < 0"), "days_employed", "days_birth")
+    return F.when(_lacks_past_employment(), estimate).otherwise(F.col("days_employed"))
+
+
+def applicant_block(applicants: DataFrame, estimate_employment: bool = False) -> FeatureTable:
+    """The key, the label and every feature of the application itself.
+
+    With `estimate_employment`, invalid employment lengths are estimated before any ratio is taken of them.
+    """
+    clean = cleaned(applicants, _estimated_employment(applicants) if estimate_employment else None)
     medians, summarised, codes, encoder = run_concurrently(
         applicants.sparkSession,
         lambda: _income_by_employer(clean),
@@ -141,25 +156,6 @@ def applicant_block(applicants: DataFrame) -> FeatureTable:
     return encoder.append_to(table.absorb(["income_by_org", *TWO_VALUED.values()]))
 
 
-def estimated_employment(applicants: DataFrame) -> DataFrame:
-    """Per applicant, `days_employed` with an estimate from age where it isn't in the past."""
-    days = F.col("days_employed")
-    estimate = regression_estimate(applicants.where(days < 0), "days_employed", "days_birth")
-    flagged = applicants.withColumn("replaced", (days >= 0).eqNullSafe(True))
-    estimated = cleaning.set_where(flagged, "days_employed", F.col("replaced"), estimate)
-    return estimated.select(KEY, "replaced", "days_employed")
-
-
-def with_estimated_employment(table: FeatureTable, applicants: DataFrame) -> FeatureTable:
-    """A feature table with estimated employment lengths, and with the ratios derived from those."""
-    estimates = estimated_employment(applicants).drop("replaced")
-    revised = cleaned(applicants).drop("days_employed").join(estimates, KEY)
-    changed = {"days_employed": F.col("days_employed"), **_ratios("days_employed")}
-    lookup = Lookup.of(revised.withColumns(changed).select(KEY, *changed), [KEY])
-    table = table.with_rows(enrich(table.rows, lookup)).overwrite({name: F.col(name) for name in changed})
-    return table.with_rows(table.rows.drop(*changed))
-
-
 def applicant_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible application with its entry errors blanked and its empty cells counted.
 
@@ -225,7 +221,9 @@ def employment_regression_imputation(spark: SparkSession, data_dir: str) -> Data
     Learners that need a number in every cell would otherwise read the placeholder as a thousand years
     of work.
     """
-    return estimated_employment(load_applicants(spark, data_dir))
+    applicants = load_applicants(spark, data_dir)
+    estimated = _estimated_employment(applicants).alias("days_employed")
+    return applicants.select(KEY, _lacks_past_employment().alias("replaced"), estimated)
 
 
 def applicant_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

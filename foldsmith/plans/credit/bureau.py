@@ -85,6 +85,7 @@ def _segments(measures: Measures, overall_only: Measures | None = None) -> list[
 
 LOAN_SEGMENTS = _segments(LOAN_MEASURES)
 HISTORY_SEGMENTS = _segments(HISTORY_MEASURES, STATUS_MEASURES)
+ALL_SEGMENTS = _segments(LOAN_MEASURES | HISTORY_MEASURES, STATUS_MEASURES)
 
 
 def prepared_loans(loans: DataFrame) -> DataFrame:

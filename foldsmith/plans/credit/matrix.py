@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,19 @@ from foldsmith.operators.cleaning import string_columns
 from foldsmith.operators.encoding import OneHot
 from foldsmith.operators.features import FeatureTable
 from foldsmith.operators.reshaping import union_tagged
-from foldsmith.operators.rollups import Rollup, assemble_features, category_shares, roll_up, roll_up_categories
+from foldsmith.operators.rollups import (
+    Rollup,
+    Segment,
+    assemble_features,
+    category_shares,
+    gather,
+    roll_up,
+    roll_up_with_categories,
+)
 from foldsmith.plans.credit import accounts, bureau
 from foldsmith.plans.credit.applicants import KEY, LABEL, applicant_block, eligible
 from foldsmith.plans.credit.ingest import load_credit_tables
-from foldsmith.plans.credit.repeats import with_repeat_outcomes
+from foldsmith.plans.credit.repeats import repeat_outcomes, with_repeat_outcomes
 from foldsmith.session import map_concurrently, run_concurrently
 from foldsmith.sources.outputs import JobOutput
 from foldsmith.sources.tables import load_table
@@ -37,56 +45,50 @@ BLOCK_MARKERS = {
 }
 
 
-def _child_blocks(tables: Mapping[str, DataFrame]) -> dict[str, list[Rollup]]:
-    """The statistics and category shares of every child table, by block."""
+def child_blocks(tables: Mapping[str, DataFrame]) -> dict[str, Rollup]:
+    """The statistics and category shares of every child table, by block, each from one scan."""
 
-    def shares(rows: DataFrame, prefix: str, *statistics: str) -> Rollup:
+    def with_shares(rows: DataFrame, segments: Sequence[Segment], statistics: Sequence[str] = ("mean",)) -> Rollup:
         encoder = OneHot.fit(rows, string_columns(rows), null_category=True)
-        return roll_up_categories(rows, KEY, encoder, prefix, statistics)
+        return roll_up_with_categories(rows, KEY, segments, encoder, statistics)
 
-    def of_bureau() -> list[Rollup]:
-        loans = bureau.prepared_loans(tables["bureau_loans"])
-        histories = bureau.loans_with_histories(tables["bureau_loans"], tables["bureau_balances"])
-        return [
-            roll_up(loans, KEY, bureau.LOAN_SEGMENTS),
-            roll_up(histories, KEY, bureau.HISTORY_SEGMENTS),
-            roll_up_categories(loans, KEY, OneHot.fit(loans, bureau.LOAN_CATEGORIES), "buro"),
-        ]
+    def of_bureau() -> Rollup:
+        encoder = OneHot.fit(bureau.prepared_loans(tables["bureau_loans"]), bureau.LOAN_CATEGORIES)
+        loans = bureau.loans_with_histories(tables["bureau_loans"], tables["bureau_balances"])
+        return roll_up_with_categories(loans, KEY, bureau.ALL_SEGMENTS, encoder)
 
-    def of_previous() -> list[Rollup]:
-        rows = accounts.prepared_applications(tables["previous_applications"])
-        return [roll_up(rows, KEY, accounts.PREVIOUS_SEGMENTS), shares(rows, "prev", "mean")]
+    def of_previous() -> Rollup:
+        return with_shares(accounts.prepared_applications(tables["previous_applications"]), accounts.PREVIOUS_SEGMENTS)
 
-    def of_pos() -> list[Rollup]:
-        rows = accounts.prepared_pos_balances(tables["pos_balances"])
-        return [roll_up(rows, KEY, accounts.POS_SEGMENTS), shares(rows, "pos", "mean")]
+    def of_pos() -> Rollup:
+        return with_shares(accounts.prepared_pos_balances(tables["pos_balances"]), accounts.POS_SEGMENTS)
 
-    def of_payments() -> list[Rollup]:
-        return [roll_up(accounts.prepared_payments(tables["installment_payments"]), KEY, accounts.PAYMENT_SEGMENTS)]
+    def of_payments() -> Rollup:
+        return roll_up(accounts.prepared_payments(tables["installment_payments"]), KEY, accounts.PAYMENT_SEGMENTS)
 
-    def of_cards() -> list[Rollup]:
+    def of_cards() -> Rollup:
         rows = accounts.prepared_card_balances(tables["card_balances"])
-        return [roll_up(rows, KEY, accounts.CARD_SEGMENTS), shares(rows, "cc", "max", "mean", "sum", "var")]
+        return with_shares(rows, accounts.CARD_SEGMENTS, ("max", "mean", "sum", "var"))
 
     steps = {"bureau": of_bureau, "previous": of_previous, "pos": of_pos, "payments": of_payments, "cards": of_cards}
     return dict(zip(steps, run_concurrently(tables["applications"].sparkSession, *steps.values())))
 
 
-def build_feature_matrix(tables: Mapping[str, DataFrame]) -> tuple[FeatureTable, dict[str, int]]:
+def build_feature_matrix(
+    tables: Mapping[str, DataFrame], estimate_employment: bool = False
+) -> tuple[FeatureTable, dict[str, int]]:
     """The key, label and features of every eligible application, and the features in each block."""
     own, children = run_concurrently(
         tables["applications"].sparkSession,
-        lambda: applicant_block(eligible(tables["applications"])),
-        lambda: _child_blocks(tables),
+        lambda: applicant_block(eligible(tables["applications"]), estimate_employment),
+        lambda: child_blocks(tables),
     )
-    widths = {"applications": len(own.names)}
-    for name, block in children.items():
-        widths[name] = sum(len(piece) for rollup in block for piece in rollup.pieces)
-    return assemble_features(own, [rollup for block in children.values() for rollup in block], KEY), widths
+    widths = {"applications": len(own.names)} | {name: sum(map(len, block.pieces)) for name, block in children.items()}
+    return assemble_features(own, gather(list(children.values()), KEY), KEY), widths
 
 
-def load_feature_matrix(spark: SparkSession, data_dir: str) -> FeatureTable:
-    return build_feature_matrix(load_credit_tables(spark, data_dir))[0]
+def load_feature_matrix(spark: SparkSession, data_dir: str, estimate_employment: bool = False) -> FeatureTable:
+    return build_feature_matrix(load_credit_tables(spark, data_dir), estimate_employment)[0]
 
 
 def credit_feature_matrix(
@@ -106,7 +108,7 @@ def credit_feature_matrix(
     tables = load_credit_tables(spark, data_dir, row_limit)
     features, widths = build_feature_matrix(tables)
     if link_repeats:
-        features = with_repeat_outcomes(features, tables["applications"])
+        features = with_repeat_outcomes(features, repeat_outcomes(tables["applications"]))
     matrix = output.write_table("matrix", features.wide())
     filled = matrix.agg(*(F.count(marker).alias(block) for block, marker in BLOCK_MARKERS.items())).first()
     output.report("blocks", {block: {"rows": filled[block], "columns": widths[block]} for block in widths})

@@ -21,6 +21,7 @@ AGES = {
     "age_at_id_issue": ("days_id_publish", "days_birth"),
 }
 FINGERPRINT = [*AGES, "code_gender", "region_population_relative"]
+OUTCOMES = ["prev_target", "succ_target"]
 
 
 def fingerprinted(applications: DataFrame) -> DataFrame:
@@ -41,11 +42,14 @@ def with_neighbour_targets(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_repeat_outcomes(table: FeatureTable, applications: DataFrame) -> FeatureTable:
-    """Add `prev_target` and `succ_target` to the features of each application."""
-    outcomes = ["prev_target", "succ_target"]
-    known = with_neighbour_targets(fingerprinted(applications)).dropna(how="all", subset=outcomes)
-    return table.with_rows(enrich(table.rows, Lookup.of(known.select(KEY, *outcomes), [KEY]))).absorb(outcomes)
+def repeat_outcomes(applications: DataFrame) -> Lookup:
+    """The `OUTCOMES` of every application that can be fingerprinted."""
+    return Lookup.of(with_neighbour_targets(fingerprinted(applications)).select(KEY, *OUTCOMES), [KEY])
+
+
+def with_repeat_outcomes(table: FeatureTable, outcomes: Lookup) -> FeatureTable:
+    """Add the `OUTCOMES` to the features of each application."""
+    return table.with_rows(enrich(table.rows, outcomes)).absorb(OUTCOMES)
 
 
 def repeat_applicant_links(spark: SparkSession, data_dir: str) -> DataFrame:

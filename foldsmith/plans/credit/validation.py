@@ -6,15 +6,15 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.batches import small_table
 from foldsmith.functions.randomness import DEFAULT_SEED, labelled_fold
 from foldsmith.models.boosting import BoostedClassifier
-from foldsmith.models.examples import ID, SCORE, training_examples
+from foldsmith.models.examples import ID, SCORE, training_examples, with_vectors
 from foldsmith.models.linear import Logistic, LogisticModel
-from foldsmith.models.validation import FOLD, CrossValidation, cross_validate, ranked_importances
+from foldsmith.models.validation import FOLD, CrossValidation, cross_validate, fold_models, ranked_importances
 from foldsmith.operators.cleaning import numeric_columns
 from foldsmith.operators.encoding import OneHot
 from foldsmith.operators.features import FEATURES, FeatureTable
@@ -32,7 +32,7 @@ from foldsmith.sources.outputs import JobOutput
 from foldsmith.sources.tables import load_table
 
 FOLDS = 5
-SELECTION_MODEL = BoostedClassifier(rounds=10, rate=0.1, max_depth=4, max_leaves=64, row_share=0.87)
+SELECTION_MODEL = BoostedClassifier(rounds=10, rate=0.1, max_depth=4, min_leaf_rows=60, row_share=0.87)
 
 
 def _labelled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = 40
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
 ) -> DataFrame:
     """The numeric application columns in order of how much five fold forests rely on them.
 
@@ -82,7 +82,7 @@ def feature_importance_report(
     """
     table = _numeric_features(_labelled_applications(spark, data_dir))
     with training_examples(table, KEY, LABEL, fits=FOLDS) as examples:
-        forests = cross_validate(examples, scoring.FOREST.limited(trees).learner, FOLDS).models
+        forests = fold_models(examples, scoring.FOREST.limited(trees).learner, FOLDS)
     output = JobOutput(spark, "feature_importance_report", output_dir)
     ranking = scoring.write_importances(output, forests, table.names)
     placed = [(*entry, place) for place, entry in enumerate(ranking, start=1)]
@@ -125,6 +125,33 @@ def feature_selection_refit(
     return small_table(spark, results, "selection string, n_features int, features array<string>, auc double")
 
 
+def credit_boosted_tree_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rounds: int | None = None,
+    max_leaves: int = scoring.BOOSTED.learner.max_leaves,
+    min_leaf_rows: int = scoring.BOOSTED.learner.min_leaf_rows,
+) -> DataFrame:
+    """Write a boosted default model as a table of rules, for an auditor to read or a database to apply.
+
+    Node k of a tree sends an application to node 2k if its `feature` (0 if missing) is at most `threshold`,
+    and otherwise to 2k + 1. Its probability is the sigmoid of `base` plus the `value` of its leaf in every
+    tree. `n_rows` counts the labelled applications that reach a node.
+    """
+    learner = replace(scoring.BOOSTED.limited(rounds).learner, max_leaves=max_leaves, min_leaf_rows=min_leaf_rows)
+    table = _numeric_features(_labelled_applications(spark, data_dir))
+    with training_examples(table, KEY, LABEL) as examples:
+        model = learner.fit(examples)
+        leaves = examples.select(F.posexplode(model.leaves()).alias("tree", "leaf")).groupBy("tree", "leaf").count()
+        ancestors = "explode(transform(sequence(0, length(bin(leaf)) - 1), up -> shiftright(leaf, up))) AS node"
+        paths = leaves.selectExpr("tree + 1 AS tree", ancestors, "count")
+        sizes = paths.groupBy("tree", "node").agg(F.sum("count").alias("n_rows"))
+        rules = model.rules(spark, table.names).join(sizes, ["tree", "node"])
+        ordered = rules.select("tree", "node", "feature", "threshold", "value", "n_rows", "base")
+        return JobOutput(spark, "credit_boosted_tree_table", output_dir).write_table("rules", ordered)
+
+
 @dataclass(frozen=True)
 class Scorecard:
     """A logistic model, together with the fill values and categories that its features need."""
@@ -140,17 +167,17 @@ class Scorecard:
             lambda: known.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in numbers)).first().asDict(),
             lambda: OneHot.fit(known, categories),
         )
-        rows = known.select(KEY, LABEL, cls._features(means, encoder).alias(FEATURES))
-        table = FeatureTable(rows, dict.fromkeys([*numbers, *encoder.names], "double"))
-        with training_examples(table, KEY, LABEL) as examples:
+        with training_examples(cls._features(known, means, encoder), KEY, LABEL) as examples:
             return cls(means, encoder, Logistic().fit(examples))
 
     @staticmethod
-    def _features(fills: Mapping[str, float], encoder: OneHot) -> Column:
-        return F.concat(F.array(*(F.coalesce(name, F.lit(fills[name])) for name in fills)), encoder.indicators())
+    def _features(rows: DataFrame, fills: Mapping[str, float], encoder: OneHot) -> FeatureTable:
+        filled = rows.withColumn(FEATURES, F.array(*(F.coalesce(name, F.lit(fills[name])) for name in fills)))
+        return encoder.append_sparsely_to(FeatureTable(filled, dict.fromkeys(fills, "double")))
 
-    def score(self) -> Column:
-        return self.model.probability(self._features(self.fills, self.encoder))
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Append the probability `score`."""
+        return self.model.transform(with_vectors(self._features(rows, self.fills, self.encoder))).drop(FEATURES)
 
     def save(self, spark: SparkSession, path: str) -> None:
         storage.write_bytes(spark, path, json.dumps(asdict(self), indent=1).encode())
@@ -171,7 +198,8 @@ def saved_model_rescoring(spark: SparkSession, data_dir: str, output_dir: str |
     scorecard = Scorecard.fit(split_labelled(applications, LABEL)[0], OUTSIDE_SCORES, ["name_education_type"])
     scorecard.save(spark, path)
     reloaded = Scorecard.load(spark, path)
-    return applications.select(KEY, scorecard.score().alias(SCORE), reloaded.score().alias("reloaded_score"))
+    rescored = reloaded.transform(applications).withColumnRenamed(SCORE, "reloaded_score")
+    return scorecard.transform(rescored).select(KEY, SCORE, "reloaded_score")
 
 
 def approximate_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,23 @@ def image_augmentation(spark: SparkSession, data_dir: str, copies: int = 2) -> D
     )
 
 
+def image_random_crop(
+    spark: SparkSession,
+    data_dir: str,
+    side: int = CROP_SIDE,
+    seed: int = DEFAULT_SEED,
+    flip_vertically: bool = True,
+    rotate: bool = True,
+) -> DataFrame:
+    """A random part of each whole training photo at one size, flipped and turned, with the draws that made it.
+
+    A model that sees only parts can't rely on where the plate lies. Use a new seed for every epoch.
+    """
+    crop = images.RandomCrop(side, flip_vertically, rotate, seed=seed)
+    views = crop.apply(load_whole_photos(spark, data_dir).where(IS_TRAIN), KEY)
+    return views.select(KEY, LABEL, *images.CROP_DRAWS, "pixels")
+
+
 def image_mixup(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each labelled training thumbnail faded into a random other one, with both labels and their shares.
 

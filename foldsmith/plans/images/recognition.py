@@ -32,7 +32,7 @@ PhotoModel = Callable[[np.ndarray], np.ndarray]
 N_VALUES = SIDE * SIDE * images.CHANNELS
 # A layer on raw pixels can't learn large turns or shifts, so its training copies change only a little.
 MILD_AUGMENTATION = images.Augmentation(shear=0.05, angle=10.0, zoom=1.1, shift=0.03, light=0.1)
-SOFTMAX = Descent(cross_entropy, rate=0.05, prepare=images.standardise)
+SOFTMAX = Descent(cross_entropy, rate=1.0, prepare=images.standardise)
 HINGE = Descent(hinge, rate=0.3, prepare=images.centre)
 
 

@@ -46,8 +46,6 @@ CHILD_AGE = 12
 SMALL_FAMILY = 3
 LOW_FARE, HIGH_FARE = 8.662, 26
 N_BINS = 5
-# A name without a title yields a given name in its place, so rare titles are without number.
-MAX_TITLES = 32
 
 HOUSEHOLD_FLAGS = ["is_child", "high_ticket", "low_ticket", "has_cabin", "low_fare", "high_fare"]
 FAMILY_FLAGS = ["no_lost_woman", "no_saved_man"]
@@ -124,11 +122,13 @@ def household_table(passengers: DataFrame) -> FeatureTable:
         lambda: with_household(rows),
         lambda: unusual_fates(rows),
         lambda: quantile_edges(rows, "name_length", N_BINS),
-        lambda: OneHot.fit(_titled(rows), ["pclass", "sex", "title", "family_size"], limit=MAX_TITLES),
+        lambda: OneHot.fit(_titled(rows), ["pclass", "sex", "title", "family_size"]),
     )
     numbers = [*HOUSEHOLD_FLAGS, *FAMILY_FLAGS, "name_bin"]
     flagged = with_family_outcomes(household, fates).withColumn("name_bin", edges_below("name_length", name_edges))
-    return encoder.append_to(FeatureTable.pack(flagged.select(KEY, LABEL, *encoder.categories, *numbers), numbers))
+    table = FeatureTable.pack(flagged.select(KEY, LABEL, *encoder.categories, *numbers), numbers)
+    # A name without a title yields a given name in its place, so the titles grow with the table.
+    return encoder.append_sparsely_to(table)
 
 
 def with_bands(passengers: DataFrame) -> DataFrame:

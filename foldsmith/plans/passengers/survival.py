@@ -1,7 +1,8 @@
 """Predicting who survived.
 
-All features here have few combinations, so the learners train on merged copies of equal passengers.
-The presets are the full-size models; `None` for a job's `rounds`, `trees` or `repeats` runs them so.
+All features here have few combinations, so most learners train on merged copies of equal passengers.
+Forests draw and count single passengers. The jobs run the full-size presets unless they are given fewer
+`rounds`, `trees` or `repeats`.
 """
 
 from __future__ import annotations
@@ -16,12 +17,20 @@ from pyspark.sql import functions as F
 from foldsmith.batches import small_table
 from foldsmith.functions.scalar import flag
 from foldsmith.models.boosting import BoostedClassifier
-from foldsmith.models.examples import SCORE, Learner, OnMergedCopies, as_examples, training_examples, with_vectors
+from foldsmith.models.examples import (
+    SCORE,
+    Learner,
+    Model,
+    OnMergedCopies,
+    as_examples,
+    training_examples,
+    with_vectors,
+)
 from foldsmith.models.linear import KernelSvm, Logistic
 from foldsmith.models.trees import DecisionTree, Forest
 from foldsmith.models.validation import percent_correct, predicted_label, ranked_importances, repeated_holdout
 from foldsmith.models.voting import NearestNeighbours
-from foldsmith.operators.features import FEATURES, FeatureTable
+from foldsmith.operators.features import FeatureTable
 from foldsmith.operators.joins import Lookup, enrich
 from foldsmith.operators.neighbours import majority_vote, nearest_neighbours
 from foldsmith.operators.reshaping import split_labelled
@@ -31,11 +40,9 @@ from foldsmith.sources.outputs import JobOutput
 from foldsmith.sources.tables import load_table
 
 NO_CODE = -1.0
-# Enough parts per feature combination for a forest's resampling to behave as it does on single rows.
-FOREST_PARTS = 16
 
 HOUSEHOLD_BOOSTER = BoostedClassifier(rounds=300, rate=0.05, max_depth=3)
-HOUSEHOLD_FOREST = Forest(trees=300, min_split=8, class_weights=(0.745, 0.255))
+HOUSEHOLD_FOREST = Forest(trees=300, min_leaf_rows=4, class_weights=(0.745, 0.255))
 BANDED_FOREST = Forest(trees=100)
 PLAIN_LEARNERS = {
     "logistic": OnMergedCopies(Logistic(tolerance=1e-6)),
@@ -43,8 +50,6 @@ PLAIN_LEARNERS = {
     "knn": NearestNeighbours(),
     "tree": OnMergedCopies(DecisionTree()),
 }
-QUICK_ROUNDS = 20
-QUICK_TREES = 20
 
 
 def _household(spark: SparkSession, data_dir: str) -> FeatureTable:
@@ -57,26 +62,30 @@ def _banded(spark: SparkSession, data_dir: str) -> FeatureTable:
 
 
 def _forest(preset: Forest, trees: int | None = None) -> Learner:
-    return OnMergedCopies(replace(preset, trees=trees or preset.trees), FOREST_PARTS)
+    return replace(preset, trees=trees or preset.trees)
 
 
 def _household_booster(rounds: int | None) -> Learner:
     return OnMergedCopies(replace(HOUSEHOLD_BOOSTER, rounds=rounds or HOUSEHOLD_BOOSTER.rounds))
 
 
-def _labelled_examples(table: FeatureTable) -> DataFrame:
-    known, _ = split_labelled(table.rows, LABEL)
-    return as_examples(table.with_rows(known), KEY, LABEL, NO_CODE)
+def _fit(table: FeatureTable, learner: Learner) -> Model:
+    known = table.with_rows(split_labelled(table.rows, LABEL)[0])
+    if isinstance(learner, OnMergedCopies):
+        return learner.fit(as_examples(known, KEY, LABEL, NO_CODE))
+    with training_examples(known, KEY, LABEL, NO_CODE) as examples:
+        return learner.fit(examples)
 
 
 def _predict(table: FeatureTable, learner: Learner, output: JobOutput) -> DataFrame:
     """Fit on the labelled passengers, report the accuracy on them, and score and predict everyone."""
     table = table.materialized()
-    model = learner.fit(_labelled_examples(table))
+    model = _fit(table, learner)
     # Each combination of features is scored once, however many passengers share it.
-    combinations = table.rows.select(FEATURES).distinct().withColumn("combination", F.col(FEATURES))
-    scores = model.transform(with_vectors(table.with_rows(combinations), NO_CODE)).drop(FEATURES)
-    scored = enrich(table.rows.withColumnRenamed(FEATURES, "combination"), Lookup.of(scores, ["combination"]))
+    rows = table.rows.select(KEY, LABEL, F.struct(*table.feature_columns).alias("combination"))
+    combinations = rows.select("combination").distinct().select("combination", "combination.*")
+    scores = model.transform(with_vectors(table.with_rows(combinations), NO_CODE)).drop(*table.feature_columns)
+    scored = enrich(rows, Lookup.of(scores, ["combination"]))
     output.report("accuracy", {"percent_correct": percent_correct(scored, LABEL)})
     return scored.withColumn("predicted", predicted_label())
 
@@ -95,7 +104,7 @@ def _compare(table: FeatureTable, learners: Mapping[str, tuple[Learner, int]]) -
 
 
 def survival_household_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int | None = None
 ) -> DataFrame:
     """From the passenger table to a submission, with boosted trees on the household features."""
     output = JobOutput(spark, "survival_household_prediction", output_dir)
@@ -131,9 +140,9 @@ def survival_kernel_classifier(spark: SparkSession, data_dir: str, output_dir: s
 def survival_model_comparison(
     spark: SparkSession,
     data_dir: str,
-    repeats: int | None = 2,
-    rounds: int | None = QUICK_ROUNDS,
-    trees: int | None = QUICK_TREES,
+    repeats: int | None = None,
+    rounds: int | None = None,
+    trees: int | None = None,
 ) -> DataFrame:
     """The held-out accuracy of six learners on the household features, to choose one by.
 
@@ -148,17 +157,17 @@ def survival_model_comparison(
 
 
 def survival_banded_comparison(
-    spark: SparkSession, data_dir: str, repeats: int = 2, trees: int | None = QUICK_TREES
+    spark: SparkSession, data_dir: str, repeats: int = 10, trees: int | None = None
 ) -> DataFrame:
     """The held-out accuracy of five learners on the ordinal bands, to choose one by."""
     learners = {**PLAIN_LEARNERS, "forest": _forest(BANDED_FOREST, trees)}
     return _compare(_banded(spark, data_dir), {name: (learner, repeats) for name, learner in learners.items()})
 
 
-def survival_feature_importance(spark: SparkSession, data_dir: str, trees: int | None = QUICK_TREES) -> DataFrame:
+def survival_feature_importance(spark: SparkSession, data_dir: str, trees: int | None = None) -> DataFrame:
     """The household features in order of how much the class-weighted forest relies on them."""
     table = _household(spark, data_dir)
-    forest = _forest(HOUSEHOLD_FOREST, trees).fit(_labelled_examples(table))
+    forest = _fit(table, _forest(HOUSEHOLD_FOREST, trees))
     ranking = enumerate(ranked_importances([forest], table.names), start=1)
     rows = [(entry.feature, entry.importance, place) for place, entry in ranking]
     return small_table(spark, rows, "feature string, importance double, place int")
@@ -176,7 +185,7 @@ def survival_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFr
         **{name: shared[name] for name in ("is_child", "has_cabin", "low_fare", "high_fare")},
     }
     table = FeatureTable.pack(load_table(spark, data_dir, "passengers").withColumns(flags), list(flags))
-    model = OnMergedCopies(Logistic()).fit(_labelled_examples(table))
+    model = _fit(table, OnMergedCopies(Logistic()))
     coefficients = {**dict(zip(flags, model.weights)), "intercept": model.intercept}
     ranked = sorted(coefficients, key=lambda name: (-coefficients[name], name))
     rows = [(name, coefficients[name], place) for place, name in enumerate(ranked, start=1)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldsmith.batches import small_table
 from foldsmith.functions.randomness import DEFAULT_SEED
 from foldsmith.functions.scalar import case_label, log_target
-from foldsmith.models.boosting import BoostedModel, BoostedRegressor
+from foldsmith.models.boosting import BoostedModel, BoostedRegressor, rmse_by_round
 from foldsmith.models.examples import ID, MISSING_APART, SCORE, labelled, training_examples, with_vectors
 from foldsmith.models.validation import ranked_importances
 from foldsmith.models.zones import fit_zones
@@ -53,8 +53,8 @@ def _fit_and_valid(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _keep(output: JobOutput, model: BoostedModel, table: FeatureTable) -> None:
-    """Save the trees up to the best round, and report that round's error and feature importances."""
-    model.kept.write().overwrite().save(output.path("model"))
+    """Save the trees up to the best round as rules, and report that round's error and feature importances."""
+    output.write_table("model", model.rules(output.spark, table.names))
     output.report("best", {"round": model.best_round, "valid_rmse": model.errors[model.best_round - 1]})
     output.report("importance", dict(entry[:2] for entry in ranked_importances([model], table.names)))
 
@@ -113,7 +113,7 @@ def early_stopping_curve(spark: SparkSession, data_dir: str, output_dir: str | N
     with training_examples(table, KEY, LABEL) as examples:
         fit, valid = _fit_and_valid(examples)
         model = DURATION_MODEL.fit(fit, valid)
-        fit_errors = DURATION_MODEL.errors(model.grown, fit)
+        fit_errors = rmse_by_round(model, fit)
     _keep(JobOutput(spark, "early_stopping_curve", output_dir), model, table)
     errors = enumerate(zip(fit_errors, model.errors), start=1)
     curve = [(number, *pair, number == model.best_round) for number, pair in errors]

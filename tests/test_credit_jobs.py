@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from foldsmith.operators.blending import ScoreMismatch
 from foldsmith.plans.credit import accounts, applicants, bureau, ensembles, ingest, matrix, scoring, validation
@@ -75,8 +76,7 @@ def test_a_row_limit_cuts_the_matrix(spark, tiny):
 
 def test_estimated_employment_flows_into_its_ratios(spark, awkward):
     rows = applicants.load_applicants(spark, awkward)
-    block = applicants.applicant_block(rows)
-    before, after = by_key(block.wide()), by_key(applicants.with_estimated_employment(block, rows).wide())
+    before, after = (by_key(applicants.applicant_block(rows, estimate).wide()) for estimate in (False, True))
     days = by_key(applicants.employment_regression_imputation(spark, awkward)).days_employed
     np.testing.assert_allclose(after.days_employed, days)
     np.testing.assert_allclose(after.car_to_employed, after.own_car_age / days)
@@ -123,11 +123,45 @@ def test_scoring_ranks_defaults_and_writes_its_files(spark, large, tmp_path, job
     assert written_report(folder / "features.json") == {"all": len(importance), "above_zero": (importance > 0).sum()}
     if job is scoring.credit_weighted_boosted_scoring:
         assert scores.score.mean() > 2 * known.target.mean()
+    else:
+        assert known.score.mean() == pytest.approx(known.target.mean(), abs=0.02)
 
 
-def test_tuning_stays_in_bounds_and_marks_the_best_trial(spark, small, tmp_path):
-    trials = scoring.credit_forest_tuning(spark, small, str(tmp_path), tree_scale=0.01, initial=2, guided=2).toPandas()
-    assert list(trials.phase) == ["initial", "initial", "guided", "guided"]
+def test_linked_outcomes_are_features_of_the_repeat_model(spark, large, tmp_path):
+    scores = by_key(scoring.credit_repeat_applicant_scoring(spark, large, str(tmp_path), rounds=2))
+    applicants.load_applicants(spark, large).write.parquet(f"{tmp_path}/applications.parquet")
+    outcomes = ["target", "prev_target", "succ_target"]
+    pd.testing.assert_frame_equal(scores[outcomes], by_key(repeat_applicant_links(spark, str(tmp_path)))[outcomes])
+    known = scores[scores.target.notna()]
+    assert pairwise_auc(known.target, known.score) > USEFUL_AUC
+    assert set(outcomes[1:]) < set(pd.read_csv(tmp_path / "credit_repeat_applicant_scoring" / "importance.csv").feature)
+
+
+def test_the_rule_table_alone_gives_useful_probabilities(spark, large):
+    rules = validation.credit_boosted_tree_table(spark, large, rounds=3).toPandas().sort_values(["tree", "node"])
+    known = frame(large, "applications").dropna(subset="target").fillna(0)
+    margins = pd.Series(np.log(known.target.mean() / (1 - known.target.mean())), known.index)
+    np.testing.assert_allclose(rules.base, margins.iloc[0])
+    for _, tree in rules.groupby("tree"):
+        reached = {1: known}
+        for node in tree.itertuples():
+            rows = reached.pop(node.node)
+            assert node.n_rows == len(rows) >= 60
+            if node.feature is None:
+                margins[rows.index] += node.value
+            else:
+                goes_left = rows[node.feature] <= node.threshold
+                reached |= {2 * node.node: rows[goes_left], 2 * node.node + 1: rows[~goes_left]}
+        assert (tree.value.count(), reached) == (32, {})
+    assert (1 / (1 + np.exp(-margins))).mean() == pytest.approx(known.target.mean(), abs=0.02)
+    assert pairwise_auc(known.target, margins) > USEFUL_AUC
+
+
+def test_tuning_stays_in_bounds_and_marks_the_best_trial(spark, large, tmp_path):
+    trials = scoring.credit_forest_tuning(spark, large, str(tmp_path), tree_scale=0.01).toPandas()
+    assert list(trials.phase) == ["initial"] * 5 + ["guided"] * 20
+    assert trials.feature_share.nunique() > 10
+    assert trials.auc.max() > USEFUL_AUC
     bounds = {"trees": (3, 10), "feature_share": (0.2, 0.4), "max_depth": (8, 16), "min_split": (10, 100)}
     for name, (low, high) in bounds.items():
         assert trials[name].between(low, high).all()
@@ -155,6 +189,11 @@ def test_the_ensemble_blends_stacks_resumes_and_checks_its_files(spark, small, t
         run()
 
 
+def test_the_blend_and_the_stack_rank_defaults(spark, large):
+    known = ensembles.credit_risk_ensemble(spark, large, rounds=2, folds=2).dropna(subset="target").toPandas()
+    assert min(pairwise_auc(known.target, known.blend), pairwise_auc(known.target, known.stacked)) > USEFUL_AUC
+
+
 def test_stacking_matches_newtons_method_overall_and_per_fold(spark, awkward, tmp_path):
     found = by_key(ensembles.score_stacking(spark, awkward, str(tmp_path)))
     inputs, known = by_key(frame(awkward, "applications")).loc[found.index, OUTSIDE_SCORES], found.target.notna()
@@ -167,8 +206,11 @@ def test_stacking_matches_newtons_method_overall_and_per_fold(spark, awkward, tm
     assert_file_holds(tmp_path / "score_stacking" / "submission", found.score[~known])
 
 
-def test_a_reloaded_scorecard_scores_like_the_fitted_one(spark, awkward):
-    found, rows = by_key(validation.saved_model_rescoring(spark, awkward)), by_key(frame(awkward, "applications"))
+@pytest.mark.parametrize("kind", ["name_education_type", "if(target IS NULL, 'unseen', string(sk_id_curr % 331))"])
+def test_a_reloaded_scorecard_scores_like_the_fitted_one(spark, awkward, tmp_path, kind):
+    stored = spark.read.parquet(f"{awkward}/applications.parquet")
+    stored.withColumn("name_education_type", F.expr(kind)).write.parquet(f"{tmp_path}/applications.parquet")
+    found, rows = by_key(validation.saved_model_rescoring(spark, tmp_path)), by_key(frame(tmp_path, "applications"))
     known = rows.target.notna()
     education = pd.get_dummies(rows.name_education_type)[rows.name_education_type[known].dropna().unique()]
     inputs = rows[OUTSIDE_SCORES].fillna(rows[OUTSIDE_SCORES][known].mean()).join(education)

@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from foldsmith.models.examples import with_vectors
 from foldsmith.operators import cleaning, imputation, profiling
 from foldsmith.operators.encoding import CategoryCodes, OneHot, class_labels
 from foldsmith.operators.features import FeatureTable
-from foldsmith.operators.rollups import Segment, assemble_features, gather, roll_up, roll_up_categories
+from foldsmith.operators.rollups import Segment, assemble_features, gather, roll_up, roll_up_with_categories
 from foldsmith.operators.rowstats import row_null_count, with_row_statistics
 from tests.awkward import HOSTILE_TEXTS
 from tests.support import physical_plan
@@ -88,11 +89,14 @@ def test_similar_categories_get_indicators_and_names_of_their_own(spark):
     assert not any(values_of(column(spark, ["unseen"], "string"), encoder.indicators())[0])
 
 
-def test_categories_beyond_the_limit_share_one_indicator(spark):
-    rows = column(spark, ["z", "z", "b", "c", None], "string")
-    encoder = OneHot.fit(rows, ["x"], limit=2)
-    assert encoder.names == ["x_b", "x_z", "x_other"]
-    assert values_of(rows, encoder.indicators()) == [[0, 1, 0], [0, 1, 0], [1, 0, 0], [0, 0, 1], [0, 0, 0]]
+def test_each_of_many_categories_is_a_feature_of_its_own_dense_or_sparse(spark):
+    categories = [f"c{number:03}" for number in range(300)]
+    encoder = OneHot.fit(column(spark, categories, "string"), ["x"])
+    table = FeatureTable.pack(column(spark, [*categories, "unseen", None], "string").withColumn("n", F.lit(0)), ["n"])
+    for encoded in (encoder.append_to(table), encoder.append_sparsely_to(table)):
+        assert encoded.names == ["n", *(f"x_{category}" for category in categories)]
+        vectors = [vector.toArray() for vector in values_of(with_vectors(encoded), "features")]
+        np.testing.assert_array_equal(vectors, np.eye(302, 301, k=1))
 
 
 def test_fitted_codes_encode_other_rows(spark, any_size):
@@ -109,9 +113,9 @@ def test_class_labels_sort_as_text(spark):
 
 def test_packed_features_keep_their_names_and_types(spark):
     table = FeatureTable.pack(spark.sql("SELECT 7 AS id, 1 AS a, double(NULL) AS b, 3L AS c"), ["a", "b"]).absorb(["c"])
-    changed = table.overwrite({"c": F.col("id"), "a": table.feature("c")}).only(["c", "b", "a"]).wide()
+    changed = table.only(["c", "b", "a"]).wide()
     assert changed.dtypes == [("id", "int"), ("c", "bigint"), ("b", "double"), ("a", "int")]
-    assert changed.collect() == [(7, 7, None, 3)]
+    assert changed.collect() == [(7, 3, None, 1)]
 
 
 @pytest.fixture
@@ -139,9 +143,9 @@ def test_a_wide_rollup_matches_pandas_and_scans_once(spark, children):
 
 def test_category_statistics_match_pandas_and_childless_entities_get_nulls(spark, children):
     rows, statistics = spark.createDataFrame(children), ["max", "mean", "sum", "var"]
-    shares = roll_up_categories(rows, "key", OneHot.fit(rows, ["kind"]), "c", statistics)
+    shares = roll_up_with_categories(rows, "key", [Segment("c", {})], OneHot.fit(rows, ["kind"]), statistics)
     entities = FeatureTable.pack(spark.range(20).selectExpr("id AS key", "id AS own"), ["own"])
-    found = assemble_features(entities, [shares], "key").wide().toPandas().set_index("key").sort_index()
+    found = assemble_features(entities, gather([shares], "key"), "key").wide().toPandas().set_index("key").sort_index()
 
     expected = pd.get_dummies(children.kind, dtype=float).groupby(children.key).agg(statistics).reindex(range(20))
     expected.columns = [f"c_kind_{kind}_{statistic}" for kind, statistic in expected.columns]

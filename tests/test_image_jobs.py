@@ -14,6 +14,8 @@ from foldsmith.models.compression import Autoencoder
 from foldsmith.models.layers import Layer
 from foldsmith.operators.images import standardise
 from foldsmith.plans.images import layout, preparation, quality, recognition
+from foldsmith.sources.outputs import JobOutput
+from foldsmith.sources.schemas import SCHEMAS
 from tests.support import frame, written_csv, written_report
 
 
@@ -23,8 +25,8 @@ def whole_photos(data_dir):
     return photos.assign(image=[row.pixels.reshape(int(row.height), int(row.width), 3) for row in photos.itertuples()])
 
 
-def thumbnail(image):
-    rows, columns = ([int((line + 0.5) * length / 16) for line in range(16)] for length in image.shape[:2])
+def thumbnail(image, side=16):
+    rows, columns = ([int((line + 0.5) * length / side) for line in range(side)] for length in image.shape[:2])
     return image[np.ix_(rows, columns)].ravel()
 
 
@@ -49,6 +51,33 @@ def test_augmented_pixels_follow_from_the_reported_draws(spark, awkward):
         assert list(copy.pixels) == expected
 
 
+def test_cropped_pixels_follow_from_the_reported_draws(spark, awkward):
+    photos, views = whole_photos(awkward), preparation.image_random_crop(spark, awkward).toPandas()
+    assert len(views) == (photos.split == "train").sum()
+    assert views.groupby(["flip_x", "flip_y"]).size().min() > len(views) / 8
+    assert np.ptp(views.angle) > 320
+    for view in views.itertuples():
+        box = photos.image[view.img_name][view.crop_top :, view.crop_left :][: view.crop_height, : view.crop_width]
+        assert box.size == view.crop_height * view.crop_width * 3 > 0
+        square = thumbnail(box, 14).reshape(14, 14, 3)[:: -1 if view.flip_y else 1, :: -1 if view.flip_x else 1]
+        expected = np.zeros_like(square)
+        for row, column in np.ndindex(14, 14):
+            at = complex(column - 6.5, row - 6.5) * cmath.rect(1, math.radians(view.angle)) + 7 + 7j
+            if 0 <= at.real < 14 and 0 <= at.imag < 14:
+                expected[row, column] = square[int(at.imag), int(at.real)]
+        assert list(view.pixels) == list(expected.ravel())
+    upright = preparation.image_random_crop(spark, awkward, flip_vertically=False, rotate=False)
+    assert upright.select("flip_y", "angle").distinct().collect() == [(False, 0)]
+
+
+def test_any_function_of_the_pixels_can_score_photos(spark, tmp_path):
+    photos = spark.createDataFrame([("a", "test", None, 1, 1, [10, 30, 20])], SCHEMAS["dish_images"])
+    output = JobOutput(spark, "job", str(tmp_path))
+    scored = recognition.score_photos(photos, lambda values: values[:, :3], [7, 8, 9], output)
+    assert scored.select("top_three", "best_score").collect() == [("8 9 7", 30)]
+    assert written_csv(tmp_path / "job" / "submission").to_dict("list") == {"img_name": ["a"], "label": ["8 9 7"]}
+
+
 def test_every_photo_is_mixed_into_exactly_one_other(spark, large):
     photos, mixes = whole_photos(large), preparation.image_mixup(spark, large).toPandas()
     train = photos[(photos.split == "train") & photos.label.notna()]

@@ -30,7 +30,7 @@ def test_auc_needs_both_labels(spark, scored):
     rows = spark.createDataFrame(scored).where("label = 1")
     assert metrics.roc_auc(rows, "label", "a").first() == (scored.label.sum(), 0, None)
     for table in (rows, rows.limit(0)):
-        assert metrics.auc_per_candidate(table, "label", F.array("a", "b"), np.negative, 2) == [None, None]
+        assert metrics.auc_per_candidate(table, "label", F.array("a", "b"), [lambda values: values[:, 0]]) == [None]
 
 
 def test_every_blend_gets_its_exact_auc(spark, scored, any_size):
@@ -91,3 +91,10 @@ def test_fewer_labelled_rows_give_fewer_neighbours(spark):
     assert found.first().neighbours == [(4, 1, 1), (9, 0, 1)]
     assert nearest_neighbours(rows, rows.limit(0), "id", "y").isEmpty()
     assert nearest_neighbours(rows.limit(0), rows, "id", "y").isEmpty()
+
+
+def test_candidates_take_turns_when_there_are_many_ranges(spark, scored, cluster_sized, monkeypatch):
+    monkeypatch.setattr(metrics, "RANGES_AT_ONCE", 1)
+    scorers = [lambda values: values[:, 0], lambda values: values[:, 1]]
+    found = metrics.auc_per_candidate(spark.createDataFrame(scored), "label", F.array("a", "b"), scorers)
+    assert found == pytest.approx([pairwise_auc(scored.label, scored[name]) for name in "ab"])

@@ -1,21 +1,24 @@
 """Learners and validation loops, on rows with a planted signal."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from foldsmith import settings
 from foldsmith.batches import small_table
 from foldsmith.functions.geo import Point
 from foldsmith.models import boosting, layers, text
 from foldsmith.models.compression import Autoencoder
 from foldsmith.models.examples import OnMergedCopies, labelled, training_examples
 from foldsmith.models.linear import KernelSvm, Logistic
-from foldsmith.models.trees import DecisionTree, Forest, TreeShape, tree_shapes
-from foldsmith.models.tuning import ForestTrials, search_settings
+from foldsmith.models.trees import DecisionTree, Forest, cut_back
+from foldsmith.models.tuning import search_settings
 from foldsmith.models.validation import cross_validate, predicted_label, ranked_importances, repeated_holdout
 from foldsmith.models.voting import NearestNeighbours
 from foldsmith.models.zones import Zones, fit_zones
 from foldsmith.operators.features import FeatureTable
+from foldsmith.operators.text import TfIdf, Tokenizer, term_counts
 from tests.support import newton_logistic, pairwise_auc
 
 
@@ -36,7 +39,7 @@ def examples(planted):
 def test_every_nonlinear_learner_finds_the_signal(examples):
     learners = {
         "tree": OnMergedCopies(DecisionTree()),
-        "forest": OnMergedCopies(Forest(10), parts=8),
+        "forest": Forest(10),
         "boosted": boosting.BoostedClassifier(rounds=3, rate=0.3, max_depth=3),
         "kernel": OnMergedCopies(KernelSvm()),
         "neighbours": NearestNeighbours(k=7),
@@ -45,7 +48,7 @@ def test_every_nonlinear_learner_finds_the_signal(examples):
     assert all(len(found) == 2 and min(found) > 80 for found in accuracies.values()), accuracies
 
 
-@pytest.mark.parametrize("learner", [Logistic(), OnMergedCopies(Logistic(), parts=3)])
+@pytest.mark.parametrize("learner", [Logistic(), OnMergedCopies(Logistic())])
 def test_logistic_regression_reaches_the_penalised_optimum(planted, examples, learner):
     known = planted.dropna().toPandas()
     weights, intercept = newton_logistic(known[["noise", "a", "constant"]], known.y)
@@ -103,24 +106,48 @@ def test_a_boosted_classifier_ends_at_its_best_auc_and_keeps_its_leaf_limit(exam
     scored = model.transform(held_out).select("label", "score").toPandas()
     assert model.best_round == 1 + np.argmin(model.errors)
     assert 1 - min(model.errors) == pytest.approx(pairwise_auc(scored.label, scored.score))
-    assert all(tree.numNodes <= 2 * 8 - 1 for tree in model.grown.trees)
+    assert max(len(tree.leaves) for tree in model.grown) == 8
 
 
-def test_growing_in_stages_equals_growing_at_once(examples, monkeypatch):
+def test_patience_ends_a_run_in_which_each_round_was_grown_once(examples, monkeypatch):
+    numbers, grow = [], boosting.Booster._grow
+    monkeypatch.setattr(boosting.Booster, "_grow", lambda self, rows, n: numbers.append(n) or grow(self, rows, n))
     train, held_out = labelled(examples).where("id % 2 = 0"), labelled(examples).where("id % 2 = 1")
-    learner = boosting.BoostedRegressor(rounds=9, rate=0.5, max_depth=1, patience=1, row_share=0.9)
-    at_once = learner.fit(train, held_out)
-    monkeypatch.setattr(boosting, "FIRST_STAGE", 2)
-    in_stages = learner.fit(train, held_out)
-    assert len(at_once.errors) > 2
-    assert in_stages.errors == pytest.approx(at_once.errors)
-    rmse = in_stages.transform(held_out).agg(F.expr("sqrt(avg(pow(score - label, 2)))")).first()[0]
-    assert rmse == pytest.approx(min(in_stages.errors))
+    model = boosting.BoostedClassifier(rounds=10_000, rate=0.5, max_depth=5, patience=2).fit(train, held_out)
+    assert numbers == list(range(1, model.best_round + 3))
+
+
+def test_margins_carry_over_checkpoints_and_give_the_reported_errors(examples, monkeypatch):
+    train, held_out = labelled(examples).where("id % 2 = 0"), labelled(examples).where("id % 2 = 1")
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    model = boosting.BoostedRegressor(rounds=5, rate=0.5, max_depth=1, patience=1, row_share=0.9).fit(train, held_out)
+    assert model.errors == sorted(model.errors, reverse=True)
+    assert model.errors == pytest.approx(boosting.rmse_by_round(model, held_out))
+    rmse = model.transform(held_out).agg(F.expr("sqrt(avg(pow(score - label, 2)))")).first()[0]
+    assert rmse == pytest.approx(model.errors[4])
+
+
+def test_boosted_scores_are_probabilities_and_find_a_small_risky_segment(spark):
+    columns = "id", "int(id < 100) AS rare", "pmod(hash(id), 9) AS noise", "int(id % 20 < if(id < 100, 16, 1)) AS y"
+    table = FeatureTable.pack(spark.range(10_000).selectExpr(*columns), ["noise", "rare"])
+    learner = boosting.BoostedClassifier(rounds=4, rate=0.2, max_depth=8, max_leaves=2, min_leaf_rows=60)
+    with training_examples(table, "id", "y") as rows:
+        scored = learner.fit(rows).transform(rows).select("id", "label", "score").toPandas()
+    assert scored.score.mean() == pytest.approx(scored.label.mean(), abs=0.01)
+    assert (scored.score > 0.5).equals(scored.id < 100)
+
+
+def test_fits_that_run_out_of_iterations_say_so(spark, examples, monkeypatch):
+    with pytest.raises(RuntimeError, match="not converged"):
+        OnMergedCopies(KernelSvm(max_iterations=2)).fit(labelled(examples))
+    monkeypatch.setattr("foldsmith.models.zones.MAX_REFINEMENTS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_zones(spark.range(9).selectExpr("40 + id * 1e-5 AS latitude", "-74D AS longitude"), 3)
 
 
 def test_guided_trials_close_in_on_the_peak(spark):
-    def objective(settings):
-        return -((settings["x"] - 0.7) ** 2) - (settings["n"] - 12) ** 2 / 100
+    def objective(tried):
+        return -((tried["x"] - 0.7) ** 2) - (tried["n"] - 12) ** 2 / 100
 
     trials = search_settings(spark, objective, {"x": np.linspace(0, 1, 101), "n": range(10, 21)}, initial=5, guided=18)
     assert [trial.phase for trial in trials] == ["initial"] * 5 + ["guided"] * 18
@@ -128,23 +155,18 @@ def test_guided_trials_close_in_on_the_peak(spark):
     assert np.mean([trial.score for trial in trials[-10:]]) > np.mean([trial.score for trial in trials[:5]]) / 2
 
 
-def test_a_forest_that_is_cut_back_equals_one_that_was_grown_shallow(spark, examples):
-    deep, shallow = (Forest(2, depth, 1.0, resample=False).fit(labelled(examples)).fitted for depth in (9, 2))
-    values = tree_shapes(spark, deep)[1].leaf_values(max_depth=2, min_split=2)
-    rows = shallow.transform(deep.transform(examples, {deep.leafCol: "leaves"}).drop("prediction")).collect()
-    assert [values[int(row.leaves[1])] for row in rows] == pytest.approx([row.prediction for row in rows])
-
-
 def test_a_node_with_too_few_rows_is_not_split():
-    tree = TreeShape(np.array([0, 0, 1, 1, 0]), np.array([20, 9, 4, 5, 11]), np.array([0.0, 0.1, 0.2, 0.3, 0.4]))
-    assert [tree.leaf_values(9, rows).tolist() for rows in (9, 10, 21)] == [[0.2, 0.3, 0.4], [0.1, 0.1, 0.4], [0, 0, 0]]
+    children = {"leftChild": [1, 2, -1, -1, -1], "rightChild": [4, 3, -1, -1, -1], "featureIndex": [0, 1, -1, -1, -1]}
+    figures = {"rawCount": [20, 9, 4, 5, 11], "prediction": [0.0, 0.1, 0.2, 0.3, 0.4], "gain": [0.9, 2, 0, 0, 0]}
+    found = [[part.tolist() for part in cut_back(pa.table(children | figures), rows, 2)] for rows in (9, 10, 21)]
+    assert found == [[[0.2, 0.3, 0.4], [0.5, 0.5]], [[0.1, 0.1, 0.4], [1, 0]], [[0, 0, 0], [0, 0]]]
 
 
-def test_a_trial_of_the_largest_forest_equals_its_cross_validation(examples):
-    largest = {"trees": 3, "feature_share": 0.5, "max_depth": 4, "min_split": 10}
-    trials = ForestTrials(examples, {name: [value] for name, value in largest.items()}, folds=2)
-    assert trials(largest) == pytest.approx(cross_validate(examples, Forest(**largest), 2).pooled_auc())
-    assert trials(largest | {"min_split": 10_000}) == pytest.approx(0.5, abs=0.05)
+def test_a_large_node_may_split_off_a_few_rows_that_are_not_split_again(spark):
+    rows = spark.range(100).selectExpr("id", "least(id, 4) AS x", "int(id IN (0, 2, 3)) AS y")
+    with training_examples(FeatureTable.pack(rows, ["x"]), "id", "y") as few:
+        scored = Forest(2, min_split=10, resample=False).fit(few).transform(few)
+        assert [row.score for row in scored.sort("id").collect()] == [0.75] * 4 + [0] * 96
 
 
 @pytest.mark.parametrize("loss", [layers.cross_entropy, layers.hinge])
@@ -171,16 +193,48 @@ def test_a_layer_learns_across_partitions_and_only_from_training_rows(spark):
     np.testing.assert_array_equal(misled[-1][1].weights, layers.Layer.from_bytes(layer.to_bytes()).weights)
 
 
-@pytest.mark.parametrize("slots", [text.MAX_SLOTS, 64])
-def test_texts_are_classified_even_when_terms_must_share_weights(spark, monkeypatch, slots):
-    monkeypatch.setattr(text, "MAX_SLOTS", slots)
-    columns = "id", "int(id % 3 * 5) AS y", "concat('The Topic', id % 3, ' own', id) AS text"
-    documents = spark.range(200).selectExpr(*columns)
-    model = text.TextClassifier.fit(documents.where("id < 150"), ["id"], "y")
-    unseen = documents.where("id >= 150").union(spark.sql("VALUES (-1, NULL, NULL), (-2, NULL, 'of the')"))
-    found = model.predict(unseen, ["id"], "guess").toPandas()
-    assert (found.guess == found.y).sum() == 50
-    assert found.guess[found.id < 0].nunique() == 1
+@pytest.mark.parametrize("loss", [layers.cross_entropy, layers.hinge])
+def test_a_layer_is_the_same_on_any_number_of_partitions(spark, loss):
+    def trained(n_partitions):
+        columns = "true AS is_train", "int(id div 200) AS label", "array(id / 600 + sin(id), cos(id * id)) AS values"
+        rows = spark.range(0, 600, 1, n_partitions).selectExpr(*columns)
+        return layers.Descent(loss, 1.0).fit(rows, layers.Layer.untrained(2, 3), 3).weights
+
+    one_task = trained(1)
+    for n_partitions in (4, 40):
+        np.testing.assert_allclose(trained(n_partitions), one_task, atol=1e-9)
+
+
+def text_cells(documents, fitted_on):
+    counts = term_counts(documents, ["id", "y"], Tokenizer())
+    return TfIdf.fit(counts.where(fitted_on), documents.where(fitted_on).count()).transform(counts, ["id"])
+
+
+def test_text_scores_are_the_same_for_any_layout_and_with_the_votes_in_a_table(spark):
+    words = "if(id < 200, concat('The Topic', id % 3, ' own', id, ' misc', id % 7), NULL) AS text"
+    documents = spark.range(201).selectExpr("id", "int(id % 3 * 4) AS y", words)
+    cells = text_cells(documents, "id < 150")
+
+    def scores(setting, value):
+        spark.conf.set(setting.key, value)
+        try:
+            model = text.SparseHinge(epochs=3).fit(documents.where("id < 150"), cells.where("id < 150"), ["id"], "y")
+            return [row.scores for row in model.with_scores(documents, cells, ["id"], "scores").sort("id").collect()]
+        finally:
+            spark.conf.unset(setting.key)
+
+    one_task = scores(settings.VALUES_PER_PARTITION, 10**9)
+    assert np.argmax(one_task[:200], axis=1).tolist() == [number % 3 for number in range(200)]
+    assert one_task[200] == [0, 0, 0]
+    np.testing.assert_allclose(scores(settings.VALUES_PER_PARTITION, 270), one_task, atol=1e-8)
+    np.testing.assert_allclose(scores(settings.BROADCAST_BYTES, 0), one_task, atol=1e-8)
+
+
+def test_each_of_very_many_terms_has_weights_of_its_own(spark):
+    words = "array_join(transform(sequence(0, 999), n -> concat('c', id % 3, 'w', 1000 * id + n)), ' ') AS text"
+    documents = spark.range(270).selectExpr("id", "int(id % 3) AS y", words)
+    votes = text.SparseHinge(epochs=1).fit(documents, text_cells(documents, "true"), ["id"], "y").terms.rows
+    assert votes.where("votes[int(substr(term, 2, 1))] > 0").count() == 270_000
 
 
 def test_a_code_as_wide_as_the_data_loses_nothing(spark):

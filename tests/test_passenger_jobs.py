@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from foldsmith.operators.cleaning import with_expressions
 from foldsmith.plans.passengers import exploration, features, survival
 from foldsmith.plans.passengers.features import BANDS, KEY
 from tests.support import frame, newton_logistic, written_csv, written_report
@@ -21,7 +22,8 @@ USEFUL_PERCENT = 74
     ],
 )
 def test_every_passenger_gets_a_prediction_and_most_are_right(spark, large, tmp_path, job):
-    found = job(spark, large, str(tmp_path)).toPandas()
+    size = {"rounds": 20} if job is survival.survival_household_prediction else {}
+    found = job(spark, large, str(tmp_path), **size).toPandas()
     known = found.dropna(subset="survived")
     assert sorted(found[KEY]) == sorted(frame(large, "passengers")[KEY])
     assert found.predicted.isin([0, 1]).all()
@@ -53,22 +55,33 @@ def test_equal_codes_get_equal_margins(spark, awkward):
 
 
 def test_all_six_models_are_compared(spark, large):
-    found = survival.survival_model_comparison(spark, large).toPandas().set_index("model")
+    compared = survival.survival_model_comparison(spark, large, repeats=2, rounds=15, trees=20)
+    found = compared.toPandas().set_index("model")
     assert list(found.index) == ["logistic", "kernel_svm", "knn", "tree", "forest", "boosted"]
     assert (found.repeats == 2).all()
     assert found.mean_accuracy.between(68, 100).all()
 
 
 def test_five_models_are_compared_on_the_bands(spark, small):
-    found = survival.survival_banded_comparison(spark, small, repeats=3).toPandas().set_index("model")
+    found = survival.survival_banded_comparison(spark, small, repeats=3, trees=20).toPandas().set_index("model")
     assert list(found.index) == ["logistic", "kernel_svm", "knn", "tree", "forest"]
     assert (found.repeats == 3).all()
     rate = 100 * frame(small, "passengers").survived.mean()
     assert (found.mean_accuracy > max(rate, 100 - rate)).all()
 
 
+def test_the_one_of_forty_titles_that_decides_survival_matters_most(spark, small, tmp_path):
+    # Made-up names, in which the title alone tells the outcome.
+    planted = {"name": f"concat('S', {KEY}, ', T', {KEY} % 40, '. G')", "survived": f"int({KEY} % 40 = 9)"}
+    passengers = with_expressions(spark.read.parquet(f"{small}/passengers.parquet"), planted)
+    passengers.write.parquet(f"{tmp_path}/passengers.parquet")
+    found = survival.survival_feature_importance(spark, str(tmp_path), trees=20).toPandas()
+    assert found.feature[0] == "title_t9"
+    assert found.feature.str.startswith("title_").sum() == 40
+
+
 def test_household_features_are_ranked_by_importance(spark, awkward):
-    found = survival.survival_feature_importance(spark, awkward).toPandas()
+    found = survival.survival_feature_importance(spark, awkward, trees=20).toPandas()
     assert found.importance.is_monotonic_decreasing
     assert found.importance.sum() == pytest.approx(1)
     assert {"sex_female", "title_mr", "pclass_1", "family_size_big", "no_lost_woman", "name_bin"} <= set(found.feature)

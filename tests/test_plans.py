@@ -5,6 +5,10 @@ import re
 import pytest
 
 from foldsmith.catalog import jobs
+from foldsmith.operators.text import TfIdf, Tokenizer, term_counts
+from foldsmith.plans.credit.ingest import CREDIT_TABLES
+from foldsmith.plans.credit.matrix import load_feature_matrix
+from foldsmith.sources.tables import load_table
 from tests.support import physical_plan
 
 
@@ -30,3 +34,18 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, tiny):
     plan = physical_plan(jobs()["route_time_error"](spark, tiny), "formatted")
     assert scanned_columns(plan) == [["id", "pickup_datetime", "trip_duration"], ["id", "total_travel_time"]]
     assert "GreaterThanOrEqual(trip_duration,0)" in plan
+    assert "GreaterThanOrEqual(total_travel_time,0.0)" in plan
+
+
+@pytest.mark.parametrize("estimate_employment", [False, True])
+def test_the_matrix_scans_each_table_once(spark, tiny, estimate_employment):
+    plan = physical_plan(load_feature_matrix(spark, tiny, estimate_employment).rows, "formatted")
+    assert sorted(re.findall(r"Location: .*/(\w+)\.parquet", plan)) == sorted(CREDIT_TABLES)
+
+
+def test_only_counted_terms_are_shuffled_by_term(spark, tiny, cluster_sized):
+    counts = term_counts(load_table(spark, tiny, "gene_variants"), ["id"], Tokenizer())
+    plan = physical_plan(TfIdf.fit(counts, 25).transform(counts, ["id"]))
+    steps = "hashpartitioning(term", "partial_count", "INSET", "explode(regexp_extract_all"
+    assert sorted(steps, key=plan.index) == list(steps)
+    assert plan.count("regexp_extract_all") == 1

@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
 
 from foldsmith.plans.trips import duration, geometry
 from foldsmith.plans.trips.traffic import KEY_SETS
@@ -67,7 +66,7 @@ def test_the_curve_ends_two_rounds_after_its_lowest_point(spark, large, tmp_path
     best = curve.valid_rmse.idxmin() + 1
     assert list(curve.round_number) == list(range(1, min(best + 2, 30) + 1))
     assert list(curve.round_number[curve.is_best]) == [best]
-    assert GBTRegressionModel.load(str(tmp_path / "early_stopping_curve" / "model")).getNumTrees == best
+    assert pd.read_parquet(tmp_path / "early_stopping_curve" / "model.parquet").tree.max() == best
     assert curve.fit_rmse.is_monotonic_decreasing
     assert curve.valid_rmse.min() < USEFUL_ERROR * np.log1p(frame(large, "trips").trip_duration).std()
 
