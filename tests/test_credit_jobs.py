@@ -1,5 +1,7 @@
 """The credit jobs whose results, or whose files, no SQL statement covers."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -158,9 +160,7 @@ def test_the_rule_table_alone_gives_useful_probabilities(spark, large):
 
 
 def test_tuning_stays_in_bounds_and_marks_the_best_trial(spark, large, tmp_path):
-    trials = scoring.credit_forest_tuning(spark, large, str(tmp_path), tree_scale=0.01).toPandas()
-    assert list(trials.phase) == ["initial"] * 5 + ["guided"] * 20
-    assert trials.feature_share.nunique() > 10
+    trials = scoring.credit_forest_tuning(spark, large, str(tmp_path), tree_scale=0.01, initial=2, guided=1).toPandas()
     assert trials.auc.max() > USEFUL_AUC
     bounds = {"trees": (3, 10), "feature_share": (0.2, 0.4), "max_depth": (8, 16), "min_split": (10, 100)}
     for name, (low, high) in bounds.items():
@@ -169,6 +169,18 @@ def test_tuning_stays_in_bounds_and_marks_the_best_trial(spark, large, tmp_path)
     assert written_report(tmp_path / "credit_forest_tuning" / "best.json")["score"] == trials.auc.max()
 
 
+def test_tuning_makes_25_trials_over_the_whole_box(spark, tiny, monkeypatch):
+    def stand_in(examples, forest, folds):
+        return SimpleNamespace(pooled_auc=lambda: forest.feature_share)
+
+    monkeypatch.setattr(scoring, "cross_validate", stand_in)
+    trials = scoring.credit_forest_tuning(spark, tiny).toPandas()
+    assert list(trials.phase) == ["initial"] * 5 + ["guided"] * 20
+    assert trials.trees.between(300, 1000).all()
+    assert trials.feature_share.nunique() > 15
+    assert trials.auc.max() > 0.38
+
+
 def test_the_ensemble_blends_stacks_resumes_and_checks_its_files(spark, small, tmp_path):
     def run():
         return by_key(ensembles.credit_risk_ensemble(spark, small, str(tmp_path), rounds=2, folds=2))
