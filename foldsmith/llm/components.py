@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
             yield pa.record_batch({"node": nodes, "root": roots})
 
     pairs = edges.toDF("node", "other")
-    dealt = pairs.union(pairs.select("other", "node")).hint("rebalance", "node")
+    # Sorted, so that a task which is run again contracts the same edges together.
+    dealt = pairs.union(pairs.select("other", "node")).hint("rebalance", "node").sortWithinPartitions("node", "other")
     contracted = dealt.mapInArrow(contract, "node long, root long").groupBy("node")
     roots = materialize(contracted.agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")))
     ties = roots.select("root", F.explode("roots").alias("other")).where("root != other")
