@@ -99,7 +99,7 @@ class KernelSvm:
     cost: float = 1.0
     gamma: float | None = None
     n_frequencies: int = 128
-    tolerance: float = 1e-4
+    tolerance: float = 1e-3
     max_iterations: int = 2_000
     seed: int = DEFAULT_SEED
 
