@@ -48,13 +48,13 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return keyed.join(findings.withColumnRenamed(KEY, key), key, "left").drop(key)
 
 
-def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of each document that is kept. `verdicts` has `KEY` and `kept` for every row of `docs`.
+def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of each document that is kept. `decisions` has `KEY` and `kept` for every row of `docs`.
 
     Only the documents that go or repeat are joined back, so while those are few no text moves.
     """
     kept = free_name(docs, "kept")
-    tallies = verdicts.groupBy(KEY).agg(F.bool_or("kept").alias(kept), F.count("*").alias("n_rows"))
+    tallies = decisions.groupBy(KEY).agg(F.bool_or("kept").alias(kept), F.count("*").alias("n_rows"))
     exceptions = broadcast_if_small(tallies.where(~F.col(kept) | (F.col("n_rows") > 1)).drop("n_rows"))
     marked = attach(docs, exceptions)
     survivors = marked.where(F.isnull(kept)).drop(kept)

@@ -217,8 +217,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         leaders = materialize(members.groupBy("component").agg(F.min("leader").alias("leader")))
         rows = sets.profiles.join(members.drop("leader").join(leaders, "component"), "digest", "left")
         leader = F.coalesce("leader", KEY)
-        verdict = leader["doc_id"].alias("component_id"), (leader == F.col(KEY)).alias("kept")
-        return materialize(rows.select(KEY, f"{KEY}.doc_id", "n_shingles", *verdict))
+        outcome = leader["doc_id"].alias("component_id"), (leader == F.col(KEY)).alias("kept")
+        return materialize(rows.select(KEY, f"{KEY}.doc_id", "n_shingles", *outcome))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -30,7 +30,7 @@ NO_SUBWORD = 1 << BUCKET_BITS
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 MAX_LANGUAGES = 2000
 CALIBRATION_EVERY = 5
-VERDICT = "lang_pred string, score double, rejected boolean"
+PREDICTION = "lang_pred string, score double, rejected boolean"
 
 
 def _subwords(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -107,10 +107,10 @@ class LanguageModel:
         models = [replace(self, temperature=temperature, prior=prior) for temperature, prior in grid]
         return max(models, key=lambda model: np.sum(targets * model.log_probabilities(evidence)))
 
-    def verdict(self, text: Column, min_score: float) -> Column:
-        """A struct with the fields `VERDICT`."""
+    def predict(self, text: Column, min_score: float) -> Column:
+        """A struct with the fields `PREDICTION`."""
 
-        def judge(texts: pa.Array) -> pa.Array:
+        def classify(texts: pa.Array) -> pa.Array:
             evidence = self.evidence(texts)
             chances = np.exp(self.log_probabilities(evidence))
             names = np.where(evidence[:, 0] > 0, np.array(self.languages, object)[chances.argmax(axis=1)], UNDETERMINED)
@@ -118,7 +118,7 @@ class LanguageModel:
             fields = {"lang_pred": pa.array(names, pa.string()), "score": scores, "rejected": scores <= min_score}
             return pa.record_batch(fields).to_struct_array()
 
-        return on_batches(judge, VERDICT, text)
+        return on_batches(classify, PREDICTION, text)
 
 
 @dataclass(frozen=True)
@@ -196,10 +196,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     By default a prediction is thus rejected unless it is likelier right than wrong. Only the text is read.
     A text that is null or has no letter gets `und` and 0, and is rejected. See `documents` for odd cases.
     """
-    verdict = model.verdict(F.col("text"), min_score)
-    return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "rejected")})
+    prediction = model.predict(F.col("text"), min_score)
+    return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "rejected")})
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows that `identify_languages` doesn't reject, with their own columns."""
-    return docs.where(~model.verdict(F.col("text"), min_score)["rejected"])
+    return docs.where(~model.predict(F.col("text"), min_score)["rejected"])

@@ -11,7 +11,7 @@ from foldsmith.llm.sharding import ShardedCorpus, reshard, write_shards
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 ROWS = [(n, prose(n % 1400, 5 + n % 1400 % 40)) for n in range(1500)] + odd_rows()
-LARGEST = 1216
+LARGEST = max(len((text or "").encode()) + 16 for _, text in ROWS)
 
 
 def check_layout(corpus, rows):
