@@ -241,7 +241,7 @@ def test_dealt_folds_are_even_shuffled_and_the_same_for_any_layout(spark, small,
 
 
 def test_outside_scores_are_the_most_important_features(spark, large, tmp_path):
-    report = validation.feature_importance_report(spark, large, str(tmp_path)).toPandas()
+    report = validation.feature_importance_report(spark, large, str(tmp_path), trees=40).toPandas()
     assert report.feature[0] in OUTSIDE_SCORES
     assert report.importance.sum() == pytest.approx(1)
     assert (report.importance > 0).equals(report.n_folds_used > 0)
