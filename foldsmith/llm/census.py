@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from foldsmith.llm.arrays import Texts, chunks, run_starts
 from foldsmith.llm.documents import KEY, KEY_TYPE, document_key
+from foldsmith.llm.memory import release_memory, use_small_batches
 from foldsmith.settings import Setting
 from foldsmith.workspace import shuffle_partitions
 
@@ -133,6 +134,7 @@ class _Hop:
         inboxes, onward = questions.groupBy("receiver"), _Hop(self.fan_out, self.n_nodes, self.n_later_hops - 1)
 
         def settle(inbox: pa.Table) -> pa.Table:
+            release_memory()
             return self.reply(inbox, self.unpack(inbox)[0].merged().recurring())
 
         def pass_on(inbox: pa.Table) -> pa.Table:
@@ -176,11 +178,13 @@ def describe_with_frequencies(
     values of `columns`. The result also has `KEY`. The texts are shuffled once and read twice.
     """
     spark, schema = docs.sparkSession, f"{KEY} {KEY_TYPE}, {columns}"
+    use_small_batches(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     hop = _Hop.first(max(shuffle_partitions(spark), math.ceil(n_bytes / GROUP_BYTES.get(spark))), FAN_OUT.get(spark))
 
     def ask(group: pa.Table) -> pa.Table:
+        release_memory()
         found = (fingerprint(texts) for _, texts in _parts(group))
         codes = np.concatenate([hop.shorten(fingerprints) | is_indexed for fingerprints, is_indexed in found])
         codes.sort()
@@ -191,6 +195,7 @@ def describe_with_frequencies(
         for keys, texts in _parts(group):
             owners, values = describe(texts, lambda fingerprints: count_of(hop.shorten(fingerprints)))
             results.append(pa.table({KEY: keys.take(owners), **values}, arrow_schema))
+        release_memory()
         return pa.concat_tables(results).combine_chunks()
 
     keyed = docs.select(document_key(), "text")

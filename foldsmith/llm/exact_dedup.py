@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from foldsmith.batches import on_batches
 from foldsmith.llm.documents import KEY, document_key, keep_once, whole_text
 from foldsmith.llm.fuse import FuseFilter
+from foldsmith.llm.memory import use_small_batches
 from foldsmith.settings import Setting
 from foldsmith.sources import storage
 from foldsmith.workspace import Scratch, broadcast_if_small, materialize, shuffle_partitions, write_once
@@ -60,6 +61,7 @@ class Snapshot:
     def write(cls, batch: DataFrame, folder: str) -> Snapshot:
         """Group a batch of documents and write it to a new folder, which is never changed afterwards."""
         spark = batch.sparkSession
+        use_small_batches(spark)
 
         def build(bucket: pa.Table) -> pa.Table:
             built = FuseFilter.build(bucket["digest"].to_numpy())

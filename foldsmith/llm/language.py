@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.batches import from_matrix, on_batches, small_table, to_matrix
 from foldsmith.llm.arrays import chunks
+from foldsmith.llm.memory import release_memory, use_small_batches
 from foldsmith.workspace import materialize
 
 UNDETERMINED = "und"
@@ -112,6 +113,7 @@ class LanguageModel:
 
         def classify(texts: pa.Array) -> pa.Array:
             evidence = self.evidence(texts)
+            release_memory()
             chances = np.exp(self.log_probabilities(evidence))
             names = np.where(evidence[:, 0] > 0, np.array(self.languages, object)[chances.argmax(axis=1)], UNDETERMINED)
             scores = np.where(names == UNDETERMINED, 0.0, chances.max(axis=1))
@@ -141,6 +143,7 @@ class LanguageTrainer:
 
     def fit(self, labelled: DataFrame) -> LanguageModel:
         """Learn from `text` and `lang`, skipping rows without a label or a letter. With none, all is `und`."""
+        use_small_batches(labelled.sparkSession)
         sample = self._sample(labelled.select("text", "lang").where(F.isnotnull("lang")))
         held_back = F.pmod(F.hash("text"), F.lit(CALIBRATION_EVERY)) == 0
         drawn = on_batches(partial(_draw_subwords, self.draws), "array<int>", "text").alias("drawn")
@@ -196,10 +199,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     By default a prediction is thus rejected unless it is likelier right than wrong. Only the text is read.
     A text that is null or has no letter gets `und` and 0, and is rejected. See `documents` for odd cases.
     """
+    use_small_batches(docs.sparkSession)
     prediction = model.predict(F.col("text"), min_score)
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "rejected")})
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows that `identify_languages` doesn't reject, with their own columns."""
+    use_small_batches(docs.sparkSession)
     return docs.where(~model.predict(F.col("text"), min_score)["rejected"])

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from foldsmith.batches import on_batches, small_table
 from foldsmith.llm.arrays import chunks, ragged_range
 from foldsmith.llm.cutting_stock import length_classes, plan_patterns
+from foldsmith.llm.memory import release_memory, use_small_batches
 from foldsmith.llm.tokens import Encoder
 from foldsmith.operators.ordering import sequential_ids
 from foldsmith.workspace import spread, write_once
 
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 5 << 20
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 SLOTS = "length_class int, first_rank long, end_rank long, per_sequence long, first_sequence long"
@@ -65,6 +66,7 @@ def pack_documents(
     alone, other columns are ignored, and an empty table gives no sequences.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     # Writing the table fixes the numbers, whatever happens to the tasks that gave them out.
     labels = {"piece_id": F.monotonically_increasing_id(), "ids_crc32": F.crc32("ids")}
     pieces = write_once(_cut(docs, encoder, end_id, capacity).withColumns(labels), folder)
@@ -93,7 +95,8 @@ def _cut(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int) -> DataF
         return pa.record_batch({**located, "doc_tokens": totals[owners], "ids": packed})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pieces_of(batch[rows]) for batch in batches for rows in chunks(batch["text"], TEXT_BYTES_AT_ONCE))
+        yield from (pieces_of(batch[rows]) for batch in batches for rows in chunks(batch["text"], TEXT_BYTES_AT_ONCE))
+        release_memory()
 
     return spread(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(cut, PIECES)
 
