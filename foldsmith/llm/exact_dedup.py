@@ -144,7 +144,8 @@ def exact_duplicate_groups(docs: DataFrame, n_batches: int = 2) -> DataFrame:
         snapshots = [Snapshot.write(docs.where(batch == n), scratch.path(f"batch-{n}")) for n in range(n_batches)]
         groups = materialize(_corpus_groups(snapshots))
     digested = docs.select(document_key(), F.sha2(_content(), 256).alias("text_sha256"))
-    rows = digested.withColumn("doc_id", F.col(KEY)["doc_id"]).join(groups, "text_sha256")
+    # Every row has a group. An inner join would test the digest for null, in a second Python worker per task.
+    rows = digested.withColumn("doc_id", F.col(KEY)["doc_id"]).join(groups, "text_sha256", "left")
     # As one struct the two columns get a shuffle of their own, in which a large group is spread by its ids.
     is_first = F.row_number().over(Window.partitionBy(F.struct("doc_id", "text_sha256")).orderBy(KEY)) == 1
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & is_first

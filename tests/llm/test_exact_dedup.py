@@ -11,6 +11,7 @@ from foldsmith.llm import exact_dedup
 from foldsmith.llm.exact_dedup import Snapshot, already_seen, drop_exact_duplicates, exact_duplicate_groups
 from foldsmith.llm.fuse import FuseFilter
 from tests.llm.corpora import bag, documents, odd_rows, passage_rows, prose
+from tests.support import physical_plan
 
 
 def expected_groups(rows):
@@ -31,6 +32,7 @@ def test_the_largest_id_of_each_text_stays(spark, any_limits):
 def test_colliding_digests_are_told_apart_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digest", lambda content: F.xxhash64(content) % 2)
     groups = exact_duplicate_groups(documents(spark, odd_rows()))
+    assert physical_plan(groups).count("ArrowEvalPython") == 1
     assert bag(groups.drop("document")) == bag(expected_groups(odd_rows()))
 
 
