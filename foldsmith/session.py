@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -24,11 +25,14 @@ SESSION_DEFAULTS = {
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP every Python task waits about 40 ms. A cluster's temporary paths may be too long for a socket's name.
+LOCAL_LINUX_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("foldsmith").config(map={**SESSION_DEFAULTS, **(conf or {})})
+    local = LOCAL_LINUX_DEFAULTS if sys.platform == "linux" and (master or "").startswith("local[") else {}
+    builder = SparkSession.builder.appName("foldsmith").config(map={**SESSION_DEFAULTS, **local, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
