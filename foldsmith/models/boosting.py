@@ -10,11 +10,12 @@ from __future__ import annotations
 import heapq
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from py4j.java_gateway import JavaObject
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,8 @@ MARGIN = "margin"
 ROUNDS_PER_CHECKPOINT = 32
 # Keeps the Newton step finite for a row that is confidently wrong, and the log odds of a single label too.
 MIN_CURVATURE = 1e-4
+# Of more features than this, only those that the trees split on are sent to Python.
+NARROW = 128
 RULES = "tree int, node int, feature string, threshold double, value double, base double"
 
 
@@ -83,6 +86,11 @@ class Tree:
             reach(2 * number + 1, right, right_mean, weight * (1 - left_share))
         return cls(splits, {number: rate * mean for number, mean in leaves.items()})
 
+    def on_features(self, positions: Mapping[int, int]) -> Tree:
+        """The same tree for vectors that hold its features at other positions."""
+        splits = {number: (positions[feature], *rest) for number, (feature, *rest) in self.splits.items()}
+        return Tree(splits, self.leaves)
+
     def rows_by_leaf(self, values: np.ndarray) -> dict[int, np.ndarray]:
         reached = {1: np.arange(len(values))}
         for number, (feature, threshold, _) in self.splits.items():
@@ -92,7 +100,7 @@ class Tree:
         return reached
 
 
-def _summed_leaves(trees: Sequence[Tree]) -> Column:
+def _summed_leaves(trees: Sequence[Tree], vectors: str) -> Column:
     def add_up(values: np.ndarray) -> np.ndarray:
         totals = np.zeros((len(values), 1))
         for tree in trees:
@@ -100,7 +108,20 @@ def _summed_leaves(trees: Sequence[Tree]) -> Column:
                 totals[rows] += tree.leaves[leaf]
         return totals
 
-    return on_matrix(add_up, vector_to_array(F.col(FEATURES)))[0] if trees else F.lit(0.0)
+    return on_matrix(add_up, vector_to_array(F.col(vectors)))[0]
+
+
+def _add_leaves(examples: DataFrame, column: str, trees: Sequence[Tree], width: int) -> DataFrame:
+    """Add the values of an example's leaves to one of its columns."""
+    used = sorted({feature for tree in trees for feature, _, _ in tree.splits.values()})
+    if not used:
+        return examples.withColumn(column, F.col(column) + sum(tree.leaves[1] for tree in trees))
+    if width <= NARROW:
+        return examples.withColumn(column, F.col(column) + _summed_leaves(trees, FEATURES))
+    positions = {feature: position for position, feature in enumerate(used)}
+    sliced = VectorSlicer(inputCol=FEATURES, outputCol="_used", indices=used).transform(examples)
+    added = _summed_leaves([tree.on_features(positions) for tree in trees], "_used")
+    return sliced.withColumn(column, F.col(column) + added).drop("_used")
 
 
 @dataclass(frozen=True)
@@ -127,7 +148,8 @@ class BoostedModel:
         return gains / (gains.sum() or 1)
 
     def transform(self, examples: DataFrame) -> DataFrame:
-        return examples.withColumn(SCORE, self.learner.score(self.base + _summed_leaves(self.kept)))
+        margins = _add_leaves(examples.withColumn(SCORE, F.lit(self.base)), SCORE, self.kept, self.n_features)
+        return margins.withColumn(SCORE, self.learner.score(F.col(SCORE)))
 
     def leaves(self) -> Column:
         """An example's leaf in each grown tree, as an array of node numbers."""
@@ -203,12 +225,12 @@ class Booster(ABC):
             rows = rows.unionByName(weighted(held_out).withColumn("is_train", F.lit(False)))
         base, grown, errors, best = self.margin_of(mean_label), [], [], self.rounds
         current = saved = rows.select(ID, LABEL, WEIGHT, FEATURES, "is_train", F.lit(base).alias(MARGIN))
-        n_saved = 0
+        n_saved, width = 0, n_features(train)
         try:
             for number in range(1, self.rounds + 1):
                 grown.append(self._grow(current.where("is_train"), number))
                 current.unpersist()
-                current = saved.withColumn(MARGIN, F.col(MARGIN) + _summed_leaves(grown[n_saved:]))
+                current = _add_leaves(saved, MARGIN, grown[n_saved:], width)
                 if number % ROUNDS_PER_CHECKPOINT == 0:
                     current = saved = materialize(current)
                     n_saved = number
@@ -220,7 +242,7 @@ class Booster(ABC):
                         break
         finally:
             current.unpersist()
-        return BoostedModel(self, base, grown, errors, best, n_features(train))
+        return BoostedModel(self, base, grown, errors, best, width)
 
     def _grow(self, train: DataFrame, number: int) -> Tree:
         score = self.score(F.col(MARGIN))

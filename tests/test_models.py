@@ -127,6 +127,23 @@ def test_margins_carry_over_checkpoints_and_give_the_reported_errors(examples, m
     assert rmse == pytest.approx(model.errors[4])
 
 
+def test_sending_only_the_used_features_changes_neither_trees_nor_scores(examples, monkeypatch):
+    def fitted():
+        model = boosting.BoostedClassifier(rounds=3, rate=0.5, max_depth=1).fit(labelled(examples))
+        return model.grown, model.transform(examples).sort("id").collect()
+
+    trees, scored = fitted()
+    assert {feature for tree in trees for feature, _, _ in tree.splits.values()} == {1}
+    monkeypatch.setattr(boosting, "NARROW", 0)
+    assert fitted() == (trees, scored)
+
+
+def test_boosting_without_any_split_predicts_the_mean(examples):
+    model = boosting.BoostedRegressor(rounds=2, rate=0.5, max_depth=3, min_leaf_rows=10**6).fit(labelled(examples))
+    [(score,)] = model.transform(examples).select("score").distinct().collect()
+    assert score == pytest.approx(examples.agg(F.avg("label")).first()[0])
+
+
 def test_boosted_scores_are_probabilities_and_find_a_small_risky_segment(spark):
     columns = "id", "int(id < 100) AS rare", "pmod(hash(id), 9) AS noise", "int(id % 20 < if(id < 100, 16, 1)) AS y"
     table = FeatureTable.pack(spark.range(10_000).selectExpr(*columns), ["noise", "rare"])
