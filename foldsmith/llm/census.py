@@ -31,7 +31,7 @@ from foldsmith.llm.arrays import Texts, chunks, run_starts
 from foldsmith.llm.documents import KEY, KEY_TYPE, document_key
 from foldsmith.llm.memory import release_memory, use_small_batches
 from foldsmith.settings import Setting
-from foldsmith.workspace import shuffle_partitions
+from foldsmith.workspace import broadcast_if_small, shuffle_partitions
 
 # The text in one group of documents. A task needs about ten times as much memory.
 GROUP_BYTES = Setting("spark.foldsmith.llm.groupBytes", 16 << 20)
@@ -40,6 +40,10 @@ FAN_OUT = Setting("spark.foldsmith.llm.fanOut", 4096)
 
 MAX_COUNT = np.iinfo(np.uint16).max
 CODE_BITS = 32
+# What a row weighs beside its text, so that a group of empty texts is bounded too.
+ROW_BYTES = 32
+# One task writes out at most this many copies of a much repeated row at a time.
+COPIES_PER_LANE = 1024
 PACKETS = "receiver long, sender long, codes binary, counts binary"
 
 # How often each of some fingerprints occurs: 0 if only once or never indexed, and at most MAX_COUNT.
@@ -165,6 +169,28 @@ def _parts(group: pa.Table) -> Iterator[tuple[pa.Array, Texts]]:
             yield batch[KEY][rows], Texts.of(batch["text"][rows])
 
 
+def _with_tickets(docs: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's `KEY`, its `text` and the `ticket` that decides its group; and the size of all rows.
+
+    Rows equal in id and text would all get one ticket. Where they would overfill a group, they are
+    counted and written out again with a ticket each, which a retried task does in the same way.
+    """
+    keyed, n_rows = docs.select(document_key(), "text"), F.count("*").alias("n_rows")
+    sizes = keyed.groupBy(KEY).agg(n_rows, F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES).alias("n_bytes"))
+    overfills = (F.col("n_rows") > 1) & (F.col("n_bytes") > group_bytes)
+    n_bytes, n_overfilling = sizes.agg(F.zeroifnull(F.sum("n_bytes")), F.count_if(overfills)).first()
+    ticketed = keyed.withColumn("ticket", F.xxhash64(KEY))
+    if not n_overfilling:
+        return ticketed, n_bytes
+    overfilling = broadcast_if_small(sizes.where(overfills).select(KEY))
+    counted = keyed.join(overfilling, KEY, "left_semi").groupBy(KEY, "text").agg(n_rows)
+    firsts = F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1, F.lit(COPIES_PER_LANE)))
+    lanes = counted.withColumn("first", firsts).repartition(shuffle_partitions(docs.sparkSession), KEY, "first")
+    numbers = F.explode(F.sequence("first", F.least(F.col("first") + COPIES_PER_LANE, "n_rows") - 1))
+    copies = lanes.withColumn("copy", numbers).select(KEY, "text", F.xxhash64(KEY, "copy").alias("ticket"))
+    return ticketed.join(overfilling, KEY, "left_anti").unionByName(copies), n_bytes
+
+
 def describe_with_frequencies(
     docs: DataFrame,
     fingerprint: Callable[[Texts], tuple[np.ndarray, np.ndarray | bool]],
@@ -180,7 +206,7 @@ def describe_with_frequencies(
     spark, schema = docs.sparkSession, f"{KEY} {KEY_TYPE}, {columns}"
     use_small_batches(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows, n_bytes = _with_tickets(docs, GROUP_BYTES.get(spark))
     hop = _Hop.first(max(shuffle_partitions(spark), math.ceil(n_bytes / GROUP_BYTES.get(spark))), FAN_OUT.get(spark))
 
     def ask(group: pa.Table) -> pa.Table:
@@ -198,6 +224,5 @@ def describe_with_frequencies(
         release_memory()
         return pa.concat_tables(results).combine_chunks()
 
-    keyed = docs.select(document_key(), "text")
-    groups = keyed.withColumn("receiver", F.pmod(F.xxhash64(KEY), F.lit(hop.n_nodes)))
+    groups = rows.select(KEY, "text", F.pmod("ticket", F.lit(hop.n_nodes)).alias("receiver"))
     return _with_replies(groups, hop.answer(groups.groupBy("receiver").applyInArrow(ask, PACKETS)), conclude, schema)
