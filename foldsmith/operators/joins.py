@@ -1,7 +1,9 @@
-"""Left joins that attach one value per key and stay balanced when one key holds most rows."""
+"""Joins that attach one value per key and stay balanced when one key holds most rows."""
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -14,8 +16,6 @@ from foldsmith.functions.sqltext import quoted
 from foldsmith.settings import BROADCAST_BYTES, PIECES_PER_PARTITION, ROWS_PER_RANGE
 from foldsmith.workspace import shuffle_partitions, store
 
-# With this many of the commonest keys salted, no other key holds even 1/MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 1024
 LANE = "_lane"
 
 
@@ -37,41 +37,81 @@ class Lookup:
         return self.n_bytes <= BROADCAST_BYTES.get(self.rows.sparkSession)
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys, null included, that have too many rows for one task, and over how many `lanes` each is spread.
+
+    A join is cut into a few pieces per shuffle partition. Fewer keys than that can be larger than a piece,
+    so the list grows with the cluster and not with the data, and yet leaves out no key that matters.
+    """
+
+    types: Sequence[str]
+    lanes: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        types = _types(rows, keys)
+        return cls._largest(rows.groupBy(F.expr(_digest(keys, types))).agg(F.count("*").alias("n")), types)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], n_rows: str) -> HotKeys:
+        """Without a shuffle, from a table that already says how many rows each key has."""
+        types = _types(counts, keys)
+        return cls._largest(counts.select(F.expr(_digest(keys, types)), F.col(n_rows).alias("n")), types)
+
+    @classmethod
+    def _largest(cls, counts: DataFrame, types: Sequence[str]) -> HotKeys:
+        spark = counts.sparkSession
+        n_pieces, least = PIECES_PER_PARTITION * shuffle_partitions(spark), ROWS_PER_RANGE.get(spark)
+        largest = dict(counts.where(F.col("n") > least).orderBy(F.desc("n")).take(n_pieces))
+        per_lane = max(least, sum(largest.values()) / n_pieces)
+        lanes = {digest: 2 ** math.ceil(math.log2(n / per_lane)) for digest, n in largest.items() if n > per_lane}
+        return cls(types, lanes)
+
+    def _n_lanes(self, keys: Sequence[str]) -> Column:
+        """Lanes come in powers of two, so a row's number of them takes only a few lookups in sets."""
+        digest, by_lanes = _digest(keys, self.types), defaultdict(list)
+        for key, n_lanes in self.lanes.items():
+            by_lanes[n_lanes].append(f"{key}L")
+        cases = (f"WHEN {digest} IN ({', '.join(listed)}) THEN {n_lanes}L" for n_lanes, listed in by_lanes.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1L END")
+
+    def join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join by a shuffle, with a hot key's `rows` dealt over its lanes and its entry in `table` copied to each."""
+        if not self.lanes:
+            return rows.join(table, list(keys), how)
+        # The lane depends on a row's content only, so a retried task sends the row to the same place.
+        salted = rows.withColumn(LANE, F.pmod(F.expr("xxhash64(*)"), self._n_lanes(keys)))
+        copies = table.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._n_lanes(keys) - 1)))
+        return salted.join(copies.hint("merge"), [*keys, LANE], how).drop(LANE)
+
+
+def _types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [dict(rows.dtypes)[key] for key in keys]
+
+
+def _digest(keys: Sequence[str], types: Sequence[str]) -> str:
+    """SQL for a hash on which both sides of a join agree, even if their keys differ in type."""
+    casts = (f"try_cast({quoted(key)} AS {data_type})" for key, data_type in zip(keys, types, strict=True))
+    return f"xxhash64({', '.join(casts)})"
+
+
 def enrich(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join each lookup on its keys. Rows without a match, or with a null key, get nulls.
 
     A lookup within the broadcast limit is broadcast, and `rows` don't move. A larger one is joined
-    by a shuffle in which the rows of the commonest keys are spread over all tasks.
+    by a shuffle in which the rows of every hot key are spread over several tasks.
     """
     enriched = rows
     for lookup in lookups:
         if lookup.fits_broadcast:
             enriched = enriched.join(F.broadcast(lookup.rows), list(lookup.keys), "left")
         else:
-            enriched = _salted_join(enriched, lookup, _lanes(rows, lookup.keys))
+            enriched = HotKeys.of(rows, lookup.keys).join(enriched, lookup.rows.hint("merge"), lookup.keys, "left")
     added = [name for lookup in lookups for name in lookup.rows.columns if name not in lookup.keys]
     return enriched.selectExpr(*map(quoted, [*rows.columns, *added]))
 
 
-def _lanes(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Over how many tasks to spread a key of `rows`, null included, as either side of a join can tell."""
-    spark, types = rows.sparkSession, dict(rows.dtypes)
-    digest = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
-    counts = rows.groupBy(F.expr(digest).alias("digest")).agg(F.count("*").alias("n"))
-    hot = counts.where(F.col("n") > ROWS_PER_RANGE.get(spark)).orderBy(F.desc("n")).take(MAX_HOT_KEYS)
-    if not hot:
-        return F.lit(1).cast("long")
-    listed = ", ".join(f"{key.digest}L" for key in hot)
-    return F.expr(f"if({digest} IN ({listed}), {PIECES_PER_PARTITION * shuffle_partitions(spark)}L, 1L)")
-
-
-def _salted_join(rows: DataFrame, lookup: Lookup, lanes: Column) -> DataFrame:
-    # The lane depends on a row's content only, so a retried task sends the row to the same place.
-    salted = rows.withColumn(LANE, F.pmod(F.expr("xxhash64(*)"), lanes))
-    copies = lookup.rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.join(copies.hint("merge"), [*lookup.keys, LANE], "left").drop(LANE)
-
-
 def keep_matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """The rows whose key the lookup holds."""
     marked = replace(lookup, rows=lookup.rows.select(*lookup.keys, F.lit(True).alias("_matched")))

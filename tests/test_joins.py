@@ -1,10 +1,11 @@
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from foldsmith.operators.joins import Lookup, enrich, groups_with_member
+from foldsmith.operators.joins import HotKeys, Lookup, enrich, groups_with_member
 from foldsmith.operators.target_statistics import KeySet, attach_group_statistics, out_of_fold_statistics
 from foldsmith.workspace import store
 from tests.support import physical_plan
@@ -40,6 +41,22 @@ def test_a_large_lookup_is_shuffled_with_hot_and_null_keys_spread_out(spark, row
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_every_hot_key_gets_lanes_in_proportion_to_its_rows(spark, cluster_sized):
+    counts = spark.range(5000).selectExpr("id AS key", "if(id = 0, 4000, if(id < 2000, 60, 20)) AS n")
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 4000)
+    try:
+        assert Counter(HotKeys.from_counts(counts, ["key"], "n").lanes.values()) == {256: 1, 4: 1999}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+
+
+def test_hot_keys_serve_an_inner_join_under_other_names(rows, lookup, cluster_sized):
+    left, right = (side.withColumnRenamed("key", "other") for side in (rows, lookup.rows))
+    joined = HotKeys.of(rows, ["key"]).join(left, right, ["other"])
+    assert joined.sort("id").collect() == left.join(right, "other").sort("id").collect()
+
+
 def test_measured_sizes_include_texts_and_nested_values(spark):
     stored = store(spark.range(10).selectExpr("array(named_struct('text', repeat('x', 1000)), NULL) AS nested"))
     assert stored.n_rows == 10
