@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldsmith.llm.arrays import Texts, chunks, run_starts
-from foldsmith.llm.documents import KEY, KEY_TYPE, document_key
+from foldsmith.llm.documents import KEY, KEY_TYPE, document_key, write_out_copies
 from foldsmith.llm.memory import release_memory, use_small_batches
 from foldsmith.settings import Setting
 from foldsmith.workspace import broadcast_if_small, shuffle_partitions
@@ -42,8 +42,6 @@ MAX_COUNT = np.iinfo(np.uint16).max
 CODE_BITS = 32
 # What a row weighs beside its text, so that a group of empty texts is bounded too.
 ROW_BYTES = 32
-# One task writes out at most this many copies of a much repeated row at a time.
-COPIES_PER_LANE = 1024
 PACKETS = "receiver long, sender long, codes binary, counts binary"
 
 # How often each of some fingerprints occurs: 0 if only once or never indexed, and at most MAX_COUNT.
@@ -184,10 +182,7 @@ def _with_tickets(docs: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
         return ticketed, n_bytes
     overfilling = broadcast_if_small(sizes.where(overfills).select(KEY))
     counted = keyed.join(overfilling, KEY, "left_semi").groupBy(KEY, "text").agg(n_rows)
-    firsts = F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1, F.lit(COPIES_PER_LANE)))
-    lanes = counted.withColumn("first", firsts).repartition(shuffle_partitions(docs.sparkSession), KEY, "first")
-    numbers = F.explode(F.sequence("first", F.least(F.col("first") + COPIES_PER_LANE, "n_rows") - 1))
-    copies = lanes.withColumn("copy", numbers).select(KEY, "text", F.xxhash64(KEY, "copy").alias("ticket"))
+    copies = write_out_copies(counted).select(KEY, "text", F.xxhash64(KEY, "copy").alias("ticket"))
     return ticketed.join(overfilling, KEY, "left_anti").unionByName(copies), n_bytes
 
 

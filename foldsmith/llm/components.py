@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.llm.arrays import mix
+from foldsmith.operators.joins import HotKeys
 from foldsmith.workspace import materialize
 
 BATCHES_AT_ONCE = 100
@@ -39,7 +40,8 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     if ties.isEmpty():
         return roots.select("node", F.col("root").alias("component"))
     coarser = connected_components(ties.distinct(), level + 1).withColumnRenamed("node", "root")
-    return roots.join(coarser, "root", "left").select("node", F.coalesce("component", "root").alias("component"))
+    labelled = HotKeys.of(roots, ["root"]).join(roots.drop("roots"), coarser, ["root"], "left")
+    return labelled.select("node", F.coalesce("component", "root").alias("component"))
 
 
 def _local_roots(ends: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:

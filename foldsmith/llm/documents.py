@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.workspace import broadcast_if_small
+from foldsmith.workspace import broadcast_if_small, shuffle_partitions
 
 KEY = "document"
 KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
+# One task writes out at most this many copies of a much repeated row at a time.
+COPIES_PER_LANE = 1024
 
 
 def whole_text() -> Column:
@@ -48,13 +50,22 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return keyed.join(findings.withColumnRenamed(KEY, key), key, "left").drop(key)
 
 
+def write_out_copies(counted: DataFrame) -> DataFrame:
+    """Undo a count by `KEY`: repeat each row `n_rows` times, numbered as `copy` from 0, and many on many tasks."""
+    n_rows = F.col("n_rows")
+    firsts = F.explode(F.sequence(F.lit(0), n_rows - 1, F.lit(COPIES_PER_LANE)))
+    lanes = counted.withColumn("first", firsts).repartition(shuffle_partitions(counted.sparkSession), KEY, "first")
+    numbers = F.explode(F.sequence("first", F.least(F.col("first") + COPIES_PER_LANE, n_rows) - 1))
+    return lanes.withColumn("copy", numbers).drop("first", "n_rows")
+
+
 def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One row of each document that is kept. `decisions` has `KEY` and `kept` for every row of `docs`.
+    """One row of each document that is kept. `decisions` has each document's `KEY`, `kept` and `n_rows`.
 
     Only the documents that go or repeat are joined back, so while those are few no text moves.
     """
     kept = free_name(docs, "kept")
-    tallies = decisions.groupBy(KEY).agg(F.bool_or("kept").alias(kept), F.count("*").alias("n_rows"))
+    tallies = decisions.select(KEY, F.col("kept").alias(kept), "n_rows")
     exceptions = broadcast_if_small(tallies.where(~F.col(kept) | (F.col("n_rows") > 1)).drop("n_rows"))
     marked = attach(docs, exceptions)
     survivors = marked.where(F.isnull(kept)).drop(kept)

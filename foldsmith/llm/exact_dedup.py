@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldsmith.batches import on_batches
-from foldsmith.llm.documents import KEY, document_key, keep_once, whole_text
+from foldsmith.llm.documents import KEY, document_key, keep_once, whole_text, write_out_copies
 from foldsmith.llm.fuse import FuseFilter
 from foldsmith.llm.memory import use_small_batches
+from foldsmith.operators.joins import HotKeys
 from foldsmith.settings import Setting
 from foldsmith.sources import storage
 from foldsmith.workspace import Scratch, broadcast_if_small, materialize, shuffle_partitions, write_once
@@ -131,27 +132,35 @@ def _corpus_groups(snapshots: Sequence[Snapshot]) -> DataFrame:
     )
 
 
-def exact_duplicate_groups(docs: DataFrame, n_batches: int = 2) -> DataFrame:
-    """Group the equal texts of a whole corpus, taking it in as `n_batches` batches one after the other.
-
-    More batches mean smaller shuffles and more scans, and the same result. It has a row per row of `docs`:
-    `KEY`, `doc_id`, `keep_id` (the largest id with that text, null if all are null), `group_size`, `kept`
-    and `text_sha256`. Exactly one row of a group is kept, even if several have its `keep_id`. See
-    `documents` for the other odd cases.
-    """
+def _decide(docs: DataFrame, n_batches: int) -> DataFrame:
+    """A row per document, however often it is repeated: its `n_rows`, its group, and whether it is `kept`."""
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(n_batches))
     with Scratch(docs.sparkSession, "snapshots") as scratch:
         snapshots = [Snapshot.write(docs.where(batch == n), scratch.path(f"batch-{n}")) for n in range(n_batches)]
         groups = materialize(_corpus_groups(snapshots))
     digested = docs.select(document_key(), F.sha2(_content(), 256).alias("text_sha256"))
+    counted = digested.groupBy(KEY, "text_sha256").agg(F.count("*").alias("n_rows"))
     # Every row has a group. An inner join would test the digest for null, in a second Python worker per task.
-    rows = digested.withColumn("doc_id", F.col(KEY)["doc_id"]).join(groups, "text_sha256", "left")
+    grouped = HotKeys.from_counts(groups, ["text_sha256"], "group_size").join(counted, groups, ["text_sha256"], "left")
     # As one struct the two columns get a shuffle of their own, in which a large group is spread by its ids.
     is_first = F.row_number().over(Window.partitionBy(F.struct("doc_id", "text_sha256")).orderBy(KEY)) == 1
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & is_first
-    return rows.select(KEY, "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+    return grouped.withColumn("doc_id", F.col(KEY)["doc_id"]).withColumn("kept", kept)
+
+
+def exact_duplicate_groups(docs: DataFrame, n_batches: int = 2) -> DataFrame:
+    """Group the equal texts of a whole corpus, taking it in as `n_batches` batches one after the other.
+
+    More batches mean smaller shuffles and more scans, and the same result. It has a row per row of `docs`:
+    `KEY`, `doc_id`, `keep_id` (the largest id with that text, null if all are null), `group_size`, `kept`
+    and `text_sha256`. Exactly one row of a group is kept, even if several have its `keep_id`. See
+    `documents` for the other odd cases.
+    """
+    kept = (F.col("kept") & (F.col("copy") == 0)).alias("kept")
+    rows = write_out_copies(_decide(docs, n_batches))
+    return rows.select(KEY, "doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, n_batches: int = 2) -> DataFrame:
     """Keep one row of each text, that with the largest id, with all its columns."""
-    return keep_once(docs, exact_duplicate_groups(docs, n_batches))
+    return keep_once(docs, _decide(docs, n_batches))

@@ -28,6 +28,7 @@ from foldsmith.llm.arrays import Texts, mix, rolling_hashes, run_starts
 from foldsmith.llm.census import Frequency, describe_with_frequencies
 from foldsmith.llm.components import connected_components
 from foldsmith.llm.documents import KEY, keep_once
+from foldsmith.operators.joins import HotKeys
 from foldsmith.settings import Setting
 from foldsmith.workspace import Scratch, materialize
 
@@ -112,11 +113,19 @@ class _Sets:
         described = describe_with_frequencies(docs, similarity.fingerprints, similarity.profiles, PROFILE)
         profiles = scratch.table("profiles", described)
         same = [F.first(name).alias(name) for name in ("n_shingles", "shared", "prefixes")]
-        distinct = profiles.where("digest IS NOT NULL").groupBy("digest").agg(F.min(KEY).alias("leader"), *same)
+        copies = profiles.where("digest IS NOT NULL").groupBy("digest")
+        distinct = copies.agg(F.min(KEY).alias("leader"), F.count("*").alias("n_rows"), *same)
         # Writing the table fixes the numbers, whatever happens to the tasks that gave them out.
         numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "n_shared": F.size("shared")})
         return cls(similarity, profiles, scratch.table("sets", numbered))
 
+    def rows_with(self, leaders: DataFrame) -> DataFrame:
+        """Each row's `KEY`, `n_shingles` and `leader`: the one listed for its `digest`, or without a digest itself."""
+        rows = self.profiles.select(KEY, "n_shingles", "digest")
+        copied = HotKeys.from_counts(self.distinct, ["digest"], "n_rows")
+        led = copied.join(rows.where("digest IS NOT NULL"), leaders.select("digest", "leader"), ["digest"])
+        return led.unionByName(rows.where("digest IS NULL").withColumn("leader", F.col(KEY))).drop("digest")
+
     def postings(self) -> DataFrame:
         """One row per set and shingle of its first prefix, beside the shingle's `hub` and its `n_sets`.
 
@@ -134,17 +143,19 @@ class _Sets:
             F.min("n_shingles").alias("smallest"),
             F.count("*").alias("n_sets"),
         )
-        shared = postings.join(materialize(buckets.where("n_sets > 1")), "shingle")
+        shared = _with_summaries(postings, buckets.where("n_sets > 1"), "shingle")
         return materialize(shared.where("reach >= smallest AND node != hub.node").drop("smallest"))
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """The linked ones among the pairs `a`, `b` of sets, with their `similarity`."""
         numerator, denominator = self.similarity.ratio
+        candidates = materialize(candidates.distinct())
+        hubs = _hubs(candidates)
 
         def fetch(pairs: DataFrame, **columns: Column) -> DataFrame:
             for side in "ab":
                 named = (column.alias(f"{name}_{side}") for name, column in columns.items())
-                pairs = pairs.join(self.distinct.select(F.col("node").alias(side), *named), side)
+                pairs = hubs.join(pairs, self.distinct.select(F.col("node").alias(side), *named), [side])
             return pairs
 
         def prefix(side: str, order: int) -> Column:
@@ -153,7 +164,7 @@ class _Sets:
 
         n_further = self.similarity.n_orders - 1
         further = F.slice("prefixes", 2, n_further)
-        pairs = fetch(candidates.distinct(), size=F.col("n_shingles"), n_shared=F.col("n_shared"), prefixes=further)
+        pairs = fetch(candidates, size=F.col("n_shingles"), n_shared=F.col("n_shared"), prefixes=further)
         needed = F.expr(f"((size_a + size_b) * {numerator} - 1) div {numerator + denominator} + 1")
         filters = (F.arrays_overlap(prefix("a", order), prefix("b", order)) for order in range(n_further))
         survivors = pairs.withColumn("needed", needed).where(reduce(and_, filters, F.lit(True)))
@@ -163,6 +174,17 @@ class _Sets:
         return compared.where(overlap >= F.col("needed")).select("a", "b", similarity.alias("similarity"))
 
 
+def _hubs(pairs: DataFrame) -> HotKeys:
+    """The sets that are an end of very many pairs."""
+    return HotKeys.of(pairs.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
+
+
+def _with_summaries(rows: DataFrame, summaries: DataFrame, key: str) -> DataFrame:
+    """The rows whose key has a summary, beside it. A summary's `n_sets` says how many rows have its key."""
+    stored = materialize(summaries)
+    return HotKeys.from_counts(stored, [key], "n_sets").join(rows, stored, [key])
+
+
 def _in_reach(a: Column, b: Column) -> Column:
     return (a["n_shingles"] <= b["reach"]) & (b["n_shingles"] <= a["reach"])
 
@@ -181,8 +203,8 @@ def _pairs_across_components(postings: DataFrame) -> DataFrame:
     sizes = postings.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     n_lanes = F.ceil((F.sum("n") - F.max("n")) / SETS_PER_LANE.get(postings.sparkSession))
     largest = F.max(F.struct("n", "component"))["component"]
-    mixed = sizes.groupBy("shingle").agg(largest.alias("largest"), n_lanes.alias("n_lanes")).where("n_lanes > 0")
-    members = postings.join(materialize(mixed), "shingle")
+    mixed = sizes.groupBy("shingle").agg(largest.alias("largest"), n_lanes.alias("n_lanes"), F.sum("n").alias("n_sets"))
+    members = _with_summaries(postings, mixed.where("n_lanes > 0"), "shingle")
     is_outside = F.col("component") != F.col("largest")
     member = F.struct("node", "n_shingles", "reach", "component", is_outside.alias("is_outside"))
     own_lane, all_lanes = F.pmod(F.xxhash64("node"), "n_lanes"), F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
@@ -214,16 +236,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         sets = _Sets.of(docs, similarity, scratch)
         labelled = sets.distinct.join(_components(sets), "node", "left")
         members = labelled.select("digest", "leader", F.coalesce("component", "node").alias("component"))
-        leaders = materialize(members.groupBy("component").agg(F.min("leader").alias("leader")))
-        rows = sets.profiles.join(members.drop("leader").join(leaders, "component"), "digest", "left")
-        leader = F.coalesce("leader", KEY)
+        leaders = members.groupBy("component").agg(F.min("leader").alias("leader"), F.count("*").alias("n_sets"))
+        rows, leader = sets.rows_with(_with_summaries(members.drop("leader"), leaders, "component")), F.col("leader")
         outcome = leader["doc_id"].alias("component_id"), (leader == F.col(KEY)).alias("kept")
         return materialize(rows.select(KEY, f"{KEY}.doc_id", "n_shingles", *outcome))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group of near duplicates, that of its first document, with all its columns."""
-    return keep_once(docs, near_duplicate_groups(docs, similarity))
+    documents = near_duplicate_groups(docs, similarity).groupBy(KEY, "kept")
+    return keep_once(docs, documents.agg(F.count("*").alias("n_rows")))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -236,12 +258,12 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         sets = _Sets.of(docs, similarity, scratch)
         postings = sets.postings().withColumn("component", F.col("node"))
-        found = _pairs_with_hubs(postings).union(_pairs_across_components(postings))
-        links = sets.verify(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+        found = _pairs_with_hubs(postings).union(_pairs_across_components(postings.drop("hub", "n_sets")))
+        links = materialize(sets.verify(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))))
+        hubs = _hubs(links)
         for side in "ab":
-            links = links.join(sets.distinct.select("node", "leader").toDF(side, f"leader_{side}"), side)
+            links = hubs.join(links, sets.distinct.select("node", "leader").toDF(side, f"leader_{side}"), [side])
         ids = (pick("leader_a", "leader_b")["doc_id"] for pick in (F.least, F.greatest))
-        rows = sets.profiles.join(sets.distinct.select("digest", "leader"), "digest", "left")
-        members = rows.select(f"{KEY}.doc_id", F.coalesce("leader", KEY)["doc_id"].alias("representative_id"))
+        members = sets.rows_with(sets.distinct).selectExpr(f"{KEY}.doc_id", "leader.doc_id AS representative_id")
         pairs = links.select(*ids, "similarity").toDF("doc_id", "other_id", "similarity")
         return materialize(pairs), materialize(members)

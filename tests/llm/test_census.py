@@ -13,7 +13,7 @@ from tests.llm.corpora import bag, documents, prose
 
 @pytest.fixture(autouse=True)
 def small_groups(spark, monkeypatch):
-    monkeypatch.setattr(census, "COPIES_PER_LANE", 64)
+    monkeypatch.setattr("foldsmith.llm.documents.COPIES_PER_LANE", 64)
     spark.conf.set(census.GROUP_BYTES.key, 10_000)
     yield
     spark.conf.unset(census.GROUP_BYTES.key)

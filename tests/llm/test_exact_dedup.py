@@ -1,7 +1,7 @@
 """Exact deduplication, its snapshots and their filters."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -29,6 +29,15 @@ def test_the_largest_id_of_each_text_stays(spark, any_limits):
     assert bag(exact_duplicate_groups(documents(spark, rows), 3).drop("document")) == bag(expected_groups(rows))
 
 
+def test_a_text_with_many_copies_and_a_much_repeated_row(spark, any_limits, monkeypatch):
+    monkeypatch.setattr("foldsmith.llm.documents.COPIES_PER_LANE", 16)
+    rows = [*((n, "Hot") for n in range(500)), *[(500, "hot")] * 700, *[(None, "unnamed")] * 33, (501, "cold")]
+    groups = exact_duplicate_groups(documents(spark, rows)).drop("document")
+    found = groups.select("*", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in found) == bag(expected_groups(rows))
+    assert max(Counter(row[-1] for row in found if row.doc_id == 500).values()) < 700 / 3
+
+
 def test_colliding_digests_are_told_apart_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digest", lambda content: F.xxhash64(content) % 2)
     groups = exact_duplicate_groups(documents(spark, odd_rows()))
