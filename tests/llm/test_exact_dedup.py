@@ -56,6 +56,15 @@ def test_a_new_batch_is_screened_against_reopened_snapshots(spark, tmp_path):
     assert 5 <= earlier.screen(incoming).count() < 20
 
 
+def test_snapshots_fold_only_a_to_z_and_send_no_text_through_python(spark, tmp_path, monkeypatch):
+    plans, write = [], exact_dedup.write_once
+    monkeypatch.setattr(exact_dedup, "write_once", lambda *args: plans.append(physical_plan(args[0])) or write(*args))
+    docs = documents(spark, list(enumerate(["PLAIN I", "ÉCOLE İ \u212a 😀Z", None])))
+    texts = Snapshot.write(docs, f"{tmp_path}/snapshot").texts
+    assert {row.content for row in texts.collect()} == {"plain i", "École İ \u212a 😀z", ""}
+    assert "Python" not in plans[0]
+
+
 def test_dropping_keeps_whole_rows(spark):
     docs = documents(spark, [(1, "a"), (2, "A"), (2, "A"), (None, "b"), (3, None), (4, "")])
     kept = drop_exact_duplicates(docs)
