@@ -47,12 +47,15 @@ FORMAT_RULES = (
 RULES = GENERIC_RULES + FORMAT_RULES
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: TrigramIndex | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: TrigramIndex | None = None, whole_matches: bool = False
+) -> DataFrame:
     """One row per secret: `KEY`, `doc_id`, `kind`, `start` and `end` (characters from 0, end exclusive).
 
     A rule is verified on the documents that satisfy its trigram query, or on all if it has no mandatory
     trigram. Pass a stored `index` of the same documents to try new rules without indexing again. A null
     text has no secrets, rows equal in id and text are reported once, and other columns are ignored.
+    With `whole_matches` a span starts where its match does, such as at the name that a secret is assigned to.
     """
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     if not 0 < len(queries) == len(rules):
@@ -63,7 +66,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: TrigramI
 
     def verified(rule: Rule) -> Column:
         is_candidate = F.array_contains("satisfied", rule.kind) if rule.kind in indexed else F.lit(True)
-        return F.when(is_candidate, F.when(F.col("text").rlike(rule.pattern), _matches(rule)))
+        return F.when(is_candidate, F.when(F.col("text").rlike(rule.pattern), _matches(rule, whole_matches)))
 
     matches = marked.select(KEY, F.inline(F.flatten(F.array_compact(F.array(*map(verified, rules))))))
     end = F.sum("advance").over(Window.partitionBy(KEY, "kind").orderBy("ordinal"))
@@ -71,7 +74,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: TrigramI
     return located.select(KEY, f"{KEY}.doc_id", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
 
 
-def _matches(rule: Rule) -> Column:
+def _matches(rule: Rule, whole_matches: bool) -> Column:
     """A rule's matches in `text`, each with the `advance` from the end of the previous one to its own end."""
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
@@ -85,7 +88,7 @@ def _matches(rule: Rule) -> Column:
             F.lit(rule.kind).alias("kind"),
             ordinal.alias("ordinal"),
             (F.length(part["gap"]) + F.length(part["whole"])).alias("advance"),
-            F.length(part["secret"]).alias("length"),
+            F.length(part["whole" if whole_matches else "secret"]).alias("length"),
             (F.length(part["secret"]) >= rule.min_length).alias("is_secret"),
         )
 

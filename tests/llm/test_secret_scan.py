@@ -51,7 +51,7 @@ def test_a_full_index_serves_new_rules_and_narrows_the_candidates(spark):
 def test_the_report_lists_spans_by_start_and_then_by_rule(spark, tmp_path):
     rows = [(1, "😀 Token = '" + "ab" * 16 + "' AKIAEXAMPLEEXAMP AKIASHORT xoxb-0000000000"), (None, None)] * 2
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    generic = "assign:11:43,hex:11:43,access:45:61"
+    generic = "assign:2:43,hex:11:43,access:45:61"
     expected = [
         (1, 1, 1, 1, hashlib.sha256(generic.encode()).hexdigest(), generic + ",slack:72:87"),
         (None, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
@@ -59,6 +59,11 @@ def test_the_report_lists_spans_by_start_and_then_by_rule(spark, tmp_path):
     assert bag(jobs.secret_scan(spark, str(tmp_path))) == bag(expected * 2)
 
 
+def test_a_whole_match_starts_at_the_name_but_only_its_value_counts_for_length(spark):
+    docs = documents(spark, [(1, "password = short é api_key: 'made-up-0'")])
+    assert bag(find_secrets(docs, whole_matches=True).drop("document")) == bag([(1, "assign", 19, 38)])
+
+
 def test_an_empty_table_has_no_secrets(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
 
