@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.batches import from_matrix, on_batches, small_table, to_matrix
+from foldsmith.batches import from_matrix, on_batches, small_table, to_matrix, use_small_batches
 from foldsmith.llm.arrays import chunks
-from foldsmith.llm.memory import release_memory, use_small_batches
+from foldsmith.llm.memory import release_memory
 from foldsmith.workspace import materialize
 
 UNDETERMINED = "und"

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldsmith.batches import on_batches, small_table
+from foldsmith.batches import on_batches, small_table, use_small_batches
 from foldsmith.llm.arrays import chunks, ragged_range
 from foldsmith.llm.cutting_stock import length_classes, plan_patterns
-from foldsmith.llm.memory import release_memory, use_small_batches
+from foldsmith.llm.memory import release_memory
 from foldsmith.llm.tokens import Encoder
 from foldsmith.operators.ordering import sequential_ids
 from foldsmith.workspace import spread, write_once
