@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.batches import use_small_batches
 from foldsmith.functions.randomness import DEFAULT_SEED
 from foldsmith.operators import images
 from foldsmith.operators.splits import number_batches
@@ -19,7 +20,8 @@ SIDE, CROP_SIDE = 16, 14
 
 
 def whole_photos(photos: DataFrame) -> DataFrame:
-    """The photos that arrived in one piece, spread out for pixel work."""
+    """The photos that arrived in one piece, spread out for pixel work and sent to it a few megabytes at a time."""
+    use_small_batches(photos.sparkSession)
     return spread(photos.where(images.is_whole()), KEY)
 
 
