@@ -9,7 +9,7 @@ from foldsmith.batches import small_table
 from foldsmith.functions.randomness import DEFAULT_SEED
 from foldsmith.functions.scalar import case_label, log_target
 from foldsmith.models.boosting import BoostedModel, BoostedRegressor, rmse_by_round
-from foldsmith.models.examples import ID, MISSING_APART, SCORE, labelled, training_examples, with_vectors
+from foldsmith.models.examples import ID, MISSING_APART, SCORE, as_examples, labelled, training_examples, with_vectors
 from foldsmith.models.validation import ranked_importances
 from foldsmith.models.zones import fit_zones
 from foldsmith.operators.features import FeatureTable
@@ -92,8 +92,7 @@ def trip_duration_prediction(spark: SparkSession, data_dir: str, output_dir: str
     output = JobOutput(spark, "trip_duration_prediction", output_dir)
     features = trip_features(load_trips(spark, data_dir), load_table(spark, data_dir, "trip_routes"))
     table = FeatureTable.pack(features, features.drop(KEY, DURATION, LABEL).columns).materialized()
-    with training_examples(table, KEY, LABEL, MISSING_APART) as examples:
-        model = DURATION_MODEL.fit(*_fit_and_valid(examples))
+    model = DURATION_MODEL.fit(*_fit_and_valid(as_examples(table, KEY, LABEL, MISSING_APART)))
     _keep(output, model, table)
 
     usage = F.when(F.col(LABEL).isNull(), "test").otherwise(_usage()).alias("usage")
