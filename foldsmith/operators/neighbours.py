@@ -26,6 +26,7 @@ from foldsmith.workspace import Stored, materialize, spread, store
 MAX_CELLS = 16_384
 SAMPLES_PER_CELL = 64
 LEAF_SIZE = 128
+QUERIES_PER_BLOCK = 2_048
 NEIGHBOURS = "array<struct<squared_distance: double, id: long, label: int>>"
 
 
@@ -83,13 +84,21 @@ class Boxes:
 
 
 def _best_in_cell(k: int, queries: pa.Table, sites: pa.Table) -> pa.Table:
-    """The `k` nearest sites of each query, among those of one cell."""
+    """The `k` nearest sites of each query, among those of one cell. Only one block's candidates are held at a time."""
+    boxes = Boxes(to_matrix(sites["point"]), LEAF_SIZE) if len(queries) and len(sites) else None
+    blocks = (queries.slice(start, QUERIES_PER_BLOCK) for start in range(0, len(queries) or 1, QUERIES_PER_BLOCK))
+    return pa.concat_tables(_best_for_block(k, block, sites, boxes) for block in blocks)
+
+
+def _best_for_block(k: int, queries: pa.Table, sites: pa.Table, boxes: Boxes | None) -> pa.Table:
     found = [np.empty(0, dtype) for dtype in (np.int64, np.int64, np.float64)]
-    if len(queries) and len(sites):
-        points, boxes = to_matrix(queries["point"]), Boxes(to_matrix(sites["point"]), LEAF_SIZE)
+    if boxes:
+        points = to_matrix(queries["point"])
         reach, close = boxes.reach(points, k), []
         for box, members in boxes.reached(points, reach):
             distances = boxes.squared_distances(points[members], box)
+            if distances.shape[1] >= k:
+                reach[members] = np.minimum(reach[members], np.partition(distances, k - 1, axis=1)[:, k - 1])
             query, site = np.nonzero(distances <= reach[members, None])
             close.append((members[query], boxes.order[box][site], distances[query, site]))
         found = [np.concatenate(part) for part in zip(*close)]
