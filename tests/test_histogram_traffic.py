@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldsmith.models import growth
+from foldsmith.models.boosting import BoostedClassifier
 from foldsmith.models.examples import as_examples
 from foldsmith.models.forests import BinnedForest
 from foldsmith.models.validation import binned_folds
@@ -60,3 +61,8 @@ def test_a_level_too_large_for_memory_is_grown_in_turns(layouts, monkeypatch):
 @pytest.mark.parametrize("n_partitions", [9, 45, 4500])
 def test_a_level_of_many_nodes_is_tallied_in_as_few_shares_as_keep_the_cores_busy(n_partitions):
     assert growth._layout(n_partitions, cores=12, n_trees=40, n_slots=10**8) == (3, 4)
+
+
+def test_weighted_boosting_sends_one_histogram_for_several_partitions(layouts, monkeypatch):
+    learner = BoostedClassifier(rounds=2, rate=0.5, max_depth=2, min_leaf_rows=20, row_share=0.7, positive_weight=5.0)
+    assert_same_scores_from_few_histograms(layouts, learner, monkeypatch)
