@@ -66,3 +66,8 @@ def test_a_level_of_many_nodes_is_tallied_in_as_few_shares_as_keep_the_cores_bus
 def test_weighted_boosting_sends_one_histogram_for_several_partitions(layouts, monkeypatch):
     learner = BoostedClassifier(rounds=2, rate=0.5, max_depth=2, min_leaf_rows=20, row_share=0.7, positive_weight=5.0)
     assert_same_scores_from_few_histograms(layouts, learner, monkeypatch)
+
+
+def test_resampled_forests_send_one_histogram_for_several_partitions(layouts, monkeypatch):
+    learner = BinnedForest(2, max_depth=3, feature_share=0.2, min_split=10)
+    assert_same_scores_from_few_histograms(layouts, learner, monkeypatch)
