@@ -1,8 +1,11 @@
 """Adding up arrays over partitions."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
-from foldsmith.batches import sum_long_arrays
+from foldsmith.batches import FAN_IN, _added, sum_long_arrays
 
 
 def test_of_long_arrays_only_the_sum_reaches_the_caller(spark, cluster_sized, monkeypatch):
@@ -12,3 +15,16 @@ def test_of_long_arrays_only_the_sum_reaches_the_caller(spark, cluster_sized, mo
     total = sum_long_arrays(rows, lambda batches: sum(map(len, batches)) * np.arange(70_000), 70_000)
     np.testing.assert_array_equal(total, 60 * np.arange(70_000))
     assert sum(len(row.total) for row in received) == total.nbytes
+
+
+def test_partial_sums_are_added_without_a_copy_of_them_all():
+    places = list(reversed(range(FAN_IN)))
+    parts = pa.table({"place": places, "total": [np.full(100_000, float(place)).tobytes() for place in places]})
+    tracemalloc.start()
+    try:
+        total = _added(parts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(total, np.full(100_000, sum(places)))
+    assert peak < 4 * total.nbytes
