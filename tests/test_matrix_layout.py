@@ -1,10 +1,13 @@
 """What is shuffled and sorted while the feature matrix is built."""
 
+import re
+
 import pytest
 
 from foldsmith.operators.rollups import Segment, gather, roll_up, roll_up_partitioned
+from foldsmith.plans.credit.applicants import KEY
 from foldsmith.plans.credit.ingest import load_credit_tables
-from foldsmith.plans.credit.matrix import child_blocks
+from foldsmith.plans.credit.matrix import child_blocks, load_feature_matrix
 from foldsmith.settings import VALUES_PER_PARTITION
 from tests.support import assert_same_table, physical_plan
 
@@ -45,3 +48,11 @@ def test_only_a_crowded_key_is_combined_before_the_shuffle_and_no_row_is_lost(sp
     found, expected = (gather([own], "key").wide().toArrow() for own in (rollup, roll_up(rows, "key", segments)))
     assert len(found) == 26
     assert_same_table(found, expected)
+
+
+def test_finished_statistics_are_sorted_once_and_joined_where_they_lie(spark, tiny):
+    plan = physical_plan(load_feature_matrix(spark, tiny).rows)
+    after_the_applicants = plan[plan.rindex("Scan", 0, plan.index("Union")) : plan.index("Union")]
+    steps = re.findall(r"\w+Aggregate|Sort|Exchange", after_the_applicants)
+    assert f"SortMergeJoin [{KEY}" in plan
+    assert steps == ["SortAggregate", "SortAggregate", "Sort"]
